@@ -1,0 +1,5 @@
+SELECT id, count(*) AS stored_rows, min(ts_unix) AS first_ts, max(ts_unix) AS last_ts,
+       count(*) FILTER (ts_unix > 1758120000 - 60) AS recent_records,
+       recent_records > 0 AS producer_active
+FROM {{first_readings}}
+GROUP BY id
