@@ -10,7 +10,7 @@ from nadirflow.analytics.messages import accepted, decode, rejected, to_position
 from nadirflow.analytics.topic_audit import lost_positions
 from nadirflow.schemas import ENVELOPE, POSITION_COLUMNS
 from nadirflow.sources.lake import Quarantine
-from nadirflow.sources.positions import PositionTable
+from nadirflow.sources.store import PositionStore
 from nadirflow.sources.topics import Topic
 from nadirflow.sources.workspace import cached, checkpoint
 
@@ -33,7 +33,7 @@ def sort_out_messages(messages: DataFrame, target: Topic, quarantine: Quarantine
         target.publish(judged.where(F.col("reason").isNull()).drop("reason").distinct())
 
 
-def merge_backlog(messages: DataFrame, table: PositionTable, quarantine: Quarantine) -> MergeCounts:
+def merge_backlog(messages: DataFrame, table: PositionStore, quarantine: Quarantine) -> MergeCounts:
     """Insert the readings whose key isn't stored. Stored rows never change."""
     with cached(triage(messages)) as decoded:
         bad = quarantine.add(rejected(decoded))
@@ -46,7 +46,7 @@ def merge_backlog(messages: DataFrame, table: PositionTable, quarantine: Quarant
 
 
 def recover_lost_batches(
-    messages: DataFrame, attempts: DataFrame, positions: DataFrame, target: PositionTable
+    messages: DataFrame, attempts: DataFrame, positions: DataFrame, target: PositionStore
 ) -> DataFrame:
     """Store in `target` the readings that failed batches kept out of `positions`; return them."""
     recovered = checkpoint(lost_positions(messages, attempts, positions))

@@ -27,9 +27,8 @@ def recent(positions: DataFrame, seconds: int, as_of: int) -> DataFrame:
     return positions.where(F.col("ts_unix") > cutoff)
 
 
-def expired(positions: DataFrame, seconds: int, as_of: int) -> DataFrame:
-    """Positions more than `seconds` old. Prunes date partitions."""
-    cutoff = as_of - seconds
+def older_than(positions: DataFrame, cutoff: int) -> DataFrame:
+    """Positions from before an epoch second. Prunes date partitions."""
     if "event_date" in positions.columns:
         positions = positions.where(F.col("event_date") <= date_of(cutoff))
     return positions.where(F.col("ts_unix") < cutoff)

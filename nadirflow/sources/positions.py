@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nadirflow.functions.clock import utc_date
+from nadirflow.functions.clock import date_of, utc_date
 from nadirflow.operators.joins import BROADCAST_ROWS
-from nadirflow.operators.selection import first_per
+from nadirflow.operators.selection import first_per, older_than
 from nadirflow.schemas import ARRIVAL_ORDER, ENVELOPE, POSITION
 from nadirflow.session import overridden
 from nadirflow.sources.counting import write_counted
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.workspace import cached, new_folder, unique_name
 
-# Table properties: where the rows of an unfinished rewrite are, and whether some record_id names
-# a second other than that of its row.
+# Table properties: where the rows of an unfinished rewrite are, whether some record_id names a
+# second other than that of its row, and whether overtaken messages are waiting.
 _PENDING_REWRITE = "nadirflow.pending_rewrite"
 _STRAY_KEYS = "nadirflow.stray_keys"
+_UNSETTLED = "nadirflow.unsettled"
 
 
 class PositionTable:
@@ -66,8 +67,8 @@ class PositionTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.sql(f"SELECT * FROM {self.name}")
 
-    def load(self, positions: DataFrame) -> int:
-        """Check rows from outside against the table's constraints, then `insert_new` them."""
+    def load(self, positions: DataFrame, replace: bool = False) -> int:
+        """Check rows from outside against the constraints; only then `create` and `insert_new`."""
         if "ingested_at" not in positions.columns:
             positions = positions.withColumn("ingested_at", F.current_timestamp())
         named_second = F.substring_index("record_id", "_", -1).try_cast("long")
@@ -81,6 +82,7 @@ class PositionTable:
             raise ValueError(f"{rows - keys} rows have a null or repeated record_id")
         if times < rows:
             raise ValueError(f"{rows - times} rows have a null ts_unix")
+        self.create(replace)
         if strays:
             self._set_property(_STRAY_KEYS, "true")
         return self.insert_new(positions)
@@ -105,18 +107,31 @@ class PositionTable:
         """Append rows that are known to be valid and new; count them."""
         return write_counted(self._arranged(positions), lambda new: new.write.insertInto(self.name))
 
-    def drop_dates(self, dates: Sequence[date]) -> None:
-        """Remove whole dates, and with them their files."""
+    def delete_before(self, cutoff: int) -> int:
+        """Delete the rows whose ts_unix is less than `cutoff`; count them.
+
+        Earlier dates are dropped with their files, the cutoff's own date is rewritten, and later
+        dates aren't even read.
+        """
         if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
             raise ValueError(f"{self.name} is not a managed table, so its files would stay")
-        if dates:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_specs(dates, ', ')}")
+        self.settle()
+        rows, border = self.read(), date_of(cutoff)
+        old = dict(older_than(rows, cutoff).groupBy("event_date").count().collect())
+        deleted = sum(old.values())
+        kept = rows.where((F.col("event_date") == border) & (F.col("ts_unix") >= cutoff))
+        if border in old and not kept.isEmpty():
+            self.rewrite_dates(kept)
+            del old[border]
+        if old:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_specs(sorted(old), ', ')}")
+        return deleted
 
     def rewrite_dates(self, positions: DataFrame, file_count: int | None = None) -> None:
         """Make the rows the whole content of their dates. Other dates aren't touched.
 
         Swapping a date's files isn't atomic, so the rows are first saved in the shared working
-        folder, and the table remembers where until the swap is done. See `recover`.
+        folder, and the table remembers where until the swap is done. See `settle`.
         """
         saved = new_folder(self.spark, "rewrite")
         positions.select(*self._stored_schema().names).write.parquet(saved)
@@ -126,7 +141,7 @@ class PositionTable:
             rows.write.insertInto(self.name, overwrite=True)
         self._set_property(_PENDING_REWRITE, "")
 
-    def recover(self) -> None:
+    def settle(self) -> None:
         """Put back the rows that an interrupted `rewrite_dates` had removed, if there was one."""
         if saved := self._property(_PENDING_REWRITE):
             self.insert_new(self._read_saved(saved))
@@ -175,21 +190,28 @@ class FirstMessageTable(PositionTable):
 
     schema = StructType([*POSITION, *(ENVELOPE[name] for name in ARRIVAL_ORDER)])
 
-    def settle(self) -> int:
-        """Replace the rows for which an earlier message has turned up; count them."""
-        self.recover()
-        if not self.spark.catalog.tableExists(self._overtaken):
-            return 0
+    @classmethod
+    def where_possible(cls, spark: SparkSession, name: str) -> PositionTable:
+        """The named table as this kind, unless it already exists as a plain one."""
+        table = cls(spark, name)
+        if table.exists() and not set(ARRIVAL_ORDER) <= set(table.read().columns):
+            return PositionTable(spark, name)
+        return table
+
+    def settle(self) -> None:
+        """Also replace the rows for which an earlier message has turned up."""
+        super().settle()
+        if not self._property(_UNSETTLED):
+            return
         self.spark.catalog.refreshTable(self._overtaken)
         earliest = first_per(self.spark.table(self._overtaken), ["record_id"], ARRIVAL_ORDER)
         twins = self._stored_twins(earliest, TimeSpans.of(earliest, F.col("ts_unix")))
         winners = _earlier_than(earliest, twins)
-        spans = TimeSpans.of(winners, F.col("ts_unix"))
-        if spans.rows:
-            stored = self.read().where(F.col("event_date").isin(spans.dates)).drop("event_date")
+        if dates := TimeSpans.of(winners, F.col("ts_unix")).dates:
+            stored = self.read().where(F.col("event_date").isin(dates)).drop("event_date")
             others = stored.join(winners.select("record_id"), "record_id", "left_anti")
             self.rewrite_dates(others.unionByName(winners))
-        return spans.rows
+        self._set_property(_UNSETTLED, "")
 
     @property
     def _overtaken(self) -> str:
@@ -199,6 +221,7 @@ class FirstMessageTable(PositionTable):
         originals = _earlier_than(positions.to(self.schema), twins)
         if not originals.isEmpty():
             originals.write.saveAsTable(self._overtaken, format="parquet", mode="append")
+            self._set_property(_UNSETTLED, "true")
         return super()._insert_missing(positions, twins)
 
 

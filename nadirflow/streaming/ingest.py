@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nadirflow.analytics.messages import accepted, rejected, to_positions, triage
-from nadirflow.sources.database import PositionDatabase
 from nadirflow.sources.lake import MessageLake, Quarantine
-from nadirflow.sources.positions import FirstMessageTable, PositionTable
+from nadirflow.sources.store import PositionStore
 from nadirflow.sources.topics import Topic
 from nadirflow.sources.workspace import cached
 from nadirflow.streaming.runner import LIVE, LiveTable, Sink, start_stream
@@ -47,7 +46,7 @@ class Ingest:
     """
 
     source: Topic
-    target: PositionTable | PositionDatabase
+    target: PositionStore
     checkpoint: str
     quarantine: Quarantine
     trigger: str = LIVE
@@ -59,12 +58,12 @@ class Ingest:
         def handle(messages: DataFrame, batch_id: int) -> None:
             counts = self.store(messages, batch_id)
             if (batch_id + 1) % SETTLE_EVERY_BATCHES == 0:
-                self.settle()
+                self.target.settle()
             if after_batch:
                 after_batch(counts)
 
         self.target.create()
-        self.settle()
+        self.target.settle()
         messages = self.source.stream(self.target.spark, self.batch_limit)
         return start_stream(messages, handle, self.checkpoint, self.trigger)
 
@@ -85,7 +84,7 @@ class Ingest:
                 pass
         finally:
             query.stop()
-        self.settle()
+        self.target.settle()
 
     def store(self, messages: DataFrame, batch_id: int) -> BatchCounts:
         """Quarantine one batch's bad messages and insert its new readings. Parses them once."""
@@ -98,11 +97,6 @@ class Ingest:
             log.info("batch %d: inserted %d rows of %d messages", batch_id, inserted, total)
         return BatchCounts(batch_id, total, bad, inserted)
 
-    def settle(self) -> None:
-        """Let originals replace the repeats that overtook them, if the target can tell."""
-        if isinstance(self.target, FirstMessageTable):
-            self.target.settle()
-
 
 def land_messages(messages: DataFrame, sink: Sink) -> LiveTable:
     """Keep every raw message, readable or not, once in a dated lake."""

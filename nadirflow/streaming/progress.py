@@ -52,7 +52,7 @@ def run_recorded(ingest: Ingest, path: str, flush_seconds: float = FLUSH_SECONDS
     finally:
         query.stop()
         flush()
-    ingest.settle()
+    ingest.target.settle()
     return table
 
 

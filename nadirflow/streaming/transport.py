@@ -1,5 +1,8 @@
 """Live tables about the way from the position service to the topic."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,13 @@ DOWN_BELOW_AVAILABILITY = 0.5
 DELIVERY_SECONDS = 60
 
 
+@dataclass(frozen=True)
+class Availability(LiveTable):
+    """The live table of all minutes, and a way to read the alerts."""
+
+    read_alerts: Callable[[], DataFrame]
+
+
 def topic_throughput(messages: DataFrame, sink: Sink) -> LiveTable:
     """Messages, bytes and rejections per partition and minute. Copies count once."""
     sizes = decode(messages).select(
@@ -38,7 +48,7 @@ def topic_throughput(messages: DataFrame, sink: Sink) -> LiveTable:
     return sink.keep(_by_minute(minutes), "topic_throughput", ["partition_id", "minute_start"])
 
 
-def service_availability(polls: DataFrame, sink: Sink) -> tuple[LiveTable, LiveTable]:
+def service_availability(polls: DataFrame, sink: Sink) -> Availability:
     """The position service's availability per minute, and one alert per minute that it was down.
 
     An alert is withdrawn if late polls show that the minute wasn't down after all.
@@ -70,8 +80,7 @@ def service_availability(polls: DataFrame, sink: Sink) -> tuple[LiveTable, LiveT
             table.upsert(changed, batch_id)
             alerts.upsert(changed, batch_id, delete_if=~F.col("is_down"))
 
-    query = sink.start(minutes, publish)
-    return LiveTable(query, table.read), LiveTable(query, alerts.read)
+    return Availability(sink.start(minutes, publish), table.read, alerts.read)
 
 
 def poll_deliveries(polls: DataFrame, messages: DataFrame, sink: Sink) -> LiveTable:
