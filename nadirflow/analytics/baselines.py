@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nadirflow.constants import STABLE_ALTITUDE_KM, STABLE_VELOCITY_KMH
 from nadirflow.functions.metrics import metric_values, stability
+from nadirflow.operators.groups import group_starts, map_groups
 from nadirflow.operators.joins import join_dimension
 from nadirflow.operators.selection import identified
 from nadirflow.sources.workspace import checkpoint, materialize
@@ -45,28 +46,34 @@ def clipped_baselines(positions: DataFrame, task_values: int = TASK_VALUES) -> D
 
 
 def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
-    return histogram.groupBy(*_GROUP).applyInArrow(_clip_histogram, _SCHEMA)
+    return map_groups(histogram, _GROUP, ["value"], _clip_histograms, _SCHEMA)
 
 
-def _clip_histogram(histogram: pa.Table) -> pa.Table:
-    values, counts = histogram["value"].to_numpy(), histogram["count"].to_numpy()
-    all_values, rounds = counts.sum(), 0
+def _clip_histograms(histograms: pa.RecordBatch) -> pa.RecordBatch:
+    """Clip many groups in step. A value is removed by making its count 0."""
+    values, all_counts = histograms["value"].to_numpy(), histograms["count"].to_numpy()
+    starts = group_starts(histograms, _GROUP)
+    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
+    counts, rounds = all_counts, np.zeros(len(starts), dtype=np.int32)
     while True:
-        shares = counts / counts.sum()
-        mean = shares @ values
-        deviation = np.sqrt(shares @ (values - mean) ** 2)
-        near = np.abs(values - mean) <= CLIP_DEVIATIONS * deviation + CLIP_SLACK
-        if near.all():
+        kept = np.add.reduceat(counts, starts)
+        shares = counts / kept[group]
+        mean = np.add.reduceat(shares * values, starts)
+        distance = np.where(counts > 0, np.abs(values - mean[group]), 0.0)
+        deviation = np.sqrt(np.add.reduceat(shares * distance**2, starts))
+        far = distance > CLIP_DEVIATIONS * deviation[group] + CLIP_SLACK
+        if not far.any():
             break
-        values, counts, rounds = values[near], counts[near], rounds + 1
-    return pa.table(
+        counts = np.where(far, 0, counts)
+        rounds += np.logical_or.reduceat(far, starts)
+    return pa.record_batch(
         {
-            **{name: histogram[name][:1] for name in _GROUP},
-            "rounds": pa.array([rounds], pa.int32()),
-            "kept_values": [counts.sum()],
-            "removed_values": [all_values - counts.sum()],
-            "baseline": [mean],
-            "deviation": [deviation],
+            **{name: histograms[name].take(starts) for name in _GROUP},
+            "rounds": rounds,
+            "kept_values": kept,
+            "removed_values": np.add.reduceat(all_counts, starts) - kept,
+            "baseline": mean,
+            "deviation": deviation,
         }
     )
 

@@ -9,29 +9,31 @@ soon keep the same row and agree from there on, so few passes are needed; the re
 that of one sequential sweep.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nadirflow.analytics.tracks import COORDINATES, track_points
 from nadirflow.constants import EARTH_RADIUS_KM, HOUR, VELOCITY_RANGE_KMH
 from nadirflow.functions.clock import floor_div
 from nadirflow.functions.geo import distance_km
-from nadirflow.sources.workspace import checkpoint
+from nadirflow.operators.joins import broadcast_if_small
+from nadirflow.sources.workspace import checkpoint, materialize
 
 CHUNK_SECONDS = 3 * HOUR
 
 _CHUNK = ["id", "chunk"]
-_FIX = ("ts_unix", *COORDINATES)
-_PASSED_ON = (*_CHUNK, "record_id", *_FIX, "place")
-_SWEPT_SCHEMA = (
-    "id long, chunk long, record_id string, ts_unix long, latitude double, longitude double, "
-    "place long, dropped_before long"
-)
+_ORDER = ("ts_unix", "record_id")
+
+# What a sweep needs to know of a row; `place` is its number within the chunk, from 0.
+_FIX = ("place", "ts_unix", *COORDINATES)
+_DROPPED = -1
+_SEARCH_ROWS = 64
 
 
 def reachable_positions(
@@ -40,83 +42,110 @@ def reachable_positions(
     chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """The kept positions, each with the number of rows dropped since the previous kept one."""
-    points = track_points(positions).withColumn("chunk", floor_div("ts_unix", chunk_seconds))
-    sweep = partial(_sweep, max_speed_kmh=max_speed_kmh)
-    no_anchor = F.when(F.lit(False), F.struct(F.lit(0).cast("long").alias("place"), *_FIX))
+    place = F.row_number().over(Window.partitionBy(*_CHUNK).orderBy(*_ORDER)).cast("long") - 1
+    afresh = (
+        track_points(positions)
+        .withColumn("chunk", floor_div("ts_unix", chunk_seconds))
+        .withColumn("place", place)
+        .withColumn("anchor", F.when(F.lit(False), F.struct(*_FIX)))
+    )
+    guessed = materialize(_sweep(afresh, max_speed_kmh), "swept_tracks")
+
+    def swept_from(anchors: DataFrame) -> DataFrame:
+        return _sweep(guessed.drop("dropped_before").join(anchors, _CHUNK), max_speed_kmh)
 
-    chunks = _summarise(sweep(points.withColumn("anchor", no_anchor)))
+    chunks = _summarise(guessed).withColumn("assumed", F.when(F.lit(False), F.col("last_kept")))
     while True:
         checked = checkpoint(_check_guesses(chunks, max_speed_kmh))
         wrong = checked.where(~F.col("is_right")).select(*_CHUNK, "anchor")
         if wrong.isEmpty():
             break
-        redone = _summarise(sweep(points.join(wrong, _CHUNK)))
-        chunks = checked.where("is_right").select(*redone.columns).union(redone)
+        wrong = broadcast_if_small(wrong)
+        redone = _summarise(swept_from(wrong)).join(wrong, _CHUNK)
+        chunks = checked.where("is_right").select(*chunks.columns).union(redone)
 
+    # A right guess still miscounts the rows that were dropped at the end of the chunk before.
+    is_affected = F.col("assumed").isNotNull() | (F.col("anchor.place") < -1)
+    affected = broadcast_if_small(checked.where(is_affected).select(*_CHUNK, "anchor"))
     return (
-        sweep(points.join(checked.select(*_CHUNK, "anchor"), _CHUNK))
+        guessed.join(affected, _CHUNK, "left_anti")
+        .unionByName(swept_from(affected))
         .where(_is_kept())
-        .select("record_id", "id", *_FIX, "dropped_before")
+        .select("record_id", "id", "ts_unix", *COORDINATES, "dropped_before")
     )
 
 
 def _is_kept() -> Column:
-    return F.col("dropped_before").isNotNull()
+    return F.col("dropped_before") != _DROPPED
 
 
 def _sweep(points: DataFrame, max_speed_kmh: float) -> DataFrame:
-    """Number each chunk's rows from 0 in `place`, and give the kept ones `dropped_before`."""
-    in_order = Window.partitionBy(*_CHUNK).orderBy("ts_unix", "record_id")
+    """Sweep each chunk from its `anchor`, which is replaced by the column `dropped_before`."""
+    schema = StructType(list(points.drop("anchor").schema)).add("dropped_before", "long")
     return (
-        points.withColumn("place", F.row_number().over(in_order).cast("long") - 1)
-        .sortWithinPartitions(*_CHUNK, "ts_unix", "record_id")
-        .select(*_PASSED_ON, F.when(F.col("place") == 0, F.col("anchor")).alias("anchor"))
-        .mapInArrow(
-            partial(_sweep_batches, max_speed_kmh=max_speed_kmh),
-            f"{_SWEPT_SCHEMA}, anchor {points.schema['anchor'].dataType.simpleString()}",
-        )
+        points.repartition(*_CHUNK)
+        .sortWithinPartitions(*_CHUNK, *_ORDER)
+        .mapInArrow(partial(_sweep_batches, max_speed_kmh=max_speed_kmh), schema)
     )
 
 
 def _sweep_batches(
     batches: Iterator[pa.RecordBatch], max_speed_kmh: float
 ) -> Iterator[pa.RecordBatch]:
-    """Walk sorted rows with nothing in memory but one batch and the anchor."""
+    """Walk sorted rows with nothing in memory but one batch and the anchor.
+
+    A kept row is followed by a stretch in which each row can be reached from the one before.
+    Those are kept without a closer look, so Python only steps from fault to fault.
+    """
     anchor = None
     for batch in batches:
-        dropped = []
-        rows = zip(*(batch[name].to_numpy().tolist() for name in ("place", *_FIX)))
-        for index, row in enumerate(rows):
-            if row[0] == 0:
-                given = batch["anchor"][index].as_py()
-                anchor = given and tuple(given.values())
-            if anchor is None or _can_reach(anchor, row, max_speed_kmh):
-                dropped.append(row[0] - anchor[0] - 1 if anchor else 0)
-                anchor = row
-            else:
-                dropped.append(None)
-        yield batch.add_column(len(_PASSED_ON), "dropped_before", pa.array(dropped, pa.int64()))
-
-
-def _can_reach(anchor: tuple, row: tuple, max_speed_kmh: float) -> bool:
-    (_, start, lat1, lon1), (_, end, lat2, lon2) = anchor, row
-    if lat1 == lat2 and lon1 == lon2:
-        return False
-    north = math.sin(math.radians(lat2 - lat1) / 2) ** 2
-    east = math.sin(math.radians(lon2 - lon1) / 2) ** 2
-    haversine = north + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * east
-    km = 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(haversine, 1.0)))
-    return km <= max_speed_kmh * (end - start) / HOUR
+        fixes = np.array([batch[name].to_numpy() for name in _FIX], dtype=float)
+        places, size = fixes[0], batch.num_rows
+        follows = _can_reach(fixes[:, :-1], fixes[:, 1:], max_speed_kmh) & (places[1:] > 0)
+        stretch_ends = np.append(np.flatnonzero(~follows) + 1, size)
+        chunk_ends = np.append(np.flatnonzero(places == 0), size)
+
+        dropped_before, row = np.full(size, _DROPPED), 0
+        while row < size:
+            if places[row] == 0:
+                given = batch["anchor"][row].as_py()
+                anchor = given and [given[name] for name in _FIX]
+            if anchor is not None:
+                end = min(row + _SEARCH_ROWS, chunk_ends[chunk_ends.searchsorted(row, "right")])
+                reachable = _can_reach(anchor, fixes[:, row:end], max_speed_kmh)
+                if not reachable.any():
+                    row = end
+                    continue
+                row += reachable.argmax()
+            end = stretch_ends[stretch_ends.searchsorted(row, "right")]
+            dropped_before[row:end] = 0
+            if anchor is not None:
+                dropped_before[row] = places[row] - anchor[0] - 1
+            anchor, row = fixes[:, end - 1], end
+        yield batch.drop_columns("anchor").append_column("dropped_before", pa.array(dropped_before))
+
+
+def _can_reach(start: np.ndarray, end: np.ndarray, max_speed_kmh: float) -> np.ndarray:
+    (_, time1, lat1, lon1), (_, time2, lat2, lon2) = start, end
+    north = np.sin(np.radians(lat2 - lat1) / 2) ** 2
+    east = np.sin(np.radians(lon2 - lon1) / 2) ** 2
+    haversine = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east
+    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1.0)))
+    return ((lat1 != lat2) | (lon1 != lon2)) & (km <= max_speed_kmh * (time2 - time1) / HOUR)
 
 
 def _summarise(swept: DataFrame) -> DataFrame:
-    """Per chunk: its size, the anchor that it assumed, and the first and last row that it kept."""
-    kept = F.when(_is_kept(), F.struct("place", *_FIX))
+    """Per chunk: its size, and the first and last row that it kept."""
+    kept_place = F.when(_is_kept(), F.col("place"))
+    first, last = (
+        F.struct(*(pick(name, kept_place).alias(name) for name in _FIX))
+        for pick in (F.min_by, F.max_by)
+    )
+    keeps_any = F.count(kept_place) > 0
     return swept.groupBy(*_CHUNK).agg(
         F.count("*").alias("rows"),
-        F.max("anchor").alias("assumed"),
-        F.min(kept).alias("first_kept"),
-        F.max(kept).alias("last_kept"),
+        F.when(keeps_any, first).alias("first_kept"),
+        F.when(keeps_any, last).alias("last_kept"),
     )
 
 

@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirflow.constants import COVERAGE_RADIUS_KM, KM_PER_DEGREE
+from nadirflow.functions.bits import bit_range
 from nadirflow.functions.clock import utc_date
 from nadirflow.functions.geo import arc_degrees, point
 from nadirflow.operators.selection import latest_per_vehicle, located
@@ -17,6 +18,9 @@ CELL_DEGREES = 2
 _ROWS, _COLUMNS = 180 // CELL_DEGREES, 360 // CELL_DEGREES
 _SOUTH, _WEST = -90 + CELL_DEGREES // 2, -180 + CELL_DEGREES // 2
 
+# A grid row is kept as bit masks of this many cells each.
+_MASK_CELLS = 60
+
 _HOLE_SCHEMA = "event_date date, cell_lat int, cell_lon int, cells long, max_lat int"
 
 
@@ -57,14 +61,14 @@ def _covered_spans(positions: DataFrame, radius_km: float) -> DataFrame:
     reach = arc_degrees(radius_km)
     lowest = F.greatest(F.ceil((latitude - reach - _SOUTH) / CELL_DEGREES), F.lit(0))
     highest = F.least(F.floor((latitude + reach - _SOUTH) / CELL_DEGREES), F.lit(_ROWS - 1))
-    here, there = F.radians(latitude), F.radians(_SOUTH + CELL_DEGREES * F.col("row"))
-    cosine = (math.cos(math.radians(reach)) - F.sin(here) * F.sin(there)) / (
-        F.cos(here) * F.cos(there)
-    )
+    centres = [math.radians(_SOUTH + CELL_DEGREES * row) for row in range(_ROWS)]
+    row_sin, row_cos = (F.lit(wave(centres))[F.col("row")] for wave in (np.sin, np.cos))
+    cosine = (math.cos(math.radians(reach)) - F.col("sin") * row_sin) / (F.col("cos") * row_cos)
     west = F.ceil((longitude - F.col("sideways") - _WEST) / CELL_DEGREES)
     east = F.floor((longitude + F.col("sideways") - _WEST) / CELL_DEGREES)
     return (
         located(positions)
+        .withColumns({"sin": F.sin(F.radians(latitude)), "cos": F.cos(F.radians(latitude))})
         .withColumn("row", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))))
         .withColumn("sideways", F.degrees(F.acos(_clamp(cosine, -1.0, 1.0))))
         .select(
@@ -78,22 +82,46 @@ def _covered_spans(positions: DataFrame, radius_km: float) -> DataFrame:
 
 
 def coverage_heat_map(positions: DataFrame, radius_km: float = COVERAGE_RADIUS_KM) -> DataFrame:
-    """Per map cell: how many positions and vehicles had its centre in reach, and when."""
-    west, width = F.col("west"), F.col("width")
-    columns = F.when(width > 0, F.sequence(west, west + width - 1))
-    return (
+    """Per map cell: how many positions and vehicles had its centre in reach, and when.
+
+    One aggregation counts the positions per span and gathers each vehicle's cells as bit masks
+    per grid row. Only these few results are shuffled and unfolded into cells.
+    """
+    west, end = F.col("west"), F.col("west") + F.col("width")
+
+    def mask(first: int) -> Column:
+        return bit_range(west - first, end - first, _MASK_CELLS)
+
+    # A span that passes the date line continues in the first columns.
+    firsts = range(0, _COLUMNS, _MASK_CELLS)
+    masks = [mask(first).bitwiseOR(mask(first + _COLUMNS)) for first in firsts]
+    is_span = F.grouping("id") == 1
+    totals = (
         _covered_spans(positions, radius_km)
-        .withColumn("column", F.explode_outer(columns))
-        .where(F.col("column").isNotNull())
+        .withColumns({f"mask_{index}": cells for index, cells in enumerate(masks)})
+        .groupingSets([("row", "west", "width"), ("row", "id")], "row", "west", "width", "id")
+        .agg(
+            F.array(*(F.bit_or(f"mask_{index}") for index in range(len(masks)))).alias("masks"),
+            F.when(is_span, F.count("*")).alias("positions"),
+            F.when(is_span, F.min("ts_unix")).alias("first_ts"),
+            F.when(is_span, F.max("ts_unix")).alias("last_ts"),
+        )
+    )
+    column = _MASK_CELLS * F.col("index") + F.col("bit")
+    return (
+        totals.select("*", F.posexplode("masks").alias("index", "mask"))
+        .where(F.col("mask") != 0)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_CELLS - 1))))
+        .where(F.getbit("mask", "bit") == 1)
         .groupBy(
             (_SOUTH + CELL_DEGREES * F.col("row")).cast("int").alias("cell_lat"),
-            (_WEST + CELL_DEGREES * (F.col("column") % _COLUMNS)).cast("int").alias("cell_lon"),
+            (_WEST + CELL_DEGREES * column).alias("cell_lon"),
         )
         .agg(
-            F.count("*").alias("positions"),
-            F.count_distinct("id").alias("vehicles"),
-            F.min("ts_unix").alias("first_ts"),
-            F.max("ts_unix").alias("last_ts"),
+            F.sum("positions").alias("positions"),
+            F.count("id").alias("vehicles"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
 
@@ -109,36 +137,47 @@ def uncovered_areas(positions: DataFrame, radius_km: float = COVERAGE_RADIUS_KM)
         .groupBy(utc_date().alias("event_date"), "row", "west")
         .agg(F.max("width").alias("width"))
         .groupBy("event_date")
-        .applyInPandas(_holes_of_day, _HOLE_SCHEMA)
+        .applyInArrow(_holes_of_day, _HOLE_SCHEMA)
     )
 
 
-def _holes_of_day(spans: pd.DataFrame) -> pd.DataFrame:
-    covered = np.zeros((_ROWS, 2 * _COLUMNS), dtype=bool)
-    for row, west, width in zip(spans["row"], spans["west"], spans["width"]):
-        covered[row, west : west + width] = True
-    bare = np.argwhere(~(covered[:, :_COLUMNS] | covered[:, _COLUMNS:]))
-    cells = list(map(tuple, bare.tolist()))
-
-    unvisited, holes = set(cells), []
-    for least in cells:
-        if least not in unvisited:
-            continue
-        unvisited.remove(least)
-        hole = [least]
-        for row, column in hole:
-            west, east = (column - 1) % _COLUMNS, (column + 1) % _COLUMNS
-            for cell in ((row - 1, column), (row + 1, column), (row, west), (row, east)):
-                if cell in unvisited:
-                    unvisited.remove(cell)
-                    hole.append(cell)
-        holes.append(
-            {
-                "event_date": spans["event_date"].iloc[0],
-                "cell_lat": _SOUTH + CELL_DEGREES * least[0],
-                "cell_lon": _WEST + CELL_DEGREES * least[1],
-                "cells": len(hole),
-                "max_lat": _SOUTH + CELL_DEGREES * max(hole)[0],
-            }
-        )
-    return pd.DataFrame(holes)
+def _holes_of_day(spans: pa.Table) -> pa.Table:
+    row, west, width = (spans[name].to_numpy() for name in ("row", "west", "width"))
+    reach = np.zeros((_ROWS, 2 * _COLUMNS), dtype=int)
+    reach[row, west] = west + width
+    covered = np.maximum.accumulate(reach, axis=1) > np.arange(2 * _COLUMNS)
+    bare = ~(covered[:, :_COLUMNS] | covered[:, _COLUMNS:])
+
+    rows, columns = np.nonzero(bare)
+    _, least, hole, cells = np.unique_all(_label_areas(bare)[bare])
+    top_rows = np.zeros(len(cells), dtype=int)
+    np.maximum.at(top_rows, hole, rows)
+    return pa.table(
+        {
+            "event_date": pa.repeat(spans["event_date"][0], len(cells)),
+            "cell_lat": pa.array(_SOUTH + CELL_DEGREES * rows[least], pa.int32()),
+            "cell_lon": pa.array(_WEST + CELL_DEGREES * columns[least], pa.int32()),
+            "cells": cells,
+            "max_lat": pa.array(_SOUTH + CELL_DEGREES * top_rows, pa.int32()),
+        }
+    )
+
+
+def _label_areas(bare: np.ndarray) -> np.ndarray:
+    """Give connected bare cells one number, by uniting the west-to-east strips that touch."""
+    continues = np.pad(bare[:, :-1], ((0, 0), (1, 0)))
+    strip = np.cumsum(bare & ~continues).reshape(bare.shape) * bare
+    here = np.append(strip[:-1], strip[:, -1])
+    north_or_over_date_line = np.append(strip[1:], strip[:, 0])
+    leader = list(range(strip.max() + 1))
+
+    def find(member: int) -> int:
+        while leader[member] != member:
+            leader[member] = leader[leader[member]]
+            member = leader[member]
+        return member
+
+    for one, other in set(zip(here.tolist(), north_or_over_date_line.tolist())):
+        if one and other:
+            leader[find(one)] = find(other)
+    return np.array([find(member) for member in range(len(leader))])[strip]

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nadirflow.analytics.tracks import is_unbroken
 from nadirflow.constants import DAY, TRACK_BREAK_SECONDS
 from nadirflow.functions.clock import calendar_text, floor_div, hour_of_day
 from nadirflow.functions.orbit import SECONDS_PER_DEGREE
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, located
-from nadirflow.operators.series import TRACK, change, differs, next_change
+from nadirflow.operators.series import TRACK, change, differs
 
 # 2**14 registers give distinct counts with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -36,18 +37,14 @@ def region_visits(positions: DataFrame, bands: DataFrame) -> DataFrame:
     """Each vehicle's stays in one region, and the region that it went straight on to."""
     rows = with_region(located(positions), bands).select("id", *TRACK.order, "region")
     enters = differs("region") | (change("ts_unix") >= TRACK_BREAK_SECONDS)
-    moves_on = (F.col("next_region") != F.col("region")) & (
-        next_change("ts_unix") < TRACK_BREAK_SECONDS
-    )
-    return (
-        TRACK.with_runs(rows, enters, ["region"])
-        .groupBy("id", F.col("run_no").alias("visit_no"), "region")
-        .agg(
-            F.min("ts_unix").alias("enter_ts"),
-            F.max("ts_unix").alias("exit_ts"),
-            F.count("*").alias("points"),
-            F.max(F.when(moves_on, F.col("next_region"))).alias("next_region"),
-        )
+    return TRACK.runs(rows, enters, ["region"]).select(
+        "id",
+        F.col("run_no").alias("visit_no"),
+        "first.region",
+        F.col("first.ts_unix").alias("enter_ts"),
+        F.col("last.ts_unix").alias("exit_ts"),
+        "points",
+        F.when(is_unbroken("last", "after"), F.col("after.region")).alias("next_region"),
     )
 
 

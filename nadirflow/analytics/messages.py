@@ -28,7 +28,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(~storable.eqNullSafe(True), "bad_timestamp")
     )
     fields = zip(TELEMETRY.names, READING_COLUMNS)
-    return with_json_object(messages, "msg_value", TELEMETRY).select(
+    return with_json_object(messages, F.col("msg_value"), TELEMETRY).select(
         *messages.columns,
         is_object.alias("is_object"),
         *(F.col("json")[field].alias(column) for field, column in fields),

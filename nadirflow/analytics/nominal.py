@@ -15,6 +15,7 @@ from nadirflow.functions.orbit import (
 from nadirflow.operators.joins import join_spread
 from nadirflow.operators.selection import identified
 from nadirflow.session import shuffle_partitions
+from nadirflow.sources.workspace import checkpoint
 
 _FILL_BLOCK_STEPS = 900
 _LEAST_DEVIATION = 0.000001
@@ -132,7 +133,7 @@ def stray_readings(positions: DataFrame, z_limit: float = 3.0) -> DataFrame:
             )
         )
     return (
-        join_spread(residuals, usual, ["id"], floor_div("ts_unix", HOUR))
+        join_spread(residuals, checkpoint(usual), ["id"], floor_div("ts_unix", HOUR))
         .select("record_id", "id", "ts_unix", F.inline(F.array(*scored)))
         .withColumn("z_score", F.when(F.abs("z") > z_limit, F.round("z", 6)))
         .where(F.abs("z_score") > z_limit)

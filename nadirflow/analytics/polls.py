@@ -49,8 +49,9 @@ def with_answer(polls: DataFrame) -> DataFrame:
         "velocity": PLACEHOLDER_VELOCITY_KMH,
         "visibility": DAYLIGHT,
     }
+    body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("response_body"))
     return (
-        with_json_object(polls, "response_body", SERVICE_RESPONSE)
+        with_json_object(polls, body, SERVICE_RESPONSE)
         .withColumns(coordinates)
         .withColumn("outcome", outcome)
         .select(
@@ -100,26 +101,16 @@ def outages(polls: DataFrame) -> DataFrame:
         (~_succeeded()).alias("failed"),
         F.col("http_status").isNull().alias("timed_out"),
     )
-    recovered = F.max(F.when(~F.col("next_failed"), F.col("next_polled_us")))
-    return (
-        _POLL_LOG.with_runs(log.distinct(), differs("failed"), ["failed"])
-        .where("failed")
-        .groupBy("vehicle_id", "run_no")
-        .agg(
-            F.min_by("poll_id", F.struct(*_POLL_LOG.order)).alias("first_poll_id"),
-            F.timestamp_micros(F.min("polled_us")).alias("started_at"),
-            F.timestamp_micros(F.max("polled_us")).alias("ended_at"),
-            F.count("*").alias("failures"),
-            F.count_if("timed_out").alias("timeouts"),
-            F.timestamp_micros(recovered).alias("recovered_at"),
-        )
-        .select(
-            "first_poll_id",
-            "vehicle_id",
-            "started_at",
-            "ended_at",
-            "failures",
-            "timeouts",
-            "recovered_at",
-        )
+    timeouts = {"timeouts": (F.count_if("timed_out"), F.sum)}
+    runs = _POLL_LOG.runs(
+        log.distinct(), differs("failed"), ["failed"], timeouts, skip=~F.col("failed")
+    )
+    return runs.where("first.failed").select(
+        F.col("first.poll_id").alias("first_poll_id"),
+        "vehicle_id",
+        F.timestamp_micros("first.polled_us").alias("started_at"),
+        F.timestamp_micros("last.polled_us").alias("ended_at"),
+        F.col("points").alias("failures"),
+        "timeouts",
+        F.timestamp_micros("after.polled_us").alias("recovered_at"),
     )

@@ -1,59 +1,97 @@
 """Thinning ground tracks by the Douglas-Peucker method.
 
-The method splits a line at the point farthest from its chord and treats both pieces alike. Pieces
-are independent, so those that fit a task are finished there, and longer ones are split by Spark,
-one level at a time, until they fit.
+The method splits a line at the point farthest from its chord and treats both parts alike. Most
+segments lie inside one chunk of a track, and are thinned right where the chunk is sorted. The
+others are put together first. Of those, the ones that fit a task are finished there, and longer
+ones are split by Spark, one level at a time, until their parts fit.
 """
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nadirflow.analytics.tracks import COORDINATES, segmented_points
+from nadirflow.analytics.tracks import COORDINATES, starts_segment, track_points
+from nadirflow.constants import HOUR, TRACK_BREAK_SECONDS
+from nadirflow.operators.groups import group_starts, map_groups
 from nadirflow.operators.joins import join_dimension
-from nadirflow.operators.series import TRACK
+from nadirflow.operators.series import TRACK, Series
 from nadirflow.sources.workspace import checkpoint, materialize
 
 TOLERANCE_DEGREES = 0.1
+CHUNK_SECONDS = 6 * HOUR
 TASK_POINTS = 500_000
 
 # Offsets from a chord are compared at this many decimals, so that ties are well defined.
 _DECIMALS = 9
-_PIECE = ["id", "segment_no", "piece"]
+_PART = ["id", "segment_no", "part"]
 _KEPT = ("record_id", "id", "segment_no", "ts_unix", *COORDINATES)
 
 
 def simplified_tracks(
-    positions: DataFrame, tolerance: float = TOLERANCE_DEGREES, task_points: int = TASK_POINTS
+    positions: DataFrame,
+    tolerance: float = TOLERANCE_DEGREES,
+    chunk_seconds: int = CHUNK_SECONDS,
+    task_points: int = TASK_POINTS,
 ) -> DataFrame:
     """The points needed to draw each track segment within `tolerance` degrees on a flat map."""
     if task_points < 2:
-        raise ValueError("a task must be able to hold both ends of a piece")
-    points = segmented_points(positions).withColumn("piece", F.lit(""))
-    fitting = []
+        raise ValueError("a task must be able to hold both ends of a line")
+    track = replace(TRACK, span=chunk_seconds)
+    thinned = materialize(_thin_chunks(track, track_points(positions), tolerance), "thinned_tracks")
+    points = track.number_pieces(thinned, starts_segment(), COORDINATES)
+    points = points.withColumnRenamed("run_no", "segment_no")
+    rest = _thin_segments(points.where(~F.col("is_final")).select(*_KEPT), tolerance, task_points)
+    return points.where("is_final").select(*_KEPT).unionByName(rest)
+
+
+def _thin_chunks(track: Series, points: DataFrame, tolerance: float) -> DataFrame:
+    """Thin the segments that are seen whole; their rows get `is_final`. Others pass unchanged."""
+    reach = TRACK_BREAK_SECONDS
+    near_border = ~F.pmod("ts_unix", F.lit(track.span)).between(reach, track.span - reach)
+    pieces = track.in_pieces(points, starts_segment(), COORDINATES).select(
+        *points.columns, "chunk", "piece", (~(track.at_chunk_edge() & near_border)).alias("is_final")
+    )
+    keys = [*track.chunk_keys, "piece"]
+
+    def thin(batch: pa.RecordBatch) -> pa.RecordBatch:
+        starts = group_starts(batch, keys)
+        sizes = np.diff(starts, append=batch.num_rows)
+        is_whole = np.logical_and.reduceat(batch["is_final"].to_numpy(zero_copy_only=False), starts)
+        # The first and last segment may go on in another batch.
+        is_whole[[0, -1]] = False
+        is_final = np.repeat(is_whole, sizes)
+        kept = _kept_rows(batch, starts[is_whole], (starts + sizes - 1)[is_whole], tolerance)
+        marked = batch.set_column(batch.num_columns - 1, "is_final", pa.array(is_final))
+        return marked.filter(kept | ~is_final)
+
+    in_order = pieces.sortWithinPartitions(*track.chunk_keys, *track.order)
+    return in_order.mapInArrow(lambda batches: map(thin, filter(len, batches)), pieces.schema)
+
+
+def _thin_segments(segments: DataFrame, tolerance: float, task_points: int) -> DataFrame:
+    points, fitting = segments.withColumn("part", F.lit("")), []
     while True:
-        points = materialize(points, "track_pieces")
-        sizes = points.groupBy(*_PIECE).count()
-        long_pieces = checkpoint(sizes.where(F.col("count") > task_points).drop("count"))
-        if long_pieces.isEmpty():
+        sizes = points.groupBy(*_PART).count()
+        long_parts = checkpoint(sizes.where(F.col("count") > task_points).drop("count"))
+        if long_parts.isEmpty():
             break
-        fitting.append(join_dimension(points, long_pieces, _PIECE, "left_anti"))
-        points = _split_once(join_dimension(points, long_pieces, _PIECE), tolerance)
-
-    kept = (
-        reduce(DataFrame.unionByName, fitting, points)
-        .groupBy(*_PIECE)
-        .applyInArrow(lambda piece: _thin_piece(piece, tolerance), points.select(*_KEPT).schema)
-    )
-    # A point at which Spark split a piece ends one half and starts the other.
+        fitting.append(join_dimension(points, long_parts, _PART, "left_anti"))
+        halves = _split_once(join_dimension(points, long_parts, _PART), tolerance)
+        points = materialize(halves, "track_parts")
+
+    parts = reduce(DataFrame.unionByName, fitting, points)
+    thin = partial(_thin_parts, tolerance=tolerance)
+    kept = map_groups(parts, _PART, TRACK.order, thin, parts.select(*_KEPT).schema)
+    # A point at which Spark split a line ends one half and starts the other.
     return kept.distinct() if fitting else kept
 
 
 def _offset(start: Column, end: Column) -> Column:
-    """The row's distance from the straight piece between two points."""
+    """The row's distance from the straight line between two points."""
     x, y = (F.col(name) - start[name] for name in COORDINATES)
     dx, dy = (end[name] - start[name] for name in COORDINATES)
     along = F.zeroifnull(F.try_divide(x * dx + y * dy, dx * dx + dy * dy))
@@ -62,42 +100,55 @@ def _offset(start: Column, end: Column) -> Column:
 
 
 def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
-    """Halve each piece at its farthest point, or reduce it to its ends if it is straight enough."""
+    """Halve each part at its farthest point, or reduce it to its ends if it is straight enough."""
     order, row = F.struct(*TRACK.order), F.struct(*TRACK.order, *COORDINATES)
-    ends = points.groupBy(*_PIECE).agg(F.min(row).alias("start"), F.max(row).alias("end"))
-    measured = join_dimension(points, checkpoint(ends), _PIECE).withColumn(
+    ends = points.groupBy(*_PART).agg(F.min(row).alias("start"), F.max(row).alias("end"))
+    measured = join_dimension(points, checkpoint(ends), _PART).withColumn(
         "offset", _offset(F.col("start"), F.col("end"))
     )
     farthest = F.min_by(order, F.struct(-F.col("offset"), order))
-    cuts = measured.groupBy(*_PIECE).agg(F.when(F.max("offset") > tolerance, farthest).alias("cut"))
+    cuts = measured.groupBy(*_PART).agg(F.when(F.max("offset") > tolerance, farthest).alias("cut"))
 
     cut = F.col("cut")
-    first_half, second_half = F.col("piece"), F.concat(F.lit("from "), cut["record_id"])
+    first_half, second_half = F.col("part"), F.concat(F.lit("from "), cut["record_id"])
     is_end = F.col("record_id").isin(F.col("start.record_id"), F.col("end.record_id"))
     halves = (
         F.when((cut.isNull() & is_end) | (order < cut), F.array(first_half))
         .when(order == cut, F.array(first_half, second_half))
         .when(order > cut, F.array(second_half))
     )
-    divided = join_dimension(measured, checkpoint(cuts), _PIECE)
-    return divided.withColumn("piece", F.explode(halves)).select(*points.columns)
-
-
-def _thin_piece(piece: pa.Table, tolerance: float) -> pa.Table:
-    piece = piece.sort_by([(name, "ascending") for name in TRACK.order])
-    xs, ys = (piece[name].to_numpy() for name in COORDINATES)
-    kept, spans = {0, len(xs) - 1}, [(0, len(xs) - 1)]
-    while spans:
-        start, end = spans.pop()
-        if end - start < 2:
-            continue
-        x, y = xs[start + 1 : end] - xs[start], ys[start + 1 : end] - ys[start]
+    divided = join_dimension(measured, checkpoint(cuts), _PART)
+    return divided.withColumn("part", F.explode(halves)).select(*points.columns)
+
+
+def _thin_parts(parts: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
+    starts = group_starts(parts, _PART)
+    ends = np.append(starts[1:], parts.num_rows) - 1
+    return parts.select(_KEPT).filter(_kept_rows(parts, starts, ends, tolerance))
+
+
+def _kept_rows(
+    points: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Mark the rows to keep of the lines from `starts` to `ends`, splitting all in step."""
+    xs, ys = (points[name].to_numpy() for name in COORDINATES)
+    kept = np.zeros(len(xs), dtype=bool)
+    while len(starts):
+        kept[starts] = kept[ends] = True
+        sizes = ends - starts + 1
+        firsts = np.cumsum(sizes) - sizes
+        start, end = np.repeat(starts, sizes), np.repeat(ends, sizes)
+        row = start + np.arange(len(start)) - np.repeat(firsts, sizes)
+
+        x, y = xs[row] - xs[start], ys[row] - ys[start]
         dx, dy = xs[end] - xs[start], ys[end] - ys[start]
-        along = ((x * dx + y * dy) / (dx * dx + dy * dy or 1.0)).clip(0.0, 1.0)
+        squared = dx * dx + dy * dy
+        along = ((x * dx + y * dy) / np.where(squared > 0, squared, 1.0)).clip(0.0, 1.0)
         offsets = np.hypot(x - along * dx, y - along * dy).round(_DECIMALS)
-        farthest = int(offsets.argmax())
-        if offsets[farthest] > tolerance:
-            cut = start + 1 + farthest
-            kept.add(cut)
-            spans += [(start, cut), (cut, end)]
-    return piece.select(_KEPT).take(sorted(kept))
+
+        greatest = np.maximum.reduceat(offsets, firsts)
+        tied = np.where(offsets == np.repeat(greatest, sizes), row, len(xs))
+        bent = greatest > tolerance
+        cuts = np.minimum.reduceat(tied, firsts)[bent]
+        starts, ends = np.append(starts[bent], cuts), np.append(cuts, ends[bent])
+    return kept

@@ -30,22 +30,20 @@ def passes(
         .agg(
             F.min("ts_unix").alias("start_ts"),
             F.max("ts_unix").alias("end_ts"),
-            F.count("*").alias("points"),
+            F.count("*").alias("contacts"),
             F.min(closest).alias("closest"),
         )
     )
-    silence = F.col("start_ts") - F.col("prev_end_ts")
-    return (
-        _CONTACT_SLOTS.with_runs(checkpoint(slots), silence >= TRACK_BREAK_SECONDS, ["end_ts"])
-        .groupBy("id", "site_id", "run_no")
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("points").alias("points"),
-            F.min("closest")["km"].alias("closest_km"),
-            F.min("closest")["ts"].alias("closest_ts"),
-        )
-        .drop("run_no")
+    breaks = F.col("start_ts") - F.col("prev_end_ts") >= TRACK_BREAK_SECONDS
+    measures = {"contacts": (F.sum("contacts"), F.sum), "closest": (F.min("closest"), F.min)}
+    return _CONTACT_SLOTS.runs(slots, breaks, ["end_ts"], measures).select(
+        "id",
+        "site_id",
+        "first.start_ts",
+        "last.end_ts",
+        F.col("contacts").alias("points"),
+        F.col("closest.km").alias("closest_km"),
+        F.col("closest.ts").alias("closest_ts"),
     )
 
 

@@ -8,7 +8,7 @@ from nadirflow.analytics.messages import accepted, decode, record_key, to_positi
 from nadirflow.constants import FRESH_SECONDS, HOUR
 from nadirflow.functions.bits import WORD_BITS, count_distinct_small
 from nadirflow.functions.clock import MICROS, floor_div, utc_date
-from nadirflow.functions.strict_json import member_types, with_json_object
+from nadirflow.functions.strict_json import member_types, skeleton, with_json_object
 from nadirflow.operators.joins import join_ranges
 from nadirflow.operators.selection import first_per
 from nadirflow.operators.series import Series, change
@@ -69,20 +69,21 @@ def _count_messages(messages: DataFrame, *keys: str) -> DataFrame:
 def field_usage(messages: DataFrame) -> DataFrame:
     """Per day, how many messages use each top-level field with each JSON type.
 
-    Messages are first counted by their list of names and types, of which there are few.
+    Messages are first counted by their skeleton, of which there are few; only those are parsed.
     """
-    objects = with_json_object(messages, "msg_value", StructType()).where(F.col("json").isNotNull())
-    shapes = objects.withColumns(
+    shapes = messages.withColumns(
         {
             "arrival_date": utc_date(F.unix_seconds("broker_ts")),
-            "members": member_types(F.col("msg_value").cast("string")),
+            "shape": skeleton(F.col("msg_value")),
         }
     )
+    shapes = _count_messages(shapes, "arrival_date", "shape")
+    members = F.when(F.col("json").isNotNull(), member_types(F.col("shape")))
     # Of a name that one object repeats, the last counts.
     is_last = F.array_position(F.col("members.name"), F.col("member.name")) == F.col("index") + 1
     usage = (
-        _count_messages(shapes, "arrival_date", "members")
-        .withColumn("members", F.reverse("members"))
+        with_json_object(shapes, F.col("shape"), StructType())
+        .withColumn("members", F.reverse(members))
         .select("*", F.posexplode("members").alias("index", "member"))
         .where(is_last)
         .groupBy("arrival_date", F.col("member.name").alias("field_name"), "member.json_type")
@@ -101,12 +102,14 @@ def _fits_schema() -> Column:
 
 def lateness(messages: DataFrame) -> DataFrame:
     """Per vehicle, how often and how far a reading arrived behind a newer one."""
-    arrivals = accepted(decode(messages)).select(
-        "id", F.unix_micros("broker_ts").alias("broker_us"), *_MESSAGE, "ts_unix"
+    arrivals = (
+        accepted(decode(messages))
+        .groupBy("id", F.unix_micros("broker_ts").alias("broker_us"), *_MESSAGE)
+        .agg(F.max("ts_unix").alias("ts_unix"))
     )
     behind = F.col("newest") - F.col("ts_unix")
     return (
-        _ARRIVALS.with_running_max(arrivals.distinct(), "newest", F.col("ts_unix"))
+        _ARRIVALS.with_running_max(arrivals, "newest", F.col("ts_unix"))
         .groupBy("id")
         .agg(
             F.count("*").alias("messages"),

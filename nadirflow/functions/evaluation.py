@@ -8,6 +8,6 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of recomputing it.
 
     Spark pushes a filter below a projection by copying the projected expression into every
-    place that uses it. It doesn't do so with a generator.
+    place that uses it. It doesn't push one below the generator whose output it tests.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))

@@ -1,45 +1,58 @@
 """JSON decoding that tells a malformed document from a sound one with an unfit field.
 
 `from_json` alone can't: it ignores text after the first object, and reports a syntax error and a
-wrongly typed field in the same way.
+wrongly typed field in the same way. So a text is parsed as the array `[text, seal]`, in which the
+seal comes second only if the text is exactly one value.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from nadirflow.functions.evaluation import evaluate_once
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_FAULT = "_json_fault"
-_SEAL = "_json_seal"
-_NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
-
+_ITEMS, _SEAL, _FAULT = "_json_items", "_json_seal", "_json_fault"
 
-def _is_one_object(text: Column) -> Column:
-    """Check the syntax by parsing `[text, seal]`: only one whole object leaves the seal second."""
-    seal = F.hash(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    expected = F.array(F.struct(F.lit(None).cast("int").alias(_SEAL)), F.struct(seal.alias(_SEAL)))
-    return F.from_json(sealed, f"array<struct<{_SEAL}:int>>", STRICT).eqNullSafe(expected)
+# Patterns: a text in braces, a decimal number, a sound JSON string without its quotes, and the
+# sound runs of digits in a JSON number.
+_IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
+_NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_DIGITS = r"(?:[1-9]\d*+|(?<=[.eE+])\d++|0(?!\d))"
 
 
-def with_json_object(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
-    """Decode the text or bytes in column `source` into a struct column `json`.
+def with_json_object(rows: DataFrame, source: Column, schema: StructType) -> DataFrame:
+    """Decode the text or bytes of `source` into a struct column `json`.
 
     `json` is null unless the source is UTF-8 holding exactly one JSON object. Within it, a
-    missing or wrongly typed field is null and spoils no other. Flat, faultless objects are parsed
-    once; only the others pay for a second look at their syntax.
+    missing or wrongly typed field is null and spoils no other. Faultless objects are parsed
+    once; only the others pay for a second look, at their syntax alone.
     """
-    text = F.col(source).cast("string")
-    watched = StructType([*schema.fields, StructField(_FAULT, StringType())])
-    parsed = F.from_json(text, watched, {**STRICT, "columnNameOfCorruptRecord": _FAULT})
-    flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
-    faultless = F.col(f"_parsed.{_FAULT}").isNull()
-    is_object = F.is_valid_utf8(text) & ((flat & faultless) | _is_one_object(text))
-    rows = evaluate_once(rows, "_parsed", parsed)
-    return evaluate_once(rows, "json", F.when(is_object, F.col("_parsed"))).drop("_parsed")
+    text = source.cast("string")
+    plausible = F.is_valid_utf8(text) & text.rlike(_IN_BRACES)
+    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.col("_parsed")
+    is_object = _is_sound(parsed) | _is_sound(F.col("_syntax"))
+    second_look = _parse(F.when(parsed[_FAULT].isNotNull(), F.col("_sealed")), StructType())
+    rows = (
+        rows.withColumn("_sealed", F.when(plausible, sealed))
+        .withColumn("_parsed", _parse(F.col("_sealed"), schema))
+        .withColumn("_syntax", second_look)
+    )
+    decoded = evaluate_once(rows, "json", F.when(is_object, parsed[_ITEMS][0]))
+    return decoded.drop("_sealed", "_parsed", "_syntax")
+
+
+def _parse(sealed: Column, schema: StructType) -> Column:
+    items = ArrayType(StructType(list(schema)).add(_SEAL, "boolean"))
+    document = StructType().add(_ITEMS, items).add(_FAULT, "string")
+    return F.from_json(sealed, document, {**STRICT, "columnNameOfCorruptRecord": _FAULT})
+
+
+def _is_sound(parsed: Column) -> Column:
+    return parsed[_FAULT].isNull() & F.get(parsed[_ITEMS], 1)[_SEAL]
 
 
 def finite_number(text: Column) -> Column:
@@ -48,13 +61,25 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def skeleton(source: Column) -> Column:
+    """JSON text with the content of its string values and the digits of its numbers made `1`.
+
+    Names, types and syntax errors all stay, so documents of one shape get the same skeleton and
+    need to be parsed only once. It is null for bytes that aren't UTF-8.
+    """
+    text = source.cast("string")
+    up_to_value = rf'\G((?:[^"\d]++|"{_CHARACTERS}"(?=\s*+:))*+)'
+    value = rf'(?:("){_CHARACTERS}"|{_DIGITS})'
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, up_to_value + value, r"$1$2\1$2"))
+
+
 def member_types(text: Column) -> Column:
     """The top-level members of a JSON object as an array of (name, json_type), repeats included.
 
     Decoding into a map of strings keeps each value's spelling but loses its quotes, so every
     string is first given a leading `s` by which it can still be recognised.
     """
-    marked = F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
+    marked = F.regexp_replace(text, f'"({_CHARACTERS})"', '"s$1"')
     members = F.map_entries(F.from_json(marked, "map<string,string>", STRICT))
 
     def describe(member: Column) -> Column:

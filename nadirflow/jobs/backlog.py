@@ -10,6 +10,7 @@ from nadirflow.analytics.messages import accepted, decode, rejected, to_position
 from nadirflow.analytics.topic_audit import lost_positions
 from nadirflow.schemas import ENVELOPE, POSITION_COLUMNS
 from nadirflow.sources.lake import Quarantine
+from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.store import PositionStore
 from nadirflow.sources.topics import Topic
 from nadirflow.sources.workspace import cached, checkpoint
@@ -37,10 +38,10 @@ def merge_backlog(messages: DataFrame, table: PositionStore, quarantine: Quarant
     """Insert the readings whose key isn't stored. Stored rows never change."""
     with cached(triage(messages)) as decoded:
         bad = quarantine.add(rejected(decoded))
-        with cached(to_positions(accepted(decoded))) as positions:
-            readings = positions.count()
-            inserted = table.insert_new(positions)
-    counts = MergeCounts(inserted, readings - inserted, bad)
+        positions = to_positions(accepted(decoded))
+        readings = TimeSpans.of(positions)
+        inserted = table.insert_new(positions, readings)
+    counts = MergeCounts(inserted, readings.rows - inserted, bad)
     log.info("merged a backlog into %s: %s", table.name, counts)
     return counts
 

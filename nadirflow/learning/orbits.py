@@ -17,6 +17,8 @@ from nadirflow.constants import EARTH_RADIUS_KM, HOUR
 from nadirflow.functions.clock import floor_div
 from nadirflow.functions.geo import Point
 from nadirflow.functions.orbit import is_stand_in
+from nadirflow.operators.joins import broadcast_if_small
+from nadirflow.sources.workspace import checkpoint
 
 # Radians per second: the Earth's rotation, and an orbit that just skims its surface.
 EARTH_SPIN = 2 * math.pi / 86164.0905
@@ -44,9 +46,10 @@ def around_epochs(points: DataFrame, epochs: DataFrame, before: int, after: int
     """
     first, last = F.col("epoch") - before + 1, F.col("epoch") + after
     hours = F.explode(F.sequence(floor_div(first, HOUR), floor_div(last, HOUR)))
+    wanted = broadcast_if_small(checkpoint(epochs).withColumn("_hour", hours))
     return (
         points.withColumn("_hour", floor_div("ts_unix", HOUR))
-        .join(epochs.withColumn("_hour", hours), ["id", "_hour"])
+        .join(wanted, ["id", "_hour"])
         .where(F.col("ts_unix").between(first, last))
         .drop("_hour")
     )

@@ -16,6 +16,11 @@ _FANOUT = 1 << _FANOUT_BITS
 _TOP_LEVEL = 62 // _FANOUT_BITS
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows, and mark them for broadcasting only if they are at most `max_rows`."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
@@ -38,12 +43,21 @@ def join_dimension(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    """Inner join with one `lookup` row per key, spreading each key over its values of `salt`.
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt: Column,
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner join with one `lookup` row per key, where the keys grow in number with the rows.
 
-    A lookup row is copied only to the salts that its key really has, so with a salt such as the
-    hour, hot keys get many copies and rare keys one.
+    Up to `max_rows` the lookup is broadcast. Beyond that each key is spread over its values of
+    `salt`. A lookup row is copied only to the salts that its key really has, so with a salt such
+    as the hour, hot keys get many copies and rare keys one.
     """
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), list(keys))
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -28,30 +28,26 @@ def with_region(
 
 
 def _inline_bands(positions: DataFrame, bands: list[Row]) -> DataFrame:
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    belts = {
-        (band.lat_min, band.lat_max): (latitude >= band.lat_min) & (latitude < band.lat_max)
-        for band in bands
-    }
-    answers, place = [], F.when(F.lit(False), 0)
-    for band in bands:
-        holds = belts[band.lat_min, band.lat_max]
-        if band.lon_min is not None:
-            holds &= longitude >= band.lon_min
-        if band.lon_max is not None:
-            holds &= longitude < band.lon_max
-        place = place.when(holds, len(answers))
-        answers.append((band.band_id, band.region_name))
-    for in_belt in belts.values():
-        place = place.when(in_belt, len(answers))
-    answers += [(None, OPEN_WATER), (None, UNKNOWN_REGION)]
+    def within(column: str, low: float | None, high: float | None) -> str:
+        bounds = ((">=", low), ("<", high))
+        tests = (f"{column} {sign} double('{bound}')" for sign, bound in bounds if bound is not None)
+        return " AND ".join(tests) or "true"
 
-    band_ids, names = (F.lit(list(values)) for values in zip(*answers))
+    answers = [(band.band_id, band.region_name) for band in bands]
+    answers += [(None, OPEN_WATER), (None, UNKNOWN_REGION)]
+    belts = [within("latitude", band.lat_min, band.lat_max) for band in bands]
+    cases = [
+        f"{belt} AND {within('longitude', band.lon_min, band.lon_max)}"
+        for belt, band in zip(belts, bands)
+    ]
+    cases += [" OR ".join(dict.fromkeys(belts)) or "false", "true"]
+    choice = " ".join(f"WHEN {case} THEN {number}" for number, case in enumerate(cases))
+
+    band_ids, names = (F.lit(list(values))[F.col("_answer")] for values in zip(*answers))
     return (
-        positions.withColumn("_place", place.otherwise(len(answers) - 1))
-        .withColumn("band_id", band_ids[F.col("_place")].cast("long"))
-        .withColumn("region", names[F.col("_place")])
-        .drop("_place")
+        positions.withColumn("_answer", F.expr(f"CASE {choice} END"))
+        .withColumns({"band_id": band_ids.cast("long"), "region": names})
+        .drop("_answer")
     )
 
 

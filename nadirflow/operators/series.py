@@ -2,12 +2,13 @@
 
 A window partitioned by vehicle sends a vehicle's whole history to one task. Here each series is
 cut into chunks along its order. Windows run inside the chunks, in parallel. One summary row per
-chunk then passes through a window over the whole series, and is joined back to supply what a
-chunk can't see: its neighbours' edge rows, and the totals so far. The results equal those of the
-plain window.
+chunk then passes through a window over the whole series, and supplies what a chunk can't see:
+its neighbours' edge rows, and the totals so far. The results equal those of the plain window.
+
+A *run* is a stretch of a series between two breaks. A *piece* is the part of a run in one chunk.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 from nadirflow.constants import HOUR
 from nadirflow.functions.clock import floor_div
+from nadirflow.sources.workspace import checkpoint
+
+# An aggregate in two steps: over the rows of a piece, and over the results of a run's pieces.
+Measure = tuple[Column, Callable[[str], Column]]
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -25,44 +30,130 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 class Series:
     """Rows grouped by `keys` and sorted by `order`. Neither may hold nulls.
 
-    The first order column is an integer, and a chunk covers `span` of its values.
+    The first order column is an integer, and a chunk covers `span` of its values. Rows with the
+    same order must be interchangeable. Wherever a method takes `columns`, those and the order
+    columns can be read from the rows before and after, as `prev_<name>` and `next_<name>`.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     span: int
 
+    @property
+    def chunk_keys(self) -> list[str]:
+        """The columns that identify a chunk."""
+        return [*self.keys, "chunk"]
+
     def with_neighbours(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """Add `prev_<c>` and `next_<c>` for the order columns and `columns`; null at the ends."""
+        """Add the `prev_` and `next_` columns; they are null at the ends of a series."""
         seen = [*self.order, *columns]
-        local = self._look_around(rows, seen)
-        return self._patch_edges(local, self._summarise(local, seen), seen)
+        local = self._look_around(self._chunked(rows), seen)
+        chunks = self._linked(local.groupBy(*self.chunk_keys).agg(*self._ends(seen)))
+        return self._patch_edges(local, chunks, seen).drop("chunk")
 
-    def with_runs(
-        self, rows: DataFrame, breaks: Column, columns: Sequence[str] = ()
+    def with_close_neighbours(
+        self, rows: DataFrame, columns: Sequence[str], reach: int
     ) -> DataFrame:
-        """Add the neighbours, and `run_no`, which counts each series' runs from 1.
+        """`with_neighbours`, where a row that is `reach` or more away is no neighbour.
 
-        A run starts at a series' first row and wherever `breaks` is true. That condition may use
-        the order columns, `columns` and their `prev_` twins.
+        Rows near a chunk's border are also sent across it, so there is no summary and no join.
+        """
+        seen, here = [*self.order, *columns], F.col(self.order[0])
+        ends = (floor_div(here + shift, self.span) for shift in (1 - reach, reach - 1))
+        local = self._look_around(rows.withColumn("chunk", F.explode(F.sequence(*ends))), seen)
+        close = {}
+        for side in ("prev", "next"):
+            is_close = F.abs(F.col(f"{side}_{self.order[0]}") - here) < reach
+            close |= {f"{side}_{name}": F.when(is_close, F.col(f"{side}_{name}")) for name in seen}
+        own = local.where(F.col("chunk") == floor_div(here, self.span))
+        return own.withColumns(close).drop("chunk")
+
+    def per_chunk(self, rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate each chunk in one pass. To the aggregates, its first row has no previous one.
+
+        That missing step comes with the result: the first row's columns and their `prev_` twins.
         """
         seen = [*self.order, *columns]
-        has_previous = F.col(f"prev_{self.order[0]}").isNotNull()
-        local = self._look_around(rows, seen).withColumn(
-            "_breaks", F.count_if(has_previous & breaks).over(_so_far(self._within_chunk()))
+        local = self._look_around(self._chunked(rows), seen)
+        chunks = local.groupBy(*self.chunk_keys).agg(*self._ends(seen), *aggregates)
+        return self._with_first_step(self._linked(chunks))
+
+    def runs(
+        self,
+        rows: DataFrame,
+        breaks: Column,
+        columns: Sequence[str] = (),
+        measures: Mapping[str, Measure] | None = None,
+        skip: Column | None = None,
+    ) -> DataFrame:
+        """One row per run. A run starts at a series' first row and wherever `breaks` is true.
+
+        The result has the keys; `run_no`, counting from 1; `points`; the `measures`; and structs
+        of the run's `first` and `last` row and of the rows `before` and `after` it. Rows are
+        sorted once and reduced to pieces, and only the pieces are put together.
+
+        `skip` saves work by marking the rows of runs that the caller will discard anyway. Such
+        runs may be missing or incomplete.
+        """
+        seen, measures = [*self.order, *columns], measures or {}
+        local = self.in_pieces(rows, breaks, columns)
+        if skip is not None:
+            local = local.where(self.at_chunk_edge() | ~skip.eqNullSafe(True))
+
+        def beside(side: str) -> Column:
+            other = F.struct(*(F.col(f"{side}_{name}").alias(name) for name in seen))
+            return F.struct(F.struct(*seen).alias("row"), other.alias("other"))
+
+        pieces = checkpoint(
+            local.groupBy(*self.chunk_keys, "piece").agg(
+                F.min(beside("prev")).alias("_head"),
+                F.max(beside("next")).alias("_tail"),
+                F.count("*").alias("points"),
+                *(of_rows.alias(name) for name, (of_rows, _) in measures.items()),
+            )
         )
-        chunks = self._summarise(local, seen, F.max("_breaks").alias("_inner_breaks"))
-        seams = chunks.select(
-            "*", "_first.*", *(F.col("_before")[name].alias(f"prev_{name}") for name in seen)
-        )
-        opened = F.when(~has_previous | breaks, 1).otherwise(0) + F.col("_inner_breaks")
-        first_run = F.sum(opened).over(_so_far(self._across_chunks())) - F.col("_inner_breaks")
-        return (
-            self._patch_edges(local, seams.withColumn("run_no", first_run), seen, "run_no")
-            .withColumn("run_no", F.col("run_no") + F.col("_breaks"))
-            .drop("_breaks")
+        ends = F.min("_head.row").alias("_first"), F.max("_tail.row").alias("_last")
+        numbered = pieces.join(self._first_runs(pieces, ends, breaks), self.chunk_keys)
+
+        def completed(end: str, outside: str) -> Column:
+            inside = F.when(F.col(f"{end}.other.{self.order[0]}").isNotNull(), F.col(end))
+            return inside.otherwise(F.col(end).withField("other", F.col(outside)))
+
+        head, tail = F.min(completed("_head", "_before")), F.max(completed("_tail", "_after"))
+        return numbered.groupBy(*self.keys, self._run_no()).agg(
+            head["row"].alias("first"),
+            tail["row"].alias("last"),
+            head["other"].alias("before"),
+            tail["other"].alias("after"),
+            F.sum("points").alias("points"),
+            *(of_pieces(name).alias(name) for name, (_, of_pieces) in measures.items()),
         )
 
+    def with_runs(self, rows: DataFrame, breaks: Column, columns: Sequence[str] = ()) -> DataFrame:
+        """Add to each row its neighbours, its `chunk`, and the `run_no` that `runs` would give."""
+        seen = [*self.order, *columns]
+        local = self.in_pieces(rows, breaks, columns)
+        chunks = self._first_runs(local, self._ends(seen), breaks)
+        numbered = self._patch_edges(local, chunks, seen).select("*", self._run_no())
+        return numbered.drop("piece", "_first_run")
+
+    def in_pieces(self, rows: DataFrame, breaks: Column, columns: Sequence[str] = ()) -> DataFrame:
+        """Add `chunk`, and within it the neighbours and the number of the `piece`, from 0."""
+        local = self._look_around(self._chunked(rows), [*self.order, *columns])
+        piece = F.count_if(self._has("prev") & breaks).over(_so_far(self._within_chunk()))
+        return local.withColumn("piece", piece)
+
+    def at_chunk_edge(self) -> Column:
+        """Whether a row of `in_pieces` is the first or last of its chunk."""
+        return ~(self._has("prev") & self._has("next"))
+
+    def number_pieces(
+        self, rows: DataFrame, breaks: Column, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add `run_no` to what is left of `in_pieces`. Each chunk's edge rows must be there."""
+        chunks = self._first_runs(rows, self._ends([*self.order, *columns]), breaks)
+        return rows.join(chunks, self.chunk_keys).select(*rows.columns, self._run_no())
+
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null `value` over the row and all rows before it."""
         return self._with_running(rows, name, value, F.sum, lambda a, b: a + F.zeroifnull(b))
@@ -82,64 +173,83 @@ class Series:
         chunked = self._chunked(rows)
         earlier = self._across_chunks().rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            chunked.groupBy(*self._chunk_keys)
+            chunked.groupBy(*self.chunk_keys)
             .agg(aggregate(value).alias("_total"))
-            .select(*self._chunk_keys, aggregate(F.col("_total")).over(earlier).alias("_carried"))
+            .select(*self.chunk_keys, aggregate(F.col("_total")).over(earlier).alias("_carried"))
         )
         return (
             chunked.withColumn(name, aggregate(value).over(_so_far(self._within_chunk())))
-            .join(carried, self._chunk_keys)
+            .join(carried, self.chunk_keys)
             .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_chunk", "_carried")
+            .drop("chunk", "_carried")
         )
 
-    @property
-    def _chunk_keys(self) -> list[str]:
-        return [*self.keys, "_chunk"]
-
     def _within_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self._chunk_keys).orderBy(*self.order)
+        return Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
 
     def _across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_chunk")
+        return Window.partitionBy(*self.keys).orderBy("chunk")
+
+    def _has(self, side: str) -> Column:
+        return F.col(f"{side}_{self.order[0]}").isNotNull()
 
     def _chunked(self, rows: DataFrame) -> DataFrame:
         # A nullable join key would get a null filter on one side only, and the two sides could
         # no longer share their shuffle.
-        return rows.withColumn("_chunk", F.coalesce(floor_div(self.order[0], self.span), F.lit(0)))
+        return rows.withColumn("chunk", F.coalesce(floor_div(self.order[0], self.span), F.lit(0)))
 
-    def _look_around(self, rows: DataFrame, seen: Sequence[str]) -> DataFrame:
+    def _look_around(self, chunked: DataFrame, seen: Sequence[str]) -> DataFrame:
         window = self._within_chunk()
-        return self._chunked(rows).select(
+        return chunked.select(
             "*",
             *(F.lag(name).over(window).alias(f"prev_{name}") for name in seen),
             *(F.lead(name).over(window).alias(f"next_{name}") for name in seen),
         )
 
-    def _summarise(self, local: DataFrame, seen: Sequence[str], *extra: Column) -> DataFrame:
-        """One row per chunk, with its first row and the rows just before and after the chunk."""
-        row, window = F.struct(*seen), self._across_chunks()
-        return (
-            local.groupBy(*self._chunk_keys)
-            .agg(F.min(row).alias("_first"), F.max(row).alias("_last"), *extra)
-            .withColumns(
-                {"_before": F.lag("_last").over(window), "_after": F.lead("_first").over(window)}
-            )
+    def _ends(self, seen: Sequence[str]) -> list[Column]:
+        """Aggregates: a group's `_first` and `_last` row."""
+        if len(self.order) > 1:
+            return [F.min(F.struct(*seen)).alias("_first"), F.max(F.struct(*seen)).alias("_last")]
+        # Aggregating a struct makes Spark sort. Numbers picked one by one need no sorting.
+        return [
+            F.struct(*(pick(name, *self.order).alias(name) for name in seen)).alias(end)
+            for pick, end in ((F.min_by, "_first"), (F.max_by, "_last"))
+        ]
+
+    def _linked(self, chunks: DataFrame) -> DataFrame:
+        """Add to chunks with `_ends` the rows just `_before` and `_after` them."""
+        window = self._across_chunks()
+        return chunks.withColumns(
+            {"_before": F.lag("_last").over(window), "_after": F.lead("_first").over(window)}
         )
 
-    def _patch_edges(
-        self, local: DataFrame, chunks: DataFrame, seen: Sequence[str], *extra: str
-    ) -> DataFrame:
+    def _with_first_step(self, chunks: DataFrame) -> DataFrame:
+        seen = chunks.schema["_first"].dataType.names
+        previous = (F.col(f"_before.{name}").alias(f"prev_{name}") for name in seen)
+        return chunks.select("*", "_first.*", *previous)
+
+    def _first_runs(self, pieces: DataFrame, ends: Sequence[Column], breaks: Column) -> DataFrame:
+        """Per chunk, the rows around it and the number of the run that its first piece is in."""
+        chunks = pieces.groupBy(*self.chunk_keys).agg(*ends, F.max("piece").alias("_breaks"))
+        opened = F.when(~self._has("prev") | breaks, 1).otherwise(0) + F.col("_breaks")
+        first_run = F.sum(opened).over(_so_far(self._across_chunks())) - F.col("_breaks")
+        return self._with_first_step(self._linked(chunks)).select(
+            *self.chunk_keys, "_before", "_after", first_run.alias("_first_run")
+        )
+
+    def _run_no(self) -> Column:
+        return (F.col("_first_run") + F.col("piece")).alias("run_no")
+
+    def _patch_edges(self, local: DataFrame, chunks: DataFrame, seen: Sequence[str]) -> DataFrame:
         """Give the first and last row of each chunk their neighbours in the adjoining chunks."""
         patches = {}
-        for side, outside in (("prev", F.col("_before")), ("next", F.col("_after"))):
-            at_edge = F.col(f"{side}_{self.order[0]}").isNull()
+        for side, outside in (("prev", "_before"), ("next", "_after")):
+            inside = self._has(side)
             for name in seen:
-                column = f"{side}_{name}"
-                patches[column] = F.when(at_edge, outside[name]).otherwise(F.col(column))
-        carried = chunks.select(*self._chunk_keys, "_before", "_after", *extra)
-        patched = local.join(carried, self._chunk_keys).withColumns(patches)
-        return patched.drop("_chunk", "_before", "_after")
+                own, other = F.col(f"{side}_{name}"), F.col(f"{outside}.{name}")
+                patches[f"{side}_{name}"] = F.when(inside, own).otherwise(other)
+        joined = local.join(chunks.drop("_first", "_last"), self.chunk_keys)
+        return joined.withColumns(patches).drop("_before", "_after")
 
 
 # Each vehicle's positions in time order.

@@ -70,5 +70,4 @@ def stream_poll_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_api_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position service's availability per minute, with the minutes that it was down."""
     sink = Sink.in_workspace(spark, "availability")
-    minutes, _ = transport.service_availability(POLLS.stream(spark, data_dir), sink)
-    return minutes.final()
+    return transport.service_availability(POLLS.stream(spark, data_dir), sink).final()

@@ -13,6 +13,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Capturing a Python call site for every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,28 +1,37 @@
 """Looking at folders on any file system that Spark can read."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def dates_in(spark: SparkSession, folder: str, column: str) -> set[date]:
+    """The dates that have a subfolder `<column>=<date>`."""
+    parts = (name.partition("=") for name in names_in(spark, folder))
+    return {date.fromisoformat(value) for name, _, value in parts if name == column}

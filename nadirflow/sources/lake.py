@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.functions.clock import utc_date
-from nadirflow.schemas import ARRIVAL_ORDER, ENVELOPE
+from nadirflow.schemas import ENVELOPE
 from nadirflow.sources import files
 from nadirflow.sources.counting import write_counted
 from nadirflow.sources.spans import TimeSpans
@@ -32,20 +32,17 @@ class MessageLake:
         Copies of a message share its arrival time, so only those times are searched for them.
         """
         spark, arrived = messages.sparkSession, F.unix_seconds("broker_ts")
-        with cached(messages.select(*ENVELOPE.names).distinct()) as new:
-            spans = TimeSpans.of(new, arrived)
-            landed = set(files.names_in(spark, self.path))
-            days = landed.intersection(f"landing_date={day.isoformat()}" for day in spans.dates)
-            if days:
-                stored = spark.read.schema(ENVELOPE).parquet(*(f"{self.path}/{day}" for day in days))
-                near = stored.where(spans.hold("broker_ts", as_timestamp=True))
-                new = new.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
-            (
-                new.withColumn("landing_date", utc_date(arrived))
-                .repartitionByRange(*ARRIVAL_ORDER)
-                .sortWithinPartitions("landing_date", "broker_ts")
-                .write.parquet(self.path, mode="append", partitionBy="landing_date")
-            )
+        new = messages.select(*ENVELOPE.names).distinct()
+        if files.dates_in(spark, self.path, "landing_date"):
+            spans = TimeSpans.of(messages, arrived)
+            near = F.col("landing_date").isin(spans.dates) & spans.hold("broker_ts", True)
+            new = new.join(self.read(spark).where(near).select(*_MESSAGE), _MESSAGE, "left_anti")
+        (
+            new.withColumn("landing_date", utc_date(arrived))
+            .hint("rebalance", "landing_date")
+            .sortWithinPartitions("landing_date", "broker_ts")
+            .write.parquet(self.path, mode="append", partitionBy="landing_date")
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All landed messages, with their `landing_date`."""

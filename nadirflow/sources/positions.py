@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,10 @@ from nadirflow.operators.joins import BROADCAST_ROWS
 from nadirflow.operators.selection import first_per, older_than
 from nadirflow.schemas import ARRIVAL_ORDER, ENVELOPE, POSITION
 from nadirflow.session import overridden
+from nadirflow.sources import files
 from nadirflow.sources.counting import write_counted
 from nadirflow.sources.spans import TimeSpans
-from nadirflow.sources.workspace import cached, new_folder, unique_name
+from nadirflow.sources.workspace import new_folder, scratch_folder, unique_name
 
 # Table properties: where the rows of an unfinished rewrite are, whether some record_id names a
 # second other than that of its row, and whether overtaken messages are waiting.
@@ -27,6 +28,8 @@ _PENDING_REWRITE = "nadirflow.pending_rewrite"
 _STRAY_KEYS = "nadirflow.stray_keys"
 _UNSETTLED = "nadirflow.unsettled"
 
+_FILE_ORDER = ("event_date", "ts_unix")
+
 
 class PositionTable:
     """A position table, known by its name in the catalog."""
@@ -87,25 +90,25 @@ class PositionTable:
             self._set_property(_STRAY_KEYS, "true")
         return self.insert_new(positions)
 
-    def insert_new(self, positions: DataFrame) -> int:
+    def insert_new(self, positions: DataFrame, spans: TimeSpans | None = None) -> int:
         """Append those of the rows, which have distinct keys, that aren't stored; count them.
 
         A key names its second, so only the stored rows of the same times are searched for it.
         """
-        with cached(positions):
-            spans = TimeSpans.of(positions, F.col("ts_unix"))
-            if not spans.rows:
-                return 0
-            is_empty = not self.spark.sql(f"SHOW PARTITIONS {self.name}").head()
-            # Registered first, so that a retry sees whatever an interrupted write left behind.
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_specs(spans.dates, ' ')}")
-            if is_empty:
-                return self.append(positions)
-            return self._insert_missing(positions, self._stored_twins(positions, spans))
+        stored_dates = files.dates_in(self.spark, self._location(), "event_date")
+        if not stored_dates:
+            return self.append(positions)
+        spans = spans or TimeSpans.of(positions)
+        if not spans.rows:
+            return 0
+        # An interrupted write can leave files in a date that the catalog hasn't heard of.
+        if touched := sorted(stored_dates.intersection(spans.dates)):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_specs(touched, ' ')}")
+        return self._insert_missing(positions, self._stored_twins(positions, spans))
 
     def append(self, positions: DataFrame) -> int:
         """Append rows that are known to be valid and new; count them."""
-        return write_counted(self._arranged(positions), lambda new: new.write.insertInto(self.name))
+        return write_counted(_by_date(positions), self._write)
 
     def delete_before(self, cutoff: int) -> int:
         """Delete the rows whose ts_unix is less than `cutoff`; count them.
@@ -128,18 +131,20 @@ class PositionTable:
         return deleted
 
     def rewrite_dates(self, positions: DataFrame, file_count: int | None = None) -> None:
-        """Make the rows the whole content of their dates. Other dates aren't touched.
+        """Make the rows the whole content of their dates, in files of even slices of time.
 
         Swapping a date's files isn't atomic, so the rows are first saved in the shared working
         folder, and the table remembers where until the swap is done. See `settle`.
         """
-        saved = new_folder(self.spark, "rewrite")
-        positions.select(*self._stored_schema().names).write.parquet(saved)
-        self._set_property(_PENDING_REWRITE, saved)
-        with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            rows = self._arranged(self._read_saved(saved), file_count)
-            rows.write.insertInto(self.name, overwrite=True)
-        self._set_property(_PENDING_REWRITE, "")
+        slices = [file_count] if file_count else []
+        with scratch_folder(self.spark, "rewrite") as saved:
+            positions.select(*self._stored_schema().names).write.parquet(saved)
+            self._set_property(_PENDING_REWRITE, saved)
+            rows = self._read_saved(saved).repartitionByRange(*slices, "ts_unix", "id")
+            rows = rows.withColumn("event_date", utc_date()).sortWithinPartitions(*_FILE_ORDER)
+            with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+                self._write(rows, overwrite=True)
+            self._set_property(_PENDING_REWRITE, "")
 
     def settle(self) -> None:
         """Put back the rows that an interrupted `rewrite_dates` had removed, if there was one."""
@@ -151,20 +156,19 @@ class PositionTable:
         return self.append(positions.join(twins.select("record_id"), "record_id", "left_anti"))
 
     def _stored_twins(self, positions: DataFrame, spans: TimeSpans) -> DataFrame:
-        """The stored rows that have the key of one of the given rows."""
-        stored, keys = self.read(), positions.select("record_id")
+        """Stored rows, among them all that have the key of one of the given rows.
+
+        The keys of a small batch are broadcast, so that the other stored rows aren't shuffled.
+        """
+        stored = self.read()
         if not self._property(_STRAY_KEYS):
             stored = stored.where(F.col("event_date").isin(spans.dates) & spans.hold("ts_unix"))
-        if spans.rows <= BROADCAST_ROWS:
-            keys = F.broadcast(keys)
-        return stored.join(keys, "record_id", "left_semi")
+        if spans.rows > BROADCAST_ROWS:
+            return stored
+        return stored.join(F.broadcast(positions.select("record_id")), "record_id", "left_semi")
 
-    def _arranged(self, positions: DataFrame, file_count: int | None = None) -> DataFrame:
-        """Rows in the table's columns, in even slices of time, so that a busy date is split."""
-        rows = positions.to(self._stored_schema()).withColumn("event_date", utc_date())
-        slices = [file_count] if file_count else []
-        rows = rows.repartitionByRange(*slices, "ts_unix", "record_id")
-        return rows.sortWithinPartitions("event_date", "ts_unix")
+    def _write(self, rows: DataFrame, overwrite: bool = False) -> None:
+        rows.to(self.spark.table(self.name).schema).write.insertInto(self.name, overwrite)
 
     def _stored_schema(self) -> StructType:
         return self.spark.table(self.name).drop("event_date").schema
@@ -172,6 +176,10 @@ class PositionTable:
     def _read_saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(folder)
 
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return next(value for name, value, _ in details if name == "Location")
+
     def _property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
 
@@ -205,12 +213,12 @@ class FirstMessageTable(PositionTable):
             return
         self.spark.catalog.refreshTable(self._overtaken)
         earliest = first_per(self.spark.table(self._overtaken), ["record_id"], ARRIVAL_ORDER)
-        twins = self._stored_twins(earliest, TimeSpans.of(earliest, F.col("ts_unix")))
-        winners = _earlier_than(earliest, twins)
-        if dates := TimeSpans.of(winners, F.col("ts_unix")).dates:
+        twins = self._stored_twins(earliest, TimeSpans.of(earliest))
+        winners = _with_stored_arrival(earliest, twins).where("_is_original")
+        if dates := TimeSpans.of(winners).dates:
             stored = self.read().where(F.col("event_date").isin(dates)).drop("event_date")
             others = stored.join(winners.select("record_id"), "record_id", "left_anti")
-            self.rewrite_dates(others.unionByName(winners))
+            self.rewrite_dates(others.unionByName(winners.select(*others.columns)))
         self._set_property(_UNSETTLED, "")
 
     @property
@@ -218,19 +226,28 @@ class FirstMessageTable(PositionTable):
         return f"{self.name}_overtaken"
 
     def _insert_missing(self, positions: DataFrame, twins: DataFrame) -> int:
-        originals = _earlier_than(positions.to(self.schema), twins)
-        if not originals.isEmpty():
+        matched, seen = _with_stored_arrival(positions.to(self.schema), twins), Observation()
+        rows = _by_date(matched).observe(seen, F.count_if("_is_original").alias("originals"))
+        inserted = write_counted(rows.where(F.col("_stored").isNull()), self._write)
+        if seen.get["originals"]:
+            originals = matched.where("_is_original").select(*self.schema.names)
             originals.write.saveAsTable(self._overtaken, format="parquet", mode="append")
             self._set_property(_UNSETTLED, "true")
-        return super()._insert_missing(positions, twins)
+        return inserted
 
 
-def _earlier_than(positions: DataFrame, twins: DataFrame) -> DataFrame:
-    """The rows whose message arrived before that of the stored row with the same key."""
+def _with_stored_arrival(positions: DataFrame, twins: DataFrame) -> DataFrame:
+    """Add when the stored row with the same key arrived, and whether this one came before it."""
     arrival = F.struct(*ARRIVAL_ORDER)
     stored = twins.select("record_id", arrival.alias("_stored"))
-    traced = positions.dropna(subset=ARRIVAL_ORDER)
-    return traced.join(stored, "record_id").where(arrival < F.col("_stored")).drop("_stored")
+    is_original = F.col("broker_ts").isNotNull() & (arrival < F.col("_stored"))
+    return positions.join(stored, "record_id", "left").withColumn("_is_original", is_original)
+
+
+def _by_date(positions: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet date one file, and splits a busy one among many tasks."""
+    dated = positions.withColumn("event_date", utc_date())
+    return dated.hint("rebalance", "event_date").sortWithinPartitions(*_FILE_ORDER)
 
 
 def _specs(dates: Sequence[date], separator: str) -> str:

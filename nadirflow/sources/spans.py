@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +15,35 @@ _MAX_RANGES = 16
 
 @dataclass(frozen=True)
 class TimeSpans:
-    """How many rows there are, their UTC dates, and a few inclusive ranges that hold them all."""
+    """How many `rows` have a time, their UTC dates, and a few inclusive ranges that hold them."""
 
     rows: int
+    untimed_rows: int
     dates: list[date]
     ranges: list[tuple[int, int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, second: Column) -> "TimeSpans":
+    def of(cls, rows: DataFrame, second: Column | str = "ts_unix") -> Self:
         """Measure rows by their epoch `second`. One small row per hour is collected."""
-        hours = rows.groupBy(floor_div(second, HOUR)).agg(
+        groups = rows.groupBy(floor_div(second, HOUR)).agg(
             F.min(second).alias("low"), F.max(second).alias("high"), F.count("*").alias("rows")
         )
-        hours = sorted(hours.collect())
+        groups = groups.collect()
+        hours = sorted(group for group in groups if group.low is not None)
         by_gap = sorted(range(1, len(hours)), key=lambda at: hours[at - 1].high - hours[at].low)
         cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(hours)] if hours else []
         return cls(
             rows=sum(hour.rows for hour in hours),
+            untimed_rows=sum(group.rows for group in groups if group.low is None),
             dates=sorted({date_of(hour.low) for hour in hours}),
             ranges=[(hours[start].low, hours[end - 1].high) for start, end in zip(cuts, cuts[1:])],
         )
 
     def hold(self, column: str, as_timestamp: bool = False) -> Column:
         """A filter on a stored time column that Parquet statistics can answer."""
-
-        def bound(second: int) -> Column:
-            return F.timestamp_seconds(F.lit(second)) if as_timestamp else F.lit(second)
-
-        time = F.col(column)
-        within = ((time >= bound(low)) & (time < bound(high + 1)) for low, high in self.ranges)
-        return reduce(or_, within, F.lit(False))
+        bound = "timestamp_seconds" if as_timestamp else "bigint"
+        within = (
+            f"({column} >= {bound}({low}) AND {column} < {bound}({high + 1}))"
+            for low, high in self.ranges
+        )
+        return F.expr(" OR ".join(within) or "false")

@@ -4,6 +4,8 @@ from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nadirflow.sources.spans import TimeSpans
+
 
 class PositionStore(Protocol):
     """Positions with a unique record_id: a table in Spark's catalog, or one in a database."""
@@ -20,8 +22,11 @@ class PositionStore(Protocol):
     def read(self) -> DataFrame:
         """All rows as they are now. A missing table is an error, not an empty result."""
 
-    def insert_new(self, positions: DataFrame) -> int:
-        """Append those of the rows, which have distinct keys, that aren't stored; count them."""
+    def insert_new(self, positions: DataFrame, spans: TimeSpans | None = None) -> int:
+        """Append those of the rows, which have distinct keys, that aren't stored; count them.
+
+        A caller that has measured the rows, or a superset of them, saves a pass by giving `spans`.
+        """
 
     def delete_before(self, cutoff: int) -> int:
         """Delete the rows whose ts_unix is less than `cutoff`; count them."""

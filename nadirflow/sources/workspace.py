@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nadirflow.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -41,6 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{unique_name(purpose)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed when the block succeeds, and kept for recovery when it fails."""
+    folder = new_folder(spark, purpose)
+    yield folder
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Best for the small state of an iteration."""
     shared_root(rows.sparkSession)

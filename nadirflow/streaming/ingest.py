@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nadirflow.analytics.messages import accepted, rejected, to_positions, triage
 from nadirflow.sources.lake import MessageLake, Quarantine
+from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.store import PositionStore
 from nadirflow.sources.topics import Topic
 from nadirflow.sources.workspace import cached
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 # About once an hour at the default trigger.
 SETTLE_EVERY_BATCHES = 1800
 
+# A batch this small is stored sooner by one task than by many with shuffles between them.
+ONE_TASK_MESSAGES = 20_000
+
 _POLL_SECONDS = 0.05
 
 
@@ -55,8 +59,8 @@ class Ingest:
     def start(self, after_batch: Callable[[BatchCounts], None] | None = None) -> StreamingQuery:
         """Start at the beginning of the topic, or resume from the checkpoint."""
 
-        def handle(messages: DataFrame, batch_id: int) -> None:
-            counts = self.store(messages, batch_id)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            counts = self._store(batch, batch_id)
             if (batch_id + 1) % SETTLE_EVERY_BATCHES == 0:
                 self.target.settle()
             if after_batch:
@@ -65,7 +69,7 @@ class Ingest:
         self.target.create()
         self.target.settle()
         messages = self.source.stream(self.target.spark, self.batch_limit)
-        return start_stream(messages, handle, self.checkpoint, self.trigger)
+        return start_stream(triage(messages), handle, self.checkpoint, self.trigger)
 
     def run(self, max_batches: int | None = None) -> None:
         """Run until the stream ends, or stop it once `max_batches` batches are stored."""
@@ -86,13 +90,17 @@ class Ingest:
             query.stop()
         self.target.settle()
 
-    def store(self, messages: DataFrame, batch_id: int) -> BatchCounts:
-        """Quarantine one batch's bad messages and insert its new readings. Parses them once."""
-        with cached(triage(messages)) as decoded:
-            total, bad = decoded.agg(F.count("*"), F.count("reason")).first()
+    def _store(self, batch: DataFrame, batch_id: int) -> BatchCounts:
+        """Quarantine a decoded batch's bad messages and insert its new readings."""
+        with cached(batch):
+            spans = TimeSpans.of(batch, F.when(F.col("reason").isNull(), F.col("ts_unix")))
+            bad, inserted = spans.untimed_rows, 0
+            total = spans.rows + bad
+            decoded = batch.coalesce(1) if total <= ONE_TASK_MESSAGES else batch
             if bad:
                 self.quarantine.add(rejected(decoded))
-            inserted = self.target.insert_new(to_positions(accepted(decoded))) if total > bad else 0
+            if spans.rows:
+                inserted = self.target.insert_new(to_positions(accepted(decoded)), spans)
         if total:
             log.info("batch %d: inserted %d rows of %d messages", batch_id, inserted, total)
         return BatchCounts(batch_id, total, bad, inserted)

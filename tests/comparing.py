@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

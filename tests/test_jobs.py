@@ -95,7 +95,7 @@ def test_an_interrupted_compaction_can_be_repeated(monkeypatch, table, positions
 
 
 def test_monitoring_cleans_up_despite_bad_health_and_only_once(table, positions, tmp_path):
-    later, size = NOW + 7200, positions.count()
+    later, size = positions.agg(F.max("ts_unix") + 7200, F.count("*")).first()
     gone = positions.where(F.col("ts_unix") < later - 86400).count()
     for deleted in (gone, 0):
         report = maintenance.run_monitoring(table, later, str(tmp_path))

@@ -26,10 +26,11 @@ def test_a_dimension_is_broadcast_only_up_to_its_limit(spark, how):
     assert rows_of(small) == rows_of(large) == rows_of(rows.join(dimension, "key", how))
 
 
-def test_spread_join_equals_a_plain_join(spark):
+@pytest.mark.parametrize("max_rows", [3, 4])
+def test_spread_join_equals_a_plain_join(spark, max_rows):
     rows = spark.range(100).withColumn("key", F.least(F.col("id"), F.lit(5)))
     lookup = rows.where("key > 1").groupBy("key").count()
-    spread = join_spread(rows, lookup, ["key"], F.col("id") % 7)
+    spread = join_spread(rows, lookup, ["key"], F.col("id") % 7, max_rows)
     assert rows_of(spread) == rows_of(rows.join(lookup, "key"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nadirflow.operators.series import Series, change, differs
+from tests.brute_force import grouped, split
 from tests.comparing import rows_of
 
 
@@ -43,6 +44,43 @@ def test_run_numbers_equal_those_of_a_plain_window(rows, series):
     assert rows_of(actual, *rows.columns, "run_no") == rows_of(expected, *rows.columns, "run_no")
 
 
+def test_close_neighbours_are_the_neighbours_within_reach(rows, series):
+    window = whole(series)
+    beside = [
+        F.when(F.abs(look("t").over(window) - F.col("t")) < 3, look("tie").over(window))
+        for look in (F.lag, F.lead)
+    ]
+    expected = rows.select("tie", *beside).toDF(*"abc")
+    actual = series.with_close_neighbours(rows, [], reach=3)
+    assert rows_of(actual, "tie", "prev_tie", "next_tie") == rows_of(expected)
+
+
+def test_runs_are_those_of_a_walk_through_each_series(rows, series):
+    def breaks(before, row):
+        return row.t - before.t > 3 or None not in (before.v, row.v) and before.v != row.v
+
+    expected = []
+    ordered = sorted(rows.collect(), key=lambda row: (row.t, row.tie))
+    for walk in grouped(ordered, lambda row: row.key if series.keys else None).values():
+        runs = [[row.tie for row in run] for run in split(walk, breaks)]
+        around = zip([[None], *runs], runs, [*runs[1:], [None]])
+        for number, (before, run, after) in enumerate(around, 1):
+            expected.append((run[0], run[-1], before[-1], after[0], number, len(run), sum(run)))
+
+    total = {"total": (F.sum("tie"), F.sum)}
+    actual = series.runs(rows, differs("v") | (change("t") > 3), ["v"], total)
+    ties = (F.col(f"{row}.tie").alias(row) for row in ("first", "last", "before", "after"))
+    assert rows_of(actual.select(*ties, "run_no", "points", "total")) == sorted(expected)
+
+
+def test_chunk_aggregates_and_first_steps_cover_every_step_once(rows, series):
+    square = change("tie") * change("tie")
+    chunks = series.per_chunk(rows, [], F.sum(square).alias("inner"))
+    steps = rows.withColumn("prev_tie", F.lag("tie").over(whole(series)))
+    total = chunks.agg(F.sum("inner") + F.zeroifnull(F.sum(square))).first()[0]
+    assert total == steps.agg(F.sum(square)).first()[0]
+
+
 def test_running_totals_equal_those_of_a_plain_window(rows, series):
     window = whole(series)
     expected = rows.withColumns({"sum": F.sum("tie").over(window), "max": F.max("v").over(window)})

@@ -79,10 +79,16 @@ def test_segments_too_long_for_a_task_are_simplified_exactly(spark):
     straight = [position(2, t, t / 10, t / 5) for t in range(80)]
     loop_with_ties = [position(3, t, float(t in (20, 40, 41)), 0.0) for t in range(70)]
     rows = [*arch, *straight, *loop_with_ties, position(4, 0)]
-    kept = simplified_tracks(frame(spark, POSITIONS, rows), task_points=40)
+    kept = simplified_tracks(frame(spark, POSITIONS, rows), chunk_seconds=30, task_points=40)
     assert rows_of(kept, "record_id", "segment_no") == brute_force.simplified(rows)
 
 
+def test_simplifying_is_exact_where_batches_cut_through_segments(spark, awkward_dir):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        kept = rows_of(plans.track_simplify(spark, awkward_dir), "record_id", "segment_no")
+    assert kept == brute_force.simplified(read_rows(POSITIONS, awkward_dir))
+
+
 def assert_clipped(baselines, rows):
     metrics = {"altitude": ("altitude_km", 1), "velocity": ("velocity_kmh", 50)}
     expected = []

@@ -1,18 +1,27 @@
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 
-from nadirflow.session import overridden
 from nadirflow.sources.database import PositionDatabase
-from nadirflow.sources.workspace import materialize, new_folder, shared_root
+from nadirflow.sources.workspace import materialize, new_folder, scratch_folder, shared_root
 
 
-def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
-    before = shared_root(spark)
-    with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert new_folder(spark, "run") != new_folder(spark, "run")
-        assert all(str(tmp_path) in file for file in materialize(spark.range(3), "x").inputFiles())
-    assert shared_root(spark) == before
+def test_working_data_goes_to_the_folder_that_the_session_names(spark):
+    named = spark.conf.get("spark.checkpoint.dir")
+    assert shared_root(spark) == named
+    assert new_folder(spark, "run") != new_folder(spark, "run")
+    written = materialize(spark.range(3), "numbers").inputFiles()
+    assert written and all(named in file for file in written)
+
+
+def test_a_scratch_folder_goes_after_success_and_stays_after_failure(spark):
+    with scratch_folder(spark, "done") as done:
+        spark.range(1).write.parquet(done)
+    with pytest.raises(InterruptedError), scratch_folder(spark, "failed") as failed:
+        spark.range(1).write.parquet(failed)
+        raise InterruptedError
+    assert not Path(done).exists() and Path(failed).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
