@@ -14,11 +14,11 @@ from nadirflow.functions.metrics import metric_values, stability
 from nadirflow.operators.groups import group_starts, map_groups
 from nadirflow.operators.joins import join_dimension
 from nadirflow.operators.selection import identified
+from nadirflow.session import task_rows
 from nadirflow.sources.workspace import checkpoint, materialize
 
 CLIP_DEVIATIONS = 3
 CLIP_SLACK = 0.000001
-TASK_VALUES = 500_000
 
 _GROUP = ["id", "metric"]
 _SCHEMA = (
@@ -27,14 +27,15 @@ _SCHEMA = (
 )
 
 
-def clipped_baselines(positions: DataFrame, task_values: int = TASK_VALUES) -> DataFrame:
+def clipped_baselines(positions: DataFrame) -> DataFrame:
     """Per vehicle and metric: mean and deviation once no value is over three deviations off."""
     values = identified(positions).select("id", metric_values()).where(F.col("value").isNotNull())
     histogram = materialize(values.groupBy(*_GROUP, "value").count(), "histograms")
     sizes = histogram.groupBy(*_GROUP).agg(
         F.count("*").alias("distinct_values"), F.sum("count").alias("all_values")
     )
-    large = checkpoint(sizes.where(F.col("distinct_values") > task_values).drop("distinct_values"))
+    is_large = F.col("distinct_values") > task_rows(positions.sparkSession)
+    large = checkpoint(sizes.where(is_large).drop("distinct_values"))
 
     if large.isEmpty():
         baselines = _clip_in_tasks(histogram)

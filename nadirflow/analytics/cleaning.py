@@ -10,6 +10,7 @@ that of one sequential sweep.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -20,15 +21,14 @@ from pyspark.sql.types import StructType
 
 from nadirflow.analytics.tracks import COORDINATES, track_points
 from nadirflow.constants import EARTH_RADIUS_KM, HOUR, VELOCITY_RANGE_KMH
-from nadirflow.functions.clock import floor_div
 from nadirflow.functions.geo import distance_km
 from nadirflow.operators.joins import broadcast_if_small
+from nadirflow.operators.series import TRACK
 from nadirflow.sources.workspace import checkpoint, materialize
 
 CHUNK_SECONDS = 3 * HOUR
 
 _CHUNK = ["id", "chunk"]
-_ORDER = ("ts_unix", "record_id")
 
 # What a sweep needs to know of a row; `place` is its number within the chunk, from 0.
 _FIX = ("place", "ts_unix", *COORDINATES)
@@ -42,10 +42,10 @@ def reachable_positions(
     chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """The kept positions, each with the number of rows dropped since the previous kept one."""
-    place = F.row_number().over(Window.partitionBy(*_CHUNK).orderBy(*_ORDER)).cast("long") - 1
+    place = F.row_number().over(Window.partitionBy(*_CHUNK).orderBy(*TRACK.order)).cast("long") - 1
     afresh = (
-        track_points(positions)
-        .withColumn("chunk", floor_div("ts_unix", chunk_seconds))
+        replace(TRACK, span=chunk_seconds)
+        .chunked(track_points(positions))
         .withColumn("place", place)
         .withColumn("anchor", F.when(F.lit(False), F.struct(*_FIX)))
     )
@@ -84,7 +84,7 @@ def _sweep(points: DataFrame, max_speed_kmh: float) -> DataFrame:
     schema = StructType(list(points.drop("anchor").schema)).add("dropped_before", "long")
     return (
         points.repartition(*_CHUNK)
-        .sortWithinPartitions(*_CHUNK, *_ORDER)
+        .sortWithinPartitions(*_CHUNK, *TRACK.order)
         .mapInArrow(partial(_sweep_batches, max_speed_kmh=max_speed_kmh), schema)
     )
 

@@ -36,7 +36,8 @@ def fleet_health(positions: DataFrame, as_of: int) -> DataFrame:
     verdicts = health_verdicts("producer_active", "data_fresh", "db_healthy", "all_healthy")
     totals = positions.agg(*health_counts(as_of), *(v.alias(name) for name, v in hour.items()))
     counts = totals.drop(*hour).columns
-    return totals.withColumns(verdicts).select(*counts, *verdicts, *hour).withColumns(range_checks())
+    report = totals.withColumns(verdicts).select(*counts, *verdicts, *hour)
+    return report.withColumns(range_checks())
 
 
 def vehicle_health(positions: DataFrame, polls: DataFrame, as_of: int) -> DataFrame:
@@ -64,12 +65,12 @@ def vehicle_activity(positions: DataFrame, as_of: int) -> DataFrame:
     )
 
 
-def last_hour_metrics(positions: DataFrame, as_of: int) -> DataFrame:
-    """Each vehicle's record rate, altitude and velocity in the last hour, with range checks."""
+def last_hour_metrics(positions: DataFrame, as_of: int, per_vehicle: bool = True) -> DataFrame:
+    """Record rate, altitude and velocity of the last hour, with range checks; no row if silent."""
+    rows = recent(positions, HOUR, as_of)
+    groups = identified(rows).groupBy("id") if per_vehicle else rows.groupBy()
     return (
-        identified(recent(positions, HOUR, as_of))
-        .groupBy("id")
-        .agg(
+        groups.agg(
             F.count("*").alias("total_records"),
             F.avg("altitude_km").alias("avg_altitude"),
             F.min("altitude_km").alias("min_altitude"),
@@ -78,6 +79,7 @@ def last_hour_metrics(positions: DataFrame, as_of: int) -> DataFrame:
             (F.max("ts_unix") - F.min("ts_unix")).alias("duration_seconds"),
             record_rate().alias("records_per_second"),
         )
+        .where(F.col("total_records") > 0)
         .withColumns(range_checks())
     )
 

@@ -48,6 +48,11 @@ def value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
 
 
+def message_key() -> Column:
+    """The key under which a reading is published: its vehicle's id as UTF-8 digits."""
+    return F.col("id").cast("string").cast("binary")
+
+
 def record_key() -> Column:
     """The primary key of a reading: its vehicle and second, like '42_1700000000'."""
     return F.concat(F.col("id").cast("string"), F.lit("_"), F.col("ts_unix").cast("string"))
@@ -92,12 +97,8 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 def encode(readings: DataFrame) -> DataFrame:
     """Replace a reading's columns by `msg_key` and `msg_value`. Null fields are left out."""
     fields = (F.col(column).alias(field) for field, column in zip(TELEMETRY.names, READING_COLUMNS))
-    return readings.withColumns(
-        {
-            "msg_key": F.col("id").cast("string").cast("binary"),
-            "msg_value": F.to_json(F.struct(*fields)).cast("binary"),
-        }
-    ).drop(*READING_COLUMNS)
+    message = {"msg_key": message_key(), "msg_value": F.to_json(F.struct(*fields)).cast("binary")}
+    return readings.withColumns(message).drop(*READING_COLUMNS)
 
 
 def positions_as_messages(positions: DataFrame) -> DataFrame:

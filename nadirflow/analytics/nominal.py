@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nadirflow.constants import DAYLIGHT, ECLIPSED, HOUR
+from nadirflow.constants import DAYLIGHT, ECLIPSED
 from nadirflow.functions.clock import floor_div, utc_date
 from nadirflow.functions.metrics import METRICS
 from nadirflow.functions.orbit import (
@@ -13,7 +13,7 @@ from nadirflow.functions.orbit import (
     sun_visibility,
 )
 from nadirflow.operators.joins import join_spread
-from nadirflow.operators.selection import identified
+from nadirflow.operators.selection import identified, newer_than, older_than
 from nadirflow.session import shuffle_partitions
 from nadirflow.sources.workspace import checkpoint
 
@@ -58,7 +58,7 @@ def filled_series(positions: DataFrame, start: int, end: int, step: int = 1) ->
     nominal = nominal_reading()
     block_seconds = step * _FILL_BLOCK_STEPS
     second = F.col("ts_unix")
-    rows = identified(positions).where(second.between(start, end))
+    rows = identified(older_than(newer_than(positions, start - 1), end + 1))
     observed = rows.where((second - start) % step == 0).select(
         "id", "ts_unix", F.struct("record_id", *nominal).alias("seen")
     )
@@ -133,7 +133,7 @@ def stray_readings(positions: DataFrame, z_limit: float = 3.0) -> DataFrame:
             )
         )
     return (
-        join_spread(residuals, checkpoint(usual), ["id"], floor_div("ts_unix", HOUR))
+        join_spread(residuals, checkpoint(usual), ["id"])
         .select("record_id", "id", "ts_unix", F.inline(F.array(*scored)))
         .withColumn("z_score", F.when(F.abs("z") > z_limit, F.round("z", 6)))
         .where(F.abs("z_score") > z_limit)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nadirflow.analytics.checks import CheckTimes, whole_second_from
 from nadirflow.constants import CHECK_INTERVAL_SECONDS, DAY, FRESH_SECONDS, HOUR, TRIGGER_SECONDS
-from nadirflow.functions.clock import floor_to
+from nadirflow.functions.clock import MICROS, floor_to
 from nadirflow.functions.evaluation import evaluate_once
 from nadirflow.operators.joins import join_dimension
 from nadirflow.operators.series import Series, change
@@ -15,6 +15,7 @@ _PERCENTILES = (50, 95, 99)
 _MILLIS = 1000
 
 _WINDOWS = Series(keys=(), order=("window_start",), span=30 * DAY)
+_RUNS = Series(("partition_id",), ("first_us", "run_id"), DAY * MICROS, can_crowd=True)
 
 
 def table_growth(positions: DataFrame, step: int = CHECK_INTERVAL_SECONDS) -> DataFrame:
@@ -94,6 +95,41 @@ def writer_throughput(attempts: DataFrame) -> DataFrame:
     )
 
 
+def writer_runs(attempts: DataFrame) -> DataFrame:
+    """Each run of a partition's writer, and how cleanly it took over from the run before.
+
+    `offset_jump` is where a run began minus where the one before it had got to: positive if
+    offsets were skipped, negative if they were read again.
+    """
+    ok, started = F.col("outcome").eqNullSafe("ok"), F.unix_micros("started_at")
+    first_offset = F.min_by("start_offset", F.struct("started_at", "attempt_id"))
+    committed = F.max(F.when(ok, F.col("end_offset")))
+    runs = (
+        attempts.drop("error_text")
+        .distinct()
+        .groupBy("partition_id", "run_id")
+        .agg(
+            F.min(started).alias("first_us"),
+            F.max(started).alias("last_us"),
+            F.count("*").alias("attempts"),
+            F.count_if(~ok).alias("failed_attempts"),
+            first_offset.alias("first_offset"),
+            F.coalesce(committed, first_offset).alias("reached_offset"),
+        )
+    )
+    return _RUNS.with_neighbours(checkpoint(runs), ["last_us", "reached_offset"]).select(
+        "partition_id",
+        "run_id",
+        F.timestamp_micros("first_us").alias("started_at"),
+        "attempts",
+        "failed_attempts",
+        "first_offset",
+        "reached_offset",
+        ((F.col("first_us") - F.col("prev_last_us")) / MICROS).alias("pause_seconds"),
+        (F.col("first_offset") - F.col("prev_reached_offset")).alias("offset_jump"),
+    )
+
+
 def consumer_lag(messages: DataFrame, attempts: DataFrame, as_of: int) -> DataFrame:
     """How far the writer trailed each partition at every check of the last day.
 

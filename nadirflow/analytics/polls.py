@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nadirflow.analytics.messages import READING_COLUMNS
 from nadirflow.constants import (
     DAYLIGHT,
     HOUR,
@@ -13,26 +14,27 @@ from nadirflow.functions.clock import MICROS
 from nadirflow.functions.orbit import nominal_longitude, nominal_reading, sun_visibility
 from nadirflow.functions.strict_json import finite_number, with_json_object
 from nadirflow.operators.series import Series, differs
-from nadirflow.schemas import SERVICE_RESPONSE
+from nadirflow.schemas import PLACE_MEMBER, service_response
+from nadirflow.sources.workspace import materialize
 
 FIRST_ERROR_STATUS = 400
 
-_POLL_LOG = Series(keys=("vehicle_id",), order=("polled_us", "poll_id"), span=HOUR * MICROS)
+_POLL_LOG = Series(("vehicle_id",), ("polled_us", "poll_id"), HOUR * MICROS, can_crowd=True)
 
 
 def _succeeded() -> Column:
     return F.col("outcome") == "ok"
 
 
-def with_answer(polls: DataFrame) -> DataFrame:
+def with_answer(polls: DataFrame, place_member: str = PLACE_MEMBER) -> DataFrame:
     """Add each poll's `outcome` and, where that is 'ok', the reading that it gave.
 
     The outcome is the first fault that applies: 'no_answer', 'http_error', 'bad_json',
-    'bad_position' or 'bad_timestamp'. Polls may be a stream.
+    'bad_position' or 'bad_timestamp'. `place_member` names the object with the coordinates in
+    the service's answers. Polls may be a stream.
     """
-    coordinates = {
-        name: finite_number(F.col(f"json.position.{name}")) for name in ("latitude", "longitude")
-    }
+    place = F.col("json")[place_member]
+    coordinates = {name: finite_number(place[name]) for name in ("latitude", "longitude")}
     outcome = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
@@ -51,7 +53,7 @@ def with_answer(polls: DataFrame) -> DataFrame:
     }
     body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("response_body"))
     return (
-        with_json_object(polls, body, SERVICE_RESPONSE)
+        with_json_object(polls, body, service_response(place_member))
         .withColumns(coordinates)
         .withColumn("outcome", outcome)
         .select(
@@ -64,7 +66,7 @@ def with_answer(polls: DataFrame) -> DataFrame:
     )
 
 
-def with_reading(polls: DataFrame) -> DataFrame:
+def with_reading(polls: DataFrame, place_member: str = PLACE_MEMBER) -> DataFrame:
     """Add the reading to publish for each poll, and its `source`: 'real' or 'model'.
 
     Where the poll failed, the orbit formula at the time of polling stands in.
@@ -80,12 +82,27 @@ def with_reading(polls: DataFrame) -> DataFrame:
         "visibility": sun_visibility(nominal_longitude(second), second),
     }
     return (
-        with_answer(polls)
+        with_answer(polls, place_member)
         .withColumns({name: F.coalesce(name, value) for name, value in stand_in.items()})
         .withColumn("source", F.when(_succeeded(), "real").otherwise("model"))
     )
 
 
+def readings_to_publish(polls: DataFrame, place_member: str = PLACE_MEMBER) -> DataFrame:
+    """Each poll's reading and `source`, with a place for it in a folder topic.
+
+    There a message's offset is its poll_id and its time that of the poll. So the order of polling
+    survives, and publishing again only makes copies.
+    """
+    return with_reading(polls, place_member).select(
+        F.lit(0).cast("long").alias("partition_id"),
+        F.col("poll_id").alias("msg_offset"),
+        F.col("polled_at").alias("broker_ts"),
+        "source",
+        *READING_COLUMNS,
+    )
+
+
 def normalized_polls(polls: DataFrame) -> DataFrame:
     """Every poll once, as a flat telemetry record with its outcome."""
     reading = ("ts_unix", "latitude", "longitude", "altitude", "velocity", "visibility")
@@ -102,9 +119,8 @@ def outages(polls: DataFrame) -> DataFrame:
         F.col("http_status").isNull().alias("timed_out"),
     )
     timeouts = {"timeouts": (F.count_if("timed_out"), F.sum)}
-    runs = _POLL_LOG.runs(
-        log.distinct(), differs("failed"), ["failed"], timeouts, skip=~F.col("failed")
-    )
+    log = materialize(log.distinct(), "poll_outcomes")
+    runs = _POLL_LOG.runs(log, differs("failed"), ["failed"], timeouts, skip=~F.col("failed"))
     return runs.where("first.failed").select(
         F.col("first.poll_id").alias("first_poll_id"),
         "vehicle_id",

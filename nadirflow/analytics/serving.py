@@ -9,7 +9,6 @@ from nadirflow.functions.clock import floor_div, floor_to, hour_of_day, utc_date
 from nadirflow.functions.metrics import lifetime_statistics, metric_means, orbit_totals
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, latest_per_vehicle, recent, top_per
-from nadirflow.operators.series import TIMELINE, change
 from nadirflow.schemas import POSITION_COLUMNS
 
 CHART_POINTS = 100
@@ -94,6 +93,7 @@ def hourly_profile(positions: DataFrame, as_of: int) -> DataFrame:
         .agg(F.count("*").alias("record_count"), *metric_means())
         .withColumn("hour_label", F.format_string("%02d:00", "hour_label"))
         .orderBy(F.desc("hour_label"))
+        .limit(DAY // HOUR)
     )
 
 
@@ -166,23 +166,39 @@ def metric_cards(positions: DataFrame) -> DataFrame:
 
 
 def daily_digest(positions: DataFrame, bands: DataFrame) -> DataFrame:
-    """Per vehicle and day: volume, altitude, daylight, regions overflown and reporting gaps."""
-    rows = with_region(identified(positions), bands).select(
-        "id",
-        "ts_unix",
-        "altitude_km",
-        "region",
-        F.col("visibility").eqNullSafe(DAYLIGHT).alias("is_daylight"),
-    )
-    return (
-        TIMELINE.with_neighbours(rows)
+    """Per vehicle and day: volume, altitude, daylight, regions overflown and reporting gaps.
+
+    However many rows a day has, it has at most 86400 distinct seconds, and they give its gaps.
+    """
+    days = (
+        with_region(identified(positions), bands)
         .groupBy("id", utc_date().alias("event_date"))
         .agg(
             F.count("*").alias("records"),
             F.avg("altitude_km").alias("avg_altitude"),
-            (F.count_if("is_daylight") / F.count("*")).alias("daylight_share"),
-            F.count_distinct("region").alias("regions_seen"),
-            F.count_if(change("ts_unix") >= FRESH_SECONDS).alias("stale_gaps"),
-            F.max(change("ts_unix")).alias("longest_gap_seconds"),
+            (F.count_if(F.col("visibility") == DAYLIGHT) / F.count("*")).alias("daylight_share"),
+            F.size(F.collect_set("region")).cast("long").alias("regions_seen"),
+            F.sort_array(F.collect_set("ts_unix")).alias("seconds"),
+        )
+    )
+    gaps = F.zip_with(F.slice("seconds", 2, DAY), "seconds", lambda later, earlier: later - earlier)
+    gap_within_a_second = F.when(F.col("records") > F.size("seconds"), 0)
+    by_day = Window.partitionBy("id").orderBy("event_date")
+    first_gap = F.col("first_ts") - F.lag("last_ts").over(by_day)
+    starts_stale = F.when(first_gap >= FRESH_SECONDS, 1).otherwise(0)
+    figures = days.drop("seconds").columns
+    return (
+        days.withColumn("gaps", gaps)
+        .select(
+            *figures,
+            F.array_min("seconds").alias("first_ts"),
+            F.array_max("seconds").alias("last_ts"),
+            F.size(F.filter("gaps", lambda gap: gap >= FRESH_SECONDS)).cast("long").alias("stale"),
+            F.greatest(F.array_max("gaps"), gap_within_a_second).alias("longest"),
+        )
+        .select(
+            *figures,
+            (F.col("stale") + starts_stale).alias("stale_gaps"),
+            F.greatest("longest", first_gap).alias("longest_gap_seconds"),
         )
     )

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from nadirflow.analytics.tracks import COORDINATES, starts_segment, track_points
 from nadirflow.constants import HOUR, TRACK_BREAK_SECONDS
+from nadirflow.operators.chunks import were_split
 from nadirflow.operators.groups import group_starts, map_groups
 from nadirflow.operators.joins import join_dimension
 from nadirflow.operators.series import TRACK, Series
+from nadirflow.session import task_rows
 from nadirflow.sources.workspace import checkpoint, materialize
 
 TOLERANCE_DEGREES = 0.1
 CHUNK_SECONDS = 6 * HOUR
-TASK_POINTS = 500_000
 
 # Offsets from a chord are compared at this many decimals, so that ties are well defined.
 _DECIMALS = 9
@@ -32,35 +33,36 @@ _KEPT = ("record_id", "id", "segment_no", "ts_unix", *COORDINATES)
 
 
 def simplified_tracks(
-    positions: DataFrame,
-    tolerance: float = TOLERANCE_DEGREES,
-    chunk_seconds: int = CHUNK_SECONDS,
-    task_points: int = TASK_POINTS,
+    positions: DataFrame, tolerance: float = TOLERANCE_DEGREES, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """The points needed to draw each track segment within `tolerance` degrees on a flat map."""
-    if task_points < 2:
-        raise ValueError("a task must be able to hold both ends of a line")
     track = replace(TRACK, span=chunk_seconds)
     thinned = materialize(_thin_chunks(track, track_points(positions), tolerance), "thinned_tracks")
     points = track.number_pieces(thinned, starts_segment(), COORDINATES)
     points = points.withColumnRenamed("run_no", "segment_no")
-    rest = _thin_segments(points.where(~F.col("is_final")).select(*_KEPT), tolerance, task_points)
+    rest = _thin_segments(points.where(~F.col("is_final")).select(*_KEPT), tolerance)
     return points.where("is_final").select(*_KEPT).unionByName(rest)
 
 
 def _thin_chunks(track: Series, points: DataFrame, tolerance: float) -> DataFrame:
     """Thin the segments that are seen whole; their rows get `is_final`. Others pass unchanged."""
-    reach = TRACK_BREAK_SECONDS
-    near_border = ~F.pmod("ts_unix", F.lit(track.span)).between(reach, track.span - reach)
-    pieces = track.in_pieces(points, starts_segment(), COORDINATES).select(
-        *points.columns, "chunk", "piece", (~(track.at_chunk_edge() & near_border)).alias("is_final")
+    local = track.in_pieces(points, starts_segment(), COORDINATES)
+    may_go_on = track.at_chunk_edge()
+    if not were_split(local):
+        second = F.pmod("ts_unix", F.lit(track.span))
+        may_go_on &= ~second.between(TRACK_BREAK_SECONDS, track.span - TRACK_BREAK_SECONDS)
+    pieces = local.select(
+        *points.columns,
+        "chunk",
+        "piece",
+        F.coalesce(starts_segment(), F.lit(True)).alias("is_start"),
+        (~may_go_on).alias("is_final"),
     )
-    keys = [*track.chunk_keys, "piece"]
 
     def thin(batch: pa.RecordBatch) -> pa.RecordBatch:
-        starts = group_starts(batch, keys)
+        starts = np.union1d(0, np.flatnonzero(batch["is_start"]))
         sizes = np.diff(starts, append=batch.num_rows)
-        is_whole = np.logical_and.reduceat(batch["is_final"].to_numpy(zero_copy_only=False), starts)
+        is_whole = np.logical_and.reduceat(np.asarray(batch["is_final"]), starts)
         # The first and last segment may go on in another batch.
         is_whole[[0, -1]] = False
         is_final = np.repeat(is_whole, sizes)
@@ -72,7 +74,8 @@ def _thin_chunks(track: Series, points: DataFrame, tolerance: float) -> DataFram
     return in_order.mapInArrow(lambda batches: map(thin, filter(len, batches)), pieces.schema)
 
 
-def _thin_segments(segments: DataFrame, tolerance: float, task_points: int) -> DataFrame:
+def _thin_segments(segments: DataFrame, tolerance: float) -> DataFrame:
+    task_points = max(task_rows(segments.sparkSession), 2)
     points, fitting = segments.withColumn("part", F.lit("")), []
     while True:
         sizes = points.groupBy(*_PART).count()

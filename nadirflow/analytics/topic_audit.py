@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from nadirflow.analytics.messages import accepted, decode, record_key, to_positions
+from nadirflow.analytics.messages import accepted, decode, message_key, record_key, to_positions
 from nadirflow.constants import FRESH_SECONDS, HOUR
 from nadirflow.functions.bits import WORD_BITS, count_distinct_small
 from nadirflow.functions.clock import MICROS, floor_div, utc_date
@@ -13,7 +13,7 @@ from nadirflow.operators.joins import join_ranges
 from nadirflow.operators.selection import first_per
 from nadirflow.operators.series import Series, change
 from nadirflow.schemas import ARRIVAL_ORDER, TELEMETRY
-from nadirflow.sources.workspace import checkpoint
+from nadirflow.sources.workspace import checkpoint, materialize
 
 _MEASURED = ("latitude", "longitude", "altitude_km", "velocity_kmh", "visibility")
 _MESSAGE = ["partition_id", "msg_offset"]
@@ -23,7 +23,7 @@ _FITTING_JSON_TYPES = {
     DoubleType(): ["integer", "decimal"],
 }
 
-_ARRIVALS = Series(keys=("id",), order=("broker_us", *_MESSAGE), span=HOUR * MICROS)
+_ARRIVALS = Series(keys=("id",), order=("broker_us", *_MESSAGE), span=HOUR * MICROS, can_crowd=True)
 _OFFSETS = Series(keys=("partition_id",), order=("msg_offset",), span=1 << 17)
 
 
@@ -102,11 +102,10 @@ def _fits_schema() -> Column:
 
 def lateness(messages: DataFrame) -> DataFrame:
     """Per vehicle, how often and how far a reading arrived behind a newer one."""
-    arrivals = (
-        accepted(decode(messages))
-        .groupBy("id", F.unix_micros("broker_ts").alias("broker_us"), *_MESSAGE)
-        .agg(F.max("ts_unix").alias("ts_unix"))
+    arrivals = accepted(decode(messages)).select(
+        "id", F.unix_micros("broker_ts").alias("broker_us"), *_MESSAGE, "ts_unix"
     )
+    arrivals = materialize(arrivals.distinct(), "arrivals")
     behind = F.col("newest") - F.col("ts_unix")
     return (
         _ARRIVALS.with_running_max(arrivals, "newest", F.col("ts_unix"))
@@ -153,6 +152,31 @@ def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def key_routing(messages: DataFrame) -> DataFrame:
+    """Per vehicle: messages whose key is missing or isn't its id, and the partitions that it uses.
+
+    A topic keeps order only within a partition, and the key chooses the partition. So these are
+    the senders whose readings can overtake each other.
+    """
+    key = F.col("msg_key")
+    fault = F.when(key.isNull(), "missing").when(key != message_key(), "wrong")
+    storable = decode(messages).where(F.col("reason").isNull()).withColumn("fault", fault)
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.col("fault") == kind, F.col("messages")).otherwise(0))
+
+    return (
+        _count_messages(storable.withColumn("route", F.col("partition_id")), "id", "fault", "route")
+        .groupBy("id")
+        .agg(
+            F.sum("messages").alias("messages"),
+            total("missing").alias("missing_keys"),
+            total("wrong").alias("wrong_keys"),
+            F.count_distinct("route").alias("partitions"),
+        )
+    )
+
+
 def reconcile(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per day, how many keys agree, differ, or exist only in the topic or only in the table."""
 

@@ -17,6 +17,7 @@ from nadirflow.jobs import backlog, maintenance, publishing, reporting
 from nadirflow.plans.catalog import named_queries
 from nadirflow.session import build_session
 from nadirflow.sources.database import PositionDatabase
+from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.lake import Quarantine
 from nadirflow.sources.positions import FirstMessageTable, PositionTable
 from nadirflow.sources.store import PositionStore
@@ -25,6 +26,7 @@ from nadirflow.sources.topics import open_topic
 from nadirflow.sources.world import world_bands
 from nadirflow.streaming import sequences, transport, vehicles
 from nadirflow.streaming.ingest import Ingest, land_messages
+from nadirflow.streaming.producer import start_producer
 from nadirflow.streaming.progress import run_recorded
 from nadirflow.streaming.runner import DRAIN, LIVE, Sink
 
@@ -49,9 +51,11 @@ _LIVE_TABLES = {
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see `list`"},
     "live_table": {"choices": list(_LIVE_TABLES)},
+    "path": {"help": "folder of the table"},
     "--data": {"help": "folder of the input tables"},
     "--topic": {"type": open_topic, "help": "kafka://host:port/name, or a folder of messages"},
     "--polls": {"help": "Parquet path of the pollers' log"},
+    "--place-member": {"default": schemas.PLACE_MEMBER, "help": "JSON member with the coordinates"},
     "--positions": {"help": "Parquet path of positions"},
     "--attempts": {"help": "Parquet path of the ingest writer's log"},
     "--bands": {"help": "Parquet path of region bands; default: a coarse map of the world"},
@@ -70,6 +74,7 @@ _OPTIONS = {
     "--keep": {"type": int, "default": RETENTION_SECONDS, "help": "seconds of history to keep"},
     "--increment": {"type": int, "help": "number of this increment, counting from 0"},
     "--replace": {"action": "store_true", "help": "drop the table first if it exists"},
+    "--superseded": {"action": "store_true", "help": "list the folders that may be expired"},
 }
 
 
@@ -97,7 +102,15 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one message per poll; the orbit formula stands in for failed polls."""
-    publishing.publish_polls(spark.read.schema(schemas.POLL).parquet(args.polls), args.topic)
+    polls = spark.read.schema(schemas.POLL).parquet(args.polls)
+    publishing.publish_polls(polls, args.topic, args.place_member)
+
+
+def _produce(spark: SparkSession, args: Namespace) -> None:
+    """Publish polls continuously as they are logged, resuming from the checkpoint."""
+    polls = stream_parquet(spark, args.polls, schemas.POLL, args.batch_limit)
+    producer = start_producer(polls, args.topic, args.checkpoint, args.trigger, args.place_member)
+    producer.awaitTermination()
 
 
 def _republish(spark: SparkSession, args: Namespace) -> None:
@@ -113,8 +126,8 @@ def _load(spark: SparkSession, args: Namespace) -> int:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into the position table, resuming from the checkpoint."""
-    target = _store(spark, args)
-    job = Ingest(args.topic, target, args.checkpoint, args.quarantine, args.trigger, args.batch_limit)
+    target, pace = _store(spark, args), (args.trigger, args.batch_limit)
+    job = Ingest(args.topic, target, args.checkpoint, args.quarantine, *pace)
     if args.progress:
         run_recorded(job, args.progress)
     else:
@@ -186,10 +199,17 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     return start(*(readers[name](getattr(args, name)) for name in inputs), sink).final()
 
 
+def _show(spark: SparkSession, args: Namespace) -> DataFrame | str:
+    """Show a live table or a report as it stands, or list the folders that it no longer needs."""
+    table = KeyedTable.open(spark, args.path)
+    return "\n".join(table.superseded_folders()) if args.superseded else table.read()
+
+
 # Each command's options; those in brackets may be left out.
 _COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     _query: "name --data [--as-of] [--target]",
-    _publish: "--polls --topic",
+    _publish: "--polls --topic [--place-member]",
+    _produce: "--polls --topic --checkpoint [--place-member] [--trigger] [--batch-limit]",
     _republish: "--table [--jdbc-url] --topic",
     _load: "--positions --table [--replace]",
     _ingest: (
@@ -209,6 +229,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
         "live_table [--topic] [--polls] [--positions] [--sites] [--bands] --target --checkpoint "
         "[--trigger] [--batch-limit] [--lateness]"
     ),
+    _show: "path [--superseded]",
 }
 
 

@@ -1,26 +1,20 @@
 """Filling a topic, from the pollers' log or from stored positions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nadirflow.analytics.messages import READING_COLUMNS, encode, positions_as_messages
-from nadirflow.analytics.polls import with_reading
+from nadirflow.analytics.messages import encode, positions_as_messages
+from nadirflow.analytics.polls import readings_to_publish
+from nadirflow.schemas import PLACE_MEMBER
 from nadirflow.sources.topics import Topic
 
 
-def publish_polls(polls: DataFrame, target: Topic) -> None:
-    """Publish one keyed JSON message per poll; the orbit formula stands in for failed ones.
+def publish_polls(polls: DataFrame, target: Topic, place_member: str = PLACE_MEMBER) -> None:
+    """Publish one keyed JSON message per poll; the orbit formula stands in for failed ones."""
+    publish_readings(readings_to_publish(polls, place_member), target)
 
-    In a folder, a message's offset is its poll_id and its time that of the poll, and its `source`
-    is kept beside it. So the order of polling survives, and publishing again only makes copies.
-    """
-    readings = with_reading(polls).select(
-        F.lit(0).cast("long").alias("partition_id"),
-        F.col("poll_id").alias("msg_offset"),
-        F.col("polled_at").alias("broker_ts"),
-        "source",
-        *READING_COLUMNS,
-    )
+
+def publish_readings(readings: DataFrame, target: Topic) -> None:
+    """Publish each distinct row as a keyed JSON message."""
     target.publish(encode(readings.distinct()))
 
 

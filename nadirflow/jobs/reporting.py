@@ -8,21 +8,22 @@ from nadirflow.analytics import serving
 from nadirflow.analytics.quality import rule_violations
 from nadirflow.constants import HOUR
 from nadirflow.functions.clock import floor_to
-from nadirflow.operators.selection import identified
+from nadirflow.operators.selection import identified, newer_than
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.spans import TimeSpans
-from nadirflow.sources.workspace import cached
+from nadirflow.sources.workspace import cached, checkpoint
 
 
 def refresh_dashboard(positions: DataFrame, bands: DataFrame, as_of: int, target: str) -> DataFrame:
     """Replace the serving tables `overview`, `recent_points` and `hourly` in the folder `target`.
 
-    Returns the written overview.
+    All three are computed before the first is replaced, so the old ones serve during that time,
+    and stay if it fails. Returns the written overview.
     """
     tables = {
-        "overview": serving.vehicle_overview(positions, bands),
-        "recent_points": serving.recent_points_per_vehicle(positions),
-        "hourly": serving.hourly_profile(positions, as_of),
+        "overview": checkpoint(serving.vehicle_overview(positions, bands)),
+        "recent_points": checkpoint(serving.recent_points_per_vehicle(positions)),
+        "hourly": checkpoint(serving.hourly_profile(positions, as_of)),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{target}/{name}", mode="overwrite")
@@ -47,7 +48,7 @@ class QualityReports:
         Each hour and rule with violations has an alert; one that a rerun finds clean loses it.
         """
         if since is not None:
-            positions = positions.where(F.col("ts_unix") >= since - since % HOUR)
+            positions = newer_than(positions, since - since % HOUR - 1)
         with cached(rule_violations(positions)) as findings:
             self.report.upsert(findings, self.report.last_version() + 1)
             self.alerts.upsert(findings, self.alerts.last_version() + 1, F.col("violations") == 0)
@@ -87,8 +88,11 @@ class HourlyRollup:
             .groupBy("id", floor_to("ts_unix", HOUR).alias("hour_start"))
             .agg(*(part.alias(name) for name, (part, _) in parts.items()))
         )
+        if increment_no == 0:
+            self._table.upsert(hours, increment_no)
+            return True
         with cached(hours):
-            touched = TimeSpans.of(hours, F.col("hour_start")).hold("hour_start")
+            touched = TimeSpans.of(hours, "hour_start").hold("hour_start")
             revised = self._table.read().where(touched).join(hours, keys, "left_semi")
             merged = hours.unionByName(revised).groupBy(*keys)
             merged = merged.agg(*(add(name).alias(name) for name, (_, add) in parts.items()))

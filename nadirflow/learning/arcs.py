@@ -88,8 +88,10 @@ class _Arc:
         size = 1 << max(_OVERSAMPLING * len(self.plain), 1024).bit_length()
         unit = 2 * math.pi / (size * _BLOCK_SECONDS)
         bins = np.arange(math.ceil(low / unit), math.floor(high / unit) + 1)
-        weighted = np.fft.rfft(self.weighted, size, axis=0)[bins].conj()
-        plain = np.fft.rfft(self.plain, size, axis=0)[2 * bins].conj()
+        weighted, plain = (
+            np.column_stack([np.fft.rfft(moment, size)[wanted].conj() for moment in moments.T])
+            for moments, wanted in ((self.weighted, bins), (self.plain, 2 * bins))
+        )
         ends = self.fit(np.array([low, high]))[0]
         inner = self._solve(bins * unit, weighted, plain)[0]
         return np.r_[low, bins * unit, high], np.r_[ends[0], inner, ends[1]]

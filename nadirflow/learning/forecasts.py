@@ -18,9 +18,10 @@ from nadirflow.learning.orbits import (
     predicted_point,
     predicted_vector,
 )
+from nadirflow.operators.joins import join_spread
 from nadirflow.operators.proximity import site_contacts
 from nadirflow.session import shuffle_partitions
-from nadirflow.sources.workspace import checkpoint
+from nadirflow.sources.workspace import checkpoint, materialize
 
 _STEP_SECONDS = 60
 
@@ -31,15 +32,13 @@ def backtest_paths(
     """Predict each vehicle's last `horizon` seconds from the time before, and measure the error."""
     points = observed_points(positions)
     cutoffs = points.groupBy("id").agg((F.max("ts_unix") - horizon).alias("epoch"))
-    tail = checkpoint(around_epochs(points, cutoffs, lookback, horizon))
+    tail = materialize(around_epochs(points, cutoffs, lookback, horizon), "track_tails")
     held_out = F.col("ts_unix") > F.col("epoch")
-    orbits = fit_orbits(tail.where(~held_out)).where(F.col("points") >= min_points)
+    orbits = checkpoint(fit_orbits(tail.where(~held_out)).where(F.col("points") >= min_points))
 
     latitude, longitude = predicted_point(F.col("ts_unix"))
     return (
-        tail.where(held_out)
-        .drop("epoch")
-        .join(orbits, "id")
+        join_spread(tail.where(held_out).drop("epoch"), orbits, ["id"])
         .withColumns({"predicted_latitude": latitude, "predicted_longitude": longitude})
         .select(
             "record_id",
@@ -117,7 +116,11 @@ def _with_entry(steps: DataFrame, start: Column, end: Column, radius_km: float)
         return sum(a * b for a, b in zip(left, right))
 
     # The step is in range between the roots of a*s**2 + 2*b*s + c.
-    terms = {"a": dot(travel, travel), "b": dot(offset, travel), "c": dot(offset, offset) - chord**2}
+    terms = {
+        "a": dot(travel, travel),
+        "b": dot(offset, travel),
+        "c": dot(offset, offset) - chord**2,
+    }
     a, b, c = map(F.col, terms)
     root = F.try_divide(-b - F.sqrt(b * b - a * c), a)
     entry = F.when(c <= 0, 0.0).when(root.between(0, 1), root)

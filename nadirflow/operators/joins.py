@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirflow.functions.clock import ceil_div, floor_div
+from nadirflow.session import task_rows
+from nadirflow.sources.workspace import checkpoint
 
 # At most this many narrow rows, some tens of megabytes, are ever broadcast on request.
 BROADCAST_ROWS = 500_000
@@ -44,23 +46,26 @@ def join_dimension(
 
 
 def join_spread(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    salt: Column,
-    max_rows: int = BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Inner join with one `lookup` row per key, where the keys grow in number with the rows.
 
-    Up to `max_rows` the lookup is broadcast. Beyond that each key is spread over its values of
-    `salt`. A lookup row is copied only to the salts that its key really has, so with a salt such
-    as the hour, hot keys get many copies and rare keys one.
+    Up to `max_rows` the lookup is broadcast. Beyond that the rows of each key are counted and
+    dealt out over as many copies of its lookup row as it takes for each share to fit a task. So
+    hot keys get many copies, and all others one.
     """
     if lookup.count() <= max_rows:
         return rows.join(F.broadcast(lookup), list(keys))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    shares = F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("_shares")
+    hot = checkpoint(rows.groupBy(*keys).agg(shares).where(F.col("_shares") > 1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_dimension(side, hot, keys, "left").withColumn("_salt", salt).drop("_shares")
+
+    copies = F.coalesce("_shares", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), copies))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_ranges(

@@ -29,9 +29,8 @@ def with_region(
 
 def _inline_bands(positions: DataFrame, bands: list[Row]) -> DataFrame:
     def within(column: str, low: float | None, high: float | None) -> str:
-        bounds = ((">=", low), ("<", high))
-        tests = (f"{column} {sign} double('{bound}')" for sign, bound in bounds if bound is not None)
-        return " AND ".join(tests) or "true"
+        bounds = [(sign, bound) for sign, bound in ((">=", low), ("<", high)) if bound is not None]
+        return " AND ".join(f"{column} {sign} double('{at}')" for sign, at in bounds) or "true"
 
     answers = [(band.band_id, band.region_name) for band in bands]
     answers += [(None, OPEN_WATER), (None, UNKNOWN_REGION)]

@@ -20,8 +20,12 @@ def located(positions: DataFrame) -> DataFrame:
 
 
 def recent(positions: DataFrame, seconds: int, as_of: int) -> DataFrame:
-    """Positions less than `seconds` old, future ones included. Prunes date partitions."""
-    cutoff = as_of - seconds
+    """Positions less than `seconds` old, future ones included."""
+    return newer_than(positions, as_of - seconds)
+
+
+def newer_than(positions: DataFrame, cutoff: int) -> DataFrame:
+    """Positions from after an epoch second. Prunes date partitions."""
     if "event_date" in positions.columns:
         positions = positions.where(F.col("event_date") >= date_of(cutoff))
     return positions.where(F.col("ts_unix") > cutoff)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from nadirflow.constants import HOUR
 from nadirflow.functions.clock import floor_div
+from nadirflow.operators.chunks import were_split, with_chunks
+from nadirflow.session import task_rows
 from nadirflow.sources.workspace import checkpoint
 
 # An aggregate in two steps: over the rows of a piece, and over the results of a run's pieces.
@@ -30,43 +32,50 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 class Series:
     """Rows grouped by `keys` and sorted by `order`. Neither may hold nulls.
 
-    The first order column is an integer, and a chunk covers `span` of its values. Rows with the
-    same order must be interchangeable. Wherever a method takes `columns`, those and the order
-    columns can be read from the rows before and after, as `prev_<name>` and `next_<name>`.
+    The first order column is an integer, and a chunk covers `span` of its values. If that
+    doesn't bound its rows, the series must be marked as `can_crowd`; see `with_chunks`. Wherever
+    a method takes `columns`, those and the order columns can be read from the rows before and
+    after, as `prev_<name>` and `next_<name>`.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     span: int
+    can_crowd: bool = False
 
     @property
     def chunk_keys(self) -> list[str]:
         """The columns that identify a chunk."""
         return [*self.keys, "chunk"]
 
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """Add `chunk`. For a series that can crowd, this counts the rows right away."""
+        max_rows = task_rows(rows.sparkSession) if self.can_crowd else None
+        return with_chunks(rows, self.keys, self.order, self.span, max_rows)
+
     def with_neighbours(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Add the `prev_` and `next_` columns; they are null at the ends of a series."""
-        seen = [*self.order, *columns]
-        local = self._look_around(self._chunked(rows), seen)
-        chunks = self._linked(local.groupBy(*self.chunk_keys).agg(*self._ends(seen)))
-        return self._patch_edges(local, chunks, seen).drop("chunk")
+        return self._look_across(self.chunked(rows), [*self.order, *columns]).drop("chunk")
 
     def with_close_neighbours(
         self, rows: DataFrame, columns: Sequence[str], reach: int
     ) -> DataFrame:
         """`with_neighbours`, where a row that is `reach` or more away is no neighbour.
 
-        Rows near a chunk's border are also sent across it, so there is no summary and no join.
+        Rows near a chunk's border are also sent across it, which saves the summary and the join.
         """
-        seen, here = [*self.order, *columns], F.col(self.order[0])
-        ends = (floor_div(here + shift, self.span) for shift in (1 - reach, reach - 1))
-        local = self._look_around(rows.withColumn("chunk", F.explode(F.sequence(*ends))), seen)
+        seen, here, chunked = [*self.order, *columns], F.col(self.order[0]), self.chunked(rows)
+        if were_split(chunked):
+            around = self._look_across(chunked, seen)
+        else:
+            near = F.sequence(*(floor_div(here + by, self.span) for by in (1 - reach, reach - 1)))
+            around = self._look_around(rows.withColumn("chunk", F.explode(near)), seen)
+            around = around.where(F.col("chunk") == floor_div(here, self.span))
         close = {}
         for side in ("prev", "next"):
             is_close = F.abs(F.col(f"{side}_{self.order[0]}") - here) < reach
             close |= {f"{side}_{name}": F.when(is_close, F.col(f"{side}_{name}")) for name in seen}
-        own = local.where(F.col("chunk") == floor_div(here, self.span))
-        return own.withColumns(close).drop("chunk")
+        return around.withColumns(close).drop("chunk")
 
     def per_chunk(self, rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate each chunk in one pass. To the aggregates, its first row has no previous one.
@@ -74,7 +83,7 @@ class Series:
         That missing step comes with the result: the first row's columns and their `prev_` twins.
         """
         seen = [*self.order, *columns]
-        local = self._look_around(self._chunked(rows), seen)
+        local = self._look_around(self.chunked(rows), seen)
         chunks = local.groupBy(*self.chunk_keys).agg(*self._ends(seen), *aggregates)
         return self._with_first_step(self._linked(chunks))
 
@@ -139,7 +148,7 @@ class Series:
 
     def in_pieces(self, rows: DataFrame, breaks: Column, columns: Sequence[str] = ()) -> DataFrame:
         """Add `chunk`, and within it the neighbours and the number of the `piece`, from 0."""
-        local = self._look_around(self._chunked(rows), [*self.order, *columns])
+        local = self._look_around(self.chunked(rows), [*self.order, *columns])
         piece = F.count_if(self._has("prev") & breaks).over(_so_far(self._within_chunk()))
         return local.withColumn("piece", piece)
 
@@ -170,7 +179,7 @@ class Series:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        chunked = self._chunked(rows)
+        chunked = self.chunked(rows)
         earlier = self._across_chunks().rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             chunked.groupBy(*self.chunk_keys)
@@ -193,11 +202,6 @@ class Series:
     def _has(self, side: str) -> Column:
         return F.col(f"{side}_{self.order[0]}").isNotNull()
 
-    def _chunked(self, rows: DataFrame) -> DataFrame:
-        # A nullable join key would get a null filter on one side only, and the two sides could
-        # no longer share their shuffle.
-        return rows.withColumn("chunk", F.coalesce(floor_div(self.order[0], self.span), F.lit(0)))
-
     def _look_around(self, chunked: DataFrame, seen: Sequence[str]) -> DataFrame:
         window = self._within_chunk()
         return chunked.select(
@@ -206,6 +210,11 @@ class Series:
             *(F.lead(name).over(window).alias(f"next_{name}") for name in seen),
         )
 
+    def _look_across(self, chunked: DataFrame, seen: Sequence[str]) -> DataFrame:
+        chunks = self._linked(chunked.groupBy(*self.chunk_keys).agg(*self._ends(seen)))
+        local = self._look_around(chunked, seen)
+        return self._patch_edges(local, chunks, seen).select(*local.columns)
+
     def _ends(self, seen: Sequence[str]) -> list[Column]:
         """Aggregates: a group's `_first` and `_last` row."""
         if len(self.order) > 1:
@@ -253,10 +262,7 @@ class Series:
 
 
 # Each vehicle's positions in time order.
-TRACK = Series(keys=("id",), order=("ts_unix", "record_id"), span=HOUR)
-
-# The same for questions about times alone, where rows that share a second are interchangeable.
-TIMELINE = Series(keys=("id",), order=("ts_unix",), span=HOUR)
+TRACK = Series(keys=("id",), order=("ts_unix", "record_id"), span=HOUR, can_crowd=True)
 
 
 def change(column: str) -> Column:

@@ -32,6 +32,11 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.heavy_keys(MESSAGES.read(spark, data_dir))
 
 
+def key_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's missing and wrong message keys, and the partitions that it is spread over."""
+    return topic_audit.key_routing(MESSAGES.read(spark, data_dir))
+
+
 def topic_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the position table agrees with the topic."""
     return topic_audit.reconcile(MESSAGES.read(spark, data_dir), POSITIONS.read(spark, data_dir))
@@ -47,6 +52,11 @@ def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.writer_throughput(ATTEMPTS.read(spark, data_dir))
 
 
+def writer_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of the ingest writer, with the pause before it and offsets skipped or redone."""
+    return operations.writer_runs(ATTEMPTS.read(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str, as_of: int = SNAPSHOT_TIME) -> DataFrame:
     """How far the writer trailed each partition at every check of the last day."""
     return operations.consumer_lag(

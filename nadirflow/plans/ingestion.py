@@ -7,13 +7,14 @@ from nadirflow.analytics import health, messages, polls
 from nadirflow.functions.metrics import lifetime_statistics
 from nadirflow.jobs import backlog, publishing
 from nadirflow.plans import SNAPSHOT_TIME
-from nadirflow.schemas import POSITION_COLUMNS
+from nadirflow.schemas import ARRIVAL_ORDER, POSITION_COLUMNS
 from nadirflow.sources.lake import Quarantine
 from nadirflow.sources.positions import FirstMessageTable, PositionTable
 from nadirflow.sources.tables import ATTEMPTS, MESSAGES, POLLS, POSITIONS
 from nadirflow.sources.topics import FolderTopic
 from nadirflow.sources.workspace import new_folder
 from nadirflow.streaming.ingest import Ingest, land_messages
+from nadirflow.streaming.producer import start_producer
 from nadirflow.streaming.progress import run_recorded
 from nadirflow.streaming.runner import DRAIN, Sink
 
@@ -34,13 +35,21 @@ def _new_ingest(spark: SparkSession, source: FolderTopic, batch_limit: int | Non
 
 def _new_ingest_in_batches(spark: SparkSession, data_dir: str, batches: int) -> Ingest:
     """An ingest that takes at least `batches` batches. A topic of too few files is recut first."""
-    topic = FolderTopic(MESSAGES.path(data_dir))
+    topic, cores = FolderTopic(MESSAGES.path(data_dir)), spark.sparkContext.defaultParallelism
     if len(topic.read(spark).inputFiles()) < batches:
         sent, topic = topic.read(spark), FolderTopic(new_folder(spark, "topic"))
-        files = batches * spark.sparkContext.defaultParallelism
-        topic.publish(sent.repartitionByRange(files, "broker_ts", "msg_offset"))
+        topic.publish(sent.repartitionByRange(batches * cores, *ARRIVAL_ORDER))
     files_per_batch = len(topic.read(spark).inputFiles()) // batches
-    return _new_ingest(spark, topic, min(files_per_batch, spark.sparkContext.defaultParallelism) or 1)
+    return _new_ingest(spark, topic, min(files_per_batch, cores) or 1)
+
+
+def _published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    return messages.decode(spark.read.parquet(topic.path)).select(
+        F.col("msg_offset").alias("poll_id"),
+        F.col("msg_key").cast("string"),
+        *("name", "id", "ts_unix", "latitude", "longitude", "altitude", "velocity", "visibility"),
+        "source",
+    )
 
 
 def normalize_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +61,15 @@ def publish_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one message per poll to a new folder topic, and show what was written."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publishing.publish_polls(POLLS.read(spark, data_dir), topic)
-    return messages.decode(spark.read.parquet(topic.path)).select(
-        F.col("msg_offset").alias("poll_id"),
-        F.col("msg_key").cast("string"),
-        *("name", "id", "ts_unix", "latitude", "longitude", "altitude", "velocity", "visibility"),
-        "source",
-    )
+    return _published(spark, topic)
+
+
+def stream_publish_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the polls as a stream to a new folder topic, and show each message once."""
+    folder = new_folder(spark, "producer")
+    topic, polled = FolderTopic(f"{folder}/topic"), POLLS.stream(spark, data_dir)
+    start_producer(polled, topic, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    return _published(spark, topic).distinct()
 
 
 def republish_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ def last_hour_metrics(spark: SparkSession, data_dir: str, as_of: int = SNAPSHOT_
     return health.last_hour_metrics(POSITIONS.read(spark, data_dir), as_of)
 
 
+def fleet_last_hour_metrics(
+    spark: SparkSession, data_dir: str, as_of: int = SNAPSHOT_TIME
+) -> DataFrame:
+    """The whole table's last-hour rate, altitude range and velocity, with range checks."""
+    return health.last_hour_metrics(POSITIONS.read(spark, data_dir), as_of, per_vehicle=False)
+
+
 def stale_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of 15 seconds or more in each vehicle's history."""
     return health.silences(POSITIONS.read(spark, data_dir))

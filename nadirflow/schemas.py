@@ -18,11 +18,14 @@ def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-# An answer of the position service. Coordinates come as numbers or as strings.
-SERVICE_RESPONSE = _struct(
-    position=_struct(latitude=StringType(), longitude=StringType()),
-    timestamp=LongType(),
-)
+def service_response(place_member: str) -> StructType:
+    """An answer of the position service. Coordinates come as numbers or as strings."""
+    place = _struct(latitude=StringType(), longitude=StringType())
+    return _struct(**{place_member: place}, timestamp=LongType())
+
+
+# The member of an answer that holds the coordinates, unless a service names it otherwise.
+PLACE_MEMBER = "position"
 
 # The JSON value of a topic message.
 TELEMETRY = _struct(

@@ -20,6 +20,10 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The session setting for how many rows of one group a task may be given, and its default.
+TASK_ROWS_SETTING = "spark.nadirflow.taskRows"
+_DEFAULT_TASK_ROWS = 200_000
+
 
 def build_session(
     app_name: str = "nadirflow",
@@ -42,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The size beyond which an ordered group is split among tasks. No result depends on it."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

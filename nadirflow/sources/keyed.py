@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from nadirflow.sources import files
 
 _VERSIONS_PER_FOLDER = 1000
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_BOOKKEEPING = ("_deleted", "_version")
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,17 @@ class KeyedTable:
     keys: tuple[str, ...]
     fold: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that was written at a path. Its files tell its columns and keys."""
+        blank = cls(spark, path, StructType(), ())
+        if (version := blank.last_version()) < 0:
+            raise LookupError(f"no table has been written at {path}")
+        stored = spark.read.parquet(blank._folder(version))
+        layout = stored.schema["_version"].metadata
+        schema = stored.drop(*_BOOKKEEPING).schema
+        return cls(spark, path, schema, tuple(layout["keys"]), layout["fold"])
+
     def last_version(self) -> int:
         """The newest complete version; -1 if there is none."""
         for group in self._numbers_in(self.path):
@@ -62,6 +75,7 @@ class KeyedTable:
         folded = [part for part in self._parts(version - 1) if part > version - self._span(version)]
         if folded:
             changes = last_per(changes.union(self._changes(folded)), self.keys, ["_version"])
+        changes = changes.withMetadata("_version", {"keys": list(self.keys), "fold": self.fold})
         changes.write.option(_MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
@@ -74,6 +88,17 @@ class KeyedTable:
         different = both.groupBy(*columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
         self.upsert(last_per(different, self.keys, ["_side"]), version, F.col("_side") < 0)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither readers nor a repeated upsert need, and that may be expired."""
+        last = self.last_version()
+        needed = {*self._parts(last), *self._parts(last - 1)}
+        return [
+            self._folder(version)
+            for group in self._numbers_in(self.path)
+            for version in self._numbers_in(f"{self.path}/{group}")
+            if version < last and version not in needed
+        ]
+
     def _span(self, version: int) -> int:
         """How many versions, ending with this one, its folder holds."""
         span = 1

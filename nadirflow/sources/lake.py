@@ -12,7 +12,6 @@ from nadirflow.schemas import ENVELOPE
 from nadirflow.sources import files
 from nadirflow.sources.counting import write_counted
 from nadirflow.sources.spans import TimeSpans
-from nadirflow.sources.workspace import cached
 
 _MESSAGE = ["partition_id", "msg_offset"]
 

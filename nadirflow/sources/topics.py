@@ -102,7 +102,8 @@ class KafkaTopic:
             # Lets several tasks share a partition that one sender floods.
             "minPartitions": str(cores),
         }
-        return _as_envelope(spark.readStream.format("kafka").options(**self._options(options)).load())
+        reader = spark.readStream.format("kafka").options(**self._options(options))
+        return _as_envelope(reader.load())
 
     def backlog(self, spark: SparkSession, progress: SourceProgress, rows_read: int) -> int:
         """How many offsets lay beyond the batch that `progress` describes."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from nadirflow.analytics.messages import accepted, decode, value_bytes
 from nadirflow.analytics.polls import FIRST_ERROR_STATUS, with_reading
 from nadirflow.constants import MINUTE
-from nadirflow.functions.clock import MICROS, floor_div
+from nadirflow.functions.clock import MICROS
 from nadirflow.sources.workspace import cached
 from nadirflow.streaming.runner import LiveTable, Sink
 
@@ -87,28 +88,28 @@ def poll_deliveries(polls: DataFrame, messages: DataFrame, sink: Sink) -> LiveTa
     """For every poll, whether and when its reading reached the topic within a minute.
 
     An outer join of two streams needs a watermark, and would then drop late rows. Instead both
-    streams feed one aggregation, by reading and minute, in which either side may arrive first. A
-    poll's message lies in its own minute or is the first of the next.
+    streams feed one aggregation, in which either side may arrive first. A group is one reading of
+    one vehicle within one minute, without copies. A poll's message lies in its own minute or the
+    next, so each message also counts for the minute before.
     """
-    limit = DELIVERY_SECONDS * MICROS
-    polled, arrived = F.unix_micros("polled_at"), F.unix_micros("broker_ts")
+    limit, window = DELIVERY_SECONDS * MICROS, timedelta(seconds=DELIVERY_SECONDS)
     asked = with_reading(polls).select(
         "id",
         "ts_unix",
-        floor_div(polled, limit).alias("minute"),
-        F.struct("poll_id", polled.alias("polled")).alias("poll"),
+        F.col("polled_at").alias("time"),
+        F.struct("poll_id", F.unix_micros("polled_at").alias("polled")).alias("poll"),
     )
-    minute = floor_div(arrived, limit)
     sent = accepted(decode(messages)).select(
         "id",
         "ts_unix",
-        F.explode(F.array(minute - 1, minute)).alias("minute"),
-        arrived.alias("arrived"),
+        F.explode(F.array(F.col("broker_ts") - F.lit(window), "broker_ts")).alias("time"),
+        F.unix_micros("broker_ts").alias("arrived"),
     )
     in_time = F.filter("arrivals", lambda at: at.between(F.col("polled"), F.col("polled") + limit))
     deliveries = (
-        asked.unionByName(sent, allowMissingColumns=True)
-        .groupBy("id", "ts_unix", "minute")
+        sink.watermarked(asked, "time")
+        .unionByName(sink.watermarked(sent, "time"), allowMissingColumns=True)
+        .groupBy("id", "ts_unix", F.window("time", f"{DELIVERY_SECONDS} seconds"))
         .agg(F.collect_set("poll").alias("polls"), F.collect_set("arrived").alias("arrivals"))
         .select("id", "ts_unix", "arrivals", F.inline("polls"))
         .withColumn("delivered_at", F.timestamp_micros(F.array_min(in_time)))

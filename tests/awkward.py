@@ -131,8 +131,8 @@ def _orbiting_positions(rng: random.Random) -> list[dict]:
             if fault > 0.05 or place is None:
                 place = orbit_point(second, period, inclination, node=40.0 * vehicle)
             shown = (rng.uniform(-90, 90), rng.uniform(-180, 180)) if fault > 0.98 else place
-            altitude = round(rng.gauss(400 + vehicle, 0.3) + (60 * rng.random()) * (fault < 0.03), 2)
-            rows.append(position(vehicle, second, *shown, altitude_km=altitude))
+            altitude = rng.gauss(400 + vehicle, 0.3) + (60 * rng.random()) * (fault < 0.03)
+            rows.append(position(vehicle, second, *shown, altitude_km=round(altitude, 2)))
     return rows
 
 
@@ -181,7 +181,7 @@ def _attempts(rng: random.Random, messages: list[dict]) -> list[dict]:
         rows.append(
             {
                 "attempt_id": attempt_id,
-                "run_id": "run",
+                "run_id": f"run {attempt_id % 5}",
                 "partition_id": 9 if attempt_id == 0 else first["partition_id"],
                 "batch_no": rng.randrange(25),
                 "start_offset": first["msg_offset"],

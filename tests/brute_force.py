@@ -128,8 +128,8 @@ def holes(rows: list[dict]) -> list[tuple]:
             around = [labels, framed[2:], framed[:-2], *(np.roll(labels, s, 1) for s in (1, -1))]
             labels = np.where(bare, np.min(around, axis=0), bare.size)
         for label in np.unique(labels[bare]):
-            inside = labels == label
-            found.append((day, lats.flat[label], lons.flat[label], inside.sum(), lats[inside].max()))
+            inside, least = labels == label, (lats.flat[label], lons.flat[label])
+            found.append((day, *least, inside.sum(), lats[inside].max()))
     return sorted(found)
 
 

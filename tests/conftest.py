@@ -6,6 +6,9 @@ import pytest
 from nadirflow.session import build_session
 from tests import awkward, builders
 
+# JVM options that favour many short queries over a few long ones.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_START}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -5,8 +5,8 @@ from nadirflow.plans import sql
 from nadirflow.sources.database import PositionDatabase
 from nadirflow.sources.tables import ATTEMPTS, MESSAGES, POLLS, POSITIONS
 from nadirflow.sources.workspace import unique_name
-from tests.builders import NOW
-from tests.comparing import assert_same_table, run_sql
+from tests.builders import NOW, add_file, answer, poll
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture
@@ -66,6 +66,19 @@ def test_watching_a_live_table(run, small_dir, tmp_path):
         f"--target {tmp_path}/tables --checkpoint {tmp_path}/checkpoint"
     )
     assert "Ocean" in shown
+    assert run(f"show {tmp_path}/tables/region_entries") == shown
+
+
+def test_producing_from_a_service_that_names_the_coordinates_otherwise(spark, run, tmp_path):
+    command = (
+        f"produce --polls {POLLS.path(tmp_path)} --topic {tmp_path}/topic --trigger drain "
+        f"--checkpoint {tmp_path}/checkpoint --place-member craft_position"
+    )
+    for poll_id, body in enumerate((answer(5).replace("position", "craft_position"), answer(6))):
+        add_file(tmp_path, POLLS, [poll(poll_id, NOW, body)])
+        run(command)
+    published = spark.read.parquet(f"{tmp_path}/topic")
+    assert rows_of(published, "msg_offset", "source") == [(0, "real"), (1, "model")]
 
 
 def test_a_query_can_be_written_at_another_time(spark, run, small_dir, tmp_path):

@@ -15,8 +15,9 @@ def test_groups_arrive_whole_and_sorted_however_they_are_batched(spark, rows_at_
         return pa.record_batch({"key": batch["key"].take(starts), "members": members})
 
     rows = spark.range(200, 0, -1).withColumn("key", F.least(F.col("id") % 40, F.lit(25)))
+    schema = "key long, members array<long>"
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        packed = map_groups(rows, ["key"], ["id"], pack, "key long, members array<long>", rows_at_once)
+        packed = map_groups(rows, ["key"], ["id"], pack, schema, rows_at_once)
         assert rows_of(packed) == [
             (key, [n for n in range(1, 201) if min(n % 40, 25) == key]) for key in range(26)
         ]

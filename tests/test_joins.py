@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nadirflow.operators.joins import join_dimension, join_ranges, join_spread
 from nadirflow.operators.proximity import nearest_vehicles, site_contacts
 from nadirflow.operators.regions import with_region
+from nadirflow.session import TASK_ROWS_SETTING, overridden
 from nadirflow.sources.tables import BANDS, POSITIONS, SITES
 from tests import brute_force
 from tests.builders import NOW, band, frame, position, site
@@ -30,7 +31,8 @@ def test_a_dimension_is_broadcast_only_up_to_its_limit(spark, how):
 def test_spread_join_equals_a_plain_join(spark, max_rows):
     rows = spark.range(100).withColumn("key", F.least(F.col("id"), F.lit(5)))
     lookup = rows.where("key > 1").groupBy("key").count()
-    spread = join_spread(rows, lookup, ["key"], F.col("id") % 7, max_rows)
+    with overridden(spark, {TASK_ROWS_SETTING: "10"}):
+        spread = join_spread(rows, lookup, ["key"], max_rows)
     assert rows_of(spread) == rows_of(rows.join(lookup, "key"))
 
 

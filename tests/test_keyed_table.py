@@ -27,6 +27,15 @@ def test_every_version_reads_like_a_dictionary_with_the_same_changes(spark, tabl
         states.append({key: v for key, v in (states[-1] | changes).items() if v >= 0})
     assert [dict(rows_of(table.read(version))) for version in range(11)] == states[1:]
     assert len(table.read().inputFiles()) == 3
+    assert table.superseded_folders() == [f"{table.path}/0/{old}" for old in range(7, -1, -1)]
+
+
+def test_a_reader_needs_nothing_but_the_path(spark, table):
+    with pytest.raises(LookupError):
+        KeyedTable.open(spark, table.path)
+    for version in range(3):
+        table.upsert(pairs(spark, {0: version, version + 1: 7}), version)
+    assert KeyedTable.open(spark, table.path) == table
 
 
 def test_replace_writes_only_the_difference(spark, table):

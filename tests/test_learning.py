@@ -60,7 +60,8 @@ def test_path_forecasts_are_close_to_what_was_then_reported(spark, data_dir):
     for track in brute_force.tracks(read_rows(POSITIONS, data_dir), is_observed).values():
         cutoff = track[-1]["ts_unix"] - 300
         if sum(cutoff - 3600 < row["ts_unix"] <= cutoff for row in track) >= 20:
-            expected |= {row["record_id"]: (row, cutoff) for row in track if row["ts_unix"] > cutoff}
+            later = (row for row in track if row["ts_unix"] > cutoff)
+            expected |= {row["record_id"]: (row, cutoff) for row in later}
 
     result = models.position_forecast(spark, data_dir).collect()
     assert sorted(forecast.record_id for forecast in result) == sorted(expected)
@@ -91,7 +92,8 @@ def test_a_frozen_vehicle_is_predicted_to_stay(spark):
 def test_next_passes_are_those_of_the_true_orbit(spark):
     rng = random.Random(9)
     orbits = {1: {}, 2: {"period": 6020.0, "inclination": 97.5, "node": 100.0}}
-    rows = [row for v, orbit in orbits.items() for row in flight(v, range(NOW - 3000, NOW, 30), **orbit)]
+    seconds = range(NOW - 3000, NOW, 30)
+    rows = [row for vehicle, orbit in orbits.items() for row in flight(vehicle, seconds, **orbit)]
     rows[10] |= {"latitude": 0.0, "longitude": 0.0}
     rows += [position(1, NOW + 30, -80.0), position(3, NOW), position(None, NOW)]
     places = [(90.0, 0.0), (0.0, 180.0), orbit_point(NOW)]
@@ -131,7 +133,7 @@ def test_every_position_gets_its_label_split_and_a_score(spark, awkward_dir):
 def test_anomaly_scores_separate_verdicts_that_were_held_out(spark, sample_dir):
     scored = models.anomaly_classifier(spark, sample_dir)
     held_out = rows_of(scored.where("split = 'test'"), "record_id", "label", "score")
-    scores = [[score for _, label, score in held_out if label is wanted] for wanted in (True, False)]
+    scores = [[score for _, label, score in held_out if label is kind] for kind in (True, False)]
     assert brute_force.area_under_curve(*scores) >= 0.85
 
     hidden = {record_id for record_id, *_ in held_out}
@@ -203,11 +205,11 @@ def test_families_are_tight_and_stable(spark, sample_dir):
         complete = None not in (row["altitude_km"], row["velocity_kmh"])
         return is_observed(row) and complete and not is_placeholder(row)
 
-    expected = {
-        vehicle: np.mean([(r["altitude_km"], r["velocity_kmh"], abs(r["latitude"])) for r in own], 0)
-        for vehicle, own in brute_force.tracks(read_rows(POSITIONS, sample_dir), is_measured).items()
-        if len(own) >= 10
-    }
+    def means(rows):
+        return np.mean([(r["altitude_km"], r["velocity_kmh"], abs(r["latitude"])) for r in rows], 0)
+
+    tracks = brute_force.tracks(read_rows(POSITIONS, sample_dir), is_measured)
+    expected = {vehicle: means(own) for vehicle, own in tracks.items() if len(own) >= 10}
     result = rows_of(models.orbit_families(spark, sample_dir))
     assert [row[0] for row in result] == sorted(expected)
     traits, family = np.array([row[1:4] for row in result]), np.array([row[4] for row in result])
@@ -222,7 +224,9 @@ def test_families_are_tight_and_stable(spark, sample_dir):
     assert squares.min(1).sum() <= 0.25 * (scaled**2).sum()
 
 
-@pytest.mark.parametrize(("altitudes", "families"), [((410, 410), [0, 0]), ((410, 800, 410), [0, 1, 0])])
+@pytest.mark.parametrize(
+    ("altitudes", "families"), [((410, 410), [0, 0]), ((410, 800, 410), [0, 1, 0])]
+)
 def test_fewer_distinct_orbits_than_families(spark, altitudes, families):
     rows = [
         position(vehicle, NOW - n, altitude_km=float(altitude))

@@ -11,9 +11,9 @@ from tests.comparing import rows_of
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    rng = random.Random(1)
+    rng, levels = random.Random(1), (None, 0, 0, 5)
     values = [
-        (rng.choice((1, 1, 2)), rng.randrange(-60, 60) ** 3 // 900, tie, rng.choice((None, 0, 0, 5)))
+        (rng.choice((1, 1, 2)), rng.randrange(-60, 60) ** 3 // 900, tie, rng.choice(levels))
         for tie in range(300)
     ]
     return spark.createDataFrame([*values, (3, 0, 0, None)], "key long, t long, tie long, v long")

@@ -16,7 +16,7 @@ TOPIC = KafkaTopic("one.invalid:9092,two.invalid:9092", "telemetry", {"kafka.lin
 
 
 def test_addresses_name_a_kafka_topic_or_a_folder():
-    assert open_topic(f"kafka://{TOPIC.servers}/telemetry") == KafkaTopic(TOPIC.servers, "telemetry")
+    assert open_topic(f"kafka://{TOPIC.servers}/fleet") == KafkaTopic(TOPIC.servers, "fleet")
     assert open_topic("hdfs:///topics/telemetry") == FolderTopic("hdfs:///topics/telemetry")
     with pytest.raises(ValueError):
         open_topic("kafka://one.invalid:9092")
@@ -43,8 +43,8 @@ def test_kafka_is_streamed_from_its_start_in_bounded_batches_of_envelopes(spark)
 
 def test_kafka_is_sent_key_and_value_with_full_acknowledgement(spark, monkeypatch):
     sent = {}
-    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **given: sent.update(given) or self)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda self: sent.update(self._df.first().asDict()))
+    monkeypatch.setattr(DataFrameWriter, "options", lambda w, **given: sent.update(given) or w)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda w: sent.update(w._df.first().asDict()))
     TOPIC.publish(frame(spark, MESSAGES, [message(0, b"{}", key=b"42")]))
     wanted = {"key": b"42", "value": b"{}", "topic": "telemetry"}
     assert (wanted | {"kafka.acks": "all", "kafka.linger.ms": "50"}).items() <= sent.items()

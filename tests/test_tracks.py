@@ -10,7 +10,7 @@ from nadirflow.analytics.cleaning import reachable_positions
 from nadirflow.analytics.simplify import simplified_tracks
 from nadirflow.functions.orbit import nominal_reading
 from nadirflow.plans import tracks as plans
-from nadirflow.session import overridden
+from nadirflow.session import TASK_ROWS_SETTING, overridden
 from nadirflow.sources.tables import POSITIONS
 from tests import brute_force
 from tests.builders import NOW, frame, position, read_rows
@@ -79,7 +79,8 @@ def test_segments_too_long_for_a_task_are_simplified_exactly(spark):
     straight = [position(2, t, t / 10, t / 5) for t in range(80)]
     loop_with_ties = [position(3, t, float(t in (20, 40, 41)), 0.0) for t in range(70)]
     rows = [*arch, *straight, *loop_with_ties, position(4, 0)]
-    kept = simplified_tracks(frame(spark, POSITIONS, rows), chunk_seconds=30, task_points=40)
+    with overridden(spark, {TASK_ROWS_SETTING: "40"}):
+        kept = simplified_tracks(frame(spark, POSITIONS, rows), chunk_seconds=30)
     assert rows_of(kept, "record_id", "segment_no") == brute_force.simplified(rows)
 
 
@@ -116,6 +117,7 @@ def test_histograms_too_large_for_a_task_are_clipped_exactly(spark):
         for vehicle, altitudes in enumerate((spiky, plain, constant))
         for n, altitude in enumerate(altitudes)
     ]
-    baselines = clipped_baselines(frame(spark, POSITIONS, rows), task_values=5)
+    with overridden(spark, {TASK_ROWS_SETTING: "5"}):
+        baselines = clipped_baselines(frame(spark, POSITIONS, rows))
     assert_clipped(baselines, rows)
     assert rows_of(baselines.where("id = 2"), "deviation") == [(0.0,), (0.0,)]
