@@ -32,7 +32,7 @@ def coverage_outlines(
     The ring is neither wrapped nor clipped, and has no longitudes at a pole.
     """
     latitude, longitude = point()
-    radius, angle = radius_km / KM_PER_DEGREE, F.radians("angle")
+    radius, angle = radius_km / KM_PER_DEGREE, F.radians(F.col("angle") % 360)
     sideways = F.when(F.abs(latitude) < 90, radius * F.cos(angle) / F.cos(F.radians(latitude)))
     rows = located(positions).select("id", "ts_unix", "record_id", latitude, longitude)
     return (

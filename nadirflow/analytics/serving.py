@@ -10,6 +10,7 @@ from nadirflow.functions.metrics import lifetime_statistics, metric_means, orbit
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, latest_per_vehicle, recent, top_per
 from nadirflow.schemas import POSITION_COLUMNS
+from nadirflow.sources.workspace import checkpoint
 
 CHART_POINTS = 100
 KMH_PER_MPS = 3.6
@@ -35,8 +36,8 @@ def _text(pattern: str, *values: Column) -> Column:
 
 def current_positions(positions: DataFrame) -> DataFrame:
     """Each vehicle's latest position, with the newest of all marked."""
-    latest = latest_per_vehicle(positions.select(*POSITION_COLUMNS))
-    newest = identified(positions).orderBy(*_newest_first()).limit(1).select("record_id")
+    latest = checkpoint(latest_per_vehicle(positions.select(*POSITION_COLUMNS)))
+    newest = latest.orderBy(*_newest_first()).limit(1).select("record_id")
     return latest.withColumn("is_newest", F.col("record_id") == newest.scalar())
 
 

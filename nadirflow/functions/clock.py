@@ -1,5 +1,6 @@
 """Arithmetic on epoch seconds. Everything is UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -45,3 +46,9 @@ def calendar_text(seconds: Column) -> Column:
 def date_of(seconds: int) -> date:
     """The UTC date of an epoch second, as a Python value."""
     return date(1970, 1, 1) + timedelta(days=seconds // DAY)
+
+
+def is_any_date(column: str, dates: Sequence[str]) -> Column:
+    """Whether a date column has one of these values. As text, they may lie past the year 9999."""
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"{column} IN ({literals})" if dates else "false")

@@ -10,7 +10,7 @@ from nadirflow.constants import HOUR
 from nadirflow.functions.clock import floor_to
 from nadirflow.operators.selection import identified, newer_than
 from nadirflow.sources.keyed import KeyedTable
-from nadirflow.sources.spans import TimeSpans
+from nadirflow.sources.spans import TimeSpans, even_cuts
 from nadirflow.sources.workspace import cached, checkpoint
 
 
@@ -100,11 +100,14 @@ class HourlyRollup:
         return True
 
     def backfill(self, positions: DataFrame, increments: int = 3) -> None:
-        """Fill a new rollup with history, in about equal increments in the order of storing."""
-        stored = F.unix_micros("ingested_at")
-        shares = [part / increments for part in range(1, increments)]
-        cuts = positions.agg(F.percentile_approx(stored, shares, 100)).first()[0] or []
-        increment = sum((F.when(stored > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        """Fill a new rollup with history, in about equal increments in the order of storing.
+
+        The same history is always cut at the same hours, so an interrupted backfill can resume.
+        """
+        stored = floor_to(F.unix_seconds("ingested_at"), HOUR)
+        hours = positions.where(stored.isNotNull()).groupBy(stored).count()
+        cuts = even_cuts(dict(hours.collect()), increments)
+        increment = sum((F.when(stored >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         for increment_no in range(increments):
             self.merge(positions.where(increment == increment_no), increment_no)
 

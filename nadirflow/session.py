@@ -37,13 +37,21 @@ def build_session(
     return builder.getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks share one JVM and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle tasks.
+    """The number of tasks for a stage that adaptive execution can't size.
 
-    A stage that turns few rows into many asks for this number explicitly, because adaptive
-    execution would size it by its small input.
+    Such are stages that turn few rows into many, and those that keep streaming state. The
+    session's own setting counts; without one, every core gets a task.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    return cores if runs_in_one_process(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -1,7 +1,5 @@
 """Looking at folders on any file system that Spark can read."""
 
-from datetime import date
-
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +29,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def dates_in(spark: SparkSession, folder: str, column: str) -> set[date]:
+def dates_in(spark: SparkSession, folder: str, column: str) -> set[str]:
     """The dates that have a subfolder `<column>=<date>`."""
     parts = (name.partition("=") for name in names_in(spark, folder))
-    return {date.fromisoformat(value) for name, _, value in parts if name == column}
+    return {value for name, _, value in parts if name == column}

@@ -1,4 +1,4 @@
-"""Dated Parquet folders of raw messages: the long-term lake, and the quarantine."""
+"""Parquet folders of raw messages: the long-term lake, and the quarantine."""
 
 from dataclasses import dataclass
 from typing import ClassVar
@@ -32,10 +32,12 @@ class MessageLake:
         """
         spark, arrived = messages.sparkSession, F.unix_seconds("broker_ts")
         new = messages.select(*ENVELOPE.names).distinct()
-        if files.dates_in(spark, self.path, "landing_date"):
+        if landed := files.dates_in(spark, self.path, "landing_date"):
             spans = TimeSpans.of(messages, arrived)
-            near = F.col("landing_date").isin(spans.dates) & spans.hold("broker_ts", True)
-            new = new.join(self.read(spark).where(near).select(*_MESSAGE), _MESSAGE, "left_anti")
+            days = (f"{self.path}/landing_date={day}" for day in landed.intersection(spans.dates))
+            stored = spark.read.schema(ENVELOPE).parquet(*days)
+            near = stored.where(spans.hold("broker_ts", as_timestamp=True))
+            new = new.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
         (
             new.withColumn("landing_date", utc_date(arrived))
             .hint("rebalance", "landing_date")

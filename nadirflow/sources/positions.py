@@ -4,15 +4,14 @@ Rows only ever leave it through Spark's own table commands. One job at a time ma
 """
 
 import re
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nadirflow.functions.clock import date_of, utc_date
+from nadirflow.functions.clock import date_of, is_any_date, utc_date
 from nadirflow.operators.joins import BROADCAST_ROWS
 from nadirflow.operators.selection import first_per, older_than
 from nadirflow.schemas import ARRIVAL_ORDER, ENVELOPE, POSITION
@@ -71,7 +70,10 @@ class PositionTable:
         return self.spark.sql(f"SELECT * FROM {self.name}")
 
     def load(self, positions: DataFrame, replace: bool = False) -> int:
-        """Check rows from outside against the constraints; only then `create` and `insert_new`."""
+        """Check rows from outside against the constraints; only then create the table and insert.
+
+        Their keys may be of any form, so they are compared with all stored keys.
+        """
         if "ingested_at" not in positions.columns:
             positions = positions.withColumn("ingested_at", F.current_timestamp())
         named_second = F.substring_index("record_id", "_", -1).try_cast("long")
@@ -88,22 +90,22 @@ class PositionTable:
         self.create(replace)
         if strays:
             self._set_property(_STRAY_KEYS, "true")
-        return self.insert_new(positions)
+        if not (stored_dates := self._dates_on_disk()):
+            return self.append(positions)
+        self._register(stored_dates)
+        return self._insert_missing(positions, self.read())
 
     def insert_new(self, positions: DataFrame, spans: TimeSpans | None = None) -> int:
         """Append those of the rows, which have distinct keys, that aren't stored; count them.
 
         A key names its second, so only the stored rows of the same times are searched for it.
         """
-        stored_dates = files.dates_in(self.spark, self._location(), "event_date")
-        if not stored_dates:
+        if not (stored_dates := self._dates_on_disk()):
             return self.append(positions)
         spans = spans or TimeSpans.of(positions)
         if not spans.rows:
             return 0
-        # An interrupted write can leave files in a date that the catalog hasn't heard of.
-        if touched := sorted(stored_dates.intersection(spans.dates)):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_specs(touched, ' ')}")
+        self._register(stored_dates.intersection(spans.dates))
         return self._insert_missing(positions, self._stored_twins(positions, spans))
 
     def append(self, positions: DataFrame) -> int:
@@ -119,15 +121,16 @@ class PositionTable:
         if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
             raise ValueError(f"{self.name} is not a managed table, so its files would stay")
         self.settle()
-        rows, border = self.read(), date_of(cutoff)
-        old = dict(older_than(rows, cutoff).groupBy("event_date").count().collect())
+        rows, border = self.read(), date_of(cutoff).isoformat()
+        per_date = older_than(rows, cutoff).groupBy("event_date").count()
+        old = dict(per_date.select(F.col("event_date").cast("string"), "count").collect())
         deleted = sum(old.values())
-        kept = rows.where((F.col("event_date") == border) & (F.col("ts_unix") >= cutoff))
+        kept = rows.where(is_any_date("event_date", [border]) & (F.col("ts_unix") >= cutoff))
         if border in old and not kept.isEmpty():
             self.rewrite_dates(kept)
             del old[border]
         if old:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_specs(sorted(old), ', ')}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_specs(old, ', ')}")
         return deleted
 
     def rewrite_dates(self, positions: DataFrame, file_count: int | None = None) -> None:
@@ -162,7 +165,7 @@ class PositionTable:
         """
         stored = self.read()
         if not self._property(_STRAY_KEYS):
-            stored = stored.where(F.col("event_date").isin(spans.dates) & spans.hold("ts_unix"))
+            stored = stored.where(is_any_date("event_date", spans.dates) & spans.hold("ts_unix"))
         if spans.rows > BROADCAST_ROWS:
             return stored
         return stored.join(F.broadcast(positions.select("record_id")), "record_id", "left_semi")
@@ -176,9 +179,15 @@ class PositionTable:
     def _read_saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(folder)
 
-    def _location(self) -> str:
+    def _dates_on_disk(self) -> set[str]:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return next(value for name, value, _ in details if name == "Location")
+        location = next(value for name, value, _ in details if name == "Location")
+        return files.dates_in(self.spark, location, "event_date")
+
+    def _register(self, dates: Collection[str]) -> None:
+        """An interrupted write can leave files in a date that the catalog hasn't heard of."""
+        if dates:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_specs(dates, ' ')}")
 
     def _property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
@@ -216,7 +225,7 @@ class FirstMessageTable(PositionTable):
         twins = self._stored_twins(earliest, TimeSpans.of(earliest))
         winners = _with_stored_arrival(earliest, twins).where("_is_original")
         if dates := TimeSpans.of(winners).dates:
-            stored = self.read().where(F.col("event_date").isin(dates)).drop("event_date")
+            stored = self.read().where(is_any_date("event_date", dates)).drop("event_date")
             others = stored.join(winners.select("record_id"), "record_id", "left_anti")
             self.rewrite_dates(others.unionByName(winners.select(*others.columns)))
         self._set_property(_UNSETTLED, "")
@@ -250,5 +259,5 @@ def _by_date(positions: DataFrame) -> DataFrame:
     return dated.hint("rebalance", "event_date").sortWithinPartitions(*_FILE_ORDER)
 
 
-def _specs(dates: Sequence[date], separator: str) -> str:
-    return separator.join(f"PARTITION (event_date = '{day.isoformat()}')" for day in dates)
+def _specs(dates: Collection[str], separator: str) -> str:
+    return separator.join(f"PARTITION (event_date = '{day}')" for day in sorted(dates))

@@ -1,14 +1,14 @@
 """The stretches of time that a batch touches, so that only those are read of a large store."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirflow.constants import HOUR
-from nadirflow.functions.clock import date_of, floor_div
+from nadirflow.functions.clock import floor_div, utc_date
 
 _MAX_RANGES = 16
 
@@ -19,14 +19,17 @@ class TimeSpans:
 
     rows: int
     untimed_rows: int
-    dates: list[date]
+    dates: list[str]
     ranges: list[tuple[int, int]]
 
     @classmethod
     def of(cls, rows: DataFrame, second: Column | str = "ts_unix") -> Self:
         """Measure rows by their epoch `second`. One small row per hour is collected."""
         groups = rows.groupBy(floor_div(second, HOUR)).agg(
-            F.min(second).alias("low"), F.max(second).alias("high"), F.count("*").alias("rows")
+            F.min(second).alias("low"),
+            F.max(second).alias("high"),
+            F.count("*").alias("rows"),
+            utc_date(F.min(second)).cast("string").alias("date"),
         )
         groups = groups.collect()
         hours = sorted(group for group in groups if group.low is not None)
@@ -35,7 +38,7 @@ class TimeSpans:
         return cls(
             rows=sum(hour.rows for hour in hours),
             untimed_rows=sum(group.rows for group in groups if group.low is None),
-            dates=sorted({date_of(hour.low) for hour in hours}),
+            dates=sorted({hour.date for hour in hours}),
             ranges=[(hours[start].low, hours[end - 1].high) for start, end in zip(cuts, cuts[1:])],
         )
 
@@ -47,3 +50,13 @@ class TimeSpans:
             for low, high in self.ranges
         )
         return F.expr(" OR ".join(within) or "false")
+
+
+def even_cuts(rows_per_hour: Mapping[int, int], parts: int) -> list[int]:
+    """The hours that divide counted rows into at most `parts` stretches of about equal size."""
+    total, before, cuts = sum(rows_per_hour.values()), 0, []
+    for hour, rows in sorted(rows_per_hour.items()):
+        if before * parts >= total * (len(cuts) + 1):
+            cuts.append(hour)
+        before += rows
+    return cuts

@@ -10,16 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nadirflow.session import runs_in_one_process
 from nadirflow.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where all tasks share one JVM and its disk."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only in local mode does a temporary folder stand in for a missing one."""
     context = spark.sparkContext

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from nadirflow.constants import TRIGGER_SECONDS
-from nadirflow.session import overridden
+from nadirflow.session import overridden, shuffle_partitions
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.workspace import new_folder
 
@@ -38,7 +38,8 @@ def start_stream(
     spark = stream.sparkSession
     timing = {"availableNow": True} if trigger == DRAIN else {"processingTime": trigger}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**timing)
-    unset = {key: v for key, v in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with overridden(spark, unset):
         return writer.start(checkpointLocation=checkpoint)
 

@@ -1,9 +1,9 @@
 """Live tables that depend on the order of a vehicle's readings: sessions, alerts and entries.
 
 A late reading can change rows that were written long ago, and one vehicle's history is too much
-for one state entry. So the history lives in a table in which every row knows when the vehicle's
-next one starts. A batch reopens just the rows from its vehicles' earliest new reading on, usually
-only the last, works them out anew with the batch operators, and writes what changed.
+for one state entry. So the history lives in a table in which every row knows the times of its two
+neighbours, `prev_ts` and `next_ts`. A batch reopens just the rows around its new readings, usually
+each vehicle's last, works them out anew with the batch operators, and writes what changed.
 """
 
 import time
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.analytics.messages import accepted, decode
-from nadirflow.constants import DAY, FRESH_SECONDS
+from nadirflow.constants import DAY, FRESH_SECONDS, HOUR
 from nadirflow.functions.clock import floor_div
-from nadirflow.operators.joins import join_dimension
+from nadirflow.operators.joins import broadcast_if_small
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, located
 from nadirflow.operators.series import TRACK, Series
@@ -25,7 +25,10 @@ from nadirflow.sources.workspace import cached
 from nadirflow.streaming.runner import LiveTable, Sink
 
 _SPANS = Series(keys=("id",), order=("session_start", "session_end"), span=DAY)
-_SESSION_SCHEMA = "id long, session_start long, session_end long, readings long, next_ts long"
+_LINKS = ("prev_ts", "next_ts")
+_LINK_SCHEMA = "prev_ts long, next_ts long"
+_SESSION_SCHEMA = f"id long, session_start long, session_end long, readings long, {_LINK_SCHEMA}"
+_ENTRY_SCHEMA = "record_id string, id long, ts_unix long, from_region string, to_region string"
 
 
 def fresh_sessions(messages: DataFrame, sink: Sink) -> LiveTable:
@@ -33,7 +36,7 @@ def fresh_sessions(messages: DataFrame, sink: Sink) -> LiveTable:
     timed = accepted(decode(messages)).select("id", F.timestamp_seconds("ts_unix").alias("time"))
     readings = sink.watermarked(timed, "time").dropDuplicates()
     readings = readings.select("id", F.unix_seconds("time").alias("ts_unix"))
-    return _keep_sessions(readings, sink, "sessions", {}).viewed(lambda rows: rows.drop("next_ts"))
+    return _keep_sessions(readings, sink, "sessions", {}).viewed(lambda rows: rows.drop(*_LINKS))
 
 
 def stale_alerts(positions: DataFrame, sink: Sink, as_of: int | None = None) -> LiveTable:
@@ -66,45 +69,62 @@ def region_entries(positions: DataFrame, bands: DataFrame, sink: Sink) -> LiveTa
     sightings = with_region(located(positions), bands).select(
         "record_id", "id", "ts_unix", F.col("region").alias("to_region")
     )
-    event = "record_id string, id long, ts_unix long, from_region string, to_region string"
-    events = sink.table(spark, "region_entries", StructType.fromDDL(event), ["record_id"])
-    trail = sink.table(
-        spark, "trail", StructType.fromDDL(f"{event}, next_ts long"), ["record_id", "next_ts"]
-    )
+    events = sink.table(spark, "region_entries", StructType.fromDDL(_ENTRY_SCHEMA), ["record_id"])
+    linked_schema = StructType.fromDDL(f"{_ENTRY_SCHEMA}, {_LINK_SCHEMA}")
+    trail = sink.table(spark, "trail", linked_schema, [*_LINKS, "id", "record_id"])
     enters = ~F.col("from_region").eqNullSafe(F.col("to_region"))
 
+    # Rows that weren't reopened may lie between two old rows, but never beside a new one.
+    came_from = F.when(F.col("is_new") | F.col("prev_is_new"), F.col("prev_to_region"))
+    revised = (
+        came_from.otherwise(F.col("from_region")).alias("from_region"),
+        F.greatest("prev_ts", "prev_ts_unix").alias("prev_ts"),
+        F.least("next_ts", "next_ts_unix").alias("next_ts"),
+    )
+
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(_reopened(trail, batch_id, batch, "ts_unix")) as old:
-            rows = old.drop("next_ts").unionByName(batch, allowMissingColumns=True)
-            linked = TRACK.with_neighbours(rows, ["to_region"]).select(
-                *batch.columns,
-                F.coalesce("prev_to_region", "from_region").alias("from_region"),
-                F.col("next_ts_unix").alias("next_ts"),
-            )
-            with cached(linked) as new:
+        with cached(batch), cached(_reopened(trail, batch_id, batch, "ts_unix", "ts_unix")) as old:
+            added = batch.withColumn("is_new", F.lit(True))
+            rows = old.unionByName(added, allowMissingColumns=True)
+            linked = TRACK.with_neighbours(rows, ["to_region", "is_new"])
+            with cached(linked.select(*batch.columns, *revised)) as new:
                 trail.replace(old, new, batch_id)
                 events.replace(old.where(enters), new.where(enters), batch_id)
 
     return LiveTable(sink.start(sightings, revise), events.read)
 
 
-def _reopened(table: KeyedTable, batch_id: int, batch: DataFrame, second: str) -> DataFrame:
-    """For each vehicle of a batch, its stored rows from the last one before its new readings on.
+def _reopened(
+    table: KeyedTable, batch_id: int, batch: DataFrame, start: str, end: str
+) -> DataFrame:
+    """The stored rows between whose neighbours a new reading of their vehicle may lie.
 
-    They are read as they stood before the batch, so a batch that is delivered again has the same
-    effect. `next_ts` is part of the table's key, so older rows are skipped in the files.
+    A row is matched with the new readings of its own hour. Only the few whose neighbours lie in
+    different hours are matched with all of the vehicle's. Rows are read as they stood before the
+    batch, so a batch that is delivered again has the same effect. The links are part of the
+    table's key, so the other rows are left out before its versions are merged.
     """
     stored = table.read(batch_id - 1)
     if batch_id == 0:
         return stored
-    vehicles = batch.groupBy("id").agg(F.min(second).alias("_since"))
-    earliest = batch.agg(F.min(second)).first()[0]
+    touched = (
+        batch.select(F.col("id").alias("vehicle"), floor_div(start, HOUR).alias("hour"), "*")
+        .groupingSets([("vehicle", "hour"), ("vehicle",)], "vehicle", "hour")
+        .agg(F.min(start).alias("low"), F.max(end).alias("high"))
+    )
+    first_hour, last_hour = (floor_div(link, HOUR) for link in _LINKS)
 
-    def reaches(since: Column) -> Column:
-        return F.col("next_ts").isNull() | (F.col("next_ts") >= since)
+    def reaches(second: Column) -> Column:
+        return F.col("next_ts").isNull() | (F.col("next_ts") >= second)
 
-    near = join_dimension(stored.where(reaches(F.lit(earliest))), vehicles, ["id"])
-    return near.where(reaches(F.col("_since"))).select(*stored.columns)
+    is_touched = (
+        (F.col("id") == F.col("vehicle"))
+        & F.col("hour").eqNullSafe(F.when(first_hour == last_hour, first_hour))
+        & (F.col("prev_ts").isNull() | (F.col("prev_ts") <= F.col("high")))
+        & reaches(F.col("low"))
+    )
+    late_enough = stored.where(reaches(F.lit(batch.agg(F.min(start)).first()[0])))
+    return late_enough.join(broadcast_if_small(touched), is_touched, "left_semi")
 
 
 def _keep_sessions(
@@ -113,7 +133,7 @@ def _keep_sessions(
     """Keep a table of the readings' sessions, with further columns `derived` from each."""
     spark = readings.sparkSession
     schema = spark.createDataFrame([], _SESSION_SCHEMA).withColumns(dict(derived)).schema
-    table = sink.table(spark, name, schema, ["id", "next_ts"])
+    table = sink.table(spark, name, schema, [*_LINKS, "id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         # No session can end inside a slot as long as the silence that ends one.
@@ -123,26 +143,38 @@ def _keep_sessions(
             F.count("*").alias("readings"),
         )
         with cached(slots.drop("slot")) as spans:
-            with cached(_reopened(table, batch_id, spans, "session_start")) as old:
-                merged = _merge_spans(spans.union(old.select(*spans.columns)))
+            with cached(_reopened(table, batch_id, spans, *_SPANS.order)) as old:
+                stored = old.select(*spans.columns, *_LINKS)
+                merged = _merge_spans(stored.unionByName(spans, allowMissingColumns=True))
                 table.replace(old, merged.withColumns(dict(derived)), batch_id)
 
     return LiveTable(sink.start(readings, revise), table.read)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Merge a vehicle's spans that overlap or lie less than a stale gap apart."""
+    """Merge a vehicle's spans that overlap or lie less than a stale gap apart, and link them.
+
+    A stored link that points out of the merged session stands, unless a nearer span is found.
+    """
     reaching = _SPANS.with_running_max(spans, "reach", F.col("session_end"))
     after_gap = F.col("session_start") - F.col("prev_reach") >= FRESH_SECONDS
     before_gap = F.col("next_session_start") - F.col("reach") >= FRESH_SECONDS
+    start, end = F.min("session_start"), F.max("session_end")
     return (
         _SPANS.with_runs(reaching, after_gap, ["reach"])
         .groupBy("id", "run_no")
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
+            start.alias("session_start"),
+            end.alias("session_end"),
             F.sum("readings").alias("readings"),
-            F.max(F.when(before_gap, F.col("next_session_start"))).alias("next_ts"),
+            F.greatest(
+                F.max(F.when(after_gap, F.col("prev_reach"))),
+                F.when(F.min("prev_ts") < start, F.min("prev_ts")),
+            ).alias("prev_ts"),
+            F.least(
+                F.max(F.when(before_gap, F.col("next_session_start"))),
+                F.when(F.max("next_ts") > end, F.max("next_ts")),
+            ).alias("next_ts"),
         )
         .drop("run_no")
     )

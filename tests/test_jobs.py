@@ -154,6 +154,23 @@ def test_late_rows_revise_the_rollup_and_a_repeated_increment_counts_once(spark,
     assert hours == [(0, 3, 400.0, 410.0), (7200, 1, 410.0, 410.0)]
 
 
+def test_an_interrupted_backfill_resumes(spark, monkeypatch, positions, awkward_dir, tmp_path):
+    rollup, sizes = reporting.HourlyRollup(spark, str(tmp_path)), []
+
+    def merge_two(increment, number, merge=rollup.merge):
+        sizes.append(increment.count())
+        if number == 2:
+            raise InterruptedError
+        merge(increment, number)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(rollup, "merge", merge_two)
+        rollup.backfill(positions)
+    assert all(sizes) and sum(sizes) == positions.count()
+    rollup.backfill(positions.repartition(7))
+    assert_same_table(rollup.read(), run_sql(sql.statements()["hourly_rollup_upsert"], awkward_dir))
+
+
 def test_merging_a_backlog_reports_its_counts_and_can_be_repeated(spark, tmp_path):
     table, quarantine = PositionTable.in_workspace(spark), Quarantine(str(tmp_path))
     table.load(frame(spark, POSITIONS, [position(1, NOW, -5.0)]))

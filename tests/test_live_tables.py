@@ -11,7 +11,8 @@ from nadirflow.sources.world import world_bands
 from nadirflow.streaming import sequences, transport, vehicles
 from nadirflow.streaming.ingest import land_messages
 from nadirflow.streaming.runner import Sink
-from tests.builders import NOW, add_file, message, poll, position, reading
+from tests import awkward
+from tests.builders import NOW, add_file, message, poll, position, reading, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 JOBS = {
@@ -63,6 +64,18 @@ def test_batches_disorder_and_a_crash_change_nothing(spark, awkward_dir, name):
     assert_same_table(result, run_sql(sql.statements()[name], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_stale_alerts", "stream_region_entries"])
+def test_scattered_late_rows_revise_the_right_neighbours(spark, tmp_path, name):
+    content = awkward.tables()
+    rows = content.pop(POSITIONS.name)
+    write_tables(tmp_path, content | {POSITIONS.name: rows[120:]})
+    for start in range(0, 120, 30):
+        add_file(tmp_path, POSITIONS, rows[start : start + 30])
+    job, *tables = JOBS[name]
+    result = job(*inputs(spark, tmp_path, tables), Sink.in_workspace(spark, "late")).final()
+    assert_same_table(result, run_sql(sql.statements()[name], tmp_path))
+
+
 def test_the_lake_holds_each_message_once_despite_a_crash(spark, awkward_dir):
     landed = run_with_a_crash(spark, awkward_dir, land_messages, MESSAGES)
     assert_same_table(landed.drop("landing_date"), MESSAGES.read(spark, awkward_dir).distinct())

@@ -3,6 +3,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from nadirflow.jobs.maintenance import compact
 from nadirflow.schemas import POSITION_COLUMNS
 from nadirflow.sources.database import PositionDatabase
 from nadirflow.sources.positions import PositionTable
@@ -59,6 +60,12 @@ def test_a_key_stored_under_another_time_is_still_found(spark, table, database):
         assert rows_of(store.read(), "record_id") == [(f"1_{NOW + n}",) for n in range(40)]
 
 
+def test_a_loaded_key_of_any_form_is_stored_once(spark, table):
+    for second in (NOW, NOW - 500_000):
+        table.load(frame(spark, POSITIONS, [position(1, second, record_id="by hand")]))
+    assert rows_of(table.read(), "record_id", "ts_unix") == [("by hand", NOW)]
+
+
 @pytest.mark.parametrize("fault", [{"record_id": None}, {"record_id": "1_5"}, {"ts_unix": None}])
 def test_a_load_that_breaks_a_constraint_changes_nothing(spark, table, fault):
     table.load(frame(spark, POSITIONS, [position(9, 9)]))
@@ -90,6 +97,15 @@ def test_files_of_an_unregistered_date_are_not_doubled_by_a_retry(spark, table):
     assert rows_of(table.read(), "id") == [(1,), (2,)]
 
 
+def test_a_time_given_in_milliseconds_does_not_jam_the_table(spark, table):
+    def rows(*vehicles):
+        far = [position(vehicle, NOW, ts_unix=NOW * 1000) for vehicle in vehicles]
+        return frame(spark, POSITIONS, [*far, position(9, NOW - 1)])
+
+    assert [table.load(rows(1)), table.load(rows(1, 2)), table.delete_before(NOW)] == [2, 1, 1]
+    assert rows_of(compact(table), "records", "files_before", "files_after") == [(2, 2, 1)]
+
+
 def test_a_missing_table_is_an_error(spark):
     missing = PositionTable(spark, "never_created")
     assert not missing.exists()
