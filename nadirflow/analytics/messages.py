@@ -74,18 +74,14 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def to_positions(readings: DataFrame) -> DataFrame:
     """One position per vehicle and second, from the first of the accepted readings to arrive.
 
-    The ten position columns come first; the arrival columns and any others follow.
+    The ten position columns come first; the arrival columns and any others follow. The rows are
+    partitioned by record_id, so a join on it needs no further shuffle.
     """
-    first = first_per(readings.drop("name"), ["id", "ts_unix"], ARRIVAL_ORDER)
+    keyed = readings.drop("name").withColumn("record_id", record_key())
+    first = first_per(keyed, ["record_id"], ARRIVAL_ORDER)
     others = [name for name in first.columns if name not in POSITION_COLUMNS]
-    enriched = first.withColumns(
-        {
-            "record_id": record_key(),
-            "ts_utc": F.timestamp_seconds("ts_unix"),
-            "ingested_at": F.current_timestamp(),
-        }
-    )
-    return enriched.select(*POSITION_COLUMNS, *others)
+    times = {"ts_utc": F.timestamp_seconds("ts_unix"), "ingested_at": F.current_timestamp()}
+    return first.withColumns(times).select(*POSITION_COLUMNS, *others)
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from nadirflow.constants import FRESH_SECONDS, HOUR
 from nadirflow.functions.bits import WORD_BITS, count_distinct_small
 from nadirflow.functions.clock import MICROS, floor_div, utc_date
 from nadirflow.functions.strict_json import member_types, skeleton, with_json_object
-from nadirflow.operators.joins import join_ranges
+from nadirflow.operators.joins import broadcast_if_small, join_ranges
 from nadirflow.operators.selection import first_per
 from nadirflow.operators.series import Series, change
 from nadirflow.schemas import ARRIVAL_ORDER, TELEMETRY
@@ -202,18 +202,23 @@ def reconcile(messages: DataFrame, positions: DataFrame) -> DataFrame:
 def lost_positions(messages: DataFrame, attempts: DataFrame, positions: DataFrame) -> DataFrame:
     """Positions that the table lacks because every attempt to store their batch failed.
 
-    `attempt_id` names the first attempt that covered the message. Only messages inside failed
-    attempts are parsed.
+    `attempt_id` names the first attempt that covered the message. What was lost is worked out
+    from the offsets alone; only the lost messages are then fetched and parsed.
     """
     ranges = attempts.withColumnsRenamed({"start_offset": "start", "end_offset": "end"})
     succeeded = F.col("outcome").eqNullSafe("ok")
+    first_attempt = F.min("attempt_id").alias("attempt_id")
 
-    def covered(points: DataFrame, by: Column) -> DataFrame:
-        first_attempt = F.min("attempt_id").alias("attempt_id")
-        return join_ranges(points, ranges.where(by), "partition_id", "msg_offset", first_attempt)
+    def covered(offsets: DataFrame, by: Column) -> DataFrame:
+        return join_ranges(offsets, ranges.where(by), "partition_id", "msg_offset", first_attempt)
 
-    endangered = accepted(decode(covered(messages, ~succeeded)))
-    endangered = checkpoint(first_per(endangered, _MESSAGE, ["attempt_id"]))
+    endangered = covered(messages.select(*_MESSAGE).distinct(), ~succeeded)
+    endangered = checkpoint(endangered.groupBy(*_MESSAGE).agg(first_attempt))
     saved = covered(endangered.select(*_MESSAGE), succeeded)
-    lost = to_positions(endangered.join(saved, _MESSAGE, "left_anti")).drop(*ARRIVAL_ORDER)
-    return lost.join(positions.select("record_id"), "record_id", "left_anti")
+    lost = checkpoint(endangered.join(saved, _MESSAGE, "left_anti"))
+
+    readings = accepted(decode(messages.join(broadcast_if_small(lost), _MESSAGE)))
+    wanted = checkpoint(to_positions(readings).drop(*ARRIVAL_ORDER))
+    keys = broadcast_if_small(wanted.select("record_id"))
+    stored = positions.select("record_id").join(keys, "record_id", "left_semi")
+    return wanted.join(stored, "record_id", "left_anti")

@@ -72,6 +72,7 @@ _OPTIONS = {
     "--as-of": {"type": int, "help": "epoch second to treat as now"},
     "--since": {"type": int, "help": "epoch second from whose hour on to check; default: all"},
     "--keep": {"type": int, "default": RETENTION_SECONDS, "help": "seconds of history to keep"},
+    "--whole-dates": {"action": "store_true", "help": "delete only dates that wholly expired"},
     "--increment": {"type": int, "help": "number of this increment, counting from 0"},
     "--replace": {"action": "store_true", "help": "drop the table first if it exists"},
     "--superseded": {"action": "store_true", "help": "list the folders that may be expired"},
@@ -82,11 +83,15 @@ def _now(args: Namespace) -> int:
     return int(time.time()) if args.as_of is None else args.as_of
 
 
+def _keep(args: Namespace) -> maintenance.Retention:
+    return maintenance.Retention(args.keep, args.whole_dates)
+
+
 def _store(spark: SparkSession, args: Namespace) -> PositionStore:
     if args.jdbc_url:
         login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
         return PositionDatabase(spark, args.jdbc_url, args.table, login)
-    return FirstMessageTable.where_possible(spark, args.table)
+    return PositionTable(spark, args.table)
 
 
 def _bands(spark: SparkSession, path: str | None) -> DataFrame:
@@ -127,6 +132,9 @@ def _load(spark: SparkSession, args: Namespace) -> int:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into the position table, resuming from the checkpoint."""
     target, pace = _store(spark, args), (args.trigger, args.batch_limit)
+    if not args.jdbc_url:
+        # Only this job swaps in first messages, since no other can do so between its batches.
+        target = FirstMessageTable.where_possible(spark, args.table)
     job = Ingest(args.topic, target, args.checkpoint, args.quarantine, *pace)
     if args.progress:
         run_recorded(job, args.progress)
@@ -152,12 +160,12 @@ def _activity(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check health, delete expired rows and record the report. Meant for every five minutes."""
-    return maintenance.run_monitoring(_store(spark, args), _now(args), args.target, args.keep)
+    return maintenance.run_monitoring(_store(spark, args), _now(args), args.target, _keep(args))
 
 
 def _cleanup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete expired rows, and account for each date."""
-    return maintenance.clean_up(_store(spark, args), _now(args), args.keep)
+    return maintenance.clean_up(_store(spark, args), _now(args), _keep(args))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -219,8 +227,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     _merge: "--topic --table [--jdbc-url] --quarantine",
     _recover: "--topic --attempts --table [--jdbc-url]",
     _activity: "--table [--jdbc-url] [--as-of]",
-    _monitor: "--table [--jdbc-url] --target [--as-of] [--keep]",
-    _cleanup: "--table [--jdbc-url] [--as-of] [--keep]",
+    _monitor: "--table [--jdbc-url] --target [--as-of] [--keep] [--whole-dates]",
+    _cleanup: "--table [--jdbc-url] [--as-of] [--keep] [--whole-dates]",
     _compact: "--table",
     _dashboard: "--table [--jdbc-url] --target [--bands] [--as-of]",
     _quality: "--table [--jdbc-url] --target [--since]",
@@ -269,8 +277,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = parse(argv)
     if args.command == "list":
-        for name, query in sorted(named_queries().items()):
-            print(f"{name:28}{query.__doc__}")
+        queries = sorted(named_queries().items())
+        print("\n".join(f"{name:28}{query.__doc__}" for name, query in queries))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("nadirflow").setLevel(logging.INFO)

@@ -58,6 +58,13 @@ def test_cleanup_frees_expired_dates_and_leaves_later_ones_untouched(table, posi
     assert_same_table(table.read().drop("event_date"), positions.where(f"ts_unix >= {CUTOFF}"))
 
 
+def test_cleaning_up_whole_dates_rewrites_nothing(table):
+    before = files_of(table)
+    maintenance.delete_expired(table, NOW, maintenance.Retention(whole_dates=True))
+    kept = {file for file in before if file.parent.name >= "event_date=2025-09-16"}
+    assert files_of(table) == kept != before
+
+
 def test_an_interrupted_cleanup_loses_nothing_when_run_again(spark, monkeypatch, table, positions):
     interrupt(monkeypatch, table, lambda: maintenance.delete_expired(table, NOW))
     meanwhile = frame(spark, POSITIONS, [position(77, CUTOFF + 5)])
