@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nadirflow.analytics.checks import CheckTimes, whole_second_from
 from nadirflow.constants import CHECK_INTERVAL_SECONDS, DAY, FRESH_SECONDS, HOUR, TRIGGER_SECONDS
 from nadirflow.functions.clock import MICROS, floor_to
-from nadirflow.functions.evaluation import evaluate_once
+from nadirflow.functions.search import with_first_above
 from nadirflow.operators.joins import join_dimension
 from nadirflow.operators.series import Series, change
 from nadirflow.sources.workspace import checkpoint
@@ -197,9 +197,4 @@ def _with_consuming_check(
     history = F.sort_array(F.collect_list(F.struct("check", "committed_offset")))
     histories = commits.groupBy("partition_id").agg(history["committed_offset"].alias("history"))
     rows = join_dimension(arrivals, histories, ["partition_id"], "left", weight=F.size("history"))
-    rows = rows.withColumn("consumed", F.lit(0))
-    for power in reversed(range(checks.count.bit_length())):
-        further = F.least(F.col("consumed") + 2**power, F.lit(checks.count))
-        passed = F.get("history", further - 1) > F.col("msg_offset")
-        rows = rows.withColumn("consumed", F.when(passed, F.col("consumed")).otherwise(further))
-    return evaluate_once(rows, "consumed", F.col("consumed")).drop("history")
+    return with_first_above(rows, "consumed", "history", F.col("msg_offset"), checks.count)

@@ -19,7 +19,7 @@ from nadirflow.constants import HOUR, TRACK_BREAK_SECONDS
 from nadirflow.operators.chunks import were_split
 from nadirflow.operators.groups import group_starts, map_groups
 from nadirflow.operators.joins import join_dimension
-from nadirflow.operators.series import TRACK, Series
+from nadirflow.operators.series import TRACK, Series, change, next_change
 from nadirflow.session import task_rows
 from nadirflow.sources.workspace import checkpoint, materialize
 
@@ -51,7 +51,7 @@ def _thin_chunks(track: Series, points: DataFrame, tolerance: float) -> DataFram
     if not were_split(local):
         second = F.pmod("ts_unix", F.lit(track.span))
         may_go_on &= ~second.between(TRACK_BREAK_SECONDS, track.span - TRACK_BREAK_SECONDS)
-    pieces = local.select(
+    pieces = local.where(~_is_amid_standstill()).select(
         *points.columns,
         "chunk",
         "piece",
@@ -74,6 +74,15 @@ def _thin_chunks(track: Series, points: DataFrame, tolerance: float) -> DataFram
     return in_order.mapInArrow(lambda batches: map(thin, filter(len, batches)), pieces.schema)
 
 
+def _is_amid_standstill() -> Column:
+    """Whether a row lies on the same spot as both its neighbours. Ties never go to such a row."""
+    still = F.lit(True)
+    for step in (change, next_change):
+        same_spot = (step("latitude") == 0) & (step("longitude") == 0)
+        still &= same_spot & (step("ts_unix") < TRACK_BREAK_SECONDS)
+    return still.eqNullSafe(True)
+
+
 def _thin_segments(segments: DataFrame, tolerance: float) -> DataFrame:
     task_points = max(task_rows(segments.sparkSession), 2)
     points, fitting = segments.withColumn("part", F.lit("")), []

@@ -10,7 +10,6 @@ from nadirflow.functions.bits import WORD_BITS, count_distinct_small
 from nadirflow.functions.clock import MICROS, floor_div, utc_date
 from nadirflow.functions.strict_json import member_types, skeleton, with_json_object
 from nadirflow.operators.joins import broadcast_if_small, join_ranges
-from nadirflow.operators.selection import first_per
 from nadirflow.operators.series import Series, change
 from nadirflow.schemas import ARRIVAL_ORDER, TELEMETRY
 from nadirflow.sources.workspace import checkpoint, materialize

@@ -38,9 +38,8 @@ def merge_backlog(messages: DataFrame, table: PositionStore, quarantine: Quarant
     """Insert the readings whose key isn't stored. Stored rows never change."""
     with cached(triage(messages)) as decoded:
         bad = quarantine.add(rejected(decoded))
-        positions = to_positions(accepted(decoded))
-        readings = TimeSpans.of(positions)
-        inserted = table.insert_new(positions, readings)
+        readings = TimeSpans.of(accepted(decoded).select("id", "ts_unix").distinct())
+        inserted = table.insert_new(to_positions(accepted(decoded)), readings)
     counts = MergeCounts(inserted, readings.rows - inserted, bad)
     log.info("merged a backlog into %s: %s", table.name, counts)
     return counts

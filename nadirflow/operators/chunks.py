@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.functions.clock import floor_div
+from nadirflow.functions.search import with_first_above
 from nadirflow.operators.joins import join_dimension
 from nadirflow.sources.workspace import checkpoint
 
+# A split makes about this many parts.
 _PARTS = 64
+_MAX_CUTS = 2 * _PARTS - 1
 _MAX_SPLITS = 8
 
 
@@ -53,11 +56,11 @@ def _split(
         join_dimension(rows, crowded, chunk_keys)
         .where(F.pmod(F.xxhash64(place, F.lit(seed)), "_rows") < _PARTS)
         .groupBy(*chunk_keys)
-        .agg(F.collect_set(place).alias("_cuts"))
+        .agg(F.slice(F.sort_array(F.collect_set(place)), 1, _MAX_CUTS).alias("_cuts"))
     )
-    part = F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut <= place)))
+    with_cuts = join_dimension(rows, cuts, chunk_keys, "left", weight=F.size("_cuts"))
     return (
-        join_dimension(rows, cuts, chunk_keys, "left", weight=F.size("_cuts"))
-        .withColumn("chunk", F.struct("chunk", part.alias("part")))
+        with_first_above(with_cuts, "_part", "_cuts", place, _MAX_CUTS)
+        .withColumn("chunk", F.struct("chunk", "_part"))
         .select(*rows.columns)
     )

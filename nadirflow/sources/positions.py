@@ -60,7 +60,7 @@ class PositionTable:
             self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self.schema.toDDL()}, event_date DATE) "
-            "USING parquet PARTITIONED BY (event_date)"
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (event_date)"
         )
         return self
 

@@ -22,6 +22,7 @@ from nadirflow.operators.selection import identified, located
 from nadirflow.operators.series import TRACK, Series
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.workspace import cached
+from nadirflow.streaming.copies import first_sightings
 from nadirflow.streaming.runner import LiveTable, Sink
 
 _SPANS = Series(keys=("id",), order=("session_start", "session_end"), span=DAY)
@@ -34,7 +35,7 @@ _ENTRY_SCHEMA = "record_id string, id long, ts_unix long, from_region string, to
 def fresh_sessions(messages: DataFrame, sink: Sink) -> LiveTable:
     """Each vehicle's sessions of continuously fresh data. A late message can join two."""
     timed = accepted(decode(messages)).select("id", F.timestamp_seconds("ts_unix").alias("time"))
-    readings = sink.watermarked(timed, "time").dropDuplicates()
+    readings = first_sightings(sink.watermarked(timed, "time"))
     readings = readings.select("id", F.unix_seconds("time").alias("ts_unix"))
     return _keep_sessions(readings, sink, "sessions", {}).viewed(lambda rows: rows.drop(*_LINKS))
 

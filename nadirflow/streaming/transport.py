@@ -6,12 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nadirflow.analytics.messages import accepted, decode, value_bytes
 from nadirflow.analytics.polls import FIRST_ERROR_STATUS, with_reading
 from nadirflow.constants import MINUTE
 from nadirflow.functions.clock import MICROS
-from nadirflow.sources.workspace import cached
+from nadirflow.streaming.copies import keep_minute_totals
 from nadirflow.streaming.runner import LiveTable, Sink
 
 RATE_LIMITED_STATUS = 429
@@ -35,18 +36,15 @@ def topic_throughput(messages: DataFrame, sink: Sink) -> LiveTable:
         value_bytes().alias("value_bytes"),
         F.col("reason").isNotNull().alias("is_rejected"),
     )
-    minutes = (
-        sink.watermarked(sizes, "broker_ts")
-        .dropDuplicates(["partition_id", "msg_offset", "broker_ts"])
-        .groupBy("partition_id", F.window("broker_ts", "1 minute"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("value_bytes").alias("value_bytes"),
-            F.count_if("is_rejected").alias("rejected"),
-            (F.count("*") / MINUTE).alias("messages_per_second"),
-        )
+    totals = (
+        F.count("*").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.count_if("is_rejected").alias("rejected"),
+        (F.count("*") / MINUTE).alias("messages_per_second"),
+    )
+    return keep_minute_totals(
+        sizes, sink, "topic_throughput", ["partition_id"], "broker_ts", "msg_offset", totals
     )
-    return sink.keep(_by_minute(minutes), "topic_throughput", ["partition_id", "minute_start"])
 
 
 def service_availability(polls: DataFrame, sink: Sink) -> Availability:
@@ -57,31 +55,26 @@ def service_availability(polls: DataFrame, sink: Sink) -> Availability:
     status = F.col("http_status")
     availability = F.count_if(status < FIRST_ERROR_STATUS) / F.count("*")
     other_error = (status >= FIRST_ERROR_STATUS) & (status != RATE_LIMITED_STATUS)
-    minutes = _by_minute(
-        sink.watermarked(polls.select("poll_id", "polled_at", status, "elapsed_ms"), "polled_at")
-        .dropDuplicates(["poll_id", "polled_at"])
-        .groupBy(F.window("polled_at", "1 minute"))
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(status.isNull()).alias("timeouts"),
-            F.count_if(status == RATE_LIMITED_STATUS).alias("rate_limited"),
-            F.count_if(other_error).alias("other_errors"),
-            availability.alias("availability"),
-            F.avg("elapsed_ms").alias("avg_elapsed_ms"),
-            (availability < DOWN_BELOW_AVAILABILITY).alias("is_down"),
-        )
-    )
-    table, alerts = (
-        sink.table(polls.sparkSession, name, minutes.schema, ["minute_start"])
-        for name in ("availability", "downtime_alerts")
+    totals = (
+        F.count("*").alias("polls"),
+        F.count_if(status.isNull()).alias("timeouts"),
+        F.count_if(status == RATE_LIMITED_STATUS).alias("rate_limited"),
+        F.count_if(other_error).alias("other_errors"),
+        availability.alias("availability"),
+        F.avg("elapsed_ms").alias("avg_elapsed_ms"),
+        (availability < DOWN_BELOW_AVAILABILITY).alias("is_down"),
     )
+    alert = StructType.fromDDL("minute_start long, polls long, availability double")
+    alerts = sink.table(polls.sparkSession, "downtime_alerts", alert, ["minute_start"])
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed, batch_id)
-            alerts.upsert(changed, batch_id, delete_if=~F.col("is_down"))
+    def revise_alerts(minutes: DataFrame, batch_id: int) -> None:
+        alerts.upsert(minutes, batch_id, delete_if=~F.col("is_down"))
 
-    return Availability(sink.start(minutes, publish), table.read, alerts.read)
+    answers = polls.select("poll_id", "polled_at", status, "elapsed_ms")
+    live = keep_minute_totals(
+        answers, sink, "availability", [], "polled_at", "poll_id", totals, revise_alerts
+    )
+    return Availability(live.query, live.read, alerts.read)
 
 
 def poll_deliveries(polls: DataFrame, messages: DataFrame, sink: Sink) -> LiveTable:
@@ -122,8 +115,3 @@ def poll_deliveries(polls: DataFrame, messages: DataFrame, sink: Sink) -> LiveTa
         )
     )
     return sink.keep(deliveries, "poll_deliveries", ["poll_id"])
-
-
-def _by_minute(windows: DataFrame) -> DataFrame:
-    numbered = windows.withColumn("window", F.unix_seconds("window.start"))
-    return numbered.withColumnRenamed("window", "minute_start")

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with rows that a test spells out."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints, with one numbered section per operator."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both have the same columns, types and rows, in any order, up to floating-point noise."""
     actual = actual.toArrow()

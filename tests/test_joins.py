@@ -10,11 +10,7 @@ from nadirflow.session import TASK_ROWS_SETTING, overridden
 from nadirflow.sources.tables import BANDS, POSITIONS, SITES
 from tests import brute_force
 from tests.builders import NOW, band, frame, position, site
-from tests.comparing import assert_same_table, rows_of
-
-
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import assert_same_table, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
