@@ -24,7 +24,7 @@ from nadirflow.sources.store import PositionStore
 from nadirflow.sources.tables import stream_parquet
 from nadirflow.sources.topics import open_topic
 from nadirflow.sources.world import world_bands
-from nadirflow.streaming import sequences, transport, vehicles
+from nadirflow.streaming import deliveries, sequences, transport, vehicles
 from nadirflow.streaming.ingest import Ingest, land_messages
 from nadirflow.streaming.producer import start_producer
 from nadirflow.streaming.progress import run_recorded
@@ -45,7 +45,7 @@ _LIVE_TABLES = {
     "region-entries": (sequences.region_entries, ["positions", "bands"]),
     "throughput": (transport.topic_throughput, ["topic"]),
     "availability": (transport.service_availability, ["polls"]),
-    "deliveries": (transport.poll_deliveries, ["polls", "topic"]),
+    "deliveries": (deliveries.poll_deliveries, ["polls", "topic"]),
 }
 
 _OPTIONS = {

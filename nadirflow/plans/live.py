@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nadirflow.plans import SNAPSHOT_TIME
 from nadirflow.sources.tables import BANDS, MESSAGES, POLLS, POSITIONS, SITES
-from nadirflow.streaming import sequences, transport, vehicles
+from nadirflow.streaming import deliveries, sequences, transport, vehicles
 from nadirflow.streaming.runner import Sink
 
 
@@ -64,7 +64,7 @@ def stream_poll_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which polls reached the topic within a minute."""
     sink = Sink.in_workspace(spark, "deliveries")
     polls, messages = POLLS.stream(spark, data_dir), MESSAGES.stream(spark, data_dir)
-    return transport.poll_deliveries(polls, messages, sink).final()
+    return deliveries.poll_deliveries(polls, messages, sink).final()
 
 
 def stream_api_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

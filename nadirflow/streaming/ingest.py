@@ -72,7 +72,10 @@ class Ingest:
         return start_stream(triage(messages), handle, self.checkpoint, self.trigger)
 
     def run(self, max_batches: int | None = None) -> None:
-        """Run until the stream ends, or stop it once `max_batches` batches are stored."""
+        """Run until the stream ends, or stop it once `max_batches` batches are stored.
+
+        The stop comes before the last batch is committed, so a restart is given it again.
+        """
         enough, stored = threading.Event(), []
 
         def hold_when_enough(counts: BatchCounts) -> None:

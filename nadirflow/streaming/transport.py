@@ -2,22 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nadirflow.analytics.messages import accepted, decode, value_bytes
-from nadirflow.analytics.polls import FIRST_ERROR_STATUS, with_reading
+from nadirflow.analytics.messages import decode, value_bytes
+from nadirflow.analytics.polls import FIRST_ERROR_STATUS
 from nadirflow.constants import MINUTE
-from nadirflow.functions.clock import MICROS
 from nadirflow.streaming.copies import keep_minute_totals
 from nadirflow.streaming.runner import LiveTable, Sink
 
 RATE_LIMITED_STATUS = 429
 DOWN_BELOW_AVAILABILITY = 0.5
-DELIVERY_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -75,43 +72,3 @@ def service_availability(polls: DataFrame, sink: Sink) -> Availability:
         answers, sink, "availability", [], "polled_at", "poll_id", totals, revise_alerts
     )
     return Availability(live.query, live.read, alerts.read)
-
-
-def poll_deliveries(polls: DataFrame, messages: DataFrame, sink: Sink) -> LiveTable:
-    """For every poll, whether and when its reading reached the topic within a minute.
-
-    An outer join of two streams needs a watermark, and would then drop late rows. Instead both
-    streams feed one aggregation, in which either side may arrive first. A group is one reading of
-    one vehicle within one minute, without copies. A poll's message lies in its own minute or the
-    next, so each message also counts for the minute before.
-    """
-    limit, window = DELIVERY_SECONDS * MICROS, timedelta(seconds=DELIVERY_SECONDS)
-    asked = with_reading(polls).select(
-        "id",
-        "ts_unix",
-        F.col("polled_at").alias("time"),
-        F.struct("poll_id", F.unix_micros("polled_at").alias("polled")).alias("poll"),
-    )
-    sent = accepted(decode(messages)).select(
-        "id",
-        "ts_unix",
-        F.explode(F.array(F.col("broker_ts") - F.lit(window), "broker_ts")).alias("time"),
-        F.unix_micros("broker_ts").alias("arrived"),
-    )
-    in_time = F.filter("arrivals", lambda at: at.between(F.col("polled"), F.col("polled") + limit))
-    deliveries = (
-        sink.watermarked(asked, "time")
-        .unionByName(sink.watermarked(sent, "time"), allowMissingColumns=True)
-        .groupBy("id", "ts_unix", F.window("time", f"{DELIVERY_SECONDS} seconds"))
-        .agg(F.collect_set("poll").alias("polls"), F.collect_set("arrived").alias("arrivals"))
-        .select("id", "ts_unix", "arrivals", F.inline("polls"))
-        .withColumn("delivered_at", F.timestamp_micros(F.array_min(in_time)))
-        .select(
-            "poll_id",
-            F.col("id").alias("vehicle_id"),
-            F.col("ts_unix").alias("expected_ts"),
-            F.col("delivered_at").isNotNull().alias("delivered"),
-            "delivered_at",
-        )
-    )
-    return sink.keep(deliveries, "poll_deliveries", ["poll_id"])

@@ -52,6 +52,7 @@ def test_chunks_are_split_until_they_fit_and_stay_in_order(spark, flooded_dir, t
         "late_messages",
         "orbital_period",
         "region_visits",
+        "stream_poll_delivery",
         "stream_region_entries",
         "track_simplify",
     ],

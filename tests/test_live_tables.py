@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 from nadirflow.plans import sql
 from nadirflow.sources.tables import BANDS, MESSAGES, POLLS, POSITIONS, SITES
 from nadirflow.sources.world import world_bands
-from nadirflow.streaming import sequences, transport, vehicles
+from nadirflow.streaming import deliveries, sequences, transport, vehicles
 from nadirflow.streaming.ingest import land_messages
 from nadirflow.streaming.runner import Sink
 from tests import awkward
-from tests.builders import NOW, add_file, message, poll, position, reading, write_tables
+from tests.builders import NOW, add_file, answer, message, poll, position, reading, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 JOBS = {
@@ -24,7 +24,7 @@ JOBS = {
     "stream_stale_alerts": (lambda rows, sink: sequences.stale_alerts(rows, sink, NOW), POSITIONS),
     "stream_region_entries": (sequences.region_entries, POSITIONS, BANDS),
     "stream_throughput": (transport.topic_throughput, MESSAGES),
-    "stream_poll_delivery": (transport.poll_deliveries, POLLS, MESSAGES),
+    "stream_poll_delivery": (deliveries.poll_deliveries, POLLS, MESSAGES),
     "stream_api_alerts": (transport.service_availability, POLLS),
 }
 
@@ -135,6 +135,18 @@ def test_a_late_position_adds_changes_and_withdraws_region_entries(spark, delive
     ]
 
 
+def test_a_message_delivers_its_poll_whichever_is_read_first(deliver, sink):
+    def delays_after(polled=(), arrived=()):
+        polls = deliver(POLLS, *(poll(at, at, answer(7)) for at in polled))
+        messages = deliver(MESSAGES, *(message(at, reading(1, 7), at) for at in arrived))
+        result = deliveries.poll_deliveries(polls, messages, sink).final()
+        return dict(result.selectExpr("poll_id", "unix_seconds(delivered_at) - poll_id").collect())
+
+    assert delays_after(polled=[119, 500], arrived=[180, 300]) == {119: None, 500: None}
+    assert delays_after(polled=[240], arrived=[560]) == {119: None, 240: 60, 500: 60}
+    assert delays_after(arrived=[179, 499, 241]) == {119: 60, 240: 1, 500: 60}
+
+
 def test_a_downtime_alert_is_raised_once_and_withdrawn_by_late_successes(deliver, sink):
     def alerts_after(*polls):
         rows = deliver(POLLS, *(poll(poll_id, 61, None, status) for poll_id, status in polls))
