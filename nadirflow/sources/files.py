@@ -1,6 +1,9 @@
 """Looking at folders on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, path: str):
@@ -33,3 +36,10 @@ def dates_in(spark: SparkSession, folder: str, column: str) -> set[str]:
     """The dates that have a subfolder `<column>=<date>`."""
     parts = (name.partition("=") for name in names_in(spark, folder))
     return {value for name, _, value in parts if name == column}
+
+
+def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows at some paths, of which there may be none."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)

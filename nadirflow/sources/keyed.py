@@ -75,6 +75,8 @@ class KeyedTable:
         folded = [part for part in self._parts(version - 1) if part > version - self._span(version)]
         if folded:
             changes = last_per(changes.union(self._changes(folded)), self.keys, ["_version"])
+        if version > 0:
+            changes = self._in_few_files(changes)
         changes = changes.withMetadata("_version", {"keys": list(self.keys), "fold": self.fold})
         changes.write.option(_MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
 
@@ -99,6 +101,13 @@ class KeyedTable:
             if version < last and version not in needed
         ]
 
+    def _in_few_files(self, changes: DataFrame) -> DataFrame:
+        """Let adaptive execution size the files. Only the first version tends to be a bulk load.
+
+        A stateful stream has that turned off, so the plan starts in this table's own session.
+        """
+        return self._changes([]).union(changes).hint("rebalance", *self.keys)
+
     def _span(self, version: int) -> int:
         """How many versions, ending with this one, its folder holds."""
         span = 1
@@ -113,7 +122,7 @@ class KeyedTable:
 
     def _changes(self, parts: list[int]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
-        return self.spark.read.schema(stored).parquet(*map(self._folder, parts))
+        return files.read_parquet(self.spark, stored, [self._folder(part) for part in parts])
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version // _VERSIONS_PER_FOLDER}/{version}"

@@ -34,8 +34,8 @@ class MessageLake:
         new = messages.select(*ENVELOPE.names).distinct()
         if landed := files.dates_in(spark, self.path, "landing_date"):
             spans = TimeSpans.of(messages, arrived)
-            days = (f"{self.path}/landing_date={day}" for day in landed.intersection(spans.dates))
-            stored = spark.read.schema(ENVELOPE).parquet(*days)
+            days = [f"{self.path}/landing_date={day}" for day in landed.intersection(spans.dates)]
+            stored = files.read_parquet(spark, ENVELOPE, days)
             near = stored.where(spans.hold("broker_ts", as_timestamp=True))
             new = new.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
         (
@@ -68,4 +68,4 @@ class Quarantine:
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """These folders only appear with their first message; until then they hold no rows."""
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+    return files.read_parquet(spark, schema, [path] if files.exists(spark, path) else [])

@@ -10,11 +10,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nadirflow.session import runs_in_one_process
+from nadirflow.session import overridden, runs_in_one_process
 from nadirflow.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+# Without this, a few cached rows stay spread over all shuffle partitions.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only in local mode does a temporary folder stand in for a missing one."""
@@ -68,7 +71,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with overridden(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -159,6 +159,15 @@ def test_a_downtime_alert_is_raised_once_and_withdrawn_by_late_successes(deliver
     assert alerts_after((3, 200), (4, 200)) == []
 
 
+def test_a_small_batch_adds_one_file_however_its_state_is_partitioned(deliver, sink):
+    def files_after(second):
+        rows = deliver(POSITIONS, *(position(vehicle, second) for vehicle in range(50)))
+        return set(vehicles.running_statistics(rows, sink).final().inputFiles())
+
+    first = files_after(1)
+    assert len(first) > 1 and len(files_after(2) - first) == 1
+
+
 def test_lateness_bounds_the_state_and_keeps_old_results(deliver, sink):
     bounded = dataclasses.replace(sink, lateness="1 hour")
     for offset, arrived in enumerate((NOW, NOW + 7200, NOW)):
