@@ -81,7 +81,7 @@ def test_a_batch_that_is_delivered_again_adds_nothing(spark, tmp_path, new_targe
 
 
 def test_a_failed_write_stops_the_stream_and_loses_nothing(spark, tmp_path, monkeypatch):
-    def refuse(_):
+    def refuse(positions, spans):
         raise OSError("disk full")
 
     send(tmp_path, 0, reading(1, NOW))
