@@ -46,16 +46,20 @@ def join_dimension(
 
 
 def join_spread(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    max_rows: int = BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join with one `lookup` row per key, where the keys grow in number with the rows.
+    """Inner or left join with one `lookup` row per key, where keys grow in number with the rows.
 
     Up to `max_rows` the lookup is broadcast. Beyond that the rows of each key are counted and
     dealt out over as many copies of its lookup row as it takes for each share to fit a task. So
     hot keys get many copies, and all others one.
     """
     if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), list(keys))
+        return rows.join(F.broadcast(lookup), list(keys), how)
     shares = F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("_shares")
     hot = checkpoint(rows.groupBy(*keys).agg(shares).where(F.col("_shares") > 1))
 
@@ -65,7 +69,7 @@ def join_spread(
     copies = F.coalesce("_shares", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), copies))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_ranges(
