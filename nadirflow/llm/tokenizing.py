@@ -31,14 +31,14 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_between = np.zeros((256, 256), dtype=bool)
+        self._is_border = np.zeros((256, 256), dtype=bool)
         added = self._tokenizer.get_added_tokens_decoder().values()
         plain = not any({*t.content} & {*" ,."} or t.rstrip or t.single_word for t in added)
         if plain and self._is_byte_level():
-            self._cuts_between[0x20, 0x21:] = True
-            self._cuts_between[0x20, [*_WIDE_SPACE_LEADS]] = False
-            self._cuts_between[0x20, [token.content.encode()[0] for token in added]] = False
-            self._cuts_between[np.ix_([*ascii_letters.encode()], [*b",."])] = True
+            self._is_border[0x20, 0x21:] = True
+            self._is_border[0x20, [*_WIDE_SPACE_LEADS]] = False
+            self._is_border[0x20, [token.content.encode()[0] for token in added]] = False
+            self._is_border[np.ix_([*ascii_letters.encode()], [*b",."])] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; a null text has none."""
@@ -67,7 +67,8 @@ class BatchTokenizer:
         data = np.frombuffer(content or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = self._cuts_between.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        found = np.flatnonzero(self._is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        is_cut[found + (data[found] != 0x20)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
