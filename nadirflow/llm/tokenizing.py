@@ -1,22 +1,27 @@
 """Token ids from the `tokenizers` library, which sees each distinct stretch of a batch once."""
 
 import json
+import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
+from nadirflow.llm.vocabulary import byte_symbols
 from nadirflow.llm.words import offsets_of, portions, ranges, text_portions
 
 _BYTES_AT_ONCE = 32 << 20
-_STRETCHES_AT_ONCE = 200_000
+_SCANNED_BYTES_AT_ONCE = 1 << 18
+_STRETCHES_AT_ONCE = 50_000
 _ENCODED_BYTES_AT_ONCE = 50_000
 # The leading bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# One word of Latin or Cyrillic letters, with the space before it.
+_PLAIN_WORD = r"\A ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+\z"
 
 
 class BatchTokenizer:
@@ -24,17 +29,21 @@ class BatchTokenizer:
 
     A byte-level tokenizer always starts a new word at a space that a visible character follows,
     and at a comma or full stop that follows a letter. Texts are cut there, and since most such
-    stretches recur, few are left to encode. Any other kind of tokenizer is given whole texts.
+    stretches recur, few are left to encode. Those that are one plain word go straight to the
+    tokenizer's model. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_border = np.zeros((256, 256), dtype=bool)
         added = self._tokenizer.get_added_tokens_decoder().values()
-        plain = not any({*t.content} & {*" ,."} or t.rstrip or t.single_word for t in added)
-        if plain and self._is_byte_level():
+        self._cuts = self._is_byte_level() and not any(map(_could_span_a_cut, added))
+        self._symbols = np.array([*map(ord, byte_symbols())], dtype="<u2")
+        if self._cuts:
             self._is_border[0x20, 0x21:] = True
             self._is_border[0x20, [*_WIDE_SPACE_LEADS]] = False
             self._is_border[0x20, [token.content.encode()[0] for token in added]] = False
@@ -45,8 +54,8 @@ class BatchTokenizer:
         texts = texts.cast(pa.large_string()).fill_null("")
         for part in text_portions(texts, _BYTES_AT_ONCE):
             stretches, firsts = self._cut(texts[part])
-            ids, offsets = self._encode_all(stretches.dictionary)
-            numbers, lengths = stretches.indices.to_numpy(), np.diff(offsets)
+            ids, offsets, lengths = self._encode_all(stretches.dictionary)
+            numbers = stretches.indices.to_numpy()
             for few in portions(np.diff(firsts), _STRETCHES_AT_ONCE):
                 bounds = firsts[few.start : few.stop + 1]
                 used = numbers[bounds[0] : bounds[-1]]
@@ -62,25 +71,54 @@ class BatchTokenizer:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All stretches, and the number of each text's first one followed by their total."""
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset :][: len(texts) + 1]
-        data = np.frombuffer(content or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
+        data, bounds = _bytes_and_bounds(texts)
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        found = np.flatnonzero(self._is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
-        is_cut[found + (data[found] != 0x20)] = True
+        for start in range(0, len(data), _SCANNED_BYTES_AT_ONCE):
+            block = data[start : start + _SCANNED_BYTES_AT_ONCE + 1]
+            pairs = block[:-1].astype(np.uint16) << 8 | block[1:]
+            found = np.flatnonzero(self._is_border.take(pairs))
+            # A space goes with the word after it, and a letter with the word before it.
+            is_cut[start + found + (block[found] != 0x20)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
         return pc.dictionary_encode(stretches), np.searchsorted(cuts, bounds)
 
-    def _encode_all(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, dtype=np.uint32)], []
-        for part in text_portions(stretches, _ENCODED_BYTES_AT_ONCE):
-            texts = stretches[part].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), dtype=np.uint32))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(ids), offsets_of(np.array(lengths, dtype=np.int64))
+    def _encode_all(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all stretches, with the offset and the number of each one's."""
+        is_word = pc.match_substring_regex(stretches, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & self._cuts
+        offsets, lengths = np.zeros((2, len(stretches)), dtype=np.int64)
+        ids, total = [np.zeros(0, dtype=np.uint32)], 0
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_texts)):
+            numbers, texts = np.flatnonzero(chosen), stretches.filter(chosen)
+            for part in text_portions(texts, _ENCODED_BYTES_AT_ONCE):
+                encoded = encode(texts[part])
+                lengths[numbers[part]] = sizes = np.fromiter(map(len, encoded), dtype=np.int64)
+                offsets[numbers[part]] = total + offsets_of(sizes)[:-1]
+                ids.append(np.fromiter(chain.from_iterable(encoded), dtype=np.uint32))
+                total += len(ids[-1])
+        return np.concatenate(ids), offsets, lengths
+
+    def _encode_words(self, words: pa.Array) -> list[list[int]]:
+        data, bounds = _bytes_and_bounds(words)
+        symbols = self._symbols.take(data).tobytes().decode("utf-16-le")
+        spelled = (symbols[start:end] for start, end in pairwise(bounds.tolist()))
+        return [[token.id for token in word] for word in map(self._tokenizer.model.tokenize, spelled)]
+
+    def _encode_texts(self, texts: pa.Array) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+def _could_span_a_cut(token: AddedToken) -> bool:
+    """Whether an added token could hide in a plain word, or depends on text across a cut."""
+    in_text = token.content.isalpha() or not {*token.content}.isdisjoint(" ,.")
+    return in_text or token.lstrip or token.rstrip or token.single_word
+
+
+def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64, count=len(texts) + 1, offset=8 * texts.offset)
+    return np.frombuffer(content or b"", dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
