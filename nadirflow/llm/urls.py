@@ -112,7 +112,8 @@ def _host_words(hosts: DataFrame, word_counts: DataFrame, known: Collection[str]
 def _score(addresses: DataFrame) -> DataFrame:
     """Fit naive Bayes to the column `blocked`, and add each address's log_odds and `suspect`."""
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(_NAME), 0)
-    tokens = F.concat("host_words", path_words)
+    # A token counts once per address, or a single URL could skew a whole class by repeating it.
+    tokens = F.array_union("host_words", path_words)
     blocked = F.col("blocked")
     n_blocked, n_allowed = addresses.agg(F.count_if(blocked), F.count_if(~blocked)).first()
     if not (n_blocked and n_allowed):
