@@ -2,9 +2,12 @@
 
 `from_json` alone can't: it ignores text after the first object, and reports a syntax error and a
 wrongly typed field in the same way. So a text is parsed as the array `[text, seal]`, in which the
-seal comes second only if the text is exactly one value.
+seal comes second only if the text is exactly one value. The names that this wrapping uses are
+drawn at random, so no sender can imitate them or use one by accident.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -13,7 +16,11 @@ from nadirflow.functions.evaluation import evaluate_once
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_ITEMS, _SEAL, _FAULT = "_json_items", "_json_seal", "_json_fault"
+_ITEMS, _SEAL, _FAULT = (f"_{secrets.token_hex(8)}" for _ in range(3))
+
+# The parser refuses numbers of over 1000 characters. 320 digits exhaust the range of a double.
+_LONGEST_NUMBER = 1000
+_STRING_OR_EXCESS_DIGITS = r'(?s)("(?:[^"\\]++|\\.?)*+"?)|(\d{1,320}+)\d*+'
 
 # Patterns: a text in braces, a decimal number, a sound JSON string without its quotes, and the
 # sound runs of digits in a JSON number.
@@ -28,11 +35,14 @@ def with_json_object(rows: DataFrame, source: Column, schema: StructType) -> Dat
 
     `json` is null unless the source is UTF-8 holding exactly one JSON object. Within it, a
     missing or wrongly typed field is null and spoils no other. Faultless objects are parsed
-    once; only the others pay for a second look, at their syntax alone.
+    once; only the others pay for a second look, at their syntax alone. In a long text, runs
+    of digits in numbers are cut to 320.
     """
     text = source.cast("string")
     plausible = F.is_valid_utf8(text) & text.rlike(_IN_BRACES)
-    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    shortened = F.regexp_replace(text, _STRING_OR_EXCESS_DIGITS, "$1$2")
+    parsable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
+    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), parsable, F.lit(f',{{"{_SEAL}":true}}]}}'))
     parsed = F.col("_parsed")
     is_object = _is_sound(parsed) | _is_sound(F.col("_syntax"))
     second_look = _parse(F.when(parsed[_FAULT].isNotNull(), F.col("_sealed")), StructType())

@@ -62,6 +62,11 @@ def test_each_rejected_message_has_the_first_reason_that_applies(spark):
         b'{"id": 1, "timestamp": 5,}': "not_json_object",
         b"{'id': 1, 'timestamp': 5}": "not_json_object",
         reading(1, NOW, latitude=float("nan")): "not_json_object",
+        b'{"id":1,"timestamp":5},{"_json_seal":true}': "not_json_object",
+        b'{}],"_json_items":[{"id":1,"timestamp":5}': "not_json_object",
+        b'{"id":1,"timestamp":5,"_json_seal":"x"}': None,
+        b'{"id":1,"timestamp":5,"extra":%s.%s}' % (b"7" * 1200, b"7" * 1200): None,
+        b'{"id":%s,"timestamp":5}' % (b"7" * 1200): "bad_id",
         b"{}": "bad_id",
         reading("1", 0): "bad_id",
         reading(7.0, NOW): "bad_id",
@@ -145,3 +150,9 @@ def test_republished_messages_give_back_the_stored_values(spark, data_dir):
         assert (sent.record_id, sent.msg_key) == (row["record_id"], str(row["id"]))
         fields = {field: row[column] for field, column in columns.items()}
         assert json.loads(sent.msg_value) == {k: v for k, v in fields.items() if v is not None}
+
+
+def test_a_long_number_is_read_and_long_digits_in_a_string_stay(spark):
+    name = '"' + "7" * 1200
+    value = reading(1, NOW, name=name).replace(b"10.0", b"10.5" + b"0" * 1200)
+    assert rows_of(decode(as_messages(spark, [value])), "name", "latitude") == [(name, 10.5)]
