@@ -5,23 +5,31 @@ That makes each decision depend on all earlier ones, yet a vehicle's history mus
 task. So the chunks of a track are swept in parallel, each first guessing that it starts afresh.
 The guesses are checked against where the earlier chunks really ended, and the chunks that guessed
 wrong are swept again from the right anchor, until none is wrong. Sweeps from different anchors
-soon keep the same row and agree from there on, so few passes are needed; the result is always
-that of one sequential sweep.
+mostly soon keep the same row and agree from there on, so one correction settles most vehicles.
+
+They never agree where several tracks are interleaved under one id, and corrections would advance
+by one chunk per pass. So the chunks of the vehicles that remain are swept from the end of every
+track in the chunk before, and those results are chained over the chunks' summaries. That only makes
+better guesses: all are checked, and the result is always that of one sequential sweep.
 """
 
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nadirflow.analytics.tracks import COORDINATES, track_points
 from nadirflow.constants import EARTH_RADIUS_KM, HOUR, VELOCITY_RANGE_KMH
 from nadirflow.functions.geo import distance_km
+from nadirflow.operators.groups import group_starts, map_groups
 from nadirflow.operators.joins import broadcast_if_small
 from nadirflow.operators.series import TRACK
 from nadirflow.sources.workspace import checkpoint, materialize
@@ -34,6 +42,8 @@ _CHUNK = ["id", "chunk"]
 _FIX = ("place", "ts_unix", *COORDINATES)
 _DROPPED = -1
 _SEARCH_ROWS = 64
+# How many interleaved tracks are followed ahead of need. Any others just take further passes.
+_TRACKS_FOLLOWED = 8
 
 
 def reachable_positions(
@@ -49,27 +59,35 @@ def reachable_positions(
         .withColumn("place", place)
         .withColumn("anchor", F.when(F.lit(False), F.struct(*_FIX)))
     )
-    guessed = materialize(_sweep(afresh, max_speed_kmh), "swept_tracks")
+    guessed = materialize(_sweep(afresh, max_speed_kmh, has_anchors=False), "swept_tracks")
+    points, alternatives = guessed, None
 
-    def swept_from(anchors: DataFrame) -> DataFrame:
-        return _sweep(guessed.drop("dropped_before").join(anchors, _CHUNK), max_speed_kmh)
+    def swept_from(anchors: DataFrame, rows: DataFrame) -> DataFrame:
+        return _sweep(rows.drop("anchor", "dropped_before").join(anchors, _CHUNK), max_speed_kmh)
 
-    chunks = _summarise(guessed).withColumn("assumed", F.when(F.lit(False), F.col("last_kept")))
-    while True:
+    chunks = _summarise(guessed)
+    for corrections in count():
         checked = checkpoint(_check_guesses(chunks, max_speed_kmh))
         wrong = checked.where(~F.col("is_right")).select(*_CHUNK, "anchor")
         if wrong.isEmpty():
             break
-        wrong = broadcast_if_small(wrong)
-        redone = _summarise(swept_from(wrong)).join(wrong, _CHUNK)
-        chunks = checked.where("is_right").select(*chunks.columns).union(redone)
+        if corrections == 1:
+            unsettled = checked.join(wrong.select("id").distinct(), "id").select(*_CHUNK)
+            unsettled = guessed.join(broadcast_if_small(unsettled), _CHUNK, "left_semi")
+            points = materialize(unsettled, "unsettled_tracks")
+            track_ends = _ends_of_earlier_tracks(points, max_speed_kmh)
+            alternatives = materialize(_summarise(swept_from(track_ends, points)), "other_sweeps")
+        redone = _summarise(swept_from(broadcast_if_small(wrong), points))
+        chunks = checked.where("is_right").select(*redone.columns).union(redone)
+        if alternatives is not None:
+            chunks = _chain(chunks, alternatives)
 
     # A right guess still miscounts the rows that were dropped at the end of the chunk before.
     is_affected = F.col("assumed").isNotNull() | (F.col("anchor.place") < -1)
     affected = broadcast_if_small(checked.where(is_affected).select(*_CHUNK, "anchor"))
     return (
         guessed.join(affected, _CHUNK, "left_anti")
-        .unionByName(swept_from(affected))
+        .unionByName(swept_from(affected, guessed))
         .where(_is_kept())
         .select("record_id", "id", "ts_unix", *COORDINATES, "dropped_before")
     )
@@ -79,12 +97,12 @@ def _is_kept() -> Column:
     return F.col("dropped_before") != _DROPPED
 
 
-def _sweep(points: DataFrame, max_speed_kmh: float) -> DataFrame:
-    """Sweep each chunk from its `anchor`, which is replaced by the column `dropped_before`."""
-    schema = StructType(list(points.drop("anchor").schema)).add("dropped_before", "long")
+def _sweep(points: DataFrame, max_speed_kmh: float, has_anchors: bool = True) -> DataFrame:
+    """Sweep each chunk from its `anchor`, or from each of several, adding `dropped_before`."""
+    schema = StructType(list(points.schema)).add("dropped_before", "long")
     return (
         points.repartition(*_CHUNK)
-        .sortWithinPartitions(*_CHUNK, *TRACK.order)
+        .sortWithinPartitions(*_CHUNK, *["anchor"] * has_anchors, *TRACK.order)
         .mapInArrow(partial(_sweep_batches, max_speed_kmh=max_speed_kmh), schema)
     )
 
@@ -122,7 +140,7 @@ def _sweep_batches(
             if anchor is not None:
                 dropped_before[row] = places[row] - anchor[0] - 1
             anchor, row = fixes[:, end - 1], end
-        yield batch.drop_columns("anchor").append_column("dropped_before", pa.array(dropped_before))
+        yield batch.append_column("dropped_before", pa.array(dropped_before))
 
 
 def _can_reach(start: np.ndarray, end: np.ndarray, max_speed_kmh: float) -> np.ndarray:
@@ -135,14 +153,14 @@ def _can_reach(start: np.ndarray, end: np.ndarray, max_speed_kmh: float) -> np.n
 
 
 def _summarise(swept: DataFrame) -> DataFrame:
-    """Per chunk: its size, and the first and last row that it kept."""
+    """Per chunk and `assumed` anchor: its size, and the first and last row that it kept."""
     kept_place = F.when(_is_kept(), F.col("place"))
     first, last = (
         F.struct(*(pick(name, kept_place).alias(name) for name in _FIX))
         for pick in (F.min_by, F.max_by)
     )
     keeps_any = F.count(kept_place) > 0
-    return swept.groupBy(*_CHUNK).agg(
+    return swept.groupBy(*_CHUNK, F.col("anchor").alias("assumed")).agg(
         F.count("*").alias("rows"),
         F.when(keeps_any, first).alias("first_kept"),
         F.when(keeps_any, last).alias("last_kept"),
@@ -172,3 +190,54 @@ def _check_guesses(chunks: DataFrame, max_speed_kmh: float) -> DataFrame:
         .withColumn("anchor", shifted(anchor, -start))
         .withColumn("is_right", is_right)
     )
+
+
+def _ends_of_earlier_tracks(points: DataFrame, max_speed_kmh: float) -> DataFrame:
+    """For each chunk, as `anchor`, the last row of each separate track in the chunk before."""
+
+    def find_ends(batch: pa.RecordBatch) -> pa.RecordBatch:
+        fixes, ends = np.array([batch[name].to_numpy() for name in _FIX], dtype=float), []
+        for rows in np.split(np.arange(batch.num_rows), group_starts(batch, _CHUNK)[1:]):
+            for _ in range(_TRACKS_FOLLOWED):
+                if len(rows):
+                    ends.append(rows[-1])
+                    end = fixes[:, rows[-1:]]
+                    elsewhere = (fixes[2:, rows] != end[2:]).any(axis=0)
+                    rows = rows[elsewhere & ~_can_reach(fixes[:, rows], end, max_speed_kmh)]
+        return batch.take(ends)
+
+    fixes = points.select(*_CHUNK, *_FIX)
+    ends = map_groups(fixes, _CHUNK, ["place"], find_ends, fixes.schema)
+    ends = ends.groupBy(*_CHUNK).agg(F.collect_list(F.struct(*_FIX)).alias("ends"))
+    earlier = ends.withColumn("ends", F.lag("ends").over(Window.partitionBy("id").orderBy("chunk")))
+    anchors = earlier.select(*_CHUNK, F.explode("ends").alias("anchor"))
+    return anchors.withColumn("anchor", F.col("anchor").withField("place", F.lit(-1).cast("long")))
+
+
+def _chain(chunks: DataFrame, alternatives: DataFrame) -> DataFrame:
+    """For each chunk in turn, take the sweep that starts where the chosen ones ended, if any does."""
+    vehicles = alternatives.select("id").distinct()
+    current = chunks.join(vehicles, "id", "left_semi").withColumn("preference", F.lit(0))
+    sweeps = current.unionByName(alternatives.withColumn("preference", F.lit(1)))
+
+    def where(fix: dict | None) -> tuple | None:
+        return fix and tuple(fix[name] for name in _FIX[1:])
+
+    def choices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, track in groupby(rows, itemgetter("id")):
+            anchor = None
+            for _, (*options,) in groupby(track, itemgetter("chunk")):
+                chosen = next((o for o in options if where(o["assumed"]) == anchor), options[0])
+                anchor = where(chosen["last_kept"]) or anchor
+                yield chosen
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = choices(batches)
+        while some := list(islice(chosen, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    arrow_schema = to_arrow_schema(alternatives.schema)
+    in_turn = sweeps.repartition("id").sortWithinPartitions(*_CHUNK, "preference")
+    chained = in_turn.mapInArrow(choose, alternatives.schema)
+    return chunks.join(vehicles, "id", "left_anti").unionByName(chained)

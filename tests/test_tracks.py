@@ -1,10 +1,11 @@
 import math
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from nadirflow.analytics import nominal, tracks
+from nadirflow.analytics import cleaning, nominal, tracks
 from nadirflow.analytics.baselines import clipped_baselines
 from nadirflow.analytics.cleaning import reachable_positions
 from nadirflow.analytics.simplify import simplified_tracks
@@ -62,6 +63,16 @@ def test_cleaning_is_exact_where_every_chunk_guesses_wrong(spark):
         assert rows_of(cleaned, "record_id", "dropped_before") == brute_force.reachable(rows)
 
 
+def test_interleaved_tracks_take_few_passes_however_many_chunks_they_span(spark, monkeypatch):
+    checks = Mock(wraps=cleaning._check_guesses)
+    monkeypatch.setattr(cleaning, "_check_guesses", checks)
+    rows = [position(1, t, t / 100, 170.0 * (t % 2)) for t in range(39, 64 * 40)]
+    rows += [position(2, t, t / 100, 60.0 * (t % 8 == 3) - 99 * (t % 2)) for t in range(35, 64 * 40)]
+    cleaned = reachable_positions(frame(spark, POSITIONS, rows), chunk_seconds=40)
+    assert rows_of(cleaned, "record_id", "dropped_before") == brute_force.reachable(rows)
+    assert checks.call_count <= 3
+
+
 def test_cleaning_again_drops_nothing(spark, awkward_dir):
     once = plans.clean_tracks(spark, awkward_dir)
     twice = reachable_positions(once)
