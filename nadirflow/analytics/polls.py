@@ -19,6 +19,7 @@ from nadirflow.sources.workspace import materialize
 
 FIRST_ERROR_STATUS = 400
 
+_FOLDER_PARTITIONS = 64
 _POLL_LOG = Series(("vehicle_id",), ("polled_us", "poll_id"), HOUR * MICROS, can_crowd=True)
 
 
@@ -91,11 +92,11 @@ def with_reading(polls: DataFrame, place_member: str = PLACE_MEMBER) -> DataFram
 def readings_to_publish(polls: DataFrame, place_member: str = PLACE_MEMBER) -> DataFrame:
     """Each poll's reading and `source`, with a place for it in a folder topic.
 
-    There a message's offset is its poll_id and its time that of the poll. So the order of polling
-    survives, and publishing again only makes copies.
+    There its key chooses a message's partition, its offset is its poll_id, and its time is that of
+    the poll. So the order of polling survives, and publishing again only makes copies.
     """
     return with_reading(polls, place_member).select(
-        F.lit(0).cast("long").alias("partition_id"),
+        F.pmod(F.xxhash64("id"), _FOLDER_PARTITIONS).alias("partition_id"),
         F.col("poll_id").alias("msg_offset"),
         F.col("polled_at").alias("broker_ts"),
         "source",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nadirflow.constants import ACTIVE_SECONDS, COVERAGE_RADIUS_KM, DAY, TRACK_BREAK_SECONDS
-from nadirflow.functions.clock import floor_div
+from nadirflow.functions.clock import floor_div, floor_to
 from nadirflow.operators.proximity import nearest_vehicles, site_contacts, usable_sites
 from nadirflow.operators.selection import latest_per_vehicle, located, recent
 from nadirflow.operators.series import Series, next_change
@@ -23,7 +23,13 @@ def passes(
     No pass can end inside a slot as long as the silence that ends one, so contacts are reduced
     to such slots before anything is shuffled or sorted.
     """
-    closest = F.struct(F.round("distance_km", 3).alias("km"), F.col("ts_unix").alias("ts"))
+    # Metres and the second within the slot share one number, whose minimum needs no sorting.
+    metres = F.rint(F.round("distance_km", 3) * 1000).cast("long")
+    packed = F.min(metres * TRACK_BREAK_SECONDS + F.pmod("ts_unix", TRACK_BREAK_SECONDS))
+    closest = F.struct(
+        (floor_div(packed, TRACK_BREAK_SECONDS) / 1000).alias("km"),
+        (floor_to(F.min("ts_unix"), TRACK_BREAK_SECONDS) + packed % TRACK_BREAK_SECONDS).alias("ts"),
+    )
     slots = (
         site_contacts(positions, sites, radius_km)
         .groupBy("id", "site_id", floor_div("ts_unix", TRACK_BREAK_SECONDS).alias("slot"))
@@ -31,7 +37,7 @@ def passes(
             F.min("ts_unix").alias("start_ts"),
             F.max("ts_unix").alias("end_ts"),
             F.count("*").alias("contacts"),
-            F.min(closest).alias("closest"),
+            closest.alias("closest"),
         )
     )
     breaks = F.col("start_ts") - F.col("prev_end_ts") >= TRACK_BREAK_SECONDS

@@ -54,8 +54,20 @@ class Series:
         return with_chunks(rows, self.keys, self.order, self.span, max_rows)
 
     def with_neighbours(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """Add the `prev_` and `next_` columns; they are null at the ends of a series."""
-        return self._look_across(self.chunked(rows), [*self.order, *columns]).drop("chunk")
+        """Add the `prev_` and `next_` columns; they are null at the ends of a series.
+
+        The chunks' summary also tells if any is crowded, so the rows are usually read only twice.
+        """
+        seen, chunks = [*self.order, *columns], None
+        chunked = with_chunks(rows, self.keys, self.order, self.span, None)
+        if self.can_crowd:
+            size = F.count("*").alias("_rows")
+            chunks = checkpoint(chunked.groupBy(*self.chunk_keys).agg(*self._ends(seen), size))
+            if chunks.where(F.col("_rows") > task_rows(rows.sparkSession)).isEmpty():
+                chunks = chunks.drop("_rows")
+            else:
+                chunked, chunks = self.chunked(rows), None
+        return self._look_across(chunked, seen, chunks).drop("chunk")
 
     def with_close_neighbours(
         self, rows: DataFrame, columns: Sequence[str], reach: int
@@ -210,10 +222,13 @@ class Series:
             *(F.lead(name).over(window).alias(f"next_{name}") for name in seen),
         )
 
-    def _look_across(self, chunked: DataFrame, seen: Sequence[str]) -> DataFrame:
-        chunks = self._linked(chunked.groupBy(*self.chunk_keys).agg(*self._ends(seen)))
+    def _look_across(
+        self, chunked: DataFrame, seen: Sequence[str], chunks: DataFrame | None = None
+    ) -> DataFrame:
+        if chunks is None:
+            chunks = chunked.groupBy(*self.chunk_keys).agg(*self._ends(seen))
         local = self._look_around(chunked, seen)
-        return self._patch_edges(local, chunks, seen).select(*local.columns)
+        return self._patch_edges(local, self._linked(chunks), seen).select(*local.columns)
 
     def _ends(self, seen: Sequence[str]) -> list[Column]:
         """Aggregates: a group's `_first` and `_last` row."""

@@ -11,6 +11,7 @@ from nadirflow.sources.positions import PositionTable
 from nadirflow.sources.tables import POSITIONS
 from tests.builders import NOW
 from tests.comparing import physical_plan
+from tests.metering import metered
 
 
 @pytest.fixture
@@ -60,3 +61,10 @@ def test_recent_data_is_read_from_recent_dates_and_needed_columns_only(spark, sm
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-09-17", plan)
     assert f"GreaterThan(ts_unix,{NOW - 3600})" in plan
     assert "struct<id:bigint,ts_unix:bigint,altitude_km:double,velocity_kmh:double>" in plan
+
+
+def test_ground_speed_reads_its_table_twice(spark, sample_dir):
+    size = POSITIONS.read(spark, sample_dir).count()
+    with metered(spark) as work:
+        named_queries()["ground_speed"](spark, sample_dir).write.format("noop").save(mode="append")
+    assert size < work.rows_read < 2.5 * size
