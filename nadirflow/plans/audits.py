@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nadirflow.analytics import operations, polls, topic_audit
+from nadirflow.analytics import diagnosis, operations, polls, topic_audit
 from nadirflow.plans import SNAPSHOT_TIME
 from nadirflow.sources.tables import ATTEMPTS, MESSAGES, POLLS, POSITIONS
 
@@ -62,3 +62,9 @@ def consumer_lag(spark: SparkSession, data_dir: str, as_of: int = SNAPSHOT_TIME)
     return operations.consumer_lag(
         MESSAGES.read(spark, data_dir), ATTEMPTS.read(spark, data_dir), as_of
     )
+
+
+def outage_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence in the stored history, with the stage that lost its readings."""
+    tables = (table.read(spark, data_dir) for table in (POSITIONS, POLLS, MESSAGES, ATTEMPTS))
+    return diagnosis.diagnose_silences(*tables)
