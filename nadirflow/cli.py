@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nadirflow import schemas
 from nadirflow.analytics.health import vehicle_activity
 from nadirflow.constants import RETENTION_SECONDS
-from nadirflow.jobs import backlog, maintenance, publishing, reporting
+from nadirflow.jobs import archive, backlog, maintenance, publishing, reporting
 from nadirflow.plans.catalog import named_queries
 from nadirflow.session import build_session
 from nadirflow.sources.database import PositionDatabase
@@ -62,6 +62,7 @@ _OPTIONS = {
     "--sites": {"help": "Parquet path of ground sites"},
     "--table": {"help": "name of the position table"},
     "--jdbc-url": {"help": "database that holds the table; default: Spark's catalog"},
+    "--jdbc-driver": {"help": "class of the JDBC driver, if its jar comes with the submitted job"},
     "--target": {"help": "folder for the output"},
     "--checkpoint": {"help": "durable folder for the stream's offsets and state"},
     "--quarantine": {"type": Quarantine, "help": "folder for rejected messages"},
@@ -90,7 +91,7 @@ def _keep(args: Namespace) -> maintenance.Retention:
 def _store(spark: SparkSession, args: Namespace) -> PositionStore:
     if args.jdbc_url:
         login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-        return PositionDatabase(spark, args.jdbc_url, args.table, login)
+        return PositionDatabase(spark, args.jdbc_url, args.table, login, driver=args.jdbc_driver)
     return PositionTable(spark, args.table)
 
 
@@ -133,7 +134,6 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into the position table, resuming from the checkpoint."""
     target, pace = _store(spark, args), (args.trigger, args.batch_limit)
     if not args.jdbc_url:
-        # Only this job swaps in first messages, since no other can do so between its batches.
         target = FirstMessageTable.where_possible(spark, args.table)
     job = Ingest(args.topic, target, args.checkpoint, args.quarantine, *pace)
     if args.progress:
@@ -168,6 +168,12 @@ def _cleanup(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.clean_up(_store(spark, args), _now(args), _keep(args))
 
 
+def _archive(spark: SparkSession, args: Namespace) -> archive.ArchiveCounts:
+    """Move expired rows from a database table into a dated Parquet archive."""
+    stores = archive.DatabaseArchive(_store(spark, args), args.target)
+    return stores.move_expired(_now(args), _keep(args))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge small files into few, time-ordered ones. Stop other writers of the table first."""
     return maintenance.compact(PositionTable(spark, args.table))
@@ -229,6 +235,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     _activity: "--table [--jdbc-url] [--as-of]",
     _monitor: "--table [--jdbc-url] --target [--as-of] [--keep] [--whole-dates]",
     _cleanup: "--table [--jdbc-url] [--as-of] [--keep] [--whole-dates]",
+    _archive: "--table --jdbc-url --target [--as-of] [--keep] [--whole-dates]",
     _compact: "--table",
     _dashboard: "--table [--jdbc-url] --target [--bands] [--as-of]",
     _quality: "--table [--jdbc-url] --target [--since]",
@@ -249,7 +256,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     for run, usage in _COMMANDS.items():
         command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for word in usage.split():
+        for word in usage.split() + ["[--jdbc-driver]"] * ("--jdbc-url" in usage):
             needed = {"required": True} if word.startswith("--") else {}
             command.add_argument(word.strip("[]"), **_OPTIONS[word.strip("[]")], **needed)
 

@@ -28,3 +28,22 @@ def count_bits(mask: Column) -> Column:
 def count_distinct_small(value: Column) -> Column:
     """Aggregate: the exact number of distinct values from 0 to 63, without an extra shuffle."""
     return count_bits(bit(value))
+
+
+def set_bits(mask: Column) -> Column:
+    """The ascending indexes of the bits that are set in a mask."""
+    indexes = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
+    return F.filter(indexes, lambda index: F.bit_get(mask, index) == 1)
+
+
+def sum_once(value: Column, member: Column) -> Column:
+    """Aggregate: the sum of a 32-bit integer, in which rows with the same `member` bit count once.
+
+    Each binary digit gets a mask of the members that have it. Nulls add nothing.
+    """
+    weights = [*(2**place for place in range(31)), -(2**31)]
+    digits = (F.bit_get(value.cast("int"), F.lit(place)) for place in range(32))
+    terms = [count_bits(member * digit) * weight for digit, weight in zip(digits, weights)]
+    while len(terms) > 1:
+        terms = [left + right for left, right in zip(terms[::2], terms[1::2])]
+    return terms[0]

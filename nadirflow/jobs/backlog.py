@@ -37,7 +37,8 @@ def sort_out_messages(messages: DataFrame, target: Topic, quarantine: Quarantine
 def merge_backlog(messages: DataFrame, table: PositionStore, quarantine: Quarantine) -> MergeCounts:
     """Insert the readings whose key isn't stored. Stored rows never change."""
     with cached(triage(messages)) as decoded:
-        bad = quarantine.add(rejected(decoded))
+        quarantine.add(rejected(decoded))
+        bad = rejected(decoded).count()
         readings = TimeSpans.of(accepted(decoded).select("id", "ts_unix").distinct())
         inserted = table.insert_new(to_positions(accepted(decoded)), readings)
     counts = MergeCounts(inserted, readings.rows - inserted, bad)

@@ -1,5 +1,8 @@
 """Tables derived from the positions: dashboard data, the quality report and the hourly rollup."""
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,9 +12,10 @@ from nadirflow.analytics.quality import rule_violations
 from nadirflow.constants import HOUR
 from nadirflow.functions.clock import floor_to
 from nadirflow.operators.selection import identified, newer_than
+from nadirflow.session import concurrently
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.spans import TimeSpans, even_cuts
-from nadirflow.sources.workspace import cached, checkpoint
+from nadirflow.sources.workspace import cached
 
 
 def refresh_dashboard(positions: DataFrame, bands: DataFrame, as_of: int, target: str) -> DataFrame:
@@ -21,12 +25,15 @@ def refresh_dashboard(positions: DataFrame, bands: DataFrame, as_of: int, target
     and stay if it fails. Returns the written overview.
     """
     tables = {
-        "overview": checkpoint(serving.vehicle_overview(positions, bands)),
-        "recent_points": checkpoint(serving.recent_points_per_vehicle(positions)),
-        "hourly": checkpoint(serving.hourly_profile(positions, as_of)),
+        "overview": serving.vehicle_overview(positions, bands),
+        "recent_points": serving.recent_points_per_vehicle(positions),
+        "hourly": serving.hourly_profile(positions, as_of),
     }
-    for name, rows in tables.items():
-        rows.write.parquet(f"{target}/{name}", mode="overwrite")
+    writes = (partial(t.write.parquet, f"{target}/{name}", "overwrite") for name, t in tables.items())
+    with ExitStack() as held:
+        computations = (held.enter_context(cached(rows)).count for rows in tables.values())
+        concurrently(positions.sparkSession, *computations)
+        concurrently(positions.sparkSession, *writes)
     reader = positions.sparkSession.read.schema(tables["overview"].schema)
     return reader.parquet(f"{target}/overview")
 

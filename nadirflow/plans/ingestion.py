@@ -3,46 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nadirflow.analytics import health, messages, polls
+from nadirflow.analytics import messages, polls
 from nadirflow.functions.metrics import lifetime_statistics
 from nadirflow.jobs import backlog, publishing
-from nadirflow.plans import SNAPSHOT_TIME
-from nadirflow.schemas import ARRIVAL_ORDER, POSITION_COLUMNS
+from nadirflow.schemas import POSITION_COLUMNS
 from nadirflow.sources.lake import Quarantine
-from nadirflow.sources.positions import FirstMessageTable, PositionTable
+from nadirflow.sources.positions import PositionTable
 from nadirflow.sources.tables import ATTEMPTS, MESSAGES, POLLS, POSITIONS
 from nadirflow.sources.topics import FolderTopic
 from nadirflow.sources.workspace import new_folder
 from nadirflow.streaming.ingest import Ingest, land_messages
 from nadirflow.streaming.producer import start_producer
-from nadirflow.streaming.progress import run_recorded
 from nadirflow.streaming.runner import DRAIN, Sink
 
 _READING = ("id", "ts_unix", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility")
 
 
-def _new_ingest(spark: SparkSession, source: FolderTopic, batch_limit: int | None = None) -> Ingest:
-    folder = new_folder(spark, "ingest")
-    return Ingest(
-        source=source,
-        target=FirstMessageTable.in_workspace(spark),
-        checkpoint=f"{folder}/checkpoint",
-        quarantine=Quarantine(f"{folder}/quarantine"),
-        trigger=DRAIN,
-        batch_limit=batch_limit,
-    )
-
-
-def _new_ingest_in_batches(spark: SparkSession, data_dir: str, batches: int) -> Ingest:
-    """An ingest that takes at least `batches` batches. A topic of too few files is recut first."""
-    topic, cores = FolderTopic(MESSAGES.path(data_dir)), spark.sparkContext.defaultParallelism
-    if len(topic.read(spark).inputFiles()) < batches:
-        sent, topic = topic.read(spark), FolderTopic(new_folder(spark, "topic"))
-        topic.publish(sent.repartitionByRange(batches * cores, *ARRIVAL_ORDER))
-    files_per_batch = len(topic.read(spark).inputFiles()) // batches
-    return _new_ingest(spark, topic, min(files_per_batch, cores) or 1)
-
-
 def _published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     return messages.decode(spark.read.parquet(topic.path)).select(
         F.col("msg_offset").alias("poll_id"),
@@ -97,27 +73,11 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new position table, and return the table."""
-    ingest = _new_ingest(spark, FolderTopic(MESSAGES.path(data_dir)))
+    ingest = Ingest.in_workspace(spark, FolderTopic(MESSAGES.path(data_dir)))
     ingest.run()
     return ingest.target.read().select(*POSITION_COLUMNS)
 
 
-def stream_restart_recovery(
-    spark: SparkSession, data_dir: str, as_of: int = SNAPSHOT_TIME
-) -> DataFrame:
-    """Stop the ingest stream after one batch, restart it, and check each vehicle's activity."""
-    ingest = _new_ingest_in_batches(spark, data_dir, 2)
-    ingest.run(max_batches=1)
-    ingest.run()
-    return health.vehicle_activity(ingest.target.read(), as_of)
-
-
-def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest stream, and return the rows, rates, durations and backlog of each batch."""
-    ingest = _new_ingest_in_batches(spark, data_dir, 3)
-    return run_recorded(ingest, new_folder(spark, "progress")).read()
-
-
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into a new lake, and return a fingerprint of each landed message."""
     lake = land_messages(MESSAGES.stream(spark, data_dir), Sink.in_workspace(spark, "lake"))
@@ -136,7 +96,7 @@ def polls_to_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way in one run: publish the polls, stream them into a table, and summarise it."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publishing.publish_polls(POLLS.read(spark, data_dir), topic)
-    ingest = _new_ingest(spark, topic)
+    ingest = Ingest.in_workspace(spark, topic)
     ingest.run()
 
     sender = F.col("msg_key").cast("string").cast("long").alias("id")

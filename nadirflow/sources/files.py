@@ -32,8 +32,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def dates_in(spark: SparkSession, folder: str, column: str) -> set[str]:
-    """The dates that have a subfolder `<column>=<date>`."""
+def partitions_in(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """The values that have a subfolder `<column>=<value>`."""
     parts = (name.partition("=") for name in names_in(spark, folder))
     return {value for name, _, value in parts if name == column}
 

@@ -1,7 +1,8 @@
 """A Parquet table that takes upserts, for results that later input revises."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.operators.selection import last_per
-from nadirflow.sources import files
+from nadirflow.sources import files, periods
+from nadirflow.sources.spans import TimeSpans
+
+# The session setting for how long a superseded version stays for those who still read it.
+GRACE_SETTING = "spark.nadirflow.supersededSeconds"
+_DEFAULT_GRACE_SECONDS = 1800
 
 _VERSIONS_PER_FOLDER = 1000
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BOOKKEEPING = ("_deleted", "_version")
+_BLOCK = "days"
+# Small pages let a lookup by time skip nearly all of a file.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
 
 
 @dataclass(frozen=True)
@@ -23,7 +32,11 @@ class KeyedTable:
     A version writes only its changed rows, to a folder of its own, and reading takes each key's
     newest. So an upsert costs what it changes, counts only once it is complete, and can be
     repeated. Every `fold`-th version takes in the changes since the last such one, and so on for
-    each power of `fold`, which keeps the folders that a reader opens few.
+    each power of `fold`, which keeps the folders that a reader opens few. A writer removes the
+    superseded versions that it wrote itself, after a time of grace.
+
+    A stream's own tables name as `period` the two keys between whose epoch seconds a row matters.
+    They are laid out by time, so that a batch reads only what it touches; see `periods`.
     """
 
     spark: SparkSession
@@ -31,10 +44,13 @@ class KeyedTable:
     schema: StructType
     keys: tuple[str, ...]
     fold: int = 16
+    period: tuple[str, str] | None = None
+    # The versions that this writer made, with the time at which each was last needed.
+    _written: dict[int, float] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """The table that was written at a path. Its files tell its columns and keys."""
+        """The table of results that was written at a path. Its files tell its columns and keys."""
         blank = cls(spark, path, StructType(), ())
         if (version := blank.last_version()) < 0:
             raise LookupError(f"no table has been written at {path}")
@@ -51,10 +67,21 @@ class KeyedTable:
                     return version
         return -1
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest. Filters on keys reach the files."""
+    def read(
+        self,
+        version: int | None = None,
+        during: TimeSpans | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows as of a version, by default the newest. Filters on keys reach the files.
+
+        `during` reads only the rows whose period meets those times. `narrow` may choose further
+        rows by their keys. Both apply before the versions are merged.
+        """
         parts = list(self._parts(self.last_version() if version is None else version))
-        changes = self._changes(parts)
+        changes = self._changes(parts, during)
+        if narrow and parts:
+            changes = narrow(changes)
         if len(parts) > 1:
             changes = last_per(changes, self.keys, ["_version"])
         return changes.where(~F.col("_deleted")).select(*self.schema.names)
@@ -75,10 +102,11 @@ class KeyedTable:
         folded = [part for part in self._parts(version - 1) if part > version - self._span(version)]
         if folded:
             changes = last_per(changes.union(self._changes(folded)), self.keys, ["_version"])
-        if version > 0:
-            changes = self._in_few_files(changes)
-        changes = changes.withMetadata("_version", {"keys": list(self.keys), "fold": self.fold})
-        changes.write.option(_MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
+        if self._span(version) > version:
+            # Nothing older is left for a deletion to hide.
+            changes = changes.where(~F.col("_deleted"))
+        self._write(changes, version)
+        self._release(version)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs."""
@@ -93,20 +121,40 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that neither readers nor a repeated upsert need, and that may be expired."""
         last = self.last_version()
-        needed = {*self._parts(last), *self._parts(last - 1)}
         return [
             self._folder(version)
             for group in self._numbers_in(self.path)
             for version in self._numbers_in(f"{self.path}/{group}")
-            if version < last and version not in needed
+            if version < last and version not in self._needed(last)
         ]
 
-    def _in_few_files(self, changes: DataFrame) -> DataFrame:
-        """Let adaptive execution size the files. Only the first version tends to be a bulk load.
-
-        A stateful stream has that turned off, so the plan starts in this table's own session.
-        """
-        return self._changes([]).union(changes).hint("rebalance", *self.keys)
+    def _write(self, changes: DataFrame, version: int) -> None:
+        # Adaptive execution sizes the files. A stateful stream has that turned off, so the plan
+        # starts in this table's own session.
+        own = self._changes([]).union(changes)
+        if self.period:
+            own = own.withColumn(_BLOCK, periods.block_name(*self.period)).hint("rebalance", _BLOCK)
+            writer = own.sortWithinPartitions(_BLOCK, *self.period).write
+            writer = writer.partitionBy(_BLOCK).options(**_PAGE_ROWS)
+        else:
+            sized = own.hint("rebalance", *self.keys) if version else changes
+            writer = sized.withMetadata("_version", {"keys": self.keys, "fold": self.fold}).write
+        writer.option(_MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
+
+    def _release(self, newest: int) -> None:
+        grace = float(self.spark.conf.get(GRACE_SETTING, str(_DEFAULT_GRACE_SECONDS)))
+        needed, now = self._needed(newest), time.monotonic()
+        self._written[newest] = now
+        for version, last_needed in list(self._written.items()):
+            if version in needed:
+                self._written[version] = now
+            elif now - last_needed >= grace:
+                file_system, location = files.locate(self.spark, self._folder(version))
+                file_system.delete(location, True)
+                del self._written[version]
+
+    def _needed(self, newest: int) -> set[int]:
+        return {*self._parts(newest), *self._parts(newest - 1)}
 
     def _span(self, version: int) -> int:
         """How many versions, ending with this one, its folder holds."""
@@ -120,9 +168,18 @@ class KeyedTable:
             yield version
             version -= self._span(version)
 
-    def _changes(self, parts: list[int]) -> DataFrame:
+    def _changes(self, parts: list[int], during: TimeSpans | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
-        return files.read_parquet(self.spark, stored, [self._folder(part) for part in parts])
+        folders = [self._folder(part) for part in parts]
+        if self.period:
+            folders = [
+                f"{folder}/{_BLOCK}={block}"
+                for folder in folders
+                for block in sorted(files.partitions_in(self.spark, folder, _BLOCK))
+                if during is None or periods.holds_any(block, during.days)
+            ]
+        changes = files.read_parquet(self.spark, stored, folders)
+        return changes if during is None else changes.where(during.meet(*self.period))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version // _VERSIONS_PER_FOLDER}/{version}"

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from nadirflow.functions.clock import utc_date
 from nadirflow.schemas import ENVELOPE
 from nadirflow.sources import files
-from nadirflow.sources.counting import write_counted
 from nadirflow.sources.spans import TimeSpans
 
 _MESSAGE = ["partition_id", "msg_offset"]
@@ -26,24 +25,8 @@ class MessageLake:
     path: str
 
     def add(self, messages: DataFrame) -> None:
-        """Land the messages that aren't there yet, so that a retry or a redelivery adds nothing.
-
-        Copies of a message share its arrival time, so only those times are searched for them.
-        """
-        spark, arrived = messages.sparkSession, F.unix_seconds("broker_ts")
-        new = messages.select(*ENVELOPE.names).distinct()
-        if landed := files.dates_in(spark, self.path, "landing_date"):
-            spans = TimeSpans.of(messages, arrived)
-            days = [f"{self.path}/landing_date={day}" for day in landed.intersection(spans.dates)]
-            stored = files.read_parquet(spark, ENVELOPE, days)
-            near = stored.where(spans.hold("broker_ts", as_timestamp=True))
-            new = new.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
-        (
-            new.withColumn("landing_date", utc_date(arrived))
-            .hint("rebalance", "landing_date")
-            .sortWithinPartitions("landing_date", "broker_ts")
-            .write.parquet(self.path, mode="append", partitionBy="landing_date")
-        )
+        """Land the messages that aren't there yet, so that a retry or a redelivery adds nothing."""
+        _land(messages.select(*ENVELOPE.names).distinct(), self.path, messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All landed messages, with their `landing_date`."""
@@ -52,18 +35,38 @@ class MessageLake:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Messages that can't be stored, raw and with their `reason`, to be examined and replayed."""
+    """Messages that can't be stored, raw and with their `reason`, to be examined and replayed.
+
+    Like the lake, it holds each message once, in one folder per `landing_date`.
+    """
 
     path: str
     schema: ClassVar[StructType] = StructType(list(ENVELOPE)).add("reason", "string")
 
-    def add(self, messages: DataFrame) -> int:
-        """Append rejected messages; count them."""
-        return write_counted(messages, lambda rows: rows.write.parquet(self.path, mode="append"))
+    def add(self, messages: DataFrame) -> None:
+        """Add those of the distinct rejected messages that aren't there yet."""
+        _land(messages, self.path, messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Each quarantined message once, however often it was delivered."""
-        return _read(spark, self.path, self.schema).distinct()
+        """All quarantined messages."""
+        return _read(spark, self.path, self.schema).select(*self.schema.names)
+
+
+def _land(distinct: DataFrame, path: str, delivered: DataFrame) -> None:
+    """Copies of a message share its arrival time, so only the times of `delivered` are searched."""
+    spark, arrived, new = distinct.sparkSession, F.unix_seconds("broker_ts"), distinct
+    if landed := files.partitions_in(spark, path, "landing_date"):
+        spans = TimeSpans.of(delivered, arrived)
+        days = [f"{path}/landing_date={day}" for day in landed.intersection(spans.dates)]
+        stored = files.read_parquet(spark, ENVELOPE, days)
+        near = stored.where(spans.hold("broker_ts", as_timestamp=True))
+        new = distinct.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
+    (
+        new.withColumn("landing_date", utc_date(arrived))
+        .hint("rebalance", "landing_date")
+        .sortWithinPartitions("landing_date", "broker_ts")
+        .write.parquet(path, mode="append", partitionBy="landing_date")
+    )
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

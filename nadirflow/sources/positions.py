@@ -1,32 +1,36 @@
 """The position table: Parquet in Spark's catalog, by date, in time order, with unique record_id.
 
 Rows only ever leave it through Spark's own table commands. One job at a time may write to a date.
+
+A table that the ingest stream made is a view over two tables: `<name>_rows`, and the few rows of
+`<name>_corrections` that take the place of some of them. Loaded rows whose key names another second
+than their own are also listed in `<name>_stray_keys`.
 """
 
 import re
 from collections.abc import Collection
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.functions.clock import date_of, is_any_date, utc_date
 from nadirflow.operators.joins import BROADCAST_ROWS
-from nadirflow.operators.selection import first_per, older_than
+from nadirflow.operators.selection import older_than
 from nadirflow.schemas import ARRIVAL_ORDER, ENVELOPE, POSITION
 from nadirflow.session import overridden
 from nadirflow.sources import files
 from nadirflow.sources.counting import write_counted
+from nadirflow.sources.leases import is_leased, leased
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.workspace import new_folder, scratch_folder, unique_name
 
-# Table properties: where the rows of an unfinished rewrite are, whether some record_id names a
-# second other than that of its row, and whether overtaken messages are waiting.
+# The prefix of the table properties that tell where the rows of unfinished rewrites are.
 _PENDING_REWRITE = "nadirflow.pending_rewrite"
-_STRAY_KEYS = "nadirflow.stray_keys"
-_UNSETTLED = "nadirflow.unsettled"
 
+_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 _FILE_ORDER = ("event_date", "ts_unix")
 
 
@@ -40,6 +44,7 @@ class PositionTable:
             raise ValueError(f"not a table name: {name!r}")
         self.spark = spark
         self.name = name
+        self._corrections, self._stray_keys = f"{name}_corrections", f"{name}_stray_keys"
 
     @classmethod
     def in_workspace(cls, spark: SparkSession) -> Self:
@@ -57,17 +62,21 @@ class PositionTable:
         if self.exists():
             if not replace:
                 return self
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.schema.toDDL()}, event_date DATE) "
-            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (event_date)"
-        )
+            if self._is_corrected():
+                self.spark.sql(f"DROP VIEW {self.name}")
+            for table in (self._rows(), self._corrections, self._stray_keys):
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._define()
         return self
 
     def read(self) -> DataFrame:
         """The rows as an SQL reader sees them now, with `event_date`. Raises without a table."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.sql(f"SELECT * FROM {self.name}")
+        return self._select(self.name)
+
+    def read_files(self) -> DataFrame:
+        """Per stored row, superseded ones too: event_date, file_name and file_size."""
+        columns = "event_date", "_metadata.file_name", "_metadata.file_size"
+        return reduce(DataFrame.union, (self._select(t).select(*columns) for t in self._tables()))
 
     def load(self, positions: DataFrame, replace: bool = False) -> int:
         """Check rows from outside against the constraints; only then create the table and insert.
@@ -76,12 +85,12 @@ class PositionTable:
         """
         if "ingested_at" not in positions.columns:
             positions = positions.withColumn("ingested_at", F.current_timestamp())
-        named_second = F.substring_index("record_id", "_", -1).try_cast("long")
+        is_stray = F.substring_index("record_id", "_", -1).try_cast("long") != F.col("ts_unix")
         rows, keys, times, strays = positions.agg(
             F.count("*"),
             F.count_distinct("record_id"),
             F.count("ts_unix"),
-            F.count_if(named_second != F.col("ts_unix")),
+            F.count_if(is_stray),
         ).first()
         if keys < rows:
             raise ValueError(f"{rows - keys} rows have a null or repeated record_id")
@@ -89,7 +98,8 @@ class PositionTable:
             raise ValueError(f"{rows - times} rows have a null ts_unix")
         self.create(replace)
         if strays:
-            self._set_property(_STRAY_KEYS, "true")
+            listed = positions.where(is_stray).select("record_id", "ts_unix").hint("rebalance")
+            listed.write.saveAsTable(self._stray_keys, format="parquet", mode="append")
         if not (stored_dates := self._dates_on_disk()):
             return self.append(positions)
         self._register(stored_dates)
@@ -110,7 +120,7 @@ class PositionTable:
 
     def append(self, positions: DataFrame) -> int:
         """Append rows that are known to be valid and new; count them."""
-        return write_counted(_by_date(positions), self._write)
+        return write_counted(by_date(positions), self._write)
 
     def delete_before(self, cutoff: int) -> int:
         """Delete the rows whose ts_unix is less than `cutoff`; count them.
@@ -118,7 +128,7 @@ class PositionTable:
         Earlier dates are dropped with their files, the cutoff's own date is rewritten, and later
         dates aren't even read.
         """
-        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
+        if self.spark.catalog.getTable(self._rows()).tableType != "MANAGED":
             raise ValueError(f"{self.name} is not a managed table, so its files would stay")
         self.settle()
         rows, border = self.read(), date_of(cutoff).isoformat()
@@ -129,8 +139,8 @@ class PositionTable:
         if border in old and not kept.isEmpty():
             self.rewrite_dates(kept)
             del old[border]
-        if old:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_specs(old, ', ')}")
+        for table in self._tables():
+            self._drop_dates(table, old)
         return deleted
 
     def rewrite_dates(self, positions: DataFrame, file_count: int | None = None) -> None:
@@ -139,21 +149,51 @@ class PositionTable:
         Swapping a date's files isn't atomic, so the rows are first saved in the shared working
         folder, and the table remembers where until the swap is done. See `settle`.
         """
-        slices = [file_count] if file_count else []
+        slices, record = [file_count] if file_count else [], unique_name(_PENDING_REWRITE)
         with scratch_folder(self.spark, "rewrite") as saved:
             positions.select(*self._stored_schema().names).write.parquet(saved)
-            self._set_property(_PENDING_REWRITE, saved)
-            rows = self._read_saved(saved).repartitionByRange(*slices, "ts_unix", "id")
-            rows = rows.withColumn("event_date", utc_date()).sortWithinPartitions(*_FILE_ORDER)
-            with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-                self._write(rows, overwrite=True)
-            self._set_property(_PENDING_REWRITE, "")
+            with leased(self.spark, saved):
+                statement = f"ALTER TABLE {self._rows()} SET TBLPROPERTIES ({{record}} = {{saved}})"
+                self.spark.sql(statement, record=record, saved=saved)
+                rows = self._read_saved(saved).repartitionByRange(*slices, "ts_unix", "id")
+                rows = rows.withColumn("event_date", utc_date()).sortWithinPartitions(*_FILE_ORDER)
+                with overridden(self.spark, _DYNAMIC_OVERWRITE):
+                    self._write(rows, overwrite=True)
+                if self._is_corrected():
+                    self._drop_dates(self._corrections, TimeSpans.of(self._read_saved(saved)).dates)
+                self._forget(record)
 
     def settle(self) -> None:
-        """Put back the rows that an interrupted `rewrite_dates` had removed, if there was one."""
-        if saved := self._property(_PENDING_REWRITE):
-            self.insert_new(self._read_saved(saved))
-            self._set_property(_PENDING_REWRITE, "")
+        """Put back the rows that an interrupted `rewrite_dates` had removed, if there was one.
+
+        The rewrite of a job that is still alive is left alone, and so is its record.
+        """
+        for record, saved in self._pending_rewrites().items():
+            if not is_leased(self.spark, saved) and record in self._pending_rewrites():
+                self.insert_new(self._read_saved(saved))
+                self._forget(record)
+
+    def _define(self) -> None:
+        self._define_table(self.name)
+
+    def _define_table(self, table: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({self.schema.toDDL()}, event_date DATE) "
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (event_date)"
+        )
+
+    def _is_corrected(self) -> bool:
+        return self.spark.catalog.tableExists(self._corrections)
+
+    def _tables(self) -> list[str]:
+        return [f"{self.name}_rows", self._corrections] if self._is_corrected() else [self.name]
+
+    def _rows(self) -> str:
+        return self._tables()[0]
+
+    def _select(self, table: str) -> DataFrame:
+        self.spark.catalog.refreshTable(table)
+        return self.spark.sql(f"SELECT * FROM {table}")
 
     def _insert_missing(self, positions: DataFrame, twins: DataFrame) -> int:
         return self.append(positions.join(twins.select("record_id"), "record_id", "left_anti"))
@@ -163,46 +203,55 @@ class PositionTable:
 
         The keys of a small batch are broadcast, so that the other stored rows aren't shuffled.
         """
-        stored = self.read()
-        if not self._property(_STRAY_KEYS):
-            stored = stored.where(is_any_date("event_date", spans.dates) & spans.hold("ts_unix"))
-        if spans.rows > BROADCAST_ROWS:
-            return stored
-        return stored.join(F.broadcast(positions.select("record_id")), "record_id", "left_semi")
-
-    def _write(self, rows: DataFrame, overwrite: bool = False) -> None:
-        rows.to(self.spark.table(self.name).schema).write.insertInto(self.name, overwrite)
+        is_small, near = spans.rows <= BROADCAST_ROWS, _during(spans)
+        keys = positions.select("record_id")
+        keys = F.broadcast(keys) if is_small else keys
+        if self.spark.catalog.tableExists(self._stray_keys):
+            strays = self._select(self._stray_keys).join(keys, "record_id", "left_semi")
+            near |= _during(TimeSpans.of(strays))
+        stored = self.read().where(near)
+        return stored.join(keys, "record_id", "left_semi") if is_small else stored
+
+    def _write(self, rows: DataFrame, overwrite: bool = False, table: str | None = None) -> None:
+        table = table or self._rows()
+        rows.to(self.spark.table(table).schema).write.insertInto(table, overwrite)
+        self.spark.catalog.refreshTable(table)
 
     def _stored_schema(self) -> StructType:
-        return self.spark.table(self.name).drop("event_date").schema
+        return self.spark.table(self._rows()).drop("event_date").schema
 
     def _read_saved(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(folder)
 
     def _dates_on_disk(self) -> set[str]:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._rows()}").collect()
         location = next(value for name, value, _ in details if name == "Location")
-        return files.dates_in(self.spark, location, "event_date")
+        return files.partitions_in(self.spark, location, "event_date")
 
     def _register(self, dates: Collection[str]) -> None:
         """An interrupted write can leave files in a date that the catalog hasn't heard of."""
         if dates:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_specs(dates, ' ')}")
+            self.spark.sql(f"ALTER TABLE {self._rows()} ADD IF NOT EXISTS {_specs(dates, ' ')}")
+
+    def _drop_dates(self, table: str, dates: Collection[str]) -> None:
+        if dates:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_specs(dates, ', ')}")
 
-    def _property(self, key: str) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+    def _pending_rewrites(self) -> dict[str, str]:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._rows()}").collect()
+        return {key: at for key, at in properties if key.startswith(_PENDING_REWRITE) and at}
 
-    def _set_property(self, key: str, value: str) -> None:
-        statement = f"ALTER TABLE {self.name} SET TBLPROPERTIES ({{key}} = {{value}})"
-        self.spark.sql(statement, key=key, value=value)
+    def _forget(self, record: str) -> None:
+        statement = f"ALTER TABLE {self._rows()} UNSET TBLPROPERTIES IF EXISTS ({{record}})"
+        self.spark.sql(statement, record=record)
 
 
 class FirstMessageTable(PositionTable):
     """A position table whose rows also name their message, so that a key's first message wins.
 
     Partitions of a topic are read at different speeds, so a repeat can be stored before the
-    original arrives. Inserting never rewrites anything: such an original is put aside in the
-    table `<name>_overtaken`, and `settle` swaps these few in.
+    original arrives. The original is then appended to the corrections, and every reader sees it
+    at once. Nothing is rewritten for it; compaction later folds the corrections in.
     """
 
     schema = StructType([*POSITION, *(ENVELOPE[name] for name in ARRIVAL_ORDER)])
@@ -211,40 +260,33 @@ class FirstMessageTable(PositionTable):
     def where_possible(cls, spark: SparkSession, name: str) -> PositionTable:
         """The named table as this kind, unless it already exists as a plain one."""
         table = cls(spark, name)
-        if table.exists() and not set(ARRIVAL_ORDER) <= set(table.read().columns):
-            return PositionTable(spark, name)
-        return table
-
-    def settle(self) -> None:
-        """Also replace the rows for which an earlier message has turned up."""
-        super().settle()
-        if not self._property(_UNSETTLED):
-            return
-        self.spark.catalog.refreshTable(self._overtaken)
-        earliest = first_per(self.spark.table(self._overtaken), ["record_id"], ARRIVAL_ORDER)
-        twins = self._stored_twins(earliest, TimeSpans.of(earliest))
-        winners = _with_stored_arrival(earliest, twins).where("_is_original")
-        if dates := TimeSpans.of(winners).dates:
-            stored = self.read().where(is_any_date("event_date", dates)).drop("event_date")
-            others = stored.join(winners.select("record_id"), "record_id", "left_anti")
-            self.rewrite_dates(others.unionByName(winners.select(*others.columns)))
-        self._set_property(_UNSETTLED, "")
-
-    @property
-    def _overtaken(self) -> str:
-        return f"{self.name}_overtaken"
+        return PositionTable(spark, name) if table.exists() and not table._is_corrected() else table
+
+    def _define(self) -> None:
+        rows, key = f"{self.name}_rows", ("record_id", "ts_unix", "event_date")
+        columns, arrival = [*self.schema.names, "event_date"], ", ".join(ARRIVAL_ORDER)
+        earliest = (n if n in key else f"min_by({n}, struct({arrival})) AS {n}" for n in columns)
+        self._define_table(rows)
+        self._define_table(self._corrections)
+        self.spark.sql(
+            f"CREATE VIEW {self.name} AS SELECT {', '.join(columns)} FROM {rows} "
+            f"LEFT ANTI JOIN {self._corrections} USING ({', '.join(key)}) UNION ALL "
+            f"SELECT {', '.join(earliest)} FROM {self._corrections} GROUP BY {', '.join(key)}"
+        )
 
     def _insert_missing(self, positions: DataFrame, twins: DataFrame) -> int:
         matched, seen = _with_stored_arrival(positions.to(self.schema), twins), Observation()
-        rows = _by_date(matched).observe(seen, F.count_if("_is_original").alias("originals"))
+        rows = by_date(matched).observe(seen, F.count_if("_is_original").alias("originals"))
         inserted = write_counted(rows.where(F.col("_stored").isNull()), self._write)
         if seen.get["originals"]:
-            originals = matched.where("_is_original").select(*self.schema.names)
-            originals.write.saveAsTable(self._overtaken, format="parquet", mode="append")
-            self._set_property(_UNSETTLED, "true")
+            self._write(by_date(matched.where("_is_original")), table=self._corrections)
         return inserted
 
 
+def _during(spans: TimeSpans) -> Column:
+    return is_any_date("event_date", spans.dates) & spans.hold("ts_unix")
+
+
 def _with_stored_arrival(positions: DataFrame, twins: DataFrame) -> DataFrame:
     """Add when the stored row with the same key arrived, and whether this one came before it."""
     arrival = F.struct(*ARRIVAL_ORDER)
@@ -253,8 +295,8 @@ def _with_stored_arrival(positions: DataFrame, twins: DataFrame) -> DataFrame:
     return positions.join(stored, "record_id", "left").withColumn("_is_original", is_original)
 
 
-def _by_date(positions: DataFrame) -> DataFrame:
-    """Rebalancing gives a quiet date one file, and splits a busy one among many tasks."""
+def by_date(positions: DataFrame) -> DataFrame:
+    """Arrange rows for writing by event_date: one file for a quiet date, many for a busy one."""
     dated = positions.withColumn("event_date", utc_date())
     return dated.hint("rebalance", "event_date").sortWithinPartitions(*_FILE_ORDER)
 

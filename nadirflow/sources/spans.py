@@ -1,46 +1,73 @@
 """The stretches of time that a batch touches, so that only those are read of a large store."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nadirflow.constants import HOUR
-from nadirflow.functions.clock import floor_div, utc_date
+from nadirflow.constants import DAY, HOUR
+from nadirflow.functions.clock import floor_div
 
 _MAX_RANGES = 16
 
 
 @dataclass(frozen=True)
 class TimeSpans:
-    """How many `rows` have a time, their UTC dates, and a few inclusive ranges that hold them."""
+    """A few inclusive ranges of epoch seconds, and the ascending epoch days that matter in them.
+
+    Where rows were measured, it also tells how many have a time, and their days as UTC dates.
+    """
 
-    rows: int
-    untimed_rows: int
-    dates: list[str]
     ranges: list[tuple[int, int]]
+    days: Sequence[int]
+    dates: Sequence[str] = ()
+    rows: int = 0
+    untimed_rows: int = 0
+
+    @classmethod
+    def between(cls, low: int, high: int) -> Self:
+        """All seconds from `low` to `high`."""
+        return cls([(low, high)], range(low // DAY, high // DAY + 1))
 
     @classmethod
     def of(cls, rows: DataFrame, second: Column | str = "ts_unix") -> Self:
-        """Measure rows by their epoch `second`. One small row per hour is collected."""
-        groups = rows.groupBy(floor_div(second, HOUR)).agg(
-            F.min(second).alias("low"),
-            F.max(second).alias("high"),
-            F.count("*").alias("rows"),
-            utc_date(F.min(second)).cast("string").alias("date"),
+        """Measure rows by their epoch `second`, leaving out the widest gaps between their hours.
+
+        One task reduces the hours' summaries, so only the days and those gaps reach the driver.
+        """
+        hours = rows.groupBy(floor_div(second, HOUR)).agg(
+            F.min(second).alias("low"), F.max(second).alias("high"), F.count("*").alias("rows")
         )
-        groups = groups.collect()
-        hours = sorted(group for group in groups if group.low is not None)
-        by_gap = sorted(range(1, len(hours)), key=lambda at: hours[at - 1].high - hours[at].low)
-        cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(hours)] if hours else []
-        return cls(
-            rows=sum(hour.rows for hour in hours),
-            untimed_rows=sum(group.rows for group in groups if group.low is None),
-            dates=sorted({hour.date for hour in hours}),
-            ranges=[(hours[start].low, hours[end - 1].high) for start, end in zip(cuts, cuts[1:])],
+        whole = hours.coalesce(1).selectExpr(
+            "sort_array(collect_list(low)) AS lows",
+            "sort_array(collect_list(high)) AS highs",
+            f"sort_array(collect_set((low - pmod(low, {DAY})) div {DAY})) AS days",
+            "zeroifnull(sum(rows) FILTER (WHERE low IS NOT NULL)) AS timed",
+            "zeroifnull(sum(rows) FILTER (WHERE low IS NULL)) AS untimed",
+        )
+        gaps = "zip_with(highs, slice(lows, 2, size(lows)), (a, b) -> struct(b - a, a, b))"
+        low, high, widest, *measures = whole.selectExpr(
+            "array_min(lows)",
+            "array_max(highs)",
+            f"slice(sort_array({gaps}, false), 1, {_MAX_RANGES - 1})",
+            "days",
+            "transform(days, day -> string(date_from_unix_date(int(day))))",
+            "timed",
+            "untimed",
+        ).collect()[0]
+        cuts = (edge for width, *edges in widest if width is not None for edge in edges)
+        edges = [] if low is None else sorted([low, *cuts, high])
+        return cls(list(zip(edges[::2], edges[1::2])), *measures)
+
+    def meet(self, start: str, end: str) -> Column:
+        """`hold` for stored periods, of which a null end is open."""
+        meeting = (
+            f"(({start} IS NULL OR {start} <= {high}) AND ({end} IS NULL OR {end} >= {low}))"
+            for low, high in self.ranges
         )
+        return F.expr(" OR ".join(meeting) or "false")
 
     def hold(self, column: str, as_timestamp: bool = False) -> Column:
         """A filter on a stored time column that Parquet statistics can answer."""

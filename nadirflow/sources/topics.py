@@ -6,6 +6,7 @@ Both are read as `schemas.ENVELOPE`, so nothing downstream knows the difference.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,9 @@ class FolderTopic:
         """All messages as a stream, in batches of at most `batch_limit` files."""
         return stream_parquet(spark, self.path, ENVELOPE, batch_limit)
 
-    def backlog(self, spark: SparkSession, progress: SourceProgress, rows_read: int) -> int:
-        """How many messages a stream has yet to read after its first `rows_read`."""
-        return self.read(spark).count() - rows_read
+    def backlog(self, spark: SparkSession) -> "FolderBacklog":
+        """A gauge of how far a stream trails the topic."""
+        return FolderBacklog(spark, self)
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
@@ -105,11 +106,9 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self._options(options))
         return _as_envelope(reader.load())
 
-    def backlog(self, spark: SparkSession, progress: SourceProgress, rows_read: int) -> int:
-        """How many offsets lay beyond the batch that `progress` describes."""
-        read = json.loads(progress.endOffset)[self.name]
-        latest = json.loads(progress.latestOffset)[self.name]
-        return sum(offset - read.get(partition, 0) for partition, offset in latest.items())
+    def backlog(self, spark: SparkSession) -> "KafkaBacklog":
+        """A gauge of how far a stream trails the topic."""
+        return KafkaBacklog(self.name)
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -118,6 +117,37 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+class FolderBacklog:
+    """Counts the messages of a folder topic. Each file is counted once, when it appears."""
+
+    def __init__(self, spark: SparkSession, topic: FolderTopic):
+        self._spark, self._topic = spark, topic
+        self._counted: set[str] = set()
+        self._messages = 0
+
+    def after(self, rows_read: int, progress: SourceProgress | None) -> int:
+        """How many messages a stream has yet to read after its first `rows_read`."""
+        if new := set(self._topic.read(self._spark).inputFiles()) - self._counted:
+            self._messages += files.read_parquet(self._spark, ENVELOPE, [*map(unquote, new)]).count()
+            self._counted |= new
+        return self._messages - rows_read
+
+
+@dataclass(frozen=True)
+class KafkaBacklog:
+    """Reads the backlog of a Kafka topic from the offsets that Spark reports."""
+
+    topic: str
+
+    def after(self, rows_read: int, progress: SourceProgress | None) -> int | None:
+        """How many offsets lay beyond the batch that `progress` describes; unknown without it."""
+        offsets = json.loads(progress.json) if progress else {}
+        if not offsets.get("latestOffset"):
+            return None
+        read, latest = offsets["endOffset"][self.topic], offsets["latestOffset"][self.topic]
+        return sum(offset - read.get(partition, 0) for partition, offset in latest.items())
+
+
 def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or else in the folder at that path."""
     if not address.startswith(_KAFKA_SCHEME):

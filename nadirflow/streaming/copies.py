@@ -1,33 +1,46 @@
 """Counting the rows of a stream once, however often they are delivered.
 
-On a stream, `dropDuplicates` sends every copy of a row to one task, which a flood of redeliveries
-overwhelms. These are aggregations instead, so each task removes its own copies before the shuffle.
+Rows are told apart by a serial number, and 64 neighbouring numbers share a bit mask. Setting a bit
+twice changes nothing, so each task removes its own copies before the shuffle, and no row is kept.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nadirflow.functions.clock import floor_div
-from nadirflow.operators.joins import broadcast_if_small
+from nadirflow.functions.bits import WORD_BITS, bit, count_bits, set_bits, sum_once
+from nadirflow.functions.clock import floor_div, floor_to
+from nadirflow.operators.joins import BROADCAST_ROWS
+from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.workspace import cached
 from nadirflow.streaming.runner import LiveTable, Sink
 
-_BLOCK_ROWS = 256
 
+class SeenReadings:
+    """The seconds at which each vehicle has reported, as a table of masks."""
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch that first holds it. No other aggregation may follow."""
-    batch = F.col("_batch")
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min(batch) == F.max(batch)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    _KEYS = ("id", "first_second")
+
+    def __init__(self, spark: SparkSession, sink: Sink):
+        schema = StructType.fromDDL("id long, first_second long, mask long")
+        self._table = sink.table(spark, "seen_readings", schema, self._KEYS, ("first_second",) * 2)
+
+    def add(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch of (id, ts_unix), and return those that no earlier batch had, each once."""
+        first_second = floor_to("ts_unix", WORD_BITS).alias("first_second")
+        mask = F.bit_or(bit(F.pmod("ts_unix", WORD_BITS))).alias("mask")
+        masks = readings.groupBy("id", first_second).agg(mask)
+        stored = _matching(self._table, batch_id - 1, masks, self._KEYS)
+        masks = masks.join(stored.withColumnRenamed("mask", "before"), list(self._KEYS), "left")
+        before = F.zeroifnull("before")
+        masks = masks.withColumn("new", F.col("mask").bitwiseAND(F.bitwise_not(before)))
+        grown = masks.where("new != 0").withColumn("mask", before.bitwiseOR(F.col("new")))
+        self._table.upsert(grown, batch_id)
+        seconds = grown.withColumn("second", F.explode(set_bits(F.col("new"))))
+        return seconds.select("id", (F.col("first_second") + F.col("second")).alias("ts_unix"))
 
 
 def keep_minute_totals(
@@ -37,39 +50,55 @@ def keep_minute_totals(
     keys: Sequence[str],
     time: str,
     serial: str,
-    totals: Sequence[Column],
+    counts: Mapping[str, Column],
+    sums: Mapping[str, Column],
+    figures: Sequence[Column | str],
     on_change: Callable[[DataFrame, int], None] | None = None,
 ) -> LiveTable:
-    """Keep a table of `totals` over the distinct rows, per `keys` and `minute_start` of `time`.
+    """Keep a table of `figures` per `keys` and `minute_start` of `time`.
 
-    Rows with the same keys and `serial` number must be copies. The state holds the rows in blocks
-    of neighbouring numbers, so entries are few and small. The blocks are mirrored in the table
-    `<name>_rows`, from which the minutes that a batch touched are added up anew.
+    The figures are made of totals over the distinct rows: `counts` of those that meet a condition,
+    and `sums` of 32-bit integers. Rows with the same keys and `serial` number must be copies. The
+    state holds a fixed number of masks per block of numbers. The blocks' totals go to the table
+    `<name>_blocks`, from which the minutes that a batch touched are added up anew.
     """
     spark, minute = rows.sparkSession, [*keys, "minute_start"]
+    own = bit(F.pmod(serial, WORD_BITS))
+    totals = {total: count_bits(F.when(condition, own)) for total, condition in counts.items()}
+    totals |= {total: sum_once(value, own) for total, value in sums.items()}
     blocks = (
         sink.watermarked(rows, time)
-        .groupBy(*keys, F.window(time, "1 minute"), floor_div(serial, _BLOCK_ROWS).alias("block"))
-        .agg(F.collect_set(F.struct(*rows.drop(*keys, time).columns)).alias("rows"))
-        .select(*keys, F.unix_seconds("window.start").alias("minute_start"), "block", "rows")
+        .groupBy(*keys, F.window(time, "1 minute"), floor_div(serial, WORD_BITS).alias("block"))
+        .agg(*(aggregate.alias(total) for total, aggregate in totals.items()))
+        .select(*keys, F.unix_seconds("window.start").alias("minute_start"), "block", *totals)
     )
 
     def add_up(of_minutes: DataFrame) -> DataFrame:
-        return of_minutes.select(*minute, F.inline("rows")).groupBy(*minute).agg(*totals)
+        added = of_minutes.groupBy(*minute).agg(*(F.sum(total).alias(total) for total in totals))
+        return added.select(*minute, *figures)
 
-    mirror = sink.table(spark, f"{name}_rows", blocks.schema, [*minute, "block"])
+    period = ("minute_start",) * 2
+    mirror = sink.table(spark, f"{name}_blocks", blocks.schema, [*minute, "block"], period)
     table = sink.table(spark, name, add_up(blocks).schema, minute)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         with cached(changed) as touched:
             mirror.upsert(changed, batch_id)
             if batch_id > 0:
-                near = TimeSpans.of(changed, "minute_start").hold("minute_start")
-                minutes = broadcast_if_small(changed.select(*minute).distinct())
-                touched = mirror.read().where(near).join(minutes, minute, "left_semi")
+                touched = _matching(mirror, batch_id, changed, minute)
             with cached(add_up(touched)) as revised:
                 table.upsert(revised, batch_id)
                 if on_change:
                     on_change(revised, batch_id)
 
     return LiveTable(sink.start(blocks, publish), table.read)
+
+
+def _matching(table: KeyedTable, version: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table that agree with some row of a batch in `keys`, of which one is a time."""
+    if version < 0:
+        return table.read(version)
+    spans, wanted = TimeSpans.of(batch, table.period[0]), batch.select(*keys)
+    if spans.rows <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    return table.read(version, spans, lambda stored: stored.join(wanted, list(keys), "left_semi"))

@@ -5,27 +5,24 @@ import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nadirflow.analytics.messages import accepted, rejected, to_positions, triage
+from nadirflow.session import concurrently
 from nadirflow.sources.lake import MessageLake, Quarantine
+from nadirflow.sources.positions import FirstMessageTable
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.store import PositionStore
 from nadirflow.sources.topics import Topic
-from nadirflow.sources.workspace import cached
-from nadirflow.streaming.runner import LIVE, LiveTable, Sink, start_stream
+from nadirflow.sources.workspace import cached, new_folder
+from nadirflow.streaming.runner import DRAIN, LIVE, LiveTable, Sink, start_stream
 
 log = logging.getLogger(__name__)
 
-# About once an hour at the default trigger.
-SETTLE_EVERY_BATCHES = 1800
-
-# A batch this small is stored sooner by one task than by many with shuffles between them.
-ONE_TASK_MESSAGES = 20_000
-
 _POLL_SECONDS = 0.05
 
 
@@ -56,13 +53,18 @@ class Ingest:
     trigger: str = LIVE
     batch_limit: int | None = None
 
+    @classmethod
+    def in_workspace(cls, spark: SparkSession, source: Topic, batch_limit: int | None = None) -> Self:
+        """An ingest into a new table in the shared working folder, for one run over the topic."""
+        folder, table = new_folder(spark, "ingest"), FirstMessageTable.in_workspace(spark)
+        quarantine = Quarantine(f"{folder}/quarantine")
+        return cls(source, table, f"{folder}/checkpoint", quarantine, DRAIN, batch_limit)
+
     def start(self, after_batch: Callable[[BatchCounts], None] | None = None) -> StreamingQuery:
         """Start at the beginning of the topic, or resume from the checkpoint."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             counts = self._store(batch, batch_id)
-            if (batch_id + 1) % SETTLE_EVERY_BATCHES == 0:
-                self.target.settle()
             if after_batch:
                 after_batch(counts)
 
@@ -91,19 +93,21 @@ class Ingest:
                 pass
         finally:
             query.stop()
-        self.target.settle()
 
     def _store(self, batch: DataFrame, batch_id: int) -> BatchCounts:
         """Quarantine a decoded batch's bad messages and insert its new readings."""
+
+        def set_aside() -> None:
+            if spans.untimed_rows:
+                self.quarantine.add(rejected(batch))
+
+        def insert() -> int:
+            return spans.rows and self.target.insert_new(to_positions(accepted(batch)), spans)
+
         with cached(batch):
             spans = TimeSpans.of(batch, F.when(F.col("reason").isNull(), F.col("ts_unix")))
-            bad, inserted = spans.untimed_rows, 0
-            total = spans.rows + bad
-            decoded = batch.coalesce(1) if total <= ONE_TASK_MESSAGES else batch
-            if bad:
-                self.quarantine.add(rejected(decoded))
-            if spans.rows:
-                inserted = self.target.insert_new(to_positions(accepted(decoded)), spans)
+            _, inserted = concurrently(batch.sparkSession, set_aside, insert)
+        bad, total = spans.untimed_rows, spans.rows + spans.untimed_rows
         if total:
             log.info("batch %d: inserted %d rows of %d messages", batch_id, inserted, total)
         return BatchCounts(batch_id, total, bad, inserted)

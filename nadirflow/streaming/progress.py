@@ -1,19 +1,26 @@
-"""The ingest stream's own progress, as a table for operations dashboards."""
+"""The ingest stream's own progress, as a table for operations dashboards.
 
-from datetime import datetime
+A batch records its counts itself, before its offsets are committed, so no batch is ever missing.
+Spark reports rates and durations only afterwards; they are added with the next write, and stay
+null for a batch after which the job was killed.
+"""
+
+import threading
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.streaming.ingest import BatchCounts, Ingest
 
-# Spark remembers the progress of the last 100 batches, far more than run in this time.
+# How long a quiet stream's last timings wait to be written.
 FLUSH_SECONDS = 10
 
+_LAST_REPORT_SECONDS = 30
 _SCHEMA = (
     "batch_id long, run_id string, started_at timestamp, input_rows long, inserted_rows long, "
     "rejected_rows long, input_rows_per_second double, processed_rows_per_second double, "
@@ -28,45 +35,91 @@ def progress_table(ingest: Ingest, path: str) -> KeyedTable:
 
 def run_recorded(ingest: Ingest, path: str, flush_seconds: float = FLUSH_SECONDS) -> KeyedTable:
     """Run the ingest stream to its end, adding its progress to a table as it goes."""
-    spark, table = ingest.target.spark, progress_table(ingest, path)
-    rows_read = table.read().agg(F.zeroifnull(F.sum("input_rows"))).first()[0]
-    unrecorded: dict[int, BatchCounts] = {}
-    query = ingest.start(lambda counts: unrecorded.update({counts.batch_id: counts}))
-
-    def flush() -> None:
-        nonlocal rows_read
-        rows = []
-        for progress in query.recentProgress:
-            if "addBatch" in progress.durationMs and progress.batchId in unrecorded:
-                counts = unrecorded.pop(progress.batchId)
-                rows_read += counts.messages
-                backlog = ingest.source.backlog(spark, progress.sources[0], rows_read)
-                rows.append(_describe(progress, counts, backlog))
-        if rows:
-            arrow = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
-            table.upsert(spark.createDataFrame(arrow).coalesce(1), table.last_version() + 1)
-
+    streams, table = ingest.target.spark.streams, progress_table(ingest, path)
+    recorder = _Recorder(ingest, table)
+    streams.addListener(recorder)
     try:
-        while not query.awaitTermination(flush_seconds):
-            flush()
+        recorder.run(flush_seconds)
     finally:
-        query.stop()
-        flush()
-    ingest.target.settle()
+        streams.removeListener(recorder)
     return table
 
 
-def _describe(progress: StreamingQueryProgress, counts: BatchCounts, backlog: int) -> dict:
-    return {
-        "batch_id": progress.batchId,
-        "run_id": str(progress.runId),
-        "started_at": datetime.fromisoformat(progress.timestamp),
-        "input_rows": counts.messages,
-        "inserted_rows": counts.inserted,
-        "rejected_rows": counts.rejected,
-        "input_rows_per_second": progress.inputRowsPerSecond,
-        "processed_rows_per_second": progress.processedRowsPerSecond,
-        "batch_ms": progress.durationMs["triggerExecution"],
-        "store_ms": progress.durationMs["addBatch"],
-        "backlog_rows": backlog,
-    }
+class _Recorder(StreamingQueryListener):
+    """Brings together what a batch counts and what Spark reports about it."""
+
+    def __init__(self, ingest: Ingest, table: KeyedTable):
+        self._ingest, self._table = ingest, table
+        self._backlog = ingest.source.backlog(table.spark)
+        self._lock, self._ended = threading.RLock(), threading.Event()
+        self._run_id, self._rows_read = None, None
+        self._untimed: dict[int, dict] = {}
+        self._unwritten: dict[int, dict] = {}
+
+    def run(self, flush_seconds: float) -> None:
+        with self._lock:
+            query = self._ingest.start(self._count)
+            self._run_id = str(query.runId)
+        try:
+            while not query.awaitTermination(flush_seconds):
+                self._write()
+        finally:
+            query.stop()
+            self._ended.wait(_LAST_REPORT_SECONDS)
+            self._write()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        with self._lock:
+            if str(progress.runId) != self._run_id or progress.batchId not in self._untimed:
+                return
+            row = self._untimed.pop(progress.batchId)
+            if row["backlog_rows"] is None:
+                row["backlog_rows"] = self._backlog.after(self._rows_read, progress.sources[0])
+            self._unwritten[progress.batchId] = row | {
+                "started_at": datetime.fromisoformat(progress.timestamp),
+                "input_rows_per_second": progress.inputRowsPerSecond,
+                "processed_rows_per_second": progress.processedRowsPerSecond,
+                "batch_ms": progress.durationMs["triggerExecution"],
+                "store_ms": progress.durationMs["addBatch"],
+            }
+
+    def onQueryTerminated(self, event) -> None:
+        with self._lock:
+            if str(event.runId) == self._run_id:
+                self._ended.set()
+
+    def _count(self, counts: BatchCounts) -> None:
+        inserted_before = 0
+        if self._rows_read is None:
+            self._rows_read, inserted_before = self._recorded_before(counts.batch_id)
+        self._rows_read += counts.messages
+        backlog = self._backlog.after(self._rows_read, None)
+        with self._lock:
+            self._untimed[counts.batch_id] = self._unwritten[counts.batch_id] = {
+                "batch_id": counts.batch_id,
+                "run_id": self._run_id,
+                "started_at": datetime.now(UTC),
+                "input_rows": counts.messages,
+                "inserted_rows": inserted_before + counts.inserted,
+                "rejected_rows": counts.rejected,
+                "backlog_rows": backlog,
+            }
+            self._write()
+
+    def _recorded_before(self, batch_id: int) -> tuple[int, int]:
+        """The rows of all earlier batches, and what an earlier attempt at this one inserted."""
+        earlier = F.sum(F.when(F.col("batch_id") < batch_id, F.col("input_rows")))
+        attempted = F.sum(F.when(F.col("batch_id") == batch_id, F.col("inserted_rows")))
+        return self._table.read().agg(F.zeroifnull(earlier), F.zeroifnull(attempted)).first()
+
+    def _write(self) -> None:
+        with self._lock:
+            if rows := list(self._unwritten.values()):
+                arrow = pa.Table.from_pylist(rows, to_arrow_schema(self._table.schema))
+                changed = self._table.spark.createDataFrame(arrow).coalesce(1)
+                self._table.upsert(changed, self._table.last_version() + 1)
+                self._unwritten.clear()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps the batches of a draining stream bounded even if one of its sources is a clock.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 
@@ -44,6 +47,12 @@ def start_stream(
         return writer.start(checkpointLocation=checkpoint)
 
 
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger, also when none of them arrive."""
+    ticks = stream.sparkSession.readStream.format("rate").load().where(F.lit(False))
+    return stream.unionByName(ticks.select(), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A running stream, and a way to `read` its result as it stands."""
@@ -82,10 +91,15 @@ class Sink:
         return cls(f"{folder}/tables", f"{folder}/checkpoint", DRAIN)
 
     def table(
-        self, spark: SparkSession, name: str, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        period: tuple[str, str] | None = None,
     ) -> KeyedTable:
         """One of the stream's tables."""
-        return KeyedTable(spark, f"{self.target}/{name}", schema, tuple(keys))
+        return KeyedTable(spark, f"{self.target}/{name}", schema, tuple(keys), period=period)
 
     def watermarked(self, stream: DataFrame, event_time: str) -> DataFrame:
         """Apply `lateness`, if there is one, to a timestamp column."""

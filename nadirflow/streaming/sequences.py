@@ -3,65 +3,80 @@
 A late reading can change rows that were written long ago, and one vehicle's history is too much
 for one state entry. So the history lives in a table in which every row knows the times of its two
 neighbours, `prev_ts` and `next_ts`. A batch reopens just the rows around its new readings, usually
-each vehicle's last, works them out anew with the batch operators, and writes what changed.
+each vehicle's last, works them out anew with the batch operators, and writes what changed. That
+table is laid out by time, so a batch reads only the days that it touches and the few rows whose
+neighbours lie on other days. Readers get a table of their own, with just the results.
 """
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.analytics.messages import accepted, decode
 from nadirflow.constants import DAY, FRESH_SECONDS, HOUR
 from nadirflow.functions.clock import floor_div
-from nadirflow.operators.joins import broadcast_if_small
+from nadirflow.operators.joins import BROADCAST_ROWS
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, located
 from nadirflow.operators.series import TRACK, Series
 from nadirflow.sources.keyed import KeyedTable
+from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.workspace import cached
-from nadirflow.streaming.copies import first_sightings
-from nadirflow.streaming.runner import LiveTable, Sink
+from nadirflow.streaming.copies import SeenReadings
+from nadirflow.streaming.runner import LiveTable, Sink, with_ticks
 
 _SPANS = Series(keys=("id",), order=("session_start", "session_end"), span=DAY)
 _LINKS = ("prev_ts", "next_ts")
 _LINK_SCHEMA = "prev_ts long, next_ts long"
-_SESSION_SCHEMA = f"id long, session_start long, session_end long, readings long, {_LINK_SCHEMA}"
+_SESSION_SCHEMA = "id long, session_start long, session_end long, readings long"
+_ALERT_SCHEMA = "id long, last_seen_ts long, raised_ts long, cleared_ts long, alert_state string"
 _ENTRY_SCHEMA = "record_id string, id long, ts_unix long, from_region string, to_region string"
 
 
 def fresh_sessions(messages: DataFrame, sink: Sink) -> LiveTable:
     """Each vehicle's sessions of continuously fresh data. A late message can join two."""
-    timed = accepted(decode(messages)).select("id", F.timestamp_seconds("ts_unix").alias("time"))
-    readings = first_sightings(sink.watermarked(timed, "time"))
-    readings = readings.select("id", F.unix_seconds("time").alias("ts_unix"))
-    return _keep_sessions(readings, sink, "sessions", {}).viewed(lambda rows: rows.drop(*_LINKS))
+    spark, schema = messages.sparkSession, StructType.fromDDL(_SESSION_SCHEMA)
+    seen, linked = SeenReadings(spark, sink), _linked_sessions(spark, sink)
+    sessions = sink.table(spark, "sessions", schema, ["id", "session_start"])
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), _extend(linked, seen.add(batch, batch_id), batch_id) as (old, new):
+            sessions.replace(old, new, batch_id)
+
+    readings = accepted(decode(messages)).select("id", "ts_unix")
+    return LiveTable(sink.start(readings, revise), sessions.read)
 
 
 def stale_alerts(positions: DataFrame, sink: Sink, as_of: int | None = None) -> LiveTable:
     """An alert for each time that a vehicle's data turned stale, cleared by its next reading.
 
-    The end of every session is written as an alert with the time at which it falls due, and
-    readers see those that are due. So an alert appears even when all vehicles go silent and no
-    batch runs. The clock stops at `as_of`; without one it is the reader's wall clock.
+    An alert is written once it is due. The clock stops at `as_of`. Without one it is the wall
+    clock, and a batch runs at every trigger, so alerts are raised even if all vehicles go silent.
     """
-    readings = identified(positions).select("id", "ts_unix")
-    if as_of is not None:
-        readings = readings.where(F.col("ts_unix") <= as_of)
-    alert = {
-        "last_seen_ts": F.col("session_end"),
-        "raised_ts": F.col("session_end") + FRESH_SECONDS,
-        "cleared_ts": F.col("next_ts"),
-        "alert_state": F.when(F.col("next_ts").isNull(), "open").otherwise("cleared"),
-    }
+    spark, schema = positions.sparkSession, StructType.fromDDL(_ALERT_SCHEMA)
+    linked = _linked_sessions(spark, sink)
+    alerts = sink.table(spark, "stale_alerts", schema, ["id", "last_seen_ts"])
+    # Exactly the sessions that ended up to the second in this table have an alert.
+    clock = sink.table(spark, "clock", StructType.fromDDL("id long, alerted long"), ["id"])
 
-    def due(alerts: DataFrame) -> DataFrame:
-        now = int(time.time()) if as_of is None else as_of
-        return alerts.where(F.col("raised_ts") <= now).select("id", *alert)
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        ended, due = F.col("session_end"), int(time.time() if as_of is None else as_of) - FRESH_SECONDS
+        alerted = clock.read(batch_id - 1).first().alerted if batch_id else due
+        with _extend(linked, batch, batch_id) as (old, new):
+            had, wanted = old.where(ended <= alerted), new.where(ended <= alerted)
+            if due > alerted:
+                meanwhile = linked.read(batch_id, TimeSpans.between(alerted + 1, due))
+                wanted = wanted.unionByName(meanwhile.where(ended.between(alerted + 1, due)))
+            alerts.replace(_as_alerts(had), _as_alerts(wanted), batch_id)
+        clock.upsert(spark.range(1).withColumn("alerted", F.lit(max(due, alerted)).cast("long")), batch_id)
 
-    return _keep_sessions(readings, sink, "stale_alerts", alert).viewed(due)
+    readings = identified(positions).select("id", "ts_unix")
+    readings = with_ticks(readings) if as_of is None else readings.where(F.col("ts_unix") <= as_of)
+    return LiveTable(sink.start(readings, revise), alerts.read)
 
 
 def region_entries(positions: DataFrame, bands: DataFrame, sink: Sink) -> LiveTable:
@@ -72,7 +87,7 @@ def region_entries(positions: DataFrame, bands: DataFrame, sink: Sink) -> LiveTa
     )
     events = sink.table(spark, "region_entries", StructType.fromDDL(_ENTRY_SCHEMA), ["record_id"])
     linked_schema = StructType.fromDDL(f"{_ENTRY_SCHEMA}, {_LINK_SCHEMA}")
-    trail = sink.table(spark, "trail", linked_schema, [*_LINKS, "id", "record_id"])
+    trail = sink.table(spark, "trail", linked_schema, [*_LINKS, "id", "record_id"], _LINKS)
     enters = ~F.col("from_region").eqNullSafe(F.col("to_region"))
 
     # Rows that weren't reopened may lie between two old rows, but never beside a new one.
@@ -105,51 +120,57 @@ def _reopened(
     batch, so a batch that is delivered again has the same effect. The links are part of the
     table's key, so the other rows are left out before its versions are merged.
     """
-    stored = table.read(batch_id - 1)
     if batch_id == 0:
-        return stored
+        return table.read(-1)
     touched = (
         batch.select(F.col("id").alias("vehicle"), floor_div(start, HOUR).alias("hour"), "*")
         .groupingSets([("vehicle", "hour"), ("vehicle",)], "vehicle", "hour")
         .agg(F.min(start).alias("low"), F.max(end).alias("high"))
     )
+    spans = TimeSpans.of(batch.select(F.explode(F.array(start, end)).alias("ts_unix")))
+    if spans.rows <= BROADCAST_ROWS:
+        touched = F.broadcast(touched)
     first_hour, last_hour = (floor_div(link, HOUR) for link in _LINKS)
-
-    def reaches(second: Column) -> Column:
-        return F.col("next_ts").isNull() | (F.col("next_ts") >= second)
-
     is_touched = (
         (F.col("id") == F.col("vehicle"))
         & F.col("hour").eqNullSafe(F.when(first_hour == last_hour, first_hour))
         & (F.col("prev_ts").isNull() | (F.col("prev_ts") <= F.col("high")))
-        & reaches(F.col("low"))
+        & (F.col("next_ts").isNull() | (F.col("next_ts") >= F.col("low")))
     )
-    late_enough = stored.where(reaches(F.lit(batch.agg(F.min(start)).first()[0])))
-    return late_enough.join(broadcast_if_small(touched), is_touched, "left_semi")
+    return table.read(batch_id - 1, spans, lambda rows: rows.join(touched, is_touched, "left_semi"))
 
 
-def _keep_sessions(
-    readings: DataFrame, sink: Sink, name: str, derived: Mapping[str, Column]
-) -> LiveTable:
-    """Keep a table of the readings' sessions, with further columns `derived` from each."""
-    spark = readings.sparkSession
-    schema = spark.createDataFrame([], _SESSION_SCHEMA).withColumns(dict(derived)).schema
-    table = sink.table(spark, name, schema, [*_LINKS, "id"])
+def _linked_sessions(spark: SparkSession, sink: Sink) -> KeyedTable:
+    schema = StructType.fromDDL(f"{_SESSION_SCHEMA}, {_LINK_SCHEMA}")
+    return sink.table(spark, "linked_sessions", schema, [*_LINKS, "id"], _LINKS)
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        # No session can end inside a slot as long as the silence that ends one.
-        slots = batch.groupBy("id", floor_div("ts_unix", FRESH_SECONDS).alias("slot")).agg(
-            F.min("ts_unix").alias("session_start"),
-            F.max("ts_unix").alias("session_end"),
-            F.count("*").alias("readings"),
-        )
-        with cached(slots.drop("slot")) as spans:
-            with cached(_reopened(table, batch_id, spans, *_SPANS.order)) as old:
-                stored = old.select(*spans.columns, *_LINKS)
-                merged = _merge_spans(stored.unionByName(spans, allowMissingColumns=True))
-                table.replace(old, merged.withColumns(dict(derived)), batch_id)
 
-    return LiveTable(sink.start(readings, revise), table.read)
+@contextmanager
+def _extend(
+    sessions: KeyedTable, readings: DataFrame, batch_id: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Add readings to the linked sessions; give the affected ones as they were and as they are."""
+    # No session can end inside a slot as long as the silence that ends one.
+    slots = readings.groupBy("id", floor_div("ts_unix", FRESH_SECONDS).alias("slot")).agg(
+        F.min("ts_unix").alias("session_start"),
+        F.max("ts_unix").alias("session_end"),
+        F.count("*").alias("readings"),
+    )
+    with cached(slots.drop("slot")) as spans:
+        with cached(_reopened(sessions, batch_id, spans, *_SPANS.order)) as old:
+            with cached(_merge_spans(old.unionByName(spans, allowMissingColumns=True))) as new:
+                sessions.replace(old, new, batch_id)
+                yield old, new
+
+
+def _as_alerts(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "id",
+        F.col("session_end").alias("last_seen_ts"),
+        (F.col("session_end") + FRESH_SECONDS).alias("raised_ts"),
+        F.col("next_ts").alias("cleared_ts"),
+        F.when(F.col("next_ts").isNull(), "open").otherwise("cleared").alias("alert_state"),
+    )
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

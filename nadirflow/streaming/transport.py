@@ -26,21 +26,19 @@ class Availability(LiveTable):
 
 def topic_throughput(messages: DataFrame, sink: Sink) -> LiveTable:
     """Messages, bytes and rejections per partition and minute. Copies count once."""
-    sizes = decode(messages).select(
-        "partition_id",
-        "msg_offset",
-        "broker_ts",
-        value_bytes().alias("value_bytes"),
-        F.col("reason").isNotNull().alias("is_rejected"),
-    )
-    totals = (
-        F.count("*").alias("messages"),
-        F.sum("value_bytes").alias("value_bytes"),
-        F.count_if("is_rejected").alias("rejected"),
-        (F.count("*") / MINUTE).alias("messages_per_second"),
-    )
     return keep_minute_totals(
-        sizes, sink, "topic_throughput", ["partition_id"], "broker_ts", "msg_offset", totals
+        decode(messages).withColumn("size", value_bytes()),
+        sink,
+        "topic_throughput",
+        keys=["partition_id"],
+        time="broker_ts",
+        serial="msg_offset",
+        counts={"messages": F.lit(True), "rejected": F.col("reason").isNotNull()},
+        sums={"value_bytes": F.col("size")},
+        figures=(
+            *("messages", "value_bytes", "rejected"),
+            (F.col("messages") / MINUTE).alias("messages_per_second"),
+        ),
     )
 
 
@@ -50,25 +48,36 @@ def service_availability(polls: DataFrame, sink: Sink) -> Availability:
     An alert is withdrawn if late polls show that the minute wasn't down after all.
     """
     status = F.col("http_status")
-    availability = F.count_if(status < FIRST_ERROR_STATUS) / F.count("*")
-    other_error = (status >= FIRST_ERROR_STATUS) & (status != RATE_LIMITED_STATUS)
-    totals = (
-        F.count("*").alias("polls"),
-        F.count_if(status.isNull()).alias("timeouts"),
-        F.count_if(status == RATE_LIMITED_STATUS).alias("rate_limited"),
-        F.count_if(other_error).alias("other_errors"),
+    counts = {
+        "polls": F.lit(True),
+        "timeouts": status.isNull(),
+        "rate_limited": status == RATE_LIMITED_STATUS,
+        "other_errors": (status >= FIRST_ERROR_STATUS) & (status != RATE_LIMITED_STATUS),
+    }
+    availability = F.col("answered") / F.col("polls")
+    figures = (
+        *counts,
         availability.alias("availability"),
-        F.avg("elapsed_ms").alias("avg_elapsed_ms"),
+        F.try_divide("elapsed_ms", "timed").alias("avg_elapsed_ms"),
         (availability < DOWN_BELOW_AVAILABILITY).alias("is_down"),
     )
+    counts |= {"answered": status < FIRST_ERROR_STATUS, "timed": F.col("elapsed_ms").isNotNull()}
     alert = StructType.fromDDL("minute_start long, polls long, availability double")
     alerts = sink.table(polls.sparkSession, "downtime_alerts", alert, ["minute_start"])
 
     def revise_alerts(minutes: DataFrame, batch_id: int) -> None:
         alerts.upsert(minutes, batch_id, delete_if=~F.col("is_down"))
 
-    answers = polls.select("poll_id", "polled_at", status, "elapsed_ms")
     live = keep_minute_totals(
-        answers, sink, "availability", [], "polled_at", "poll_id", totals, revise_alerts
+        polls,
+        sink,
+        "availability",
+        keys=[],
+        time="polled_at",
+        serial="poll_id",
+        counts=counts,
+        sums={"elapsed_ms": F.col("elapsed_ms")},
+        figures=figures,
+        on_change=revise_alerts,
     )
     return Availability(live.query, live.read, alerts.read)

@@ -5,15 +5,18 @@ import threading
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nadirflow.jobs.maintenance import compact
+from nadirflow.jobs.restart import restart_and_verify
 from nadirflow.plans import ingestion, sql
 from nadirflow.schemas import POSITION_COLUMNS
+from nadirflow.session import overridden
 from nadirflow.sources.database import PositionDatabase
 from nadirflow.sources.lake import Quarantine
-from nadirflow.sources.positions import FirstMessageTable
+from nadirflow.sources.positions import FirstMessageTable, PositionTable
 from nadirflow.sources.tables import MESSAGES
 from nadirflow.sources.topics import FolderTopic
 from nadirflow.streaming.ingest import BatchCounts, Ingest, land_messages
-from nadirflow.streaming.progress import run_recorded
+from nadirflow.streaming.progress import progress_table, run_recorded
 from nadirflow.streaming.runner import DRAIN, LIVE, Sink
 from tests.builders import NOW, add_file, message, reading
 from tests.comparing import assert_same_table, rows_of, run_sql
@@ -48,7 +51,7 @@ def test_the_stream_stores_each_reading_from_its_first_message(spark, data_dir):
 def test_the_first_message_wins_even_if_its_repeat_is_read_first(spark, awkward_dir, tmp_path):
     ingest = ingest_of(spark, awkward_dir, tmp_path)
     ingest.run()
-    assert not spark.table(f"{ingest.target.name}_overtaken").isEmpty()
+    assert not spark.table(f"{ingest.target.name}_corrections").isEmpty()
     assert_first_readings(ingest.target.read(), awkward_dir)
     expected = run_sql(sql.statements()["quarantine_messages"], awkward_dir).drop(["value_bytes"])
     assert_same_table(ingest.quarantine.read(spark).select(expected.column_names), expected)
@@ -77,7 +80,7 @@ def test_a_batch_that_is_delivered_again_adds_nothing(spark, tmp_path, new_targe
     ingest.start(batches.append).awaitTermination()
     assert batches == [BatchCounts(0, 2, 1, inserted=0), BatchCounts(1, 2, 0, inserted=1)]
     assert rows_of(ingest.target.read(), "id") == [(1,), (2,)]
-    assert rows_of(ingest.quarantine.read(spark), "msg_value") == [(b"?",)]
+    assert rows_of(spark.read.parquet(ingest.quarantine.path), "msg_value") == [(b"?",)]
 
 
 def test_a_failed_write_stops_the_stream_and_loses_nothing(spark, tmp_path, monkeypatch):
@@ -128,12 +131,68 @@ def test_progress_accounts_for_every_message_across_a_restart(spark, tmp_path):
     assert all(0 < store <= whole for store, whole in rows_of(progress, "store_ms", "batch_ms"))
 
 
-def test_recorded_progress_adds_up_to_the_topic(spark, small_dir):
-    batches = ingestion.stream_progress_metrics(spark, small_dir).orderBy("batch_id").collect()
-    assert len(batches) >= 3 and batches[-1].backlog_rows == 0
-    assert sum(batch.input_rows for batch in batches) == MESSAGES.read(spark, small_dir).count()
-    readings = run_sql(sql.part("first_readings"), small_dir).num_rows
-    assert sum(batch.inserted_rows for batch in batches) == readings
+def test_every_batch_is_recorded_whatever_spark_remembers_and_despite_a_crash(
+    spark, tmp_path, monkeypatch
+):
+    def start_and_die(ingest, record, start=Ingest.start):
+        def record_then_die(counts):
+            record(counts)
+            if counts.batch_id == 3:
+                raise InterruptedError("recorded, but not committed")
+
+        return start(ingest, record_then_die)
+
+    for number in range(6):
+        send(tmp_path, number, reading(1, NOW + number))
+    ingest, path = ingest_of(spark, tmp_path, tmp_path), str(tmp_path / "progress")
+    with overridden(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Ingest, "start", start_and_die)
+            run_recorded(ingest, path, flush_seconds=3600)
+        assert progress_table(ingest, path).read().count() == 4
+        progress = run_recorded(ingest, path, flush_seconds=3600).read()
+    recorded = rows_of(progress.where("batch_ms > 0"), "batch_id", "inserted_rows", "backlog_rows")
+    assert recorded == [(number, 1, 5 - number) for number in range(6)]
+
+
+def test_a_restart_is_followed_by_a_check_of_activity(spark, tmp_path):
+    send(tmp_path, 0, reading(1, NOW - 60), reading(2, NOW - 59))
+    send(tmp_path, 2, reading(2, NOW - 59), reading(2, NOW))
+    activity = restart_and_verify(ingest_of(spark, tmp_path, tmp_path), NOW)
+    assert rows_of(activity, "id", "stored_rows", "producer_active") == [(1, 1, False), (2, 2, True)]
+
+
+def test_an_overtaken_message_shows_at_once_and_rewrites_nothing(spark, tmp_path):
+    def look(_):
+        served = spark.sql(f"SELECT latitude FROM {table.name} WHERE record_id = '7_{NOW}'")
+        seen.append((rows_of(served), rows_of(table.read_files())))
+
+    send(tmp_path, 0, *(reading(vehicle, NOW) for vehicle in range(200)))
+    for earlier in (1, 3, 2):
+        original = reading(7, NOW, latitude=-float(earlier))
+        add_file(tmp_path, MESSAGES, [message(earlier, original, NOW - earlier, partition=1)])
+    ingest, seen = ingest_of(spark, tmp_path, tmp_path), []
+    table = PositionTable(spark, ingest.target.name)
+    ingest.start(look).awaitTermination()
+    assert [served for served, _ in seen] == [[(10.0,)], [(-1.0,)], [(-3.0,)], [(-3.0,)]]
+    assert [len(stored) for _, stored in seen] == [200, 201, 202, 202]
+    assert set(seen[0][1]) < set(seen[-1][1])
+
+    content = rows_of(table.read())
+    assert rows_of(compact(table), "records", "files_after") == [(200, 1)]
+    assert rows_of(table.read()) == content and spark.table(f"{table.name}_corrections").isEmpty()
+
+
+def test_retention_and_replacing_remove_corrections_too(spark, tmp_path):
+    seconds = (NOW - 200_000, NOW - 1, NOW)
+    send(tmp_path, 0, *(reading(1, second) for second in seconds))
+    originals = [message(s, reading(1, s, latitude=-1.0), NOW - 5, partition=1) for s in seconds]
+    add_file(tmp_path, MESSAGES, originals)
+    ingest = ingest_of(spark, tmp_path, tmp_path)
+    ingest.run()
+    assert PositionTable(spark, ingest.target.name).delete_before(NOW) == 2
+    assert rows_of(ingest.target.read(), "ts_unix", "latitude") == [(NOW, -1.0)]
+    assert ingest.target.create(replace=True).read().isEmpty()
 
 
 def test_the_lake_can_be_replayed_as_a_topic(spark, awkward_dir, tmp_path):

@@ -1,4 +1,7 @@
+import shutil
+import time
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -6,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from nadirflow.jobs import backlog, maintenance, publishing, reporting
+from nadirflow.jobs import archive, backlog, maintenance, publishing, reporting
 from nadirflow.plans import sql
+from nadirflow.sources import leases
 from nadirflow.sources.database import PositionDatabase
 from nadirflow.sources.lake import Quarantine
 from nadirflow.sources.positions import PositionTable
@@ -16,6 +20,7 @@ from nadirflow.sources.topics import FolderTopic
 from nadirflow.sources.world import world_bands
 from tests.builders import NOW, frame, message, position, reading
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.metering import metered
 
 CUTOFF = NOW - 86400
 
@@ -101,6 +106,55 @@ def test_an_interrupted_compaction_can_be_repeated(monkeypatch, table, positions
     assert_same_table(table.read().drop("event_date"), positions)
 
 
+def test_monitoring_leaves_the_record_of_a_running_rewrite_alone(
+    spark, monkeypatch, table, positions, tmp_path
+):
+    def monitor_then_die(*_, **__):
+        everything = maintenance.Retention(2 * NOW, whole_dates=True)
+        maintenance.run_monitoring(PositionTable(spark, table.name), NOW, str(tmp_path), everything)
+        spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (event_date = '2025-09-16')")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "insertInto", monitor_then_die)
+        maintenance.compact(table)
+    assert table.read().count() < positions.count()
+    PositionTable(spark, table.name).settle()
+    assert_same_table(table.read().drop("event_date"), positions)
+
+
+def test_a_lease_is_renewed_while_its_holder_lives_and_then_runs_out(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(leases, "LEASE_SECONDS", 2)
+    with leases.leased(spark, f"{tmp_path}/living"):
+        shutil.copytree(tmp_path / "living", tmp_path / "killed")
+        assert leases.is_leased(spark, f"{tmp_path}/killed")
+        time.sleep(2.5)
+        assert leases.is_leased(spark, f"{tmp_path}/living")
+        assert not leases.is_leased(spark, f"{tmp_path}/killed")
+    assert not leases.is_leased(spark, f"{tmp_path}/living")
+
+
+def test_an_interrupted_archive_run_loses_and_doubles_nothing(spark, monkeypatch, tmp_path):
+    def store_a_late_row_first(database, keys, delete=PositionDatabase.delete_keys):
+        database.insert_new(frame(spark, POSITIONS, [position(2, 5)]))
+        return delete(database, keys)
+
+    database = PositionDatabase.embedded(spark).create()
+    database.insert_new(frame(spark, POSITIONS, [position(1, s) for s in (5, CUTOFF - 1, CUTOFF)]))
+    stores = archive.DatabaseArchive(database, f"{tmp_path}/archive")
+    moved = [(1, 5, "archive"), (1, CUTOFF - 1, "archive"), (1, CUTOFF, "database")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PositionDatabase, "delete_keys", Mock(side_effect=InterruptedError))
+        stores.move_expired(NOW)
+    assert rows_of(stores.history(), "id", "ts_unix", "store") == moved
+    with monkeypatch.context() as patch:
+        patch.setattr(PositionDatabase, "delete_keys", store_a_late_row_first)
+        assert stores.move_expired(NOW) == archive.ArchiveCounts(archived=0, deleted=2)
+    assert rows_of(stores.history(), "id", "ts_unix", "store") == [*moved, (2, 5, "database")]
+    assert stores.move_expired(NOW) == archive.ArchiveCounts(archived=1, deleted=1)
+    assert stores.move_expired(NOW) == archive.ArchiveCounts(archived=0, deleted=0)
+
+
 def test_monitoring_cleans_up_despite_bad_health_and_only_once(table, positions, tmp_path):
     later, size = positions.agg(F.max("ts_unix") + 7200, F.count("*")).first()
     gone = positions.where(F.col("ts_unix") < later - 86400).count()
@@ -136,6 +190,13 @@ def test_a_refresh_replaces_all_serving_tables(spark, tmp_path):
     assert rows_of(hourly, "hour_label", "record_count") == [("14:00", 120)]
 
 
+def test_a_refresh_writes_each_result_once(spark, monkeypatch, positions, tmp_path):
+    monkeypatch.setattr(type(positions), "checkpoint", Mock(side_effect=AssertionError))
+    with metered(spark) as work:
+        reporting.refresh_dashboard(positions, world_bands(spark), NOW, str(tmp_path))
+    assert work.rows_written == sum(pq.read_table(table).num_rows for table in tmp_path.iterdir())
+
+
 def test_a_quality_rerun_replaces_its_hours_and_their_alerts(spark, tmp_path):
     reports = reporting.QualityReports(spark, str(tmp_path))
     reports.check(frame(spark, POSITIONS, [position(None, 10), position(1, 3610, 99.0)]))
@@ -186,7 +247,7 @@ def test_merging_a_backlog_reports_its_counts_and_can_be_repeated(spark, tmp_pat
     assert backlog.merge_backlog(messages, table, quarantine) == backlog.MergeCounts(1, 1, 1)
     assert backlog.merge_backlog(messages, table, quarantine) == backlog.MergeCounts(0, 2, 1)
     assert rows_of(table.read(), "id", "latitude") == [(1, -5.0), (2, 10.0)]
-    held = rows_of(quarantine.read(spark), "msg_key", "msg_value", "reason")
+    held = rows_of(spark.read.parquet(quarantine.path), "msg_key", "msg_value", "reason")
     assert held == [(b"1", b"{", "not_json_object")]
 
 

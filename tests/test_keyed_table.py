@@ -1,10 +1,13 @@
+import dataclasses
 import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nadirflow.sources.keyed import KeyedTable
+from nadirflow.session import overridden
+from nadirflow.sources.keyed import GRACE_SETTING, KeyedTable
+from nadirflow.sources.spans import TimeSpans
 from tests.comparing import rows_of
 
 
@@ -64,3 +67,25 @@ def test_versions_can_be_neither_skipped_nor_rewound(spark, table, version):
         table.upsert(pairs(spark, {1: number}), number)
     with pytest.raises(ValueError, match="is at version 1"):
         table.upsert(pairs(spark, {1: 9}), version)
+
+
+def test_a_writer_releases_only_the_superseded_versions_that_it_wrote(spark, table):
+    table.upsert(pairs(spark, {1: 1, 2: 2}), 0)
+    later_run = dataclasses.replace(table)
+    with overridden(spark, {GRACE_SETTING: "0"}):
+        for version in (1, 2, 3, 4, 5, 5, 6):
+            later_run.upsert(pairs(spark, {2: -1, 3: version}), version, F.col("value") < 0)
+    assert table.superseded_folders() == [f"{table.path}/0/0"]
+    assert rows_of(table.read()) == [(1, 1), (3, 6)]
+    assert rows_of(spark.read.parquet(f"{table.path}/0/2"), "key") == [(1,), (3,)]
+
+
+def test_a_time_finds_exactly_the_rows_whose_period_holds_it(spark, tmp_path):
+    rng, schema = random.Random(2), StructType.fromDDL("start long, until long")
+    starts = [rng.randrange(-3_000_000, 3_000_000) for _ in range(60)]
+    rows = [(start, start + int(10 ** rng.uniform(0, 7.5))) for start in starts]
+    table = KeyedTable(spark, str(tmp_path), schema, ("start", "until"), period=("start", "until"))
+    table.upsert(spark.createDataFrame([*rows, (None, 5), (5, None)], schema), 0)
+    for second in (5, *starts[:4]):
+        holding = table.read().where(f"{second} BETWEEN nvl(start, -1e9) AND nvl(until, 1e9)")
+        assert rows_of(table.read(during=TimeSpans.between(second, second))) == rows_of(holding)

@@ -1,19 +1,23 @@
 """Live tables under the worst delivery: no order, many batches, a crash and a replay."""
 
 import dataclasses
+import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nadirflow.plans import sql
+from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.tables import BANDS, MESSAGES, POLLS, POSITIONS, SITES
 from nadirflow.sources.world import world_bands
 from nadirflow.streaming import deliveries, sequences, transport, vehicles
 from nadirflow.streaming.ingest import land_messages
-from nadirflow.streaming.runner import Sink
+from nadirflow.streaming.runner import LIVE, Sink
 from tests import awkward
 from tests.builders import NOW, add_file, answer, message, poll, position, reading, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.metering import metered
 
 JOBS = {
     "stream_latest_positions": (vehicles.latest_positions, MESSAGES),
@@ -76,6 +80,71 @@ def test_scattered_late_rows_revise_the_right_neighbours(spark, tmp_path, name):
     assert_same_table(result, run_sql(sql.statements()[name], tmp_path))
 
 
+@pytest.mark.parametrize("name", ["stream_region_entries", "stream_sessions", "stream_stale_alerts"])
+def test_a_fresh_and_a_late_row_cost_the_same_after_ten_times_the_history(spark, tmp_path, name):
+    job, table, *static = JOBS[name]
+
+    def run(folder, sink, seconds):
+        messages = [message(second, reading(1, second)) for second in seconds]
+        positions = [position(1, second, second % 170 - 85.0) for second in seconds]
+        add_file(folder, table, messages if table is MESSAGES else positions)
+        live = job(table.stream(spark, folder), *(world_bands(spark) for _ in static), sink)
+        live.query.awaitTermination()
+
+    def work_after(days):
+        folder, sink = tmp_path / str(days), Sink.in_workspace(spark, "history")
+        run(folder, sink, range(NOW - days * 86400, NOW, 40))
+        with metered(spark) as work:
+            run(folder, sink, [NOW - 20, NOW - 86400 + 10])
+        return work
+
+    short, long = work_after(3), work_after(30)
+    assert long.rows_read <= 1.2 * short.rows_read + 200
+    assert long.rows_shuffled <= 1.2 * short.rows_shuffled + 10
+
+
+def test_the_written_table_holds_exactly_the_alerts_that_are_due(spark, awkward_dir, sink):
+    sequences.stale_alerts(POSITIONS.stream(spark, awkward_dir, 2), sink, NOW).final()
+    written = KeyedTable.open(spark, f"{sink.target}/stale_alerts").read()
+    assert_same_table(written, run_sql(sql.statements()["stream_stale_alerts"], awkward_dir))
+
+
+def test_an_alert_is_raised_on_time_although_no_row_arrives(monkeypatch, deliver, sink):
+    clock = SimpleNamespace(time=lambda: NOW + 14)
+    monkeypatch.setattr(sequences, "time", clock)
+    assert sequences.stale_alerts(deliver(POSITIONS, position(1, NOW)), sink).final().isEmpty()
+    alerts = sequences.stale_alerts(deliver(POSITIONS), dataclasses.replace(sink, trigger=LIVE))
+    try:
+        wait_until(lambda: alerts.query.lastProgress)
+        clock.time = lambda: NOW + 15
+        wait_until(lambda: not alerts.read().isEmpty())
+        assert rows_of(alerts.read()) == [(1, NOW, NOW + 15, None, "open")]
+    finally:
+        alerts.query.stop()
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.5)
+
+
+def test_throughput_keeps_totals_per_block_of_offsets_and_no_messages(spark, deliver, sink):
+    messages = [message(offset, b"x" * offset) for offset in range(640)]
+    live = transport.topic_throughput(deliver(MESSAGES, *messages, *messages[::3]), sink)
+    assert rows_of(live.final(), "messages", "value_bytes") == [(640, sum(range(640)))]
+    state = spark.read.format("statestore").load(sink.checkpoint).select("value.*")
+    assert state.count() == 10 and {kind for _, kind in state.dtypes} == {"bigint"}
+
+
+def test_negative_and_extreme_durations_are_summed_exactly(deliver, sink):
+    durations = (-(2**31), 2**31 - 1, -7, None)
+    polls = [poll(number, 61, None, elapsed=ms) for number, ms in enumerate(durations, -2)]
+    minutes = transport.service_availability(deliver(POLLS, *polls, *polls), sink).final()
+    assert rows_of(minutes, "polls", "avg_elapsed_ms") == [(4, -8 / 3)]
+
+
 def test_the_lake_holds_each_message_once_despite_a_crash(spark, awkward_dir):
     landed = run_with_a_crash(spark, awkward_dir, land_messages, MESSAGES)
     assert_same_table(landed.drop("landing_date"), MESSAGES.read(spark, awkward_dir).distinct())

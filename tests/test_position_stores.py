@@ -1,3 +1,5 @@
+import dataclasses
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -11,6 +13,9 @@ from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.tables import POSITIONS
 from tests.builders import NOW, frame, position
 from tests.comparing import assert_same_table, rows_of
+from tests.metering import metered
+
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 @pytest.fixture
@@ -60,6 +65,24 @@ def test_a_key_stored_under_another_time_is_still_found(spark, table, database):
         assert rows_of(store.read(), "record_id") == [(f"1_{NOW + n}",) for n in range(40)]
 
 
+def test_an_odd_key_does_not_make_inserts_read_the_whole_table(spark, table):
+    history = [position(1, NOW - 500_000 - second) for second in range(2000)]
+    table.load(frame(spark, POSITIONS, [*history, position(1, 9, record_id="manual_1")]))
+    with metered(spark) as work:
+        assert table.insert_new(frame(spark, POSITIONS, [position(1, NOW)])) == 1
+    assert work.rows_read < 10
+
+
+def test_a_named_driver_serves_every_database_access(spark, database):
+    rows = frame(spark, POSITIONS, [position(1, 5), position(1, NOW)])
+    named = dataclasses.replace(database, name="fleet", driver=DERBY_DRIVER).create()
+    assert [named.insert_new(rows), named.delete_before(NOW), named.read().count()] == [2, 1, 1]
+    missing = dataclasses.replace(named, driver="org.example.NoSuchDriver")
+    for access in (missing.exists, missing.read, lambda: missing.insert_new(rows)):
+        with pytest.raises(Exception, match="NoSuchDriver"):
+            access()
+
+
 def test_a_loaded_key_of_any_form_is_stored_once(spark, table):
     for second in (NOW, NOW - 500_000):
         table.load(frame(spark, POSITIONS, [position(1, second, record_id="by hand")]))

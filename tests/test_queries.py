@@ -22,7 +22,5 @@ def test_query_handles_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in STATEMENTS:
         assert_same_table(result, run_sql(STATEMENTS[name], empty_dir))
-    elif name == "stream_progress_metrics":
-        assert result.where("input_rows > 0").collect() == []
     else:
         assert result.collect() == []

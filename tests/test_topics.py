@@ -1,15 +1,16 @@
 """Kafka needs a broker and Spark's connector, so here stand-ins record what Spark is asked for."""
 
-from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming.listener import SourceProgress
 
 from nadirflow.sources.tables import MESSAGES
 from nadirflow.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tests.builders import frame, message
+from tests.builders import add_file, frame, message
 from tests.comparing import assert_same_table
+from tests.metering import metered
 
 # The broker addresses are made up.
 TOPIC = KafkaTopic("one.invalid:9092,two.invalid:9092", "telemetry", {"kafka.linger.ms": "50"})
@@ -51,8 +52,27 @@ def test_kafka_is_sent_key_and_value_with_full_acknowledgement(spark, monkeypatc
 
 
 def test_kafka_backlog_sums_the_partitions(spark):
-    progress = SimpleNamespace(
-        endOffset='{"telemetry": {"0": 10, "1": 7}}',
-        latestOffset='{"telemetry": {"0": 15, "1": 7, "2": 3}}',
+    progress = SourceProgress.fromJson(
+        {
+            "description": "KafkaV2[Subscribe[telemetry]]",
+            "startOffset": None,
+            "endOffset": {"telemetry": {"0": 10, "1": 7}},
+            "latestOffset": {"telemetry": {"0": 15, "1": 7, "2": 3}},
+            "numInputRows": 17,
+            "inputRowsPerSecond": 0.0,
+            "processedRowsPerSecond": 8.5,
+        }
     )
-    assert TOPIC.backlog(spark, progress, rows_read=0) == 8
+    assert TOPIC.backlog(spark).after(17, progress) == 8
+    assert TOPIC.backlog(spark).after(17, None) is None
+
+
+def test_a_folder_backlog_counts_each_file_once(spark, tmp_path):
+    folder = tmp_path / "a topic"
+    backlog = FolderTopic(MESSAGES.path(folder)).backlog(spark)
+    add_file(folder, MESSAGES, [message(offset, b"") for offset in range(500)])
+    assert backlog.after(100, None) == 400
+    add_file(folder, MESSAGES, [message(500, b"")])
+    with metered(spark) as work:
+        assert [backlog.after(100, None), backlog.after(501, None)] == [401, 0]
+    assert work.rows_read == 1
