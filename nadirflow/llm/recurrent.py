@@ -105,10 +105,10 @@ class Adam:
         self._means = {name: np.zeros_like(value) for name, value in weights.items()}
         self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
 
-    def step(self, gradients: Weights) -> None:
-        """Change the weights in place."""
+    def step(self, gradients: Weights, pace: float) -> None:
+        """Change the weights in place, at `pace` times their rates."""
         self._steps += 1
-        correction = (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        correction = pace * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)

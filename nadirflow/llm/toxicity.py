@@ -74,8 +74,8 @@ class ToxicityTrainer:
     lexicon_words: int = 100_000
     network_documents: int = 6000
     network_bytes: int = 8 << 20
-    rounds: int = 3
-    steps_per_round: int = 80
+    epochs: int = 3
+    steps_per_epoch: int = 80
     seed: int = 1
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -95,7 +95,7 @@ class ToxicityTrainer:
             return ToxicityModel(lexicon, weights)
 
         texts, targets = examples["text"].combine_chunks(), examples["label"].to_numpy()
-        weights = train(texts, targets, lexicon, self.rounds, self.steps_per_round, self.seed)
+        weights = train(texts, targets, lexicon, self.epochs, self.steps_per_epoch, self.seed)
         # Toxic documents were over-represented, which shifts all log-odds alike.
         weights["bias"] += math.log(sizes[1] / sizes[0] * chosen[0] / chosen[1])
         return ToxicityModel(lexicon, weights)

@@ -24,6 +24,7 @@ _TRIGRAM_BITS = 14
 _EVIDENCE_GAIN = 4.0
 _WINDOWS_AT_ONCE = 1024
 _BATCH_WINDOWS = 96
+_LEAST_STEPS, _PASSES_PER_EPOCH = 12, 4
 _RATE, _EMBEDDING_RATE = 0.02, 0.002
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -164,21 +165,23 @@ def untrained_weights(lexicon: Lexicon, random: np.random.Generator) -> Weights:
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, lexicon: Lexicon, rounds: int, steps: int, seed: int
+    texts: pa.Array, labels: np.ndarray, lexicon: Lexicon, epochs: int, steps: int, seed: int
 ) -> Weights:
     """Fit the network to the labels of whole texts, all of which have words.
 
-    Only a text's worst window affects its loss. Each round finds those windows, at first by their
-    evidence and then by the network, and takes `steps` gradient steps on them.
+    Only a text's worst window affects its loss. Each epoch finds those windows, at first by their
+    evidence and then by the network. It takes up to `steps` gradient steps on them, at half the rate
+    of the epoch before. Few texts get fewer steps, or the network would learn them by heart.
     """
     random = np.random.default_rng(seed)
     weights, reading = untrained_weights(lexicon, random), Reading(texts, lexicon, labels)
     rates = dict.fromkeys(weights, _RATE) | dict.fromkeys(["words", "trigrams"], _EMBEDDING_RATE)
     optimiser = Adam(weights, rates)
-    for done in range(rounds):
+    steps = min(steps, _LEAST_STEPS + _PASSES_PER_EPOCH * len(labels) // _BATCH_WINDOWS)
+    for done in range(epochs):
         worst = reading.worst_windows(reading.logits(weights) if done else reading.evidence())
         for chosen in random.integers(len(labels), size=(steps, _BATCH_WINDOWS)):
-            optimiser.step(reading.gradients(weights, worst[chosen], labels[chosen]))
+            optimiser.step(reading.gradients(weights, worst[chosen], labels[chosen]), pace=0.5**done)
     return weights
 
 
