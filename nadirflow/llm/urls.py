@@ -32,7 +32,7 @@ _SMOOTHING = 1.0
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict, allow or block, for the paths that start with `path` on a host or its subdomains."""
+    """A verdict, allow or block, for paths that start with `path` on a host and its subdomains."""
 
     verdict: str
     host: str
@@ -61,8 +61,9 @@ def judge_urls(
     blocked), and from all other addresses of `pages`, which count as blocked if their host has a
     seed word. If it sees only one class, log_odds is null and that class is the verdict.
 
-    A null url, or one without "://", has an empty host and path and is allowed. Each repeated row
-    is judged again, and other columns are ignored. An empty table gives an empty result.
+    A null url, or one without "://", has an empty host and path and is allowed, as is any address
+    without a letter. URLs of any length count whole. Each repeated row is judged again, and other
+    columns are ignored. An empty table gives an empty result.
     """
     located = materialize(pages.select("page_id", *split_url(F.col("url"))), "page_addresses")
     addresses = located.select("host", "path", F.lit(None).cast("boolean").alias("blocked"))
@@ -71,7 +72,7 @@ def judge_urls(
     addresses = addresses.groupBy("host", "path").agg(F.max("blocked").alias("blocked"))
 
     hosts = _host_words(addresses.select("host").distinct(), word_counts, seed_words)
-    addresses = look_up(addresses, hosts, "host")
+    addresses = look_up(addresses.select("*", _digest("site", "host")), hosts, "site").drop("site")
     seeded = F.arrays_overlap("host_words", F.lit(list(seed_words)).cast("array<string>"))
     addresses = addresses.withColumn("blocked", F.coalesce("blocked", seeded))
     scored = materialize(_score(materialize(addresses, "addresses")), "address_scores")
@@ -99,14 +100,20 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return lowered.alias("host"), path.alias("path")
 
 
+def _digest(name: str, *parts: str) -> Column:
+    """A short key to repeat beside every token, since a URL may be of any length."""
+    return F.unhex(F.sha2(F.concat(*parts), 224)).alias(name)
+
+
 def _host_words(hosts: DataFrame, word_counts: DataFrame, known: Collection[str]) -> DataFrame:
-    found = F.posexplode_outer(F.regexp_extract_all("host", F.lit(_NAME), 0))
-    names = materialize(hosts.select("host", found.alias("place", "name")), "host_names")
+    found = F.posexplode_outer(F.regexp_extract_all("host", F.lit(_NAME), 0)).alias("place", "name")
+    names = hosts.select(_digest("site", "host"), "host").select("site", found)
+    names = materialize(names, "host_names")
     segmented = segment_names(names.select("name").dropna().distinct(), word_counts, known)
     worded = look_up(names, materialize(segmented, "segmented_names"), "name", how="left")
     parts = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("place", "words")))
     words = F.flatten(F.sort_array(parts)["words"]).alias("host_words")
-    return materialize(worded.groupBy("host").agg(words), "host_words")
+    return materialize(worded.groupBy("site").agg(words), "host_words")
 
 
 def _score(addresses: DataFrame) -> DataFrame:
@@ -120,11 +127,12 @@ def _score(addresses: DataFrame) -> DataFrame:
         suspect = blocked & (F.size(tokens) > 0)
         return addresses.withColumns({"log_odds": F.lit(None).cast("double"), "suspect": suspect})
 
-    address = F.unhex(F.md5(F.concat("host", "path"))).alias("address")
-    uses = addresses.select(address, "blocked", F.explode(tokens).alias("token"))
+    addresses = addresses.select("*", _digest("address", "host", "path"))
+    uses = addresses.select("address", "blocked", F.explode(tokens).alias("token"))
     weighed = look_up(uses.drop("blocked"), _token_weights(uses), "token")
     log_odds = F.round(math.log(n_blocked / n_allowed) + F.sum("weight"), 6).alias("log_odds")
-    scored = addresses.select("*", address).join(weighed.groupBy("address").agg(log_odds), "address", "left")
+    scores = weighed.groupBy("address").agg(log_odds)
+    scored = addresses.join(scores, "address", "left")
     return scored.withColumn("suspect", F.col("log_odds") > 0).drop("address")
 
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
         return sum(log_p.get(part, -8 - (len(part) - 1) * math.log(10)) for part in parts)
 
     for name in ("".join(rng.choices("abc", [5, 5, 1], k=9)) for _ in range(30)):
-        cuts = ([0, *(at for at, cut in enumerate(c, 1) if cut), 9] for c in product((0, 1), repeat=8))
+        cuts = ([0, *compress(range(1, 9), chosen), 9] for chosen in product((0, 1), repeat=8))
         best = max(likelihood(name[a:b] for a, b in pairwise(edges)) for edges in cuts)
         found = viterbi(name, log_p, -8)
         assert "".join(found) == name and likelihood(found) == pytest.approx(best)
@@ -43,7 +43,12 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 
 def test_hosts_paths_and_the_longest_rule(spark, word_counts):
     cases = {
-        "https://WWW.Example.COM/en/A?x=/": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "https://WWW.Example.COM/en/A?x=/": (
+            "www.example.com",
+            "/en/A",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://casino.example.com/EN/": ("casino.example.com", "/EN/", "com/", "allow"),
@@ -51,6 +56,7 @@ def test_hosts_paths_and_the_longest_rule(spark, word_counts):
         "http://example.com?/en/": ("example.com", "", None, "allow"),
         "http://É.example.net:80/fr/\n": ("É.example.net:80", "/fr/\n", None, "allow"),
         "http://" + "q" * 5000: ("q" * 5000, "", None, "allow"),
+        "http://" + "q." * 100_000: ("q." * 100_000, "", None, "allow"),
         "http://192.0.2.1/7": ("192.0.2.1", "/7", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -70,11 +76,12 @@ def test_the_model_is_naive_bayes_and_reaches_hosts_without_a_seed_word(spark, w
     tokens["http://luckyspinbonus.test/news/"] = ["lucky", "spin", "bonus", "test", "news"]
     judged = rows_of(judge_urls(pages(spark, tokens), [], word_counts))
 
-    blocked = Counter(token for used in tokens.values() if "casino" in used for token in {*used})
-    allowed = Counter(token for used in tokens.values() if "casino" not in used for token in {*used})
+    blocked, allowed = Counter(), Counter()
+    for used in tokens.values():
+        (blocked if "casino" in used else allowed).update(set(used))
     smoothing = 1 / (blocked.total() + allowed.total())
     for (*_, verdict, host_words, log_odds), used in zip(judged, tokens.values()):
-        shares = ([c[token] / c.total() + smoothing for c in (blocked, allowed)] for token in {*used})
+        shares = ([c[t] / c.total() + smoothing for c in (blocked, allowed)] for t in {*used})
         expected = math.log(30 / 91) + sum(math.log(bad / good) for bad, good in shares)
         assert host_words == used[:-1] and log_odds == pytest.approx(expected, abs=1e-5)
         assert verdict == ("block" if used[0] in SHADY else "allow")
