@@ -1,6 +1,6 @@
 """Encoding documents to token ids and back, with the streaming transducer in every task.
 
-The vocabulary is compiled once on the driver and broadcast; its size is that of its file. Nothing
+The vocabulary is compiled once and then broadcast; its size is that of its file. Nothing
 is shuffled, and apart from its input and output rows a task needs constant memory.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nadirflow.llm.transducer import Decoder, Encoder
 from nadirflow.llm.vocabulary import Vocabulary
-from nadirflow.llm.words import text_portions
+from nadirflow.llm.words import text_batches
 
 _CHARACTERS_AT_ONCE = 1 << 16
 _IDS_AT_ONCE = 1 << 16
@@ -27,7 +27,8 @@ class BytePairCodec:
     are decoded again, but none is added, and nothing is truncated or padded.
 
     Every input row gives one output row, repeats and null doc_ids included, and other columns are
-    ignored. Null texts and null ids count as empty. An empty table gives an empty result.
+    ignored. Null texts and null ids count as empty, and long texts are streamed through in pieces.
+    Of equal merges the leftmost goes first. An empty table gives an empty result.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
@@ -45,19 +46,21 @@ class BytePairCodec:
         """From (doc_id, text) to (doc_id, ids, decoded), in one pass."""
         return self._transduce(documents, "text", "ids binary, decoded string", readable)
 
-    def _transduce(self, rows: DataFrame, given: str, wanted: str, readable: bool = False) -> DataFrame:
+    def _transduce(
+        self, rows: DataFrame, given: str, wanted: str, readable: bool = False
+    ) -> DataFrame:
         shared = self._vocabulary
         names = [field.split()[0] for field in wanted.split(", ")]
 
         def transduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = shared.value
             encoder, decoder = vocabulary.encoder(), vocabulary.decoder(readable)
-            for part in (batch[few] for batch in batches for few in text_portions(batch[given])):
+            for part in text_batches(batches, given):
                 made = {given: part[given].to_pylist()}
                 if given == "text":
-                    made["ids"] = [_encode(text or "", vocabulary, encoder) for text in made["text"]]
+                    made["ids"] = [_encode(text, vocabulary, encoder) for text in made["text"]]
                 if "decoded" in names:
-                    made["decoded"] = [_decode(ids or b"", decoder) for ids in made["ids"]]
+                    made["decoded"] = [_decode(ids, decoder) for ids in made["ids"]]
                 yield pa.record_batch({"doc_id": part["doc_id"]} | {n: made[n] for n in names})
 
         selected = rows.select(F.col("doc_id").cast("long"), given)
@@ -75,15 +78,15 @@ def unpack_ids(ids: Column) -> Column:
     return unpack(ids)
 
 
-def _encode(text: str, vocabulary: Vocabulary, encoder: Encoder) -> bytes:
-    starts = range(0, len(text), _CHARACTERS_AT_ONCE)
+def _encode(text: str | None, vocabulary: Vocabulary, encoder: Encoder) -> bytes:
+    starts = range(0, len(text or ""), _CHARACTERS_AT_ONCE)
     pieces = (text[start : start + _CHARACTERS_AT_ONCE] for start in starts)
     ids = np.frombuffer(b"".join(vocabulary.encode(pieces, encoder)), dtype=np.uint32)
     return ids.astype("<u4", copy=False).tobytes()
 
 
-def _decode(packed: bytes, decoder: Decoder) -> str:
-    ids = np.frombuffer(packed, dtype="<u4")
+def _decode(packed: bytes | None, decoder: Decoder) -> str:
+    ids = np.frombuffer(packed or b"", dtype="<u4")
     starts = range(0, len(ids), _IDS_AT_ONCE)
     parts = [decoder.feed(ids[start : start + _IDS_AT_ONCE].tolist()) for start in starts]
     return "".join(parts) + decoder.finish()

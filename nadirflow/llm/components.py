@@ -9,7 +9,7 @@ from nadirflow.sources.workspace import checkpoint
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Link pairs of nodes. `roots` gives each node's smallest connected node, as does the result."""
+    """Link pairs of nodes. `roots` and the result give each node's smallest connected node."""
     roots = roots.copy()
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

@@ -43,7 +43,7 @@ class BottomK:
         """Compare the text in one column with those in others, such as its other versions.
 
         Adds or replaces <text>_fingerprint and <text>_shingles, and for each other column
-        <other>_fingerprint, <other>_resemblance and <other>_containment: how much of the text it has.
+        <other>_fingerprint, <other>_resemblance and <other>_containment of the text in it.
         """
         printed = {f"{name}_fingerprint": self.of_text(F.col(name)) for name in (text, *others)}
         own = F.col(f"{text}_fingerprint")

@@ -21,7 +21,8 @@ class LineDedup:
 
     Lines end at line feeds, and blank ones always stay. A null text stays null, and a text that
     loses all its lines is empty. Rows with the same doc_id and text are one document and get the
-    same result; a null doc_id comes after all others. An empty table gives an empty result.
+    same result; a null doc_id comes after all others. Texts and lines may be of any length. Other
+    columns play no part, whatever their names. An empty table gives an empty result.
     """
 
     min_documents: int = 3

@@ -1,7 +1,7 @@
 """Packing tokenized documents into as few training sequences as possible.
 
-Only the histogram of piece lengths goes to the driver, where `configurations` turns it into a plan
-of bounded size. The pieces of each length are numbered in parallel, and each finds its place in
+Only the histogram of piece lengths is collected, and `configurations` turns it into a plan of
+bounded size. The pieces of each length are numbered in parallel, and each finds its place in
 the plan by its number. Neither texts nor tokens are shuffled to decide the layout.
 """
 
@@ -41,10 +41,12 @@ def pack_documents(
     A document is its token ids followed by `end_id`, so a null or empty text is that one id. Only
     a document longer than a sequence is cut: into full sequences, after a first piece that holds
     the remainder. Repeated rows and rows with a null doc_id are packed like any others, and other
-    columns are ignored. An empty table gives an empty result. The layout depends on the documents
-    alone, not on their order or partitioning. Only the driver reads `tokenizer_file`.
+    columns are ignored. An empty table gives an empty result. Pieces of equal length take their
+    places in an order of hashes, so the layout doesn't depend on the rows' order or partitioning.
+    Executors needn't see `tokenizer_file`.
     """
-    pieces = _cut(documents, Path(tokenizer_file).read_text("utf-8"), sequence_length, end_id, with_ids)
+    definition = Path(tokenizer_file).read_text("utf-8")
+    pieces = _cut(documents, definition, sequence_length, end_id, with_ids)
     return pack_pieces(materialize(pieces, "pieces"), sequence_length)
 
 
@@ -65,7 +67,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From pieces packed `with_ids`: each sequence_id's ids, and its pieces' doc_ids and offsets."""
+    """From pieces packed `with_ids`: each sequence_id's ids, doc_ids and offsets."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
     return sequences.select(

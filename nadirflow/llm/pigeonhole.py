@@ -59,8 +59,8 @@ def near_links(
             yield from _signatures(batch, shared.value, max_distance)
 
     signatures = fingerprints.mapInArrow(sign, "fingerprint long, bucket long, probes boolean")
-    verify = partial(_verify, max_distance=max_distance)
-    return map_groups(_tiled(signatures, bucket_rows), ["tile"], [], verify, "left long, right long")
+    tiles, verify = _tiled(signatures, bucket_rows), partial(_verify, max_distance=max_distance)
+    return map_groups(tiles, ["tile"], [], verify, "left long, right long")
 
 
 def group_bits(correlations: np.ndarray, n_partitions: int) -> list[list[int]]:
@@ -177,7 +177,10 @@ def _index(fingerprints: DataFrame, groups: list[list[int]], max_distance: int)
             counts[1:] += counts[:-1, np.arange(1 << width) ^ (1 << bit)]
         return counts
 
-    return [_Partition([s.tolist() for s in group], [rings(len(s)) for s in group]) for group in cut]
+    return [
+        _Partition([bits.tolist() for bits in group], [rings(len(bits)) for bits in group])
+        for group in cut
+    ]
 
 
 def _signatures(

@@ -2,7 +2,7 @@
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, which makes the
 fit a linear system whose size doesn't depend on the data. Every task sums the normal equations of
-its labelled rows, Spark adds those up, and only the totals are solved on the driver. The equations
+its labelled rows, Spark adds those up, and only the totals are collected and solved. The equations
 are kept per fold, so that calibration sees each row scored by a model that wasn't fitted on it.
 """
 
@@ -103,8 +103,9 @@ def describe(documents: DataFrame) -> DataFrame:
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit a model to (doc_id, label) rows, and give every row of documents its (doc_id, score).
 
-    Only the text enters a score, so equal texts and repeated rows score alike. Rows with a null
-    doc_id are scored but can't be labelled. An empty table gives an empty result.
+    Only the text enters a score, all of it however long, so equal texts and repeated rows score
+    alike. A null or blank text scores 0. Rows with a null doc_id are scored but can't be labelled.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     described = describe(documents)
     model = fit(described, labels)
@@ -188,7 +189,8 @@ def _calibrate(
     def add(batch: pa.RecordBatch, histogram: np.ndarray) -> None:
         for mapped, labels, folds in _examples(batch, features):
             scores = np.clip((mapped * without_fold[folds]).sum(axis=1), -1, 1)
-            np.add.at(histogram, (labels, np.rint((scores + 1) * _CALIBRATION_STEPS).astype(int)), 1)
+            steps = np.rint((scores + 1) * _CALIBRATION_STEPS).astype(int)
+            np.add.at(histogram, (labels, steps), 1)
 
     bad, good = sum_over_partitions(labelled, add, (2, 2 * _CALIBRATION_STEPS + 1))
     used = np.flatnonzero(bad + good)

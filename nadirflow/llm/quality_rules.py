@@ -60,7 +60,8 @@ class QualityRules:
 
     Documents need doc_id, text, lang and source. A null language or source is a group like any
     other, a null or empty text fails the base rules, and each repeat of a row is counted and
-    judged. A statistic exactly on a limit passes. An empty table gives an empty result.
+    judged. Length alone rejects no text, and a statistic exactly on a limit passes. Other columns
+    play no part, whatever their names. An empty table gives an empty result.
     """
 
     rules: Sequence[Rule] = RULES

@@ -36,8 +36,9 @@ def assign_shards(
 
     `size` is the text's UTF-8 bytes plus one for a separator. `tokens` defaults to the number of
     words; a null count is 0. A null text is an empty one. Repeated rows and rows with a null doc_id
-    each get a slot, and ties go to the lower shard. A group larger than a fair share stays whole,
-    and the other shards split the rest evenly. An empty table gives an empty result.
+    each get a slot, and ties go to the lower shard. A group or a text larger than a fair share
+    stays whole, and the other shards split the rest evenly. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     measured = _measure(documents, tokens)
     placed = look_up(measured, _place_groups(measured, n_shards, lane_groups), "text_digest")
@@ -128,13 +129,14 @@ def _place_groups(measured: DataFrame, n_shards: int, lane_groups: int) -> DataF
             turned = np.roll(np.arange(n_shards, dtype=np.int32), -number)
             n_passes = max(1, len(lane) // (n_shards * _GROUPS_PER_SHARD_AND_PASS))
             shards.append(turned[place(lane, shares[turned] * lane.sum(axis=0), n_passes)])
-        return pa.record_batch([batch["text_digest"], np.concatenate(shards)], ["text_digest", "shard"])
+        return batch.select(["text_digest"]).append_column("shard", pa.array(np.hstack(shards)))
 
     schema = "text_digest binary, shard int"
     lane = F.pmod(F.xxhash64("text_digest"), max(1, -(-count // lane_groups)))
     light = groups.where(~is_heavy).withColumn("lane", lane)
     placed = map_groups(light, ["lane"], ["text_digest"], place_lanes, schema)
-    first = pa.table([pa.array([row[0] for row in heavy], pa.binary()), heavy_shards], placed.columns)
+    digests = pa.array([group.text_digest for group in heavy], pa.binary())
+    first = pa.table([digests, heavy_shards], placed.columns)
     placed = placed.union(measured.sparkSession.createDataFrame(first, schema))
     return materialize(placed, "group_shards")
 

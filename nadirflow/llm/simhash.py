@@ -45,10 +45,10 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row: doc_id, fingerprint, and as component_id the smallest doc_id that it reaches.
 
-    Fingerprints link when they differ in at most `max_distance` bits. Texts without words link
-    like any others. A repeated row gets the same result again. A row with a null doc_id links its
-    neighbours but names no component, so one that has only such rows has a null component_id.
-    Other columns are ignored, and an empty table gives an empty result.
+    Fingerprints link when they differ in at most `max_distance` bits. Texts of any length count
+    whole, and those without words link like any others. A repeated row gets the same result again.
+    A row with a null doc_id links its neighbours but names no component, so one that has only such
+    rows has a null component_id. Other columns are ignored; an empty table gives an empty result.
     """
     printed = _printed(documents, shingle_words)
     classes = _classes(printed, max_distance)
@@ -63,7 +63,7 @@ def drop_near_duplicates(
     Among rows that tie, because doc_id is repeated or null, the choice is still the same each time.
     """
     printed = _printed(documents, shingle_words)
-    leaders = _classes(printed, max_distance).where("leads").select(F.col("first").alias("identity"))
+    leaders = _classes(printed, max_distance).where("leads").selectExpr("first AS identity")
     rows = documents.select(F.struct("*").alias("row"), identity())
     # Spark drops all but the first of a row's repeats in every task, before it shuffles.
     repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))

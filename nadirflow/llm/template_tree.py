@@ -2,8 +2,8 @@
 
 Tokens with a digit are variable from the start. A line descends by its token count and then by its
 leading tokens to a leaf. There it joins the most similar template, whose differing positions become
-variable, or founds a new one. The path to a leaf is a shuffle key, so leaves are parsed in parallel.
-Texts aren't shuffled: each token travels as a code of three bytes.
+variable, or founds a new one. The path to a leaf is a shuffle key, so leaves are parsed in
+parallel. Texts aren't shuffled: each token travels as a code of three bytes.
 """
 
 from collections import Counter
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nadirflow.llm.tables import identity
-from nadirflow.llm.words import Words, hash_runs, mix, offsets_of, ranges, run_sums, text_portions
+from nadirflow.llm.words import Words, hash_runs, mix, offsets_of, ranges, run_sums, text_batches
 from nadirflow.operators.joins import join_dimension
 from nadirflow.sources.workspace import checkpoint
 
@@ -49,14 +49,15 @@ class TemplateTree:
         """Every line with a token: its document's identity, line_number, leaf and line_key."""
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[few] for batch in batches for few in text_portions(batch["text"])):
+            for part in text_batches(batches):
                 lines = self._descend(part["text"])
                 owners = part["identity"].take(lines["owner"])
                 yield lines.drop_columns(["owner", "codes"]).append_column("identity", owners)
 
         texts = documents.select(identity(), "text")
         key = texts.schema["identity"].dataType.simpleString()
-        return texts.mapInArrow(locate, f"line_number int, leaf long, line_key long, identity {key}")
+        schema = f"line_number int, leaf long, line_key long, identity {key}"
+        return texts.mapInArrow(locate, schema)
 
     def templates(self, documents: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
         """(line_key, template, variables) for all templates that `min_lines` or more lines fit.
@@ -67,12 +68,12 @@ class TemplateTree:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Copies beyond `min_lines` decide nothing, so a task doesn't send them.
             seen: dict[int, int] = {}
-            for texts in (b["text"][few] for b in batches for few in text_portions(b["text"])):
-                found, wanted = self._descend(texts), []
+            for part in text_batches(batches):
+                found, wanted = self._descend(part["text"]), []
                 for key in found["line_key"].to_numpy().tolist():
                     seen[key] = seen.get(key, 0) + 1
                     wanted.append(seen[key] <= min_lines)
-                yield found.select(["leaf", "line_key", "codes"]).filter(pa.array(wanted, pa.bool_()))
+                yield found.drop_columns(["owner", "line_number"]).filter(np.array(wanted, bool))
                 if len(seen) > _REMEMBERED_LINES:
                     seen.clear()
 
@@ -85,12 +86,13 @@ class TemplateTree:
                 columns = list(map(pa.array, zip(*some), types))
                 yield pa.record_batch(columns, ["line_key", "support", "template", "variables"])
 
-        coded = documents.select("text").mapInArrow(encode, "leaf long, line_key long, codes binary")
+        texts = documents.select("text")
+        coded = texts.mapInArrow(encode, "leaf long, line_key long, codes binary")
         cells = self._cells(coded, lines).select("cell", "line_key", "codes")
         schema = "line_key long, support long, template long, variables array<int>"
         found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(parse, schema)
         best = F.max(F.struct("support", "template", "variables")).alias("best")
-        return found.groupBy("line_key").agg(best).select("line_key", "best.template", "best.variables")
+        return found.groupBy("line_key").agg(best).select("line_key", "best.*").drop("support")
 
     def _descend(self, texts: pa.Array) -> pa.RecordBatch:
         words = Words(texts)
@@ -108,7 +110,8 @@ class TemplateTree:
         leading = np.minimum(sizes, self.leading_tokens)
         leaves = mix(hash_runs(tokens[ranges(offsets[:-1], leading)], leading), sizes)
         codes = tokens.view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].tobytes()
-        buffers = [None, pa.py_buffer((_CODE_BYTES * offsets).astype(np.int32)), pa.py_buffer(codes)]
+        code_offsets = (_CODE_BYTES * offsets).astype(np.int32)
+        buffers = [None, pa.py_buffer(code_offsets), pa.py_buffer(codes)]
         return pa.record_batch(
             {
                 "owner": owners,
@@ -128,11 +131,11 @@ class TemplateTree:
 
         size = F.expr(f"length(codes) div {_CODE_BYTES}")
         free = size - self.leading_tokens
-        stripes = F.least(F.floor(size * (100 - self.similarity_percent) / 100) + 1, free)
+        needed = F.least(F.floor(size * (100 - self.similarity_percent) / 100) + 1, free)
         rows = join_dimension(coded, full, ["leaf"], "left")
-        rows = rows.withColumn("stripes", F.when(F.col("lines").isNotNull(), stripes))
-        rows = rows.withColumn("stripe", F.explode_outer(F.sequence(F.lit(0), F.col("stripes") - 1)))
-        start, end = (F.floor((F.col("stripe") + edge) * free / F.col("stripes")) for edge in (0, 1))
+        stripes = F.when(F.col("lines").isNotNull(), needed)
+        rows = rows.withColumn("stripe", F.explode_outer(F.sequence(F.lit(0), stripes - 1)))
+        start, end = (F.floor((F.col("stripe") + edge) * free / stripes) for edge in (0, 1))
         first_byte = (self.leading_tokens + start) * _CODE_BYTES + 1
         stripe = F.substring("codes", first_byte, (end - start) * _CODE_BYTES)
         rows = rows.select(F.xxhash64("leaf", "stripe", stripe).alias("cell"), "line_key", "codes")
@@ -153,8 +156,8 @@ class TemplateTree:
         templates, chosen = self._cluster(lines)
         support = np.bincount(chosen, -np.array(weights)).astype(int)
         for number in np.flatnonzero(support >= min_lines):
-            template = np.maximum(templates[number], _NUMBER)
-            name = hash_runs(template.astype(np.uint64), np.array([len(template)])).view(np.int64)[0]
+            template = np.maximum(templates[number], _NUMBER).astype(np.uint64)
+            name = hash_runs(template, np.array([len(template)])).view(np.int64)[0]
             variables = np.flatnonzero(template == _NUMBER).tolist()
             for line in np.flatnonzero(chosen == number):
                 yield keys[line], support[number], name, variables

@@ -105,7 +105,8 @@ class BatchTokenizer:
         data, bounds = _bytes_and_bounds(words)
         symbols = self._symbols.take(data).tobytes().decode("utf-16-le")
         spelled = (symbols[start:end] for start, end in pairwise(bounds.tolist()))
-        return [[token.id for token in word] for word in map(self._tokenizer.model.tokenize, spelled)]
+        tokenized = map(self._tokenizer.model.tokenize, spelled)
+        return [[token.id for token in tokens] for tokens in tokenized]
 
     def _encode_texts(self, texts: pa.Array) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

@@ -1,6 +1,6 @@
 """Scoring documents for toxicity with a recurrent network that is trained on a labelled sample.
 
-Spark counts the words of the sample, and the driver trains the network on a bounded part of it.
+Spark counts the words of the sample, and a bounded part of it is collected to train the network.
 Scoring is one pass over all windows of all texts, without a shuffle.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nadirflow.llm.recurrent import Weights, sigmoid
 from nadirflow.llm.tables import agreed_labels
 from nadirflow.llm.toxicity_model import Lexicon, Reading, plain_words, train, untrained_weights
-from nadirflow.llm.words import mix, text_portions
+from nadirflow.llm.words import mix, text_batches, text_portions
 from nadirflow.sources.workspace import materialize
 
 _COPY_SHINGLE_WORDS = 5
@@ -37,16 +37,16 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: doc_id, its score from 0 to 1, and the word at which its worst_window starts.
 
-        Only the text enters a score. A text without words, or a null one, scores 0 and has no worst
-        window; of windows that tie, the first is named. Repeated rows and null doc_ids are scored
-        like any others, other columns are ignored, and an empty table gives an empty result.
+        Only the text enters a score, all of it however long. A null or wordless text scores 0 and
+        has no worst window; of windows that tie, the first is named. Repeated rows and null doc_ids
+        are scored like any others. Other columns are ignored; an empty table gives an empty result.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[few] for batch in batches for few in text_portions(batch["text"])):
-                scores, starts = shared.value.score_texts(part["text"])
-                yield pa.record_batch({"doc_id": part["doc_id"], "score": scores, "worst_window": starts})
+            for part in text_batches(batches):
+                columns = [part["doc_id"], *shared.value.score_texts(part["text"])]
+                yield pa.record_batch(columns, ["doc_id", "score", "worst_window"])
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         return texts.mapInArrow(score_batches, "doc_id long, score double, worst_window long")
@@ -67,7 +67,7 @@ class ToxicityTrainer:
 
     Words are counted in at most `sample_documents` labelled documents, and the `lexicon_words` most
     telling ones are kept. The network sees at most `network_documents` of those documents, whole,
-    with at most `network_bytes` of text. Only they and the lexicon reach the driver.
+    with at most `network_bytes` of text. Only they and the lexicon are collected.
     """
 
     sample_documents: int = 100_000
@@ -91,7 +91,8 @@ class ToxicityTrainer:
         chosen = np.bincount(examples["label"].to_numpy(), minlength=2)
         if not chosen.all():
             weights = untrained_weights(lexicon, np.random.default_rng(self.seed))
-            weights["output"][:], weights["bias"][:] = 0, math.log((sizes[1] + 0.5) / (sizes[0] + 1))
+            weights["output"][:] = 0
+            weights["bias"][:] = math.log((sizes[1] + 0.5) / (sizes[0] + 1))
             return ToxicityModel(lexicon, weights)
 
         texts, targets = examples["text"].combine_chunks(), examples["label"].to_numpy()
@@ -115,8 +116,9 @@ class ToxicityTrainer:
         return materialize(sample, "toxicity_sample").where("worded")
 
     def _lexicon(self, sample: DataFrame) -> Lexicon:
-        partial = sample.select("label", "text").mapInArrow(_count, "word long, toxic long, uses long")
-        counts = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "uses")))
+        texts = sample.select("label", "text")
+        partial = texts.mapInArrow(_count, "word long, toxic long, uses long")
+        counts = partial.groupBy("word").sum("toxic", "uses").toDF(*partial.columns)
         counts = materialize(counts, "toxicity_counts")
         all_toxic, all_uses = counts.agg(F.sum("toxic"), F.sum("uses")).first()
         base_rate = (all_toxic or 0) / ((all_uses or 0) + 1)
@@ -141,13 +143,14 @@ class ToxicityTrainer:
                 if size <= room:
                     chosen.append(example)
                     room -= size
-        wanted = sample.sparkSession.createDataFrame(pa.table({"example": pa.array(chosen, pa.int64())}))
+        listed = pa.table({"example": pa.array(chosen, pa.int64())})
+        wanted = sample.sparkSession.createDataFrame(listed)
         examples = sample.join(F.broadcast(wanted), "example").select("example", "label", "text")
         return examples.toArrow().sort_by("example")
 
 
 def _copy_key(text: Column) -> Column:
-    """The smallest hash of a text's shingles, which near copies mostly share; null without words."""
+    """A text's smallest shingle hash, which near copies mostly share; null without words."""
 
     def smallest(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -169,12 +172,11 @@ def _copy_key(text: Column) -> Column:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word of a few documents, how many of them use it and how many of those are toxic."""
-    for batch in batches:
-        for part in (batch[few] for few in text_portions(batch["text"], _COUNTED_BYTES_AT_ONCE)):
-            words = plain_words(part["text"])
-            hashes, kinds = np.unique(words.hashes(), return_inverse=True)
-            pairs = np.sort(kinds * part.num_rows + words.owners())
-            kinds, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], part.num_rows)
-            is_toxic = part["label"].to_numpy()[owners] == 1
-            toxic, uses = (np.bincount(k, minlength=len(hashes)) for k in (kinds[is_toxic], kinds))
-            yield pa.record_batch({"word": hashes.view(np.int64), "toxic": toxic, "uses": uses})
+    for part in text_batches(batches, limit=_COUNTED_BYTES_AT_ONCE):
+        words = plain_words(part["text"])
+        hashes, kinds = np.unique(words.hashes(), return_inverse=True)
+        pairs = np.sort(kinds * part.num_rows + words.owners())
+        kinds, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], part.num_rows)
+        is_toxic = part["label"].to_numpy()[owners] == 1
+        toxic, uses = (np.bincount(of, minlength=len(hashes)) for of in (kinds[is_toxic], kinds))
+        yield pa.record_batch({"word": hashes.view(np.int64), "toxic": toxic, "uses": uses})

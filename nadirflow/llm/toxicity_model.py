@@ -53,7 +53,7 @@ class Lexicon:
         return np.where(self.hashes[entries] == hashes, entries, len(self.hashes) - 1)
 
     def evidence(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """From 0 to 1, how far a cautious estimate of a word's toxic share exceeds the base rate."""
+        """From 0 to 1, how far a word's toxic share, cautiously put, exceeds the base rate."""
         cautious = (toxic - 1) / np.maximum(toxic + clean + 1, 1)
         return np.maximum(cautious - self.base_rate, 0) / (1 - self.base_rate)
 
@@ -103,12 +103,13 @@ class Reading:
 
     def evidence(self) -> np.ndarray:
         """How much strong evidence every window has."""
-        sums = [(self._evidence[at] ** 4 * present).sum(axis=0) for at, present in self._all_windows()]
-        return np.concatenate(sums)
+        strong = (self._evidence[places] ** 4 * present for places, present in self._all_windows())
+        return np.concatenate([windows.sum(axis=0) for windows in strong])
 
     def worst_windows(self, values: np.ndarray) -> np.ndarray:
         """For each text that has words, its first window with the highest value."""
-        return np.lexsort((-values, self._owners))[offsets_of(self.n_windows)[:-1][self.n_windows > 0]]
+        firsts = offsets_of(self.n_windows)[:-1][self.n_windows > 0]
+        return np.lexsort((-values, self._owners))[firsts]
 
     def gradients(self, weights: Weights, windows: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradients of the mean logistic loss of some windows."""
@@ -137,10 +138,11 @@ class Reading:
         return self._starts[windows] + steps * present, present
 
     def _embed(self, weights: Weights, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs of distinct words, with a last column left for evidence; and their trigrams."""
+        """The inputs of distinct words, with a column left for evidence; and their trigrams."""
         lengths = self._lengths[kinds]
         trigrams = self._trigrams[ranges(self._first_trigrams[kinds], lengths)]
-        characters = np.add.reduceat(weights["trigrams"].take(trigrams, 0), offsets_of(lengths)[:-1])
+        firsts = offsets_of(lengths)[:-1]
+        characters = np.add.reduceat(weights["trigrams"].take(trigrams, 0), firsts)
         characters /= lengths[:, None]
         words = weights["words"].take(self._embedding_rows[kinds], 0)
         return np.hstack([words, characters, np.zeros_like(words[:, :1])]), trigrams
@@ -170,8 +172,8 @@ def train(
     """Fit the network to the labels of whole texts, all of which have words.
 
     Only a text's worst window affects its loss. Each epoch finds those windows, at first by their
-    evidence and then by the network. It takes up to `steps` gradient steps on them, at half the rate
-    of the epoch before. Few texts get fewer steps, or the network would learn them by heart.
+    evidence and then by the network. It takes up to `steps` gradient steps on them, at half the
+    rate of the epoch before. Few texts get fewer steps, or the network would learn them by heart.
     """
     random = np.random.default_rng(seed)
     weights, reading = untrained_weights(lexicon, random), Reading(texts, lexicon, labels)
@@ -181,7 +183,8 @@ def train(
     for done in range(epochs):
         worst = reading.worst_windows(reading.logits(weights) if done else reading.evidence())
         for chosen in random.integers(len(labels), size=(steps, _BATCH_WINDOWS)):
-            optimiser.step(reading.gradients(weights, worst[chosen], labels[chosen]), pace=0.5**done)
+            gradients = reading.gradients(weights, worst[chosen], labels[chosen])
+            optimiser.step(gradients, pace=0.5**done)
     return weights
 
 

@@ -146,8 +146,8 @@ class Encoder:
         text, margin = self._tail + text, self._splitter.margin
         words = self._splitter.words(text)
         # A word near the end may still grow, or join its neighbour in a contraction.
-        start, open_word = len(text), ""
-        while words and (at := text.rfind(words[-1], 0, start)) + len(words[-1]) > len(text) - margin:
+        start, settled, open_word = len(text), len(text) - margin, ""
+        while words and (at := text.rfind(words[-1], 0, start)) + len(words[-1]) > settled:
             start, open_word = at, words.pop()
         ids, self._tail = self._encode(words), text[start:]
         if len(open_word) > 3 * margin:

@@ -31,7 +31,12 @@ _SUPPORTED_STEPS = (
         {"type": "Lowercase"},
     ],
     [
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {
+            "type": "Split",
+            "pattern": {"Regex": _WORD_PATTERN},
+            "behavior": "Removed",
+            "invert": True,
+        },
         {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
     ],
 )
@@ -159,7 +164,7 @@ def _require_supported(definition: dict) -> None:
         len(found) == len(wanted) and all(step | part == step for step, part in zip(found, wanted))
         for found, wanted in zip(steps, _SUPPORTED_STEPS)
     )
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [*map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
     for token in definition["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     if model["type"] != "BPE" or definition["decoder"] or any(options) or not same_steps:

@@ -3,7 +3,7 @@
 A word is a run of anything but ASCII white space. A null text counts as an empty one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,13 @@ def text_portions(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def text_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches, recut into `text_portions` of a column."""
+    return (batch[part] for batch in batches for part in text_portions(batch[column], limit))
+
+
 def mix(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
     """Scramble 64-bit values together with a salt."""
     mixed = values + np.atleast_1d(salt).astype(np.uint64) * _GOLDEN
@@ -76,7 +83,8 @@ class Words:
         encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         # Line feeds stand around every text, and padding lets any position be read as 8 bytes.
         joined = b"\n".join([b"", *encoded, b" " * 8])
-        self.data = np.frombuffer(joined.translate(translation) if translation else joined, np.uint8)
+        joined = joined.translate(translation) if translation else joined
+        self.data = np.frombuffer(joined, dtype=np.uint8)
         self.text_starts = 1 + offsets_of(np.array([len(text) + 1 for text in encoded]))
         blank = (self.data == 0x20) | (self.data - np.uint8(0x09) <= 4)
         edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1

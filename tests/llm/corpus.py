@@ -25,7 +25,8 @@ def words(rng: random.Random, count: int) -> list[str]:
     def word() -> str:
         if rng.random() < 0.3:
             return rng.choice(_COMMON)
-        return "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) + rng.choice([""] * 8 + [*",."])
+        stem = "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
+        return stem + rng.choice([""] * 8 + [*",."])
 
     return [word() for _ in range(count)]
 

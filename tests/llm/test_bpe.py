@@ -59,8 +59,8 @@ def test_odd_rows_are_encoded_and_decoded_apart(spark, library):
 
 def test_a_text_may_be_cut_anywhere(vocabulary, library):
     rng = random.Random(20)
-    atoms = [*"'slre \n!1Σİé😀中<\x1c\u00a0\u0301\u0323\u0338\u1100\u1161\u11a8", "ll", "<|", "'" * 11]
-    atoms += ["<|endoftext|>", "<|startoftext|>", "th" * 7]
+    atoms = [*"'slre \n!1Σİé😀中<\x1c\u00a0\u0301\u0323\u0338\u1100\u1161\u11a8"]
+    atoms += ["ll", "<|", "'" * 11, "<|endoftext|>", "<|startoftext|>", "th" * 7]
     for _ in range(3000):
         text = "".join(rng.choices(atoms, k=rng.randrange(25)))
         assert streamed(vocabulary, text, rng.choice([1, 2, 3, 11, 1000])) == library(text)[0]

@@ -10,14 +10,19 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words
 ESTIMATES = ("other_resemblance", "other_containment", "text_shingles")
 
 
+def shingles(text: list[str]) -> set[tuple]:
+    return {tuple(text[at : at + 5]) for at in range(max(len(text) - 4, 1))}
+
+
 def exact(text: list[str], other: list[str]) -> tuple:
-    left, right = ({tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for w in (text, other))
+    left, right = shingles(text), shingles(other)
     return len(left & right) / len(left | right), len(left & right) / len(left), len(left)
 
 
 def estimated(spark, sketch: BottomK, pairs) -> list[tuple]:
     rows = [(n, " ".join(text), "\n ".join(other)) for n, (text, other) in enumerate(pairs)]
-    compared = sketch.compare(spark.createDataFrame(rows, ["n", "text", "other"]), "text", ["other"])
+    table = spark.createDataFrame(rows, ["n", "text", "other"])
+    compared = sketch.compare(table, "text", ["other"])
     return [row[1:] for row in rows_of(compared, "n", *ESTIMATES)]
 
 
@@ -39,7 +44,8 @@ def test_large_sets_are_estimated_within_the_sampling_error(spark):
 def test_parts_merge_to_the_fingerprint_of_the_whole(spark):
     text, sketch = words(random.Random(11), 3004), BottomK(size=32)
     parts = [(None, " ".join(text[start : start + 104])) for start in range(0, 3000, 100)]
-    merged = sketch.of_groups(sketch.of_documents(documents(spark, parts * 2 + [(1, "")])), "doc_id")
+    printed = sketch.of_documents(documents(spark, parts * 2 + [(1, "")]))
+    merged = sketch.of_groups(printed, "doc_id")
     whole = documents(spark, [(None, " ".join(text)), (1, None)])
     for part_shingles in (7, 10**6):
         at_once = BottomK(size=32, part_shingles=part_shingles).of_documents(whole)

@@ -56,7 +56,8 @@ def test_the_query_leaves_no_line_in_three_documents_and_few_others_go(spark, sa
     after = rows_of(queries.deduplicated_lines(spark, sample_dir))
     assert [n for n, _, _ in after] == sorted(before)
     for n, text, dropped in after:
-        assert text == "\n".join(v for at, v in enumerate(before[n].split("\n")) if at not in dropped)
+        lines = enumerate(before[n].split("\n"))
+        assert text == "\n".join(line for number, line in lines if number not in dropped)
     had = Counter(line for text in before.values() for line in set(text.split("\n")))
     has = Counter(line for _, text, _ in after for line in set(text.split("\n")) if line.strip())
     assert max(had.values()) > 50 and max(has.values()) < 3

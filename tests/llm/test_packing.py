@@ -54,8 +54,8 @@ def test_odd_rows_and_a_flood_of_one_length_assemble_into_sequences(spark):
     packed = pack_documents(table, TOKENIZER, sequence_length=128, with_ids=True)
     assert_packed(packed, rows, 128)
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
-    for sequence, at, length, crc in rows_of(packed, "sequence_id", "offset", "length", "ids_crc32"):
-        assert zlib.crc32(np.array(sequences[sequence][at : at + length], dtype="<u4")) == crc
+    for sequence, at, size, crc in rows_of(packed, "sequence_id", "offset", "length", "ids_crc32"):
+        assert zlib.crc32(np.array(sequences[sequence][at : at + size], dtype="<u4")) == crc
     elsewhere = pack_documents(documents(spark, rows[::-1], partitions=1), TOKENIZER, 128)
     assert rows_of(elsewhere) == rows_of(packed.drop("ids"))
 

@@ -35,7 +35,8 @@ def test_every_stage_takes_effect_and_run_applies_them_all(spark, sample_dir):
     before, after = (docs.selectExpr("sum(n_chars)").first()[0] for docs in (classified, shortened))
     assert 0.9 * before < after < before and shortened.where("n_chars != length(text)").isEmpty()
     leaders = near_duplicates(shortened).select("component_id").distinct()
-    assert rows_of(distinct, "doc_id") == rows_of(leaders) == rows_of(packed.where("piece = 0"), "doc_id")
+    assert rows_of(distinct, "doc_id") == rows_of(leaders)
+    assert rows_of(leaders) == rows_of(packed.where("piece = 0"), "doc_id")
     assert rows_of(corpus_pipeline.run(spark, sample_dir)) == rows_of(packed)
 
 

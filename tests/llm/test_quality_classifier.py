@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from nadirflow.llm import quality_classifier, queries
 from nadirflow.llm.quality_classifier import FourierFeatures, isotonic, score_quality

@@ -34,13 +34,15 @@ def loads(sharded) -> np.ndarray:
 def test_the_query_balances_all_three_dimensions(spark, sample_dir):
     sharded = queries.balanced_shards(spark, sample_dir)
     assert_sound(sharded, rows_of(DOCUMENTS.read(spark, sample_dir), "doc_id", "text"))
-    assert set(rows_of(sharded, "law", "shard", "grown_shard")) == {("bytes", n, None) for n in range(8)}
+    laws = set(rows_of(sharded, "law", "shard", "grown_shard"))
+    assert laws == {("bytes", n, None) for n in range(8)}
     assert (np.abs(loads(sharded) - 1).max(axis=0) < [0.01, 0.02, 0.05]).all()
 
 
 def test_lanes_balance_texts_whose_bytes_and_tokens_disagree(spark):
     rng = random.Random(18)
-    rows = [(n, f"{n} " + rng.choice(["a ", "a" * 30 + " "]) * rng.randrange(60)) for n in range(3000)]
+    short_or_long = ["a ", "a" * 30 + " "]
+    rows = [(n, f"{n} " + rng.choice(short_or_long) * rng.randrange(60)) for n in range(3000)]
     sharded = assign_shards(documents(spark, rows), 4, lane_groups=500)
     assert_sound(sharded, rows)
     assert np.abs(loads(sharded) - 1).max() < 0.02

@@ -5,7 +5,6 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from nadirflow.llm import pigeonhole, queries
 from nadirflow.llm.components import connected_components
