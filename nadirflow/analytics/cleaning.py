@@ -215,7 +215,7 @@ def _ends_of_earlier_tracks(points: DataFrame, max_speed_kmh: float) -> DataFram
 
 
 def _chain(chunks: DataFrame, alternatives: DataFrame) -> DataFrame:
-    """For each chunk in turn, take the sweep that starts where the chosen ones ended, if any does."""
+    """For each chunk in turn, take the sweep that starts where the chosen ones ended, if any."""
     vehicles = alternatives.select("id").distinct()
     current = chunks.join(vehicles, "id", "left_semi").withColumn("preference", F.lit(0))
     sweeps = current.unionByName(alternatives.withColumn("preference", F.lit(1)))

@@ -26,9 +26,10 @@ def passes(
     # Metres and the second within the slot share one number, whose minimum needs no sorting.
     metres = F.rint(F.round("distance_km", 3) * 1000).cast("long")
     packed = F.min(metres * TRACK_BREAK_SECONDS + F.pmod("ts_unix", TRACK_BREAK_SECONDS))
+    slot_start = floor_to(F.min("ts_unix"), TRACK_BREAK_SECONDS)
     closest = F.struct(
         (floor_div(packed, TRACK_BREAK_SECONDS) / 1000).alias("km"),
-        (floor_to(F.min("ts_unix"), TRACK_BREAK_SECONDS) + packed % TRACK_BREAK_SECONDS).alias("ts"),
+        (slot_start + packed % TRACK_BREAK_SECONDS).alias("ts"),
     )
     slots = (
         site_contacts(positions, sites, radius_km)

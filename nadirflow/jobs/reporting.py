@@ -29,11 +29,14 @@ def refresh_dashboard(positions: DataFrame, bands: DataFrame, as_of: int, target
         "recent_points": serving.recent_points_per_vehicle(positions),
         "hourly": serving.hourly_profile(positions, as_of),
     }
-    writes = (partial(t.write.parquet, f"{target}/{name}", "overwrite") for name, t in tables.items())
+
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{target}/{name}", mode="overwrite")
+
     with ExitStack() as held:
         computations = (held.enter_context(cached(rows)).count for rows in tables.values())
         concurrently(positions.sparkSession, *computations)
-        concurrently(positions.sparkSession, *writes)
+        concurrently(positions.sparkSession, *(partial(write, name) for name in tables))
     reader = positions.sparkSession.read.schema(tables["overview"].schema)
     return reader.parquet(f"{target}/overview")
 

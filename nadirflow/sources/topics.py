@@ -128,7 +128,8 @@ class FolderBacklog:
     def after(self, rows_read: int, progress: SourceProgress | None) -> int:
         """How many messages a stream has yet to read after its first `rows_read`."""
         if new := set(self._topic.read(self._spark).inputFiles()) - self._counted:
-            self._messages += files.read_parquet(self._spark, ENVELOPE, [*map(unquote, new)]).count()
+            paths = [unquote(address) for address in new]
+            self._messages += files.read_parquet(self._spark, ENVELOPE, paths).count()
             self._counted |= new
         return self._messages - rows_read
 

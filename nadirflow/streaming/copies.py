@@ -29,7 +29,7 @@ class SeenReadings:
         self._table = sink.table(spark, "seen_readings", schema, self._KEYS, ("first_second",) * 2)
 
     def add(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch of (id, ts_unix), and return those that no earlier batch had, each once."""
+        """Take in a batch of (id, ts_unix), and return the distinct ones that are new."""
         first_second = floor_to("ts_unix", WORD_BITS).alias("first_second")
         mask = F.bit_or(bit(F.pmod("ts_unix", WORD_BITS))).alias("mask")
         masks = readings.groupBy("id", first_second).agg(mask)

@@ -54,7 +54,9 @@ class Ingest:
     batch_limit: int | None = None
 
     @classmethod
-    def in_workspace(cls, spark: SparkSession, source: Topic, batch_limit: int | None = None) -> Self:
+    def in_workspace(
+        cls, spark: SparkSession, source: Topic, batch_limit: int | None = None
+    ) -> Self:
         """An ingest into a new table in the shared working folder, for one run over the topic."""
         folder, table = new_folder(spark, "ingest"), FirstMessageTable.in_workspace(spark)
         quarantine = Quarantine(f"{folder}/quarantine")

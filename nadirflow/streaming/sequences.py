@@ -62,9 +62,10 @@ def stale_alerts(positions: DataFrame, sink: Sink, as_of: int | None = None) ->
     alerts = sink.table(spark, "stale_alerts", schema, ["id", "last_seen_ts"])
     # Exactly the sessions that ended up to the second in this table have an alert.
     clock = sink.table(spark, "clock", StructType.fromDDL("id long, alerted long"), ["id"])
+    ended = F.col("session_end")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        ended, due = F.col("session_end"), int(time.time() if as_of is None else as_of) - FRESH_SECONDS
+        due = int(time.time() if as_of is None else as_of) - FRESH_SECONDS
         alerted = clock.read(batch_id - 1).first().alerted if batch_id else due
         with _extend(linked, batch, batch_id) as (old, new):
             had, wanted = old.where(ended <= alerted), new.where(ended <= alerted)
@@ -72,7 +73,8 @@ def stale_alerts(positions: DataFrame, sink: Sink, as_of: int | None = None) ->
                 meanwhile = linked.read(batch_id, TimeSpans.between(alerted + 1, due))
                 wanted = wanted.unionByName(meanwhile.where(ended.between(alerted + 1, due)))
             alerts.replace(_as_alerts(had), _as_alerts(wanted), batch_id)
-        clock.upsert(spark.range(1).withColumn("alerted", F.lit(max(due, alerted)).cast("long")), batch_id)
+        reached = F.lit(max(due, alerted)).cast("long").alias("alerted")
+        clock.upsert(spark.range(1, numPartitions=1).select("id", reached), batch_id)
 
     readings = identified(positions).select("id", "ts_unix")
     readings = with_ticks(readings) if as_of is None else readings.where(F.col("ts_unix") <= as_of)

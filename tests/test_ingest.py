@@ -159,7 +159,10 @@ def test_a_restart_is_followed_by_a_check_of_activity(spark, tmp_path):
     send(tmp_path, 0, reading(1, NOW - 60), reading(2, NOW - 59))
     send(tmp_path, 2, reading(2, NOW - 59), reading(2, NOW))
     activity = restart_and_verify(ingest_of(spark, tmp_path, tmp_path), NOW)
-    assert rows_of(activity, "id", "stored_rows", "producer_active") == [(1, 1, False), (2, 2, True)]
+    assert rows_of(activity, "id", "stored_rows", "producer_active") == [
+        (1, 1, False),
+        (2, 2, True),
+    ]
 
 
 def test_an_overtaken_message_shows_at_once_and_rewrites_nothing(spark, tmp_path):

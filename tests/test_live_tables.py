@@ -80,7 +80,9 @@ def test_scattered_late_rows_revise_the_right_neighbours(spark, tmp_path, name):
     assert_same_table(result, run_sql(sql.statements()[name], tmp_path))
 
 
-@pytest.mark.parametrize("name", ["stream_region_entries", "stream_sessions", "stream_stale_alerts"])
+@pytest.mark.parametrize(
+    "name", ["stream_region_entries", "stream_sessions", "stream_stale_alerts"]
+)
 def test_a_fresh_and_a_late_row_cost_the_same_after_ten_times_the_history(spark, tmp_path, name):
     job, table, *static = JOBS[name]
 

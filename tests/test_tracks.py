@@ -67,7 +67,8 @@ def test_interleaved_tracks_take_few_passes_however_many_chunks_they_span(spark,
     checks = Mock(wraps=cleaning._check_guesses)
     monkeypatch.setattr(cleaning, "_check_guesses", checks)
     rows = [position(1, t, t / 100, 170.0 * (t % 2)) for t in range(39, 64 * 40)]
-    rows += [position(2, t, t / 100, 60.0 * (t % 8 == 3) - 99 * (t % 2)) for t in range(35, 64 * 40)]
+    for t in range(35, 64 * 40):
+        rows.append(position(2, t, t / 100, 60.0 * (t % 8 == 3) - 99 * (t % 2)))
     cleaned = reachable_positions(frame(spark, POSITIONS, rows), chunk_seconds=40)
     assert rows_of(cleaned, "record_id", "dropped_before") == brute_force.reachable(rows)
     assert checks.call_count <= 3
