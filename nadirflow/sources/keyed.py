@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts, for results that later input revises."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nadirflow.operators.joins import BROADCAST_ROWS
 from nadirflow.operators.selection import last_per
 from nadirflow.sources import files, periods
 from nadirflow.sources.spans import TimeSpans
@@ -50,14 +51,16 @@ class KeyedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """The table of results that was written at a path. Its files tell its columns and keys."""
+        """The table that was written at a path. Its files tell its columns, keys and layout."""
         blank = cls(spark, path, StructType(), ())
-        if (version := blank.last_version()) < 0:
-            raise LookupError(f"no table has been written at {path}")
-        stored = spark.read.parquet(blank._folder(version))
-        layout = stored.schema["_version"].metadata
-        schema = stored.drop(*_BOOKKEEPING).schema
-        return cls(spark, path, schema, tuple(layout["keys"]), layout["fold"])
+        for folder in map(blank._folder, blank._parts(blank.last_version())):
+            if any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder)):
+                stored = spark.read.parquet(folder, recursiveFileLookup=True)
+                layout = stored.schema["_version"].metadata
+                schema = stored.drop(*_BOOKKEEPING).schema
+                period = tuple(layout.get("period", ())) or None
+                return cls(spark, path, schema, tuple(layout["keys"]), layout["fold"], period)
+        raise LookupError(f"no table has been written at {path}")
 
     def last_version(self) -> int:
         """The newest complete version; -1 if there is none."""
@@ -86,6 +89,15 @@ class KeyedTable:
             changes = last_per(changes, self.keys, ["_version"])
         return changes.where(~F.col("_deleted")).select(*self.schema.names)
 
+    def matching(self, rows: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
+        """The stored rows that agree with one of `rows` in some keys, among them the period's."""
+        if version == -1:
+            return self.read(version)
+        spans, wanted = TimeSpans.of(rows, self.period[0]), rows.select(*on).distinct()
+        if spans.rows <= BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        return self.read(version, spans, lambda stored: stored.join(wanted, list(on), "left_semi"))
+
     def upsert(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
         """Insert or update rows, whose keys must be distinct; delete those that match `delete_if`.
 
@@ -131,14 +143,15 @@ class KeyedTable:
     def _write(self, changes: DataFrame, version: int) -> None:
         # Adaptive execution sizes the files. A stateful stream has that turned off, so the plan
         # starts in this table's own session.
-        own = self._changes([]).union(changes)
+        own, layout = self._changes([]).union(changes), {"keys": self.keys, "fold": self.fold}
         if self.period:
             own = own.withColumn(_BLOCK, periods.block_name(*self.period)).hint("rebalance", _BLOCK)
+            own = own.withMetadata("_version", layout | {"period": self.period})
             writer = own.sortWithinPartitions(_BLOCK, *self.period).write
             writer = writer.partitionBy(_BLOCK).options(**_PAGE_ROWS)
         else:
             sized = own.hint("rebalance", *self.keys) if version else changes
-            writer = sized.withMetadata("_version", {"keys": self.keys, "fold": self.fold}).write
+            writer = sized.withMetadata("_version", layout).write
         writer.option(_MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
 
     def _release(self, newest: int) -> None:

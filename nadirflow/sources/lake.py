@@ -14,6 +14,10 @@ from nadirflow.sources.spans import TimeSpans
 
 _MESSAGE = ["partition_id", "msg_offset"]
 
+# A stream's batch spans a date or two, and is shuffled only to remove copies. A backlog of more
+# dates than this is also gathered by date, or every task would write a small file to each.
+_DATES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class MessageLake:
@@ -26,7 +30,7 @@ class MessageLake:
 
     def add(self, messages: DataFrame) -> None:
         """Land the messages that aren't there yet, so that a retry or a redelivery adds nothing."""
-        _land(messages.select(*ENVELOPE.names).distinct(), self.path, messages)
+        _land(messages.select(*ENVELOPE.names).dropDuplicates(_MESSAGE), self.path, messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All landed messages, with their `landing_date`."""
@@ -54,19 +58,17 @@ class Quarantine:
 
 def _land(distinct: DataFrame, path: str, delivered: DataFrame) -> None:
     """Copies of a message share its arrival time, so only the times of `delivered` are searched."""
-    spark, arrived, new = distinct.sparkSession, F.unix_seconds("broker_ts"), distinct
-    if landed := files.partitions_in(spark, path, "landing_date"):
-        spans = TimeSpans.of(delivered, arrived)
-        days = [f"{path}/landing_date={day}" for day in landed.intersection(spans.dates)]
-        stored = files.read_parquet(spark, ENVELOPE, days)
+    spark, arrived = distinct.sparkSession, F.unix_seconds("broker_ts")
+    spans, new = TimeSpans.of(delivered, arrived), distinct
+    if landed := files.partitions_in(spark, path, "landing_date").intersection(spans.dates):
+        stored = files.read_parquet(spark, ENVELOPE, [f"{path}/landing_date={d}" for d in landed])
         near = stored.where(spans.hold("broker_ts", as_timestamp=True))
         new = distinct.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
-    (
-        new.withColumn("landing_date", utc_date(arrived))
-        .hint("rebalance", "landing_date")
-        .sortWithinPartitions("landing_date", "broker_ts")
-        .write.parquet(path, mode="append", partitionBy="landing_date")
-    )
+    new = new.withColumn("landing_date", utc_date(arrived))
+    if len(spans.dates) > _DATES_PER_TASK:
+        new = new.hint("rebalance", "landing_date")
+    new = new.sortWithinPartitions("landing_date", "broker_ts")
+    new.write.parquet(path, mode="append", partitionBy="landing_date")
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -12,9 +12,6 @@ from pyspark.sql.types import StructType
 
 from nadirflow.functions.bits import WORD_BITS, bit, count_bits, set_bits, sum_once
 from nadirflow.functions.clock import floor_div, floor_to
-from nadirflow.operators.joins import BROADCAST_ROWS
-from nadirflow.sources.keyed import KeyedTable
-from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.workspace import cached
 from nadirflow.streaming.runner import LiveTable, Sink
 
@@ -33,7 +30,7 @@ class SeenReadings:
         first_second = floor_to("ts_unix", WORD_BITS).alias("first_second")
         mask = F.bit_or(bit(F.pmod("ts_unix", WORD_BITS))).alias("mask")
         masks = readings.groupBy("id", first_second).agg(mask)
-        stored = _matching(self._table, batch_id - 1, masks, self._KEYS)
+        stored = self._table.matching(masks, self._KEYS, batch_id - 1)
         masks = masks.join(stored.withColumnRenamed("mask", "before"), list(self._KEYS), "left")
         before = F.zeroifnull("before")
         masks = masks.withColumn("new", F.col("mask").bitwiseAND(F.bitwise_not(before)))
@@ -85,20 +82,10 @@ def keep_minute_totals(
         with cached(changed) as touched:
             mirror.upsert(changed, batch_id)
             if batch_id > 0:
-                touched = _matching(mirror, batch_id, changed, minute)
+                touched = mirror.matching(changed, minute)
             with cached(add_up(touched)) as revised:
                 table.upsert(revised, batch_id)
                 if on_change:
                     on_change(revised, batch_id)
 
     return LiveTable(sink.start(blocks, publish), table.read)
-
-
-def _matching(table: KeyedTable, version: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table that agree with some row of a batch in `keys`, of which one is a time."""
-    if version < 0:
-        return table.read(version)
-    spans, wanted = TimeSpans.of(batch, table.period[0]), batch.select(*keys)
-    if spans.rows <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    return table.read(version, spans, lambda stored: stored.join(wanted, list(keys), "left_semi"))

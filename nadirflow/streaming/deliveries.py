@@ -14,9 +14,8 @@ from nadirflow.analytics.messages import accepted, decode
 from nadirflow.analytics.polls import with_reading
 from nadirflow.constants import HOUR, STORABLE_SECONDS
 from nadirflow.functions.clock import MICROS, floor_to
-from nadirflow.operators.joins import broadcast_if_small
 from nadirflow.operators.series import Series
-from nadirflow.sources.spans import TimeSpans
+from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.workspace import cached
 from nadirflow.streaming.runner import LiveTable, Sink
 
@@ -35,17 +34,13 @@ def poll_deliveries(polls: DataFrame, messages: DataFrame, sink: Sink) -> LiveTa
     spark, asked = polls.sparkSession, _events(with_reading(polls), "polled_at", is_poll=True)
     sent = accepted(decode(messages)).withColumn("poll_id", F.lit(0))
     events = asked.union(_events(sent, "broker_ts", is_poll=False))
-    log = sink.table(spark, "delivery_events", events.schema, events.columns)
+    log = sink.table(spark, "delivery_events", events.schema, events.columns, ("slot", "slot"))
     table = sink.table(spark, "poll_deliveries", StructType.fromDDL(_SCHEMA), ["poll_id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            log.upsert(batch.distinct(), batch_id)
-            table.upsert(_match(log.read()), batch_id)
-            return
         with cached(batch.distinct()) as new:
             log.upsert(new, batch_id)
-            table.upsert(_match(_affected(log.read(), new)), batch_id)
+            table.upsert(_match(_affected(log, new) if batch_id else new), batch_id)
 
     return LiveTable(sink.start(events, revise), table.read)
 
@@ -61,7 +56,7 @@ def _events(readings: DataFrame, time: str, is_poll: bool) -> DataFrame:
     )
 
 
-def _affected(log: DataFrame, new: DataFrame) -> DataFrame:
+def _affected(log: KeyedTable, new: DataFrame) -> DataFrame:
     """The polls in a new event's slot and the one before, with every message in their reach."""
     shifts = [(-1, True), (0, True), (-1, False), (0, False), (1, False)]
     places = (
@@ -69,8 +64,7 @@ def _affected(log: DataFrame, new: DataFrame) -> DataFrame:
         for shift, is_poll in shifts
     )
     wanted = new.select("id", "ts_unix", F.inline(F.array(*places))).toDF(*_PLACE)
-    near = log.where(TimeSpans.of(wanted, "slot").hold("slot"))
-    return near.join(broadcast_if_small(wanted.distinct()), _PLACE, "left_semi")
+    return log.matching(wanted, _PLACE)
 
 
 def _match(events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from nadirflow.jobs import archive, backlog, maintenance, publishing, reporting
 from nadirflow.plans import sql
 from nadirflow.sources import leases
 from nadirflow.sources.database import PositionDatabase
-from nadirflow.sources.lake import Quarantine
+from nadirflow.sources.lake import MessageLake, Quarantine
 from nadirflow.sources.positions import PositionTable
 from nadirflow.sources.tables import MESSAGES, POLLS, POSITIONS
 from nadirflow.sources.topics import FolderTopic
@@ -259,6 +259,14 @@ def test_accepted_and_quarantined_messages_together_are_all_messages(spark, awkw
     assert_same_table(both, messages.distinct())
 
 
+def test_a_batch_is_shuffled_once_on_its_way_into_the_lake(spark, tmp_path):
+    lake = MessageLake(str(tmp_path))
+    lake.add(frame(spark, MESSAGES, [message(0, b"landed")]))
+    with metered(spark) as work:
+        lake.add(frame(spark, MESSAGES, [message(offset, b"landed") for offset in range(500)]))
+    assert work.rows_shuffled < 550 and work.rows_written == 499
+
+
 def test_publishing_polls_again_only_makes_copies(spark, awkward_dir, tmp_path):
     polls, topic = POLLS.read(spark, awkward_dir), FolderTopic(f"{tmp_path}/topic")
     for _ in range(2):
