@@ -34,17 +34,12 @@ def text_counts(text: Column) -> Column:
     `n_repeat_words` counts the words within windows of three that occur more than once. Words and
     lines are compared by 64-bit hash, within one text only.
     """
+    return F.arrow_udf(count_texts, ", ".join(f"{name} long" for name in COUNTS))(text)
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
-    def count_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count(Words(texts[part])) for part in text_portions(texts)])
 
-    return count_texts(text)
-
-
-def share(counts: Column, part: str, whole: str) -> Column:
-    """The ratio of two of the counts, or 0 if the second is 0."""
-    return counts[part] / F.greatest(counts[whole], F.lit(1))
+def count_texts(texts: pa.Array) -> pa.Array:
+    """`text_counts` for the texts of one batch."""
+    return pa.concat_arrays([_count(Words(texts[part])) for part in text_portions(texts)])
 
 
 def _count(words: Words) -> pa.StructArray:

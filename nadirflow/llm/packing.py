@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from nadirflow.llm.arranging import number_within
 from nadirflow.llm.configurations import Configuration, plan_packing
-from nadirflow.llm.tokenizing import BatchTokenizer
+from nadirflow.llm.tokenizing import BYTES_AT_ONCE, BatchTokenizer
+from nadirflow.llm.words import use_small_batches
 from nadirflow.operators.joins import join_dimension
 from nadirflow.sources.workspace import materialize
 
@@ -86,7 +87,7 @@ def _cut(
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = None
-        for batch in batches:
+        for batch in _gathered(batches):
             tokenizer = tokenizer or BatchTokenizer(definition.value)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
                 ids = np.append(ids, end_id).astype("<i4")
@@ -99,11 +100,25 @@ def _cut(
         pieces = pieces_of(batches)
         while rows := list(islice(pieces, _PIECES_AT_ONCE)):
             yield pa.record_batch(list(map(pa.array, zip(*rows), _PIECE_TYPES)), names)
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(documents.sparkSession)
     pieces = documents.select("doc_id", "text").mapInArrow(cut, _PIECE)
     return pieces if with_ids else pieces.drop("ids")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches as large as the tokenizer takes at once."""
+    held = []
+    for batch in batches:
+        if held and sum(other.nbytes for other in held) + batch.nbytes > BYTES_AT_ONCE:
+            gathered, held = pa.concat_batches(held), []
+            yield gathered
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _runs(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
     """One row for each length of each configuration: which of its pieces go there, and where."""
     rows, numbers, sequence = [], Counter(), 0

@@ -6,17 +6,18 @@ its labelled rows, Spark adds those up, and only the totals are collected and so
 are kept per fold, so that calibration sees each row scored by a model that wasn't fitted on it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nadirflow.llm.measures import share, text_counts
+from nadirflow.llm.measures import count_texts
 from nadirflow.llm.summing import matrix_of, sum_over_partitions
 from nadirflow.llm.tables import agreed_labels
+from nadirflow.llm.words import use_small_batches
 from nadirflow.sources.workspace import materialize
 
 KEEP_FROM = 0.3
@@ -70,34 +71,43 @@ class QualityModel:
     knots: np.ndarray
     probabilities: np.ndarray
 
-    def score(self, statistics: Column) -> Column:
-        """The probability of good quality, given `text_statistics`; 0 for a text without words."""
+    def predict(self, points: np.ndarray) -> np.ndarray:
+        """The probability of good quality for each row of statistics; 0 for a wordless text."""
+        ridge = np.hstack([self.features(points[few]) @ self.weights for few in _parts(points)])
+        calibrated = np.interp(np.round(ridge, 9), self.knots, self.probabilities)
+        return np.where(points[:, 0] > 0, calibrated, 0.0)
+
+    def score(self, described: DataFrame) -> DataFrame:
+        """The (doc_id, score) of each row of `describe`."""
 
         @F.arrow_udf("double")
-        def quality(rows: pa.Array) -> pa.Array:
-            points = matrix_of(rows, _DIMENSIONS)
-            ridge = np.round(self.features(points) @ self.weights, 9)
-            calibrated = np.interp(ridge, self.knots, self.probabilities)
-            return pa.array(np.where(points[:, 0] > 0, calibrated, 0.0))
+        def quality(statistics: pa.Array) -> pa.Array:
+            return pa.array(self.predict(matrix_of(statistics, _DIMENSIONS)))
 
-        return quality(statistics)
+        return described.select("doc_id", quality("statistics").alias("score"))
 
     def keep(self, documents: DataFrame, threshold: float = KEEP_FROM) -> DataFrame:
         """The documents that score at least `threshold`, with all their columns. No shuffle."""
-        return documents.where(self.score(text_statistics(F.col("text"))) >= threshold)
 
+        @F.arrow_udf("double")
+        def quality(texts: pa.Array) -> pa.Array:
+            return pa.array(self.predict(_statistics(texts)))
 
-def text_statistics(text: Column) -> Column:
-    """A text's statistics as an array of doubles; all are 0 for a null or blank text."""
-    counts = text_counts(text)
-    values = [counts["n_words"], *(share(counts, *ratio) for ratio in _RATIOS)]
-    return F.array(*map(F.log1p, values))
+        use_small_batches(documents.sparkSession)
+        return documents.where(quality("text") >= threshold)
 
 
 def describe(documents: DataFrame) -> DataFrame:
     """The (doc_id, statistics) of documents, computed once for both fitting and scoring."""
-    statistics = text_statistics(F.col("text")).alias("statistics")
-    return materialize(documents.select("doc_id", statistics), "text_statistics")
+
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array) -> pa.Array:
+        offsets = _DIMENSIONS * np.arange(len(texts) + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, _statistics(texts).ravel())
+
+    use_small_batches(documents.sparkSession)
+    described = documents.select("doc_id", statistics("text").alias("statistics"))
+    return materialize(described, "text_statistics")
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,8 +118,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Other columns are ignored, and an empty table gives an empty result.
     """
     described = describe(documents)
-    model = fit(described, labels)
-    return described.select("doc_id", model.score(F.col("statistics")).alias("score"))
+    return fit(described, labels).score(described)
 
 
 def fit(
@@ -160,10 +169,20 @@ def isotonic(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(size, total / weight) for total, weight, size in pools])
 
 
+def _statistics(texts: pa.Array) -> np.ndarray:
+    """A row of statistics for each text; all are 0 for a null or blank one."""
+    counts = pa.RecordBatch.from_struct_array(count_texts(texts))
+    ratios = (np.divide(counts[part], np.maximum(counts[whole], 1)) for part, whole in _RATIOS)
+    return np.log1p(np.column_stack([counts["n_words"], *ratios]))
+
+
+def _parts(rows: Sized) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE))
+
+
 def _examples(batch: pa.RecordBatch, features: FourierFeatures) -> Iterator[tuple[np.ndarray, ...]]:
     """The features, labels and folds of a batch, a bounded number of rows at a time."""
-    for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-        part = batch.slice(start, _ROWS_AT_ONCE)
+    for part in (batch[few] for few in _parts(batch)):
         mapped = features(matrix_of(part["statistics"], _DIMENSIONS))
         yield mapped, part["label"].to_numpy(), part["fold"].to_numpy()
 

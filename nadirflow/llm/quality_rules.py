@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from nadirflow.functions.evaluation import evaluate_once
 from nadirflow.llm import quantiles
-from nadirflow.llm.measures import share, text_counts
+from nadirflow.llm.measures import text_counts
+from nadirflow.llm.words import use_small_batches
 from nadirflow.operators.joins import join_dimension
 from nadirflow.sources.workspace import checkpoint, materialize
 
@@ -87,6 +88,7 @@ class QualityRules:
 
     @staticmethod
     def _measure(documents: DataFrame) -> DataFrame:
+        use_small_batches(documents.sparkSession)
         counts = text_counts(F.col("text")).alias("counts")
         return materialize(documents.select("doc_id", "lang", "source", counts), "text_counts")
 
@@ -140,7 +142,7 @@ def _key(*columns: str) -> Column:
 
 
 def _statistic(rule: Rule) -> Column:
-    return share(F.col("counts"), rule.part, rule.whole)
+    return F.col("counts")[rule.part] / F.greatest(F.col("counts")[rule.whole], F.lit(1))
 
 
 def _base_failed() -> Column:

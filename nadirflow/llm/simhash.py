@@ -16,6 +16,7 @@ from nadirflow.llm.arranging import look_up
 from nadirflow.llm.components import connected_components
 from nadirflow.llm.pigeonhole import near_links
 from nadirflow.llm.tables import identity
+from nadirflow.llm.words import use_small_batches
 from nadirflow.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -83,6 +84,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _printed(documents: DataFrame, shingle_words: int) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     return materialize(documents.select("doc_id", identity(), fingerprint), "simhashes")
 

@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nadirflow.llm.tables import identity
-from nadirflow.llm.words import Words, hash_runs, mix, offsets_of, ranges, run_sums, text_batches
+from nadirflow.llm.words import (
+    Words,
+    hash_runs,
+    mix,
+    offsets_of,
+    ranges,
+    run_sums,
+    text_batches,
+    use_small_batches,
+)
 from nadirflow.operators.joins import join_dimension
 from nadirflow.sources.workspace import checkpoint
 
@@ -54,6 +63,7 @@ class TemplateTree:
                 owners = part["identity"].take(lines["owner"])
                 yield lines.drop_columns(["owner", "codes"]).append_column("identity", owners)
 
+        use_small_batches(documents.sparkSession)
         texts = documents.select(identity(), "text")
         key = texts.schema["identity"].dataType.simpleString()
         schema = f"line_number int, leaf long, line_key long, identity {key}"

@@ -14,7 +14,9 @@ from tokenizers import AddedToken, Tokenizer
 from nadirflow.llm.vocabulary import byte_symbols
 from nadirflow.llm.words import offsets_of, portions, ranges, text_portions
 
-_BYTES_AT_ONCE = 32 << 20
+# The more text is encoded together, the more of its stretches are repeats.
+BYTES_AT_ONCE = 16 << 20
+
 _SCANNED_BYTES_AT_ONCE = 1 << 18
 _STRETCHES_AT_ONCE = 50_000
 _ENCODED_BYTES_AT_ONCE = 50_000
@@ -52,7 +54,7 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; a null text has none."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        for part in text_portions(texts, _BYTES_AT_ONCE):
+        for part in text_portions(texts, BYTES_AT_ONCE):
             stretches, firsts = self._cut(texts[part])
             ids, offsets, lengths = self._encode_all(stretches.dictionary)
             numbers = stretches.indices.to_numpy()

@@ -8,10 +8,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # The same definition of a word, for Spark's regular expressions.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _SLICE_BYTES = 1 << 20
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -19,6 +21,16 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session sets a size.
+
+    By default a batch of texts is tens of megabytes, of which the JVM and Python each keep several
+    copies outside Spark's own accounting. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by their total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
