@@ -120,6 +120,7 @@ def _place_groups(measured: DataFrame, n_shards: int, lane_groups: int) -> DataF
     np.add.at(loads, heavy_shards, heavy_sizes)
     room = np.column_stack([_room_below_level(load) for load in loads.T])
     shares = _fraction(room, room.sum(axis=0))
+    pass_groups = n_shards * _GROUPS_PER_SHARD_AND_PASS
 
     def place_lanes(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes = np.column_stack([batch[name].to_numpy() for name in _WEIGHTS])
@@ -127,12 +128,12 @@ def _place_groups(measured: DataFrame, n_shards: int, lane_groups: int) -> DataF
         for number, lane in zip(batch["lane"].to_numpy()[starts], np.split(sizes, starts[1:])):
             # Each lane starts at another shard, so that their rounding errors don't add up.
             turned = np.roll(np.arange(n_shards, dtype=np.int32), -number)
-            n_passes = max(1, len(lane) // (n_shards * _GROUPS_PER_SHARD_AND_PASS))
+            n_passes = max(1, len(lane) // pass_groups)
             shards.append(turned[place(lane, shares[turned] * lane.sum(axis=0), n_passes)])
         return batch.select(["text_digest"]).append_column("shard", pa.array(np.hstack(shards)))
 
     schema = "text_digest binary, shard int"
-    lane = F.pmod(F.xxhash64("text_digest"), max(1, -(-count // lane_groups)))
+    lane = F.pmod(F.xxhash64("text_digest"), max(1, -(-count // max(lane_groups, pass_groups))))
     light = groups.where(~is_heavy).withColumn("lane", lane)
     placed = map_groups(light, ["lane"], ["text_digest"], place_lanes, schema)
     digests = pa.array([group.text_digest for group in heavy], pa.binary())
