@@ -19,7 +19,7 @@ from nadirflow.sources.workspace import materialize
 LANE_GROUPS = 4096
 
 # The dimensions, with the weights that decide among them when not all can be balanced.
-_WEIGHTS = {"size": 4.0, "tokens": 1.0, "rows": 0.25}
+_WEIGHTS = {"size": 128.0, "tokens": 16.0, "rows": 1.0}
 # A group is heavy if it fills over 1/64 of a shard in some dimension. So there are fewer than
 # 3 * 64 heavy groups for each shard, whatever the size of the corpus.
 _HEAVY_SHARE = 1 / 64
