@@ -62,9 +62,10 @@ class PositionTable:
         if self.exists():
             if not replace:
                 return self
-            if self._is_corrected():
+            tables = self._tables()
+            if self.name not in tables:
                 self.spark.sql(f"DROP VIEW {self.name}")
-            for table in (self._rows(), self._corrections, self._stray_keys):
+            for table in (*tables, self._stray_keys):
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self._define()
         return self
@@ -183,7 +184,9 @@ class PositionTable:
         )
 
     def _is_corrected(self) -> bool:
-        return self.spark.catalog.tableExists(self._corrections)
+        catalog = self.spark.catalog
+        has_corrections = catalog.tableExists(self._corrections)
+        return has_corrections and catalog.getTable(self.name).tableType == "VIEW"
 
     def _tables(self) -> list[str]:
         return [f"{self.name}_rows", self._corrections] if self._is_corrected() else [self.name]

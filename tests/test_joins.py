@@ -29,7 +29,9 @@ def test_spread_join_equals_a_plain_join(spark, max_rows):
     lookup = rows.where("key > 1").groupBy("key").count()
     with overridden(spark, {TASK_ROWS_SETTING: "10"}):
         spread = join_spread(rows, lookup, ["key"], max_rows)
+        outer = join_spread(rows, lookup, ["key"], max_rows, "left")
     assert rows_of(spread) == rows_of(rows.join(lookup, "key"))
+    assert rows_of(outer) == rows_of(rows.join(lookup, "key", "left"))
 
 
 def test_points_find_the_least_range_that_holds_them(spark):
