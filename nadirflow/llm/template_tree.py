@@ -42,7 +42,8 @@ class TemplateTree:
     """A tree that branches on `leading_tokens` tokens.
 
     A line fits a template if they agree in `similarity_percent` of the positions, in at least one
-    beyond the leading ones, and in at least one word. Lines of nothing but numbers are literal.
+    beyond the leading ones, and in at least one word. Besides its numbers, a template has at most
+    `variable_words` variable fields. Lines of nothing but numbers are literal.
 
     No task compares more than about `leaf_lines` different lines. The lines of a fuller leaf are
     cut into one stripe more than they may have differences, and go to one cell for each stripe. Two
@@ -52,6 +53,7 @@ class TemplateTree:
 
     leading_tokens: int = 2
     similarity_percent: int = 60
+    variable_words: int = 7
     leaf_lines: int = 5000
 
     def lines(self, documents: DataFrame) -> DataFrame:
@@ -141,9 +143,10 @@ class TemplateTree:
 
         size = F.expr(f"length(codes) div {_CODE_BYTES}")
         free = size - self.leading_tokens
-        needed = F.least(F.floor(size * (100 - self.similarity_percent) / 100) + 1, free)
+        dissimilar = F.floor(size * (100 - self.similarity_percent) / 100)
+        differences = F.least(dissimilar, free - 1, F.lit(self.variable_words))
         rows = join_dimension(coded, full, ["leaf"], "left")
-        stripes = F.when(F.col("lines").isNotNull(), needed)
+        stripes = F.when(F.col("lines").isNotNull(), differences + 1)
         rows = rows.withColumn("stripe", F.explode_outer(F.sequence(F.lit(0), stripes - 1)))
         start, end = (F.floor((F.col("stripe") + edge) * free / stripes) for edge in (0, 1))
         first_byte = (self.leading_tokens + start) * _CODE_BYTES + 1
@@ -175,7 +178,8 @@ class TemplateTree:
     def _cluster(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The templates of equally long lines of token codes, and the number of each line's."""
         size = lines.shape[1]
-        needed = max(-(-size * self.similarity_percent // 100), min(size, self.leading_tokens + 1))
+        dissimilar, free = size * (100 - self.similarity_percent) // 100, size - self.leading_tokens
+        needed = size - max(min(dissimilar, free - 1, self.variable_words), 0)
         templates, chosen, count = lines.copy(), np.zeros(len(lines), dtype=int), 1
         for number, line in enumerate(lines[1:], 1):
             agrees = templates[:count] == line

@@ -36,6 +36,19 @@ def test_recurring_templates_go_and_prose_stays_also_in_overfull_leaves(spark, l
     ]
 
 
+def test_rare_templates_are_found_alike_in_a_leaf_of_any_size(spark):
+    rng, rows = random.Random(28), []
+    for family in range(120):
+        line, varying = ["In", "the", *words(rng, 28)], rng.sample(range(2, 30), family % 10)
+        for copy in range(3):
+            varied = (word + "x" * copy * (at in varying) for at, word in enumerate(line))
+            rows.append((3 * family + copy, " ".join(varied)))
+    expected = [(n, [0] if n % 3 and n // 3 % 10 <= 7 else []) for n, _ in rows]
+    for leaf_lines in (5000, 50):
+        report = LineDedup(tree=TemplateTree(leaf_lines=leaf_lines)).report(documents(spark, rows))
+        assert rows_of(report, "doc_id", "dropped_lines") == expected
+
+
 def test_only_what_recurs_across_documents_is_dropped(spark):
     rows = [(1, "again\nagain\nagain\nagain"), (2, "twice"), (2, "twice"), (3, "twice")]
     rows += [(n, f"{n} {n * 7} {n * n}\nOf the {'x' * n}") for n in range(4, 9)]
