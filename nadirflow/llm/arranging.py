@@ -1,5 +1,6 @@
 """Lookups and numbering that never put a whole group into one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,6 @@ from nadirflow.operators.joins import join_spread
 
 # Lookups that grow with the corpus are broadcast only while they have this few rows.
 _BROADCAST_ROWS = 20_000
-_NUMBERING_BUCKETS = 4096
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -21,9 +21,11 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     """Number the rows of each group from 0 without gaps, in an order that `identity` alone fixes.
 
     Each group is hashed into buckets, which are numbered apart and shifted by the sizes of the
-    buckets before them. `rows` is read twice, so it should be saved; `group` must not be null.
+    buckets before them. Both steps see about the square root of all rows at once. `rows` is read
+    several times, so it should be saved; `group` must not be null.
     """
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), _NUMBERING_BUCKETS))
+    buckets = math.isqrt(rows.count()) + 1
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), buckets))
     sizes = rows.groupBy(group, "_bucket").agg(F.count("*").alias("_size"))
     through = F.sum("_size").over(Window.partitionBy(group).orderBy("_bucket"))
     shifts = sizes.select(group, "_bucket", (through - F.col("_size")).alias("_shift"))
