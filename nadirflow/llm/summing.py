@@ -20,7 +20,7 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Let every task `add` its batches into an array of zeros, and return the sum of the arrays.
 
-    The arrays are cut into blocks and added up in a shuffle. So the driver receives one array,
+    The arrays are cut into blocks and added up in a shuffle. So only one array is collected,
     however many tasks there are.
     """
     size = int(np.prod(shape))
