@@ -35,7 +35,7 @@ class TimeSpans:
     def of(cls, rows: DataFrame, second: Column | str = "ts_unix") -> Self:
         """Measure rows by their epoch `second`, leaving out the widest gaps between their hours.
 
-        One task reduces the hours' summaries, so only the days and those gaps reach the driver.
+        One task reduces the hours' summaries, so only the days and those gaps are collected.
         """
         hours = rows.groupBy(floor_div(second, HOUR)).agg(
             F.min(second).alias("low"), F.max(second).alias("high"), F.count("*").alias("rows")
