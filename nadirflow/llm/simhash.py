@@ -64,12 +64,14 @@ def drop_near_duplicates(
     Among rows that tie, because doc_id is repeated or null, the choice is still the same each time.
     """
     printed = _printed(documents, shingle_words)
-    leaders = _classes(printed, max_distance).where("leads").selectExpr("first AS identity")
-    rows = documents.select(F.struct("*").alias("row"), identity())
-    # Spark drops all but the first of a row's repeats in every task, before it shuffles.
-    repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
-    once = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return once.join(leaders.hint("merge"), "identity", "left_semi").select("row.*")
+    leaders = _classes(printed, max_distance).where("leads").select("first.*")
+    rows = documents.select(F.struct("*").alias("row"), identity()).select("row", "identity.*")
+    # Spark drops all but the first of a row's repeats in every task, before it shuffles. The join
+    # has the same keys, so the texts are shuffled only once.
+    others = F.to_json(F.col("row").dropFields("text"))
+    repeat_no = F.row_number().over(Window.partitionBy(*leaders.columns).orderBy(others))
+    once = rows.withColumn("repeat", repeat_no).where("repeat = 1")
+    return once.join(leaders.hint("merge"), leaders.columns, "left_semi").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
