@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nadirflow.llm.transducer import Decoder, Encoder
 from nadirflow.llm.vocabulary import Vocabulary
-from nadirflow.llm.words import text_batches
+from nadirflow.llm.words import text_batches, use_small_batches
 
 _CHARACTERS_AT_ONCE = 1 << 16
 _IDS_AT_ONCE = 1 << 16
@@ -63,6 +63,7 @@ class BytePairCodec:
                     made["decoded"] = [_decode(ids, decoder) for ids in made["ids"]]
                 yield pa.record_batch({"doc_id": part["doc_id"]} | {n: made[n] for n in names})
 
+        use_small_batches(rows.sparkSession)
         selected = rows.select(F.col("doc_id").cast("long"), given)
         return selected.mapInArrow(transduce, f"doc_id long, {wanted}")
 
