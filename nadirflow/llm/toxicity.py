@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nadirflow.llm.recurrent import Weights, sigmoid
 from nadirflow.llm.tables import agreed_labels
 from nadirflow.llm.toxicity_model import Lexicon, Reading, plain_words, train, untrained_weights
-from nadirflow.llm.words import mix, text_batches, text_portions
+from nadirflow.llm.words import mix, text_batches, text_portions, use_small_batches
 from nadirflow.sources.workspace import materialize
 
 _COPY_SHINGLE_WORDS = 5
@@ -48,6 +48,7 @@ class ToxicityModel:
                 columns = [part["doc_id"], *shared.value.score_texts(part["text"])]
                 yield pa.record_batch(columns, ["doc_id", "score", "worst_window"])
 
+        use_small_batches(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         return texts.mapInArrow(score_batches, "doc_id long, score double, worst_window long")
 
@@ -84,6 +85,7 @@ class ToxicityTrainer:
         Copies and near copies count once. Without both classes nothing can be learned, and every
         text with words gets the smoothed toxic share of the labels, which is 1/3 without any.
         """
+        use_small_batches(documents.sparkSession)
         sample = self._sample(documents, labels)
         sizes = {0: 0, 1: 0} | dict(sample.groupBy("label").count().collect())
         lexicon = self._lexicon(sample)
