@@ -104,7 +104,11 @@ class ToxicityTrainer:
         return ToxicityModel(lexicon, weights)
 
     def _sample(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
-        chosen = agreed_labels(labels).orderBy(F.xxhash64("doc_id")).limit(self.sample_documents)
+        # Far higher hashes than the sample needs are dropped first, so that few rows are ranked.
+        known, rank = agreed_labels(labels), F.xxhash64("doc_id")
+        share = (2 * self.sample_documents + 100) / max(known.count(), 1)
+        near = known.where(rank / 2.0**64 + 0.5 <= share)
+        chosen = near.orderBy(rank).limit(self.sample_documents)
         labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         first = F.min(F.struct("doc_id", "text")).alias("first")
         distinct = labelled.groupBy("label", _copy_key(F.col("text")).alias("key")).agg(first)

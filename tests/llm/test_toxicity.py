@@ -70,6 +70,15 @@ def test_too_few_labels_give_a_constant_score(spark, known, score):
     assert [value for value, in rows_of(scored, "score")] == pytest.approx([score, score])
 
 
+def test_training_keeps_to_its_bounds(spark):
+    rng = random.Random(29)
+    table = documents(spark, [(n, " ".join(words(rng, 30))) for n in range(600)])
+    trainer = ToxicityTrainer(sample_documents=80, lexicon_words=5, network_bytes=4000)
+    sample = trainer._sample(table, labels(spark, [(n, n % 2) for n in range(600)]))
+    assert sample.count() == 80 and len(trainer._lexicon(sample).hashes) == 5 + 1
+    assert 3000 < sum(len(text.as_buffer()) for text in trainer._examples(sample)["text"]) <= 4000
+
+
 def test_gradients_equal_finite_differences():
     texts, targets = pa.array(["aa bb aa cc dd", "cc ee", "bb " * 64]), np.array([1, 0, 1])
     known = np.append(np.sort(plain_words(pa.array(["aa bb"])).hashes()), np.uint64(2**64 - 1))
