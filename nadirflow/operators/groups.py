@@ -50,6 +50,12 @@ def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The index of each group's first row in a sorted, non-empty batch."""
     starts = np.zeros(batch.num_rows, dtype=bool)
     starts[0] = True
-    for key in keys:
-        starts[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    for values in (field for key in keys for field in _plain_fields(batch[key])):
+        starts[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
     return np.flatnonzero(starts)
+
+
+def _plain_fields(column: pa.Array) -> list[pa.Array]:
+    if not pa.types.is_struct(column.type):
+        return [column]
+    return [field for member in column.flatten() for field in _plain_fields(member)]
