@@ -20,7 +20,8 @@ _DEFAULT_GRACE_SECONDS = 1800
 
 _VERSIONS_PER_FOLDER = 1000
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_BOOKKEEPING = ("_deleted", "_version")
+# `_unprecedented` marks a change whose key is known to have had no row before it.
+_BOOKKEEPING = {"_deleted": "boolean", "_unprecedented": "boolean", "_version": "long"}
 _BLOCK = "days"
 # Small pages let a lookup by time skip nearly all of a file.
 _PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
@@ -103,32 +104,21 @@ class KeyedTable:
 
         The version must be the next, or the newest again.
         """
-        last = self.last_version()
-        if version not in (last, last + 1):
-            raise ValueError(f"{self.path} is at version {last} and can't take version {version}")
-        changes = rows.select(
-            *self.schema.names,
-            (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
-            F.lit(version).cast("long").alias("_version"),
-        )
-        folded = [part for part in self._parts(version - 1) if part > version - self._span(version)]
-        if folded:
-            changes = last_per(changes.union(self._changes(folded)), self.keys, ["_version"])
-        if self._span(version) > version:
-            # Nothing older is left for a deletion to hide.
-            changes = changes.where(~F.col("_deleted"))
-        self._write(changes, version)
-        self._release(version)
+        self._commit(rows, version, F.lit(False) if delete_if is None else delete_if, F.lit(False))
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
-        """Put `new` in the place of the stored rows `old`, writing only what differs."""
+        """Put `new` in the place of the stored rows `old`, writing only what differs.
+
+        No other stored row may have the key of a new one.
+        """
         if version == 0:
             self.upsert(new, version)
             return
         columns = self.schema.names
         both = new.select(*columns, F.lit(1).alias("_side")).union(old.select(*columns, F.lit(-1)))
         different = both.groupBy(*columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
-        self.upsert(last_per(different, self.keys, ["_side"]), version, F.col("_side") < 0)
+        changes = self._latest(different, "_side", F.min("_side") > 0)
+        self._commit(changes, version, F.col("_side") < 0, F.col("_unprecedented"))
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither readers nor a repeated upsert need, and that may be expired."""
@@ -140,6 +130,29 @@ class KeyedTable:
             if version < last and version not in self._needed(last)
         ]
 
+    def _commit(self, rows: DataFrame, version: int, deleted: Column, is_first: Column) -> None:
+        last = self.last_version()
+        if version not in (last, last + 1):
+            raise ValueError(f"{self.path} is at version {last} and can't take version {version}")
+        changes = rows.select(*self.schema.names, deleted, is_first, F.lit(version).cast("long"))
+        changes = changes.toDF(*self.schema.names, *_BOOKKEEPING)
+        folded = [part for part in self._parts(version - 1) if part > version - self._span(version)]
+        if folded:
+            was_first = F.min_by("_unprecedented", "_version").eqNullSafe(True)
+            changes = self._latest(changes.union(self._changes(folded)), "_version", was_first)
+        # A deletion is kept only while an older folder may hold a row for it to hide.
+        hides_nothing = F.col("_unprecedented") | (self._span(version) > version)
+        needed = changes.where(~(F.col("_deleted") & hides_nothing))
+        self._write(needed.select(*self.schema.names, *_BOOKKEEPING), version)
+        self._release(version)
+
+    def _latest(self, changes: DataFrame, order: str, unprecedented: Column) -> DataFrame:
+        row = F.struct(*changes.drop(*self.keys, "_unprecedented").columns)
+        per_key = changes.groupBy(*self.keys).agg(
+            F.max_by(row, order).alias("_row"), unprecedented.alias("_unprecedented")
+        )
+        return per_key.select(*self.keys, "_row.*", "_unprecedented")
+
     def _write(self, changes: DataFrame, version: int) -> None:
         # Adaptive execution sizes the files. A stateful stream has that turned off, so the plan
         # starts in this table's own session.
@@ -182,7 +195,9 @@ class KeyedTable:
             version -= self._span(version)
 
     def _changes(self, parts: list[int], during: TimeSpans | None = None) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
+        stored = StructType(list(self.schema))
+        for name, kind in _BOOKKEEPING.items():
+            stored.add(name, kind)
         folders = [self._folder(part) for part in parts]
         if self.period:
             folders = [

@@ -144,7 +144,8 @@ def _reopened(
 
 def _linked_sessions(spark: SparkSession, sink: Sink) -> KeyedTable:
     schema = StructType.fromDDL(f"{_SESSION_SCHEMA}, {_LINK_SCHEMA}")
-    return sink.table(spark, "linked_sessions", schema, [*_LINKS, "id"], _LINKS)
+    # With its end among the keys, a search for due sessions narrows them before versions merge.
+    return sink.table(spark, "linked_sessions", schema, [*_LINKS, "id", "session_end"], _LINKS)
 
 
 @contextmanager

@@ -90,3 +90,19 @@ def test_a_time_finds_exactly_the_rows_whose_period_holds_it(spark, tmp_path):
     for second in (5, *starts[:4]):
         holding = table.read().where(f"{second} BETWEEN nvl(start, -1e9) AND nvl(until, 1e9)")
         assert rows_of(table.read(during=TimeSpans.between(second, second))) == rows_of(holding)
+
+
+def test_a_row_that_came_and_went_leaves_no_trace_in_a_fold(spark, table):
+    for version in range(6):
+        table.replace(table.read(), pairs(spark, {version: 0, 99: version}), version)
+    folded = spark.read.parquet(f"{table.path}/0/5")
+    assert rows_of(folded, "key", "_deleted") == [(2, True), (5, False), (99, False)]
+    assert rows_of(table.read()) == [(5, 0), (99, 5)]
+
+
+def test_every_replacement_reads_back_whatever_was_folded(spark, table):
+    rng = random.Random(3)
+    for version in range(16):
+        content = {key: rng.randrange(2) for key in rng.sample(range(30), 15)}
+        table.replace(table.read(), pairs(spark, content), version)
+        assert dict(rows_of(table.read())) == content

@@ -2,13 +2,15 @@
 
 import dataclasses
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nadirflow.plans import sql
-from nadirflow.sources.keyed import KeyedTable
+from nadirflow.session import overridden
+from nadirflow.sources.keyed import GRACE_SETTING, KeyedTable
 from nadirflow.sources.tables import BANDS, MESSAGES, POLLS, POSITIONS, SITES
 from nadirflow.sources.world import world_bands
 from nadirflow.streaming import deliveries, sequences, transport, vehicles
@@ -45,6 +47,13 @@ class CrashingSink(Sink):
         return super().start(stream, write_then_die)
 
 
+class FoldingSink(Sink):
+    """Merges the versions of its tables at every second batch."""
+
+    def table(self, *description):
+        return dataclasses.replace(super().table(*description), fold=2)
+
+
 def inputs(spark, folder, tables):
     return [
         table.read(spark, folder) if table in (BANDS, SITES) else table.stream(spark, folder, 1)
@@ -105,6 +114,17 @@ def test_a_fresh_and_a_late_row_cost_the_same_after_ten_times_the_history(spark,
     assert long.rows_shuffled <= 1.2 * short.rows_shuffled + 10
 
 
+@pytest.mark.parametrize("name", ["stream_region_entries", "stream_sessions", "stream_throughput"])
+def test_folding_and_releasing_versions_changes_nothing(spark, tmp_path, name):
+    folder = write_tables(tmp_path, awkward.tables(), files=7)
+    (job, *tables), sink = JOBS[name], FoldingSink.in_workspace(spark, "folding")
+    with overridden(spark, {GRACE_SETTING: "0"}):
+        result = job(*inputs(spark, folder, tables), sink).final()
+    assert_same_table(result, run_sql(sql.statements()[name], folder))
+    for table in Path(sink.target).iterdir():
+        assert KeyedTable.open(spark, str(table)).superseded_folders() == []
+
+
 def test_the_written_table_holds_exactly_the_alerts_that_are_due(spark, awkward_dir, sink):
     sequences.stale_alerts(POSITIONS.stream(spark, awkward_dir, 2), sink, NOW).final()
     written = KeyedTable.open(spark, f"{sink.target}/stale_alerts").read()
