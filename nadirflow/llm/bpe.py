@@ -39,7 +39,7 @@ class BytePairCodec:
         return self._transduce(documents, "text", "ids binary")
 
     def decode(self, encoded: DataFrame, readable: bool = False) -> DataFrame:
-        """From (doc_id, ids) to (doc_id, decoded): tokens between spaces, or `readable` words."""
+        """From (doc_id, ids) to (doc_id, decoded). For `readable`, see `Vocabulary.decoder`."""
         return self._transduce(encoded, "ids", "decoded string", readable)
 
     def round_trip(self, documents: DataFrame, readable: bool = False) -> DataFrame:

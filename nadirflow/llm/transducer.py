@@ -114,7 +114,7 @@ class _WordMemory(dict):
 
 @dataclass(frozen=True)
 class WordSplitter:
-    """A pattern for words, of which all longer than `margin` are runs of one class of characters.
+    """A pattern for words, of which those over `margin` end in a run of one class of character.
 
     `basic` is the same pattern for texts within the Basic Multilingual Plane, and much faster.
     """

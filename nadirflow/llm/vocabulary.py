@@ -22,24 +22,22 @@ from nadirflow.llm.transducer import (
     whole_characters,
 )
 
-# The word pattern of tokenizers that mark word ends and drop white space.
+# The word patterns of tokenizers that drop white space, and of those that keep every byte.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SUPPORTED_STEPS = (
-    [
+_LOSSLESS_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+)
+# For each pattern, the normalizers and pre-tokenizers that a file must name.
+_STEPS = {
+    _WORD_PATTERN: [
         {"type": "NFC"},
         {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
         {"type": "Lowercase"},
-    ],
-    [
-        {
-            "type": "Split",
-            "pattern": {"Regex": _WORD_PATTERN},
-            "behavior": "Removed",
-            "invert": True,
-        },
+        {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
         {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
     ],
-)
+    _LOSSLESS_PATTERN: [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
+}
 # Below the combining marks, text is in composed form and every Unicode version lower-cases alike.
 _BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 _SURROGATES = range(0xD800, 0xE000)
@@ -47,29 +45,29 @@ _SURROGATES = range(0xD800, 0xE000)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer that composes and lower-cases text, and merges the bytes of each word."""
+    """A tokenizer that merges the bytes of each word, in raw or in composed, lower-cased text."""
 
     merges: Merges
     splitter: WordSplitter
-    normalizer: Normalizer
+    normalizer: Normalizer | None
     tokens: Mapping[int, str]
     special_ids: Mapping[str, int]
     suffix: str
+    decodes_bytes: bool
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
         """Read a file of the `tokenizers` library. Other kinds of tokenizer raise ValueError."""
         text = Path(path).read_text("utf-8")
         definition = json.loads(text)
-        _require_supported(definition)
-        model = definition["model"]
+        model, splitter = definition["model"], _splitter(_supported_pattern(definition))
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         tokens = {number: token for token, number in (model["vocab"] | special_ids).items()}
         suffix = model["end_of_word_suffix"] or ""
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         merges = compile_merges(pairs, model["vocab"], suffix)
-        normalizer = Tokenizer.from_str(text).normalizer
-        return cls(merges, _splitter(), normalizer, tokens, special_ids, suffix)
+        normalizer, decodes_bytes = Tokenizer.from_str(text).normalizer, bool(definition["decoder"])
+        return cls(merges, splitter, normalizer, tokens, special_ids, suffix, decodes_bytes)
 
     def encoder(self) -> Encoder:
         """A transducer for `encode`. It remembers words, so it pays to use one for many texts."""
@@ -85,11 +83,12 @@ class Vocabulary:
                 yield encoder.finish()
 
     def decoder(self, readable: bool = False) -> Decoder:
-        """A decoder that lists tokens with spaces between them, as the `tokenizers` library does.
+        """A decoder that restores the text from the tokens' bytes, with a space for each word end.
 
-        If `readable`, it restores the normalized words instead, each followed by a space.
+        If the file names no decoder, the `tokenizers` library just lists the tokens with spaces
+        between them. So does this one then, unless it is asked to be `readable`.
         """
-        if not readable:
+        if not (readable or self.decodes_bytes):
             return Decoder({number: token.encode() for number, token in self.tokens.items()}, b" ")
         to_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
 
@@ -102,6 +101,8 @@ class Vocabulary:
         return Decoder({number: restored(token) for number, token in self.tokens.items()}, b"")
 
     def _normalize(self, text: str) -> str:
+        if self.normalizer is None:
+            return text
         return self.normalizer.normalize_str(text) if _BEYOND_LATIN.search(text) else text.lower()
 
     def _find_special_tokens(self, pieces: Iterable[str]) -> Iterator[str | bytes]:
@@ -154,25 +155,25 @@ def _with_last_flag(pieces: Iterable[str]) -> Iterator[tuple[str, bool]]:
     yield previous, True
 
 
-def _require_supported(definition: dict) -> None:
-    model = definition["model"]
-    steps = (
-        (definition["normalizer"] or {}).get("normalizers", []),
-        (definition["pre_tokenizer"] or {}).get("pretokenizers", []),
-    )
-    same_steps = all(
-        len(found) == len(wanted) and all(step | part == step for step, part in zip(found, wanted))
-        for found, wanted in zip(steps, _SUPPORTED_STEPS)
-    )
-    options = [*map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
+def _supported_pattern(definition: dict) -> str:
+    model, steps = definition["model"], []
+    for stage, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
+        if definition[stage]:
+            steps += definition[stage].get(members, [definition[stage]])
+    obstacles = [*map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
+    obstacles.append(model["type"] != "BPE")
+    obstacles.append(definition["decoder"] and definition["decoder"]["type"] != "ByteLevel")
     for token in definition["added_tokens"]:
-        options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    if model["type"] != "BPE" or definition["decoder"] or any(options) or not same_steps:
-        raise ValueError("only lower-casing, byte-level BPE over words is supported")
+        obstacles += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    for pattern, wanted in _STEPS.items():
+        alike = (part.items() <= step.items() for part, step in zip(wanted, steps))
+        if len(steps) == len(wanted) and all(alike) and not any(obstacles):
+            return pattern
+    raise ValueError("only plain byte-level BPE, lossless or over lower-cased words, is supported")
 
 
-def _splitter() -> WordSplitter:
-    """The word pattern, with the character classes that the library's own Unicode tables have."""
+def _splitter(word_pattern: str) -> WordSplitter:
+    """A word pattern, with the character classes that the library's own Unicode tables have."""
     points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
     planes = [points[points >> 16 == plane].tobytes().decode("utf-32-le") for plane in range(17)]
     classes = {}
@@ -181,7 +182,7 @@ def _splitter() -> WordSplitter:
         classes[name] = [(ord(run[0]), ord(run[-1])) for plane in planes for run, _ in find(plane)]
 
     def spelled_out(last: int) -> re.Pattern:
-        pattern = _WORD_PATTERN
+        pattern = word_pattern
         for name, runs in classes.items():
             members = "".join(rf"\U{low:08x}-\U{high:08x}" for low, high in runs if low <= last)
             pattern = pattern.replace(name, members)

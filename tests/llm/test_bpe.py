@@ -5,7 +5,7 @@ import sys
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from nadirflow.llm import queries
 from nadirflow.llm.bpe import BytePairCodec, unpack_ids
@@ -112,6 +112,24 @@ def test_decoding_waits_for_the_rest_of_a_character(vocabulary):
     assert decoder.feed([*ids[:2], 10**6]) + decoder.finish() == "ein \ufffd"
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_a_lossless_tokenizer_equals_the_library_and_gives_the_text_back():
+    path, rng = tokenizer_file(queries.PACKING_TOKENIZER), random.Random(30)
+    lossless, tokenizer = Vocabulary.load(path), Tokenizer.from_file(path)
+    atoms = [*"'slre  \n\t!1Σé😀中\x1c\u00a0\u0301", " " * 12, "\n" * 9, "7" * 11, "<|endoftext|>"]
+    decoder = lossless.decoder()
+    for _ in range(3000):
+        text = "".join(rng.choices(atoms, k=rng.randrange(25)))
+        ids = streamed(lossless, text, rng.choice([1, 2, 3, 11, 1000]))
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert "".join(decoder.feed([token]) for token in ids) + decoder.finish() == text
+        rng.shuffle(ids)
+        shuffled = "".join(decoder.feed([token]) for token in ids) + decoder.finish()
+        assert shuffled == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+def test_other_kinds_of_tokenizer_are_refused(tmp_path):
+    other = Tokenizer.from_file(FILE)
+    other.normalizer = normalizers.NFKC()
+    other.save(str(tmp_path / "other.json"))
     with pytest.raises(ValueError, match="supported"):
-        Vocabulary.load(tokenizer_file(queries.PACKING_TOKENIZER))
+        Vocabulary.load(str(tmp_path / "other.json"))
