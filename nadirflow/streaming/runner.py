@@ -26,8 +26,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps the batches of a draining stream bounded even if one of its sources is a clock.
-    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 
@@ -49,8 +47,8 @@ def start_stream(
 
 def with_ticks(stream: DataFrame) -> DataFrame:
     """The same rows, but with a batch at every trigger, also when none of them arrive."""
-    ticks = stream.sparkSession.readStream.format("rate").load().where(F.lit(False))
-    return stream.unionByName(ticks.select(), allowMissingColumns=True)
+    ticks = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return stream.unionByName(ticks.where(F.lit(False)).select(), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

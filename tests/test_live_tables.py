@@ -145,6 +145,15 @@ def test_an_alert_is_raised_on_time_although_no_row_arrives(monkeypatch, deliver
         alerts.query.stop()
 
 
+def test_alerts_on_the_wall_clock_survive_a_crash(spark, monkeypatch, tmp_path):
+    moments = iter([100, 120, 130, 214])
+    monkeypatch.setattr(sequences, "time", SimpleNamespace(time=lambda: next(moments)))
+    for rows in ([position(1, 100)], [position(2, 110)], [position(1, 200)]):
+        add_file(tmp_path, POSITIONS, rows)
+    alerts = run_with_a_crash(spark, tmp_path, sequences.stale_alerts, POSITIONS)
+    assert rows_of(alerts) == [(1, 100, 115, 200, "cleared"), (2, 110, 125, None, "open")]
+
+
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
     while not condition():
