@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nadirflow.analytics.messages import record_key
 from nadirflow.constants import DAY, DAYLIGHT, EARTH_RADIUS_KM, FRESH_SECONDS, HOUR
 from nadirflow.functions.bits import count_distinct_small
 from nadirflow.functions.clock import floor_div, floor_to, hour_of_day, utc_date
@@ -15,6 +16,7 @@ from nadirflow.sources.workspace import checkpoint
 CHART_POINTS = 100
 KMH_PER_MPS = 3.6
 
+_SHOWN = ("record_id", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility")
 _CHARTED = ("ts_unix", "latitude", "longitude", "altitude_km", "velocity_kmh")
 
 
@@ -72,13 +74,21 @@ def fleet_statistics(positions: DataFrame) -> DataFrame:
 
 def vehicle_overview(positions: DataFrame, bands: DataFrame) -> DataFrame:
     """Per vehicle, in one pass: latest position, region, statistics, totals and stability."""
-    shown = ("record_id", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility")
-    latest = F.max_by(F.struct(*shown), F.struct("ts_unix", "record_id")).alias("latest")
-    vehicles = identified(positions).groupBy("id").agg(latest, *lifetime_statistics())
+    latest = F.max_by(F.struct(*_SHOWN), F.struct("ts_unix", "record_id")).alias("latest")
+    return _overview(identified(positions).groupBy("id").agg(latest, *lifetime_statistics()), bands)
+
+
+def live_overview(latest: DataFrame, statistics: DataFrame, bands: DataFrame) -> DataFrame:
+    """`vehicle_overview` from the live tables of latest positions and of running statistics."""
+    shown = latest.withColumn("record_id", record_key()).withColumn("latest", F.struct(*_SHOWN))
+    return _overview(shown.select("id", "latest").join(statistics, "id"), bands)
+
+
+def _overview(vehicles: DataFrame, bands: DataFrame) -> DataFrame:
     statistics = vehicles.drop("id", "latest").columns
     return (
         with_region(vehicles.select("id", "latest.*", *statistics), bands)
-        .select("id", *shown, "region", *statistics)
+        .select("id", *_SHOWN, "region", *statistics)
         .withColumns({"visibility": _visibility_label(), **orbit_totals()})
     )
 

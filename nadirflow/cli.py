@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nadirflow import schemas
 from nadirflow.analytics.health import vehicle_activity
+from nadirflow.analytics.serving import live_overview
 from nadirflow.constants import RETENTION_SECONDS
 from nadirflow.jobs import archive, backlog, maintenance, publishing, reporting
 from nadirflow.plans.catalog import named_queries
@@ -60,6 +61,8 @@ _OPTIONS = {
     "--attempts": {"help": "Parquet path of the ingest writer's log"},
     "--bands": {"help": "Parquet path of region bands; default: a coarse map of the world"},
     "--sites": {"help": "Parquet path of ground sites"},
+    "--latest": {"help": "folder of the live table latest_positions"},
+    "--statistics": {"help": "folder of the live table running_statistics"},
     "--table": {"help": "name of the position table"},
     "--jdbc-url": {"help": "database that holds the table; default: Spark's catalog"},
     "--jdbc-driver": {"help": "class of the JDBC driver, if its jar comes with the submitted job"},
@@ -185,6 +188,12 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return reporting.refresh_dashboard(positions, bands, _now(args), args.target)
 
 
+def _overview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the dashboard's overview from two live tables, without reading any history."""
+    tables = (KeyedTable.open(spark, path).read() for path in (args.latest, args.statistics))
+    return live_overview(*tables, _bands(spark, args.bands))
+
+
 def _quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the quality report, and show its alerts. Meant for every hour."""
     reports = reporting.QualityReports(spark, args.target)
@@ -238,6 +247,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     _archive: "--table --jdbc-url --target [--as-of] [--keep] [--whole-dates]",
     _compact: "--table",
     _dashboard: "--table [--jdbc-url] --target [--bands] [--as-of]",
+    _overview: "--latest --statistics [--bands]",
     _quality: "--table [--jdbc-url] --target [--since]",
     _rollup: "--positions --target --increment",
     _watch: (

@@ -3,9 +3,10 @@ import pytest
 from nadirflow import cli
 from nadirflow.plans import sql
 from nadirflow.sources.database import PositionDatabase
+from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.tables import ATTEMPTS, MESSAGES, POLLS, POSITIONS
 from nadirflow.sources.workspace import unique_name
-from tests.builders import NOW, add_file, answer, poll
+from tests.builders import NOW, add_file, answer, poll, position
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 
@@ -69,6 +70,34 @@ def test_watching_a_live_table(run, small_dir, tmp_path):
     assert run(f"show {tmp_path}/tables/region_entries") == shown
 
 
+def test_the_overview_from_live_tables_equals_that_of_the_history(run, tmp_path):
+    readings = [(vehicle, NOW - 7 * n, 5.0 * n) for vehicle in (1, 2) for n in range(vehicle + 2)]
+    add_file(tmp_path, POSITIONS, [position(*values) for values in readings])
+    table, positions = unique_name("positions"), POSITIONS.path(tmp_path)
+    run(f"load --positions {positions} --table {table}")
+    run(f"republish --table {table} --topic {tmp_path}/topic")
+    for name in ("latest-positions", "statistics"):
+        run(
+            f"watch {name} --topic {tmp_path}/topic --positions {positions} --trigger drain "
+            f"--target {tmp_path} --checkpoint {tmp_path}/checkpoints/{name}"
+        )
+    live = f"--latest {tmp_path}/latest_positions --statistics {tmp_path}/running_statistics"
+    refreshed = run(f"dashboard --table {table} --target {tmp_path}/serving")
+    assert sorted(run(f"overview {live}").splitlines()) == sorted(refreshed.splitlines())
+
+
+def test_a_draining_stream_on_the_wall_clock_keeps_its_batch_limit(spark, run, tmp_path):
+    for second in (100, 200, 110):
+        add_file(tmp_path, POSITIONS, [position(1, second)])
+    run(
+        f"watch stale-alerts --positions {POSITIONS.path(tmp_path)} --trigger drain "
+        f"--batch-limit 1 --target {tmp_path}/tables --checkpoint {tmp_path}/checkpoint"
+    )
+    alerts = KeyedTable.open(spark, f"{tmp_path}/tables/stale_alerts")
+    assert rows_of(alerts.read(), "raised_ts", "alert_state") == [(125, "cleared"), (215, "open")]
+    assert alerts.last_version() >= 2
+
+
 def test_producing_from_a_service_that_names_the_coordinates_otherwise(spark, run, tmp_path):
     command = (
         f"produce --polls {POLLS.path(tmp_path)} --topic {tmp_path}/topic --trigger drain "
