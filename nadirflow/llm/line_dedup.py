@@ -53,11 +53,12 @@ class LineDedup:
         return shown.select(F.array_join(tokens, " ").alias("template"), "n_documents")
 
     def _recurring(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The lines that may recur with their template, and the templates that do."""
+        """The lines that may recur with their templates, and the templates that do."""
         lines = materialize(self.tree.lines(documents), "lines")
         parsed = self.tree.templates(documents, lines, self.min_documents)
         matched = look_up(lines.drop("leaf"), materialize(parsed, "line_templates"), "line_key")
-        matched = materialize(matched.drop("line_key"), "matched_lines")
+        matched = matched.select("identity", "line_number", F.inline("fits"))
+        matched = materialize(matched, "matched_lines")
         counted = matched.groupBy("template").agg(
             F.countDistinct("identity").alias("n_documents"),
             F.min(F.struct("identity", "line_number", "variables")).alias("first"),

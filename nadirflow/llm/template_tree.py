@@ -72,9 +72,10 @@ class TemplateTree:
         return texts.mapInArrow(locate, schema)
 
     def templates(self, documents: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
-        """(line_key, template, variables) for all templates that `min_lines` or more lines fit.
+        """Per line_key, as `fits`, its templates that `min_lines` or more lines have joined.
 
-        `lines` is the saved result of `lines`, and `variables` lists the positions that vary.
+        A line has at most one in each of its cells. Each is a struct of the `template`'s hash and
+        the positions of its `variables`. `lines` is the saved result of `lines`.
         """
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,18 +94,18 @@ class TemplateTree:
             rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch)))
             cells = (Counter(members) for _, members in groupby(rows, itemgetter(0)))
             parsed = (row for cell in cells for row in self._parse(cell, min_lines))
-            types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())
+            types = pa.int64(), pa.int64(), pa.list_(pa.int32())
             while some := list(islice(parsed, _ROWS_AT_ONCE)):
                 columns = list(map(pa.array, zip(*some), types))
-                yield pa.record_batch(columns, ["line_key", "support", "template", "variables"])
+                yield pa.record_batch(columns, ["line_key", "template", "variables"])
 
         texts = documents.select("text")
         coded = texts.mapInArrow(encode, "leaf long, line_key long, codes binary")
         cells = self._cells(coded, lines).select("cell", "line_key", "codes")
-        schema = "line_key long, support long, template long, variables array<int>"
+        schema = "line_key long, template long, variables array<int>"
         found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(parse, schema)
-        best = F.max(F.struct("support", "template", "variables")).alias("best")
-        return found.groupBy("line_key").agg(best).select("line_key", "best.*").drop("support")
+        fits = F.collect_set(F.struct("template", "variables")).alias("fits")
+        return found.groupBy("line_key").agg(fits)
 
     def _descend(self, texts: pa.Array) -> pa.RecordBatch:
         words = Words(texts)
@@ -173,7 +174,7 @@ class TemplateTree:
             name = hash_runs(template, np.array([len(template)])).view(np.int64)[0]
             variables = np.flatnonzero(template == _NUMBER).tolist()
             for line in np.flatnonzero(chosen == number):
-                yield keys[line], support[number], name, variables
+                yield keys[line], name, variables
 
     def _cluster(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The templates of equally long lines of token codes, and the number of each line's."""
