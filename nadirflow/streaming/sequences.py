@@ -9,8 +9,6 @@ neighbours lie on other days. Readers get a table of their own, with just the re
 """
 
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from nadirflow.operators.selection import identified, located
 from nadirflow.operators.series import TRACK, Series
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.spans import TimeSpans
-from nadirflow.sources.workspace import cached
+from nadirflow.sources.workspace import cached, checkpoint
 from nadirflow.streaming.copies import SeenReadings
 from nadirflow.streaming.runner import LiveTable, Sink, with_ticks
 
@@ -44,8 +42,9 @@ def fresh_sessions(messages: DataFrame, sink: Sink) -> LiveTable:
     sessions = sink.table(spark, "sessions", schema, ["id", "session_start"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), _extend(linked, seen.add(batch, batch_id), batch_id) as (old, new):
-            sessions.replace(old, new, batch_id)
+        with cached(batch):
+            old, new = _extend(linked, seen.add(batch, batch_id), batch_id)
+        sessions.replace(old, new, batch_id)
 
     readings = accepted(decode(messages)).select("id", "ts_unix")
     return LiveTable(sink.start(readings, revise), sessions.read)
@@ -67,12 +66,12 @@ def stale_alerts(positions: DataFrame, sink: Sink, as_of: int | None = None) ->
     def revise(batch: DataFrame, batch_id: int) -> None:
         due = int(time.time() if as_of is None else as_of) - FRESH_SECONDS
         alerted = clock.read(batch_id - 1).first().alerted if batch_id else due
-        with _extend(linked, batch, batch_id) as (old, new):
-            had, wanted = old.where(ended <= alerted), new.where(ended <= alerted)
-            if due > alerted:
-                meanwhile = linked.read(batch_id, TimeSpans.between(alerted + 1, due))
-                wanted = wanted.unionByName(meanwhile.where(ended.between(alerted + 1, due)))
-            alerts.replace(_as_alerts(had), _as_alerts(wanted), batch_id)
+        old, new = _extend(linked, batch, batch_id)
+        had, wanted = old.where(ended <= alerted), new.where(ended <= alerted)
+        if due > alerted:
+            meanwhile = linked.read(batch_id, TimeSpans.between(alerted + 1, due))
+            wanted = wanted.unionByName(meanwhile.where(ended.between(alerted + 1, due)))
+        alerts.replace(_as_alerts(had), _as_alerts(wanted), batch_id)
         reached = F.lit(max(due, alerted)).cast("long").alias("alerted")
         clock.upsert(spark.range(1, numPartitions=1).select("id", reached), batch_id)
 
@@ -148,10 +147,9 @@ def _linked_sessions(spark: SparkSession, sink: Sink) -> KeyedTable:
     return sink.table(spark, "linked_sessions", schema, [*_LINKS, "id", "session_end"], _LINKS)
 
 
-@contextmanager
 def _extend(
     sessions: KeyedTable, readings: DataFrame, batch_id: int
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+) -> tuple[DataFrame, DataFrame]:
     """Add readings to the linked sessions; give the affected ones as they were and as they are."""
     # No session can end inside a slot as long as the silence that ends one.
     slots = readings.groupBy("id", floor_div("ts_unix", FRESH_SECONDS).alias("slot")).agg(
@@ -159,11 +157,12 @@ def _extend(
         F.max("ts_unix").alias("session_end"),
         F.count("*").alias("readings"),
     )
-    with cached(slots.drop("slot")) as spans:
-        with cached(_reopened(sessions, batch_id, spans, *_SPANS.order)) as old:
-            with cached(_merge_spans(old.unionByName(spans, allowMissingColumns=True))) as new:
-                sessions.replace(old, new, batch_id)
-                yield old, new
+    # Each step reads the one before several times, so uncut plans would take long to optimise.
+    spans = checkpoint(slots.drop("slot"))
+    old = checkpoint(_reopened(sessions, batch_id, spans, *_SPANS.order))
+    new = checkpoint(_merge_spans(old.unionByName(spans, allowMissingColumns=True)))
+    sessions.replace(old, new, batch_id)
+    return old, new
 
 
 def _as_alerts(sessions: DataFrame) -> DataFrame:
