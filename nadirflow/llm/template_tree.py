@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nadirflow.llm.tables import identity
@@ -29,7 +29,7 @@ from nadirflow.llm.words import (
     use_small_batches,
 )
 from nadirflow.operators.joins import join_dimension
-from nadirflow.sources.workspace import checkpoint
+from nadirflow.sources.workspace import checkpoint, materialize
 
 _CODE_BYTES = 3
 _NUMBER, _WILDCARD = 0, -1
@@ -48,7 +48,9 @@ class TemplateTree:
     No task compares more than about `leaf_lines` different lines. The lines of a fuller leaf are
     cut into one stripe more than they may have differences, and go to one cell for each stripe. Two
     lines that fit each other agree in a whole stripe, so they still meet. A cell that is too full
-    even so is parsed in shares, and what the shares find alike is one template.
+    even so is parsed in shares, and what the shares find alike is one template. Its lines also
+    meet by their rare tokens, so shares can only part the lines of a template if each of its fixed
+    tokens is in over `leaf_lines` lines of the leaf. A line is in at most two cells per stripe.
     """
 
     leading_tokens: int = 2
@@ -101,7 +103,7 @@ class TemplateTree:
 
         texts = documents.select("text")
         coded = texts.mapInArrow(encode, "leaf long, line_key long, codes binary")
-        cells = self._cells(coded, lines).select("cell", "line_key", "codes")
+        cells = self._cells(coded, lines, min_lines).select("cell", "line_key", "codes")
         schema = "line_key long, template long, variables array<int>"
         found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(parse, schema)
         fits = F.collect_set(F.struct("template", "variables")).alias("fits")
@@ -135,7 +137,7 @@ class TemplateTree:
             }
         )
 
-    def _cells(self, coded: DataFrame, lines: DataFrame) -> DataFrame:
+    def _cells(self, coded: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
         """Give each line the cells in which it is parsed: its leaf, unless that is too full."""
         sizes = lines.groupBy("leaf").agg(F.countDistinct("line_key").alias("lines"))
         full = checkpoint(sizes.where(F.col("lines") > self.leaf_lines))
@@ -152,12 +154,41 @@ class TemplateTree:
         start, end = (F.floor((F.col("stripe") + edge) * free / stripes) for edge in (0, 1))
         first_byte = (self.leading_tokens + start) * _CODE_BYTES + 1
         stripe = F.substring("codes", first_byte, (end - start) * _CODE_BYTES)
-        rows = rows.select(F.xxhash64("leaf", "stripe", stripe).alias("cell"), "line_key", "codes")
+        rows = rows.withColumns({"cell": F.xxhash64("leaf", "stripe", stripe), "stripes": stripes})
 
         shares = F.ceil(F.countDistinct("line_key") / self.leaf_lines).alias("shares")
         shared = checkpoint(rows.groupBy("cell").agg(shares).where("shares > 1"))
+        if shared.isEmpty():
+            return rows
+
         rows = join_dimension(rows, shared, ["cell"], "left")
-        return rows.withColumn("cell", F.xxhash64("cell", F.pmod("line_key", "shares")))
+        by_token = self._token_cells(rows.where(F.col("shares").isNotNull()), min_lines)
+        share = F.xxhash64("cell", F.pmod("line_key", "shares")).alias("cell")
+        return rows.select(share, "line_key", "codes").union(by_token)
+
+    def _token_cells(self, parted: DataFrame, min_lines: int) -> DataFrame:
+        """Send the lines of overfull cells to a cell for each of their first few rare tokens.
+
+        This is prefix filtering (Chaudhuri et al., 2006). All lines rank tokens alike and take one
+        more than they may have differences, so a template's lines all take its first rare token.
+        """
+        copies = F.least(F.count("*") / F.countDistinct("stripe"), F.lit(min_lines)).cast("int")
+        lines = parted.groupBy("line_key", "leaf", "codes", "stripes").agg(copies.alias("copies"))
+        lines = materialize(lines, "parted_lines")
+
+        first_byte = F.lit(self.leading_tokens * _CODE_BYTES + 1)
+        starts = F.explode(F.sequence(first_byte, F.length("codes"), F.lit(_CODE_BYTES)))
+        token = F.xxhash64("leaf", F.substring("codes", F.col("start"), _CODE_BYTES), "start")
+        tokens = lines.withColumn("start", starts).select("line_key", token.alias("cell"))
+        common = checkpoint(tokens.groupBy("cell").count().where(F.col("count") > self.leaf_lines))
+        rare = join_dimension(tokens, common, ["cell"], "left").where(F.col("count").isNull())
+
+        # The constant bound lets every task drop the other tokens before it shuffles.
+        rank = F.row_number().over(Window.partitionBy("line_key").orderBy("cell"))
+        first = rare.withColumn("rank", rank).where(F.col("rank") <= self.variable_words + 1)
+        sent = first.join(lines, "line_key").where(F.col("rank") <= F.col("stripes"))
+        repeated = F.explode(F.array_repeat("codes", F.col("copies"))).alias("codes")
+        return sent.select("cell", "line_key", repeated)
 
     def _parse(self, cell: Counter, min_lines: int) -> Iterator[tuple]:
         """Cluster the (cell, line_key, codes) of one cell, the most frequent lines first."""

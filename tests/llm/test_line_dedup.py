@@ -49,6 +49,38 @@ def test_rare_templates_are_found_alike_in_a_leaf_of_any_size(spark):
         assert rows_of(report, "doc_id", "dropped_lines") == expected
 
 
+def test_rare_templates_are_found_when_all_their_stripes_are_crowded(spark):
+    # Each family varies in all stripes but the first, which every line has.
+    rng, rows = random.Random(30), []
+    opening = ["In", "the", *words(rng, 4)]
+    for family in range(100):
+        rest = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(28)]
+        for copy in range(3):
+            varied = (word + "x" * copy * (at % 4 == family % 4) for at, word in enumerate(rest))
+            rows.append((3 * family + copy, " ".join([*opening, *varied])))
+    report = LineDedup(tree=TemplateTree(leaf_lines=20)).report(documents(spark, rows))
+    assert rows_of(report, "doc_id", "dropped_lines") == [(n, [0] * (n % 3 > 0)) for n, _ in rows]
+
+
+def test_a_flood_of_near_copies_is_parsed_in_few_and_small_cells(spark, monkeypatch):
+    rng, rows, sent = random.Random(31), [], []
+    original, cells_of = words(rng, 60), TemplateTree._cells
+    for n in range(600):
+        edited = rng.sample(range(2, 60), 2 + n % 4)
+        line = (words(rng, 1)[0] if at in edited else word for at, word in enumerate(original))
+        rows.append((n, " ".join(line)))
+
+    def recording(*arguments):
+        cells = cells_of(*arguments)
+        sent.extend(set(rows_of(cells, "cell", "line_key")))
+        return cells
+
+    monkeypatch.setattr(TemplateTree, "_cells", recording)
+    LineDedup(tree=TemplateTree(leaf_lines=50)).report(documents(spark, rows))
+    lines_per_cell, cells_per_line = (Counter(column).values() for column in zip(*sent))
+    assert max(lines_per_cell) < 2 * 50 and 8 < max(cells_per_line) <= 16
+
+
 def test_only_what_recurs_across_documents_is_dropped(spark):
     rows = [(1, "again\nagain\nagain\nagain"), (2, "twice"), (2, "twice"), (3, "twice")]
     rows += [(n, f"{n} {n * 7} {n * n}\nOf the {'x' * n}") for n in range(4, 9)]
