@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from nadirflow.functions.bits import WORD_BITS, bit, count_bits, set_bits, sum_once
 from nadirflow.functions.clock import floor_div, floor_to
-from nadirflow.sources.workspace import cached
+from nadirflow.sources.workspace import cached, checkpoint
 from nadirflow.streaming.runner import LiveTable, Sink
 
 
@@ -26,15 +26,16 @@ class SeenReadings:
         self._table = sink.table(spark, "seen_readings", schema, self._KEYS, ("first_second",) * 2)
 
     def add(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch of (id, ts_unix), and return the distinct ones that are new."""
+        """Read a batch of (id, ts_unix) once, and return the distinct ones that are new."""
         first_second = floor_to("ts_unix", WORD_BITS).alias("first_second")
         mask = F.bit_or(bit(F.pmod("ts_unix", WORD_BITS))).alias("mask")
-        masks = readings.groupBy("id", first_second).agg(mask)
+        masks = checkpoint(readings.groupBy("id", first_second).agg(mask))
         stored = self._table.matching(masks, self._KEYS, batch_id - 1)
         masks = masks.join(stored.withColumnRenamed("mask", "before"), list(self._KEYS), "left")
         before = F.zeroifnull("before")
         masks = masks.withColumn("new", F.col("mask").bitwiseAND(F.bitwise_not(before)))
         grown = masks.where("new != 0").withColumn("mask", before.bitwiseOR(F.col("new")))
+        grown = checkpoint(grown)
         self._table.upsert(grown, batch_id)
         seconds = grown.withColumn("second", F.explode(set_bits(F.col("new"))))
         return seconds.select("id", (F.col("first_second") + F.col("second")).alias("ts_unix"))

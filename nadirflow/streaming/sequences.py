@@ -9,6 +9,7 @@ neighbours lie on other days. Readers get a table of their own, with just the re
 """
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from nadirflow.operators.joins import BROADCAST_ROWS
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, located
 from nadirflow.operators.series import TRACK, Series
+from nadirflow.session import concurrently
 from nadirflow.sources.keyed import KeyedTable
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.workspace import cached, checkpoint
@@ -42,9 +44,9 @@ def fresh_sessions(messages: DataFrame, sink: Sink) -> LiveTable:
     sessions = sink.table(spark, "sessions", schema, ["id", "session_start"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            old, new = _extend(linked, seen.add(batch, batch_id), batch_id)
-        sessions.replace(old, new, batch_id)
+        old, new = _extended(linked, seen.add(batch, batch_id), batch_id)
+        writes = (partial(table.replace, old, new, batch_id) for table in (linked, sessions))
+        concurrently(spark, *writes)
 
     readings = accepted(decode(messages)).select("id", "ts_unix")
     return LiveTable(sink.start(readings, revise), sessions.read)
@@ -66,7 +68,8 @@ def stale_alerts(positions: DataFrame, sink: Sink, as_of: int | None = None) ->
     def revise(batch: DataFrame, batch_id: int) -> None:
         due = int(time.time() if as_of is None else as_of) - FRESH_SECONDS
         alerted = clock.read(batch_id - 1).first().alerted if batch_id else due
-        old, new = _extend(linked, batch, batch_id)
+        old, new = _extended(linked, batch, batch_id)
+        linked.replace(old, new, batch_id)
         had, wanted = old.where(ended <= alerted), new.where(ended <= alerted)
         if due > alerted:
             meanwhile = linked.read(batch_id, TimeSpans.between(alerted + 1, due))
@@ -147,10 +150,10 @@ def _linked_sessions(spark: SparkSession, sink: Sink) -> KeyedTable:
     return sink.table(spark, "linked_sessions", schema, [*_LINKS, "id", "session_end"], _LINKS)
 
 
-def _extend(
+def _extended(
     sessions: KeyedTable, readings: DataFrame, batch_id: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add readings to the linked sessions; give the affected ones as they were and as they are."""
+    """The linked sessions that some readings affect, as they are stored and as they become."""
     # No session can end inside a slot as long as the silence that ends one.
     slots = readings.groupBy("id", floor_div("ts_unix", FRESH_SECONDS).alias("slot")).agg(
         F.min("ts_unix").alias("session_start"),
@@ -160,9 +163,7 @@ def _extend(
     # Each step reads the one before several times, so uncut plans would take long to optimise.
     spans = checkpoint(slots.drop("slot"))
     old = checkpoint(_reopened(sessions, batch_id, spans, *_SPANS.order))
-    new = checkpoint(_merge_spans(old.unionByName(spans, allowMissingColumns=True)))
-    sessions.replace(old, new, batch_id)
-    return old, new
+    return old, checkpoint(_merge_spans(old.unionByName(spans, allowMissingColumns=True)))
 
 
 def _as_alerts(sessions: DataFrame) -> DataFrame:
