@@ -19,7 +19,6 @@ GRACE_SETTING = "spark.nadirflow.supersededSeconds"
 _DEFAULT_GRACE_SECONDS = 1800
 
 _VERSIONS_PER_FOLDER = 1000
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # `_unprecedented` marks a change whose key is known to have had no row before it.
 _BOOKKEEPING = {"_deleted": "boolean", "_unprecedented": "boolean", "_version": "long"}
 _BLOCK = "days"
@@ -67,7 +66,7 @@ class KeyedTable:
         """The newest complete version; -1 if there is none."""
         for group in self._numbers_in(self.path):
             for version in self._numbers_in(f"{self.path}/{group}"):
-                if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                if files.is_complete(self.spark, self._folder(version)):
                     return version
         return -1
 
@@ -165,7 +164,7 @@ class KeyedTable:
         else:
             sized = own.hint("rebalance", *self.keys) if version else changes
             writer = sized.withMetadata("_version", layout).write
-        writer.option(_MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
+        writer.option(files.MARK_SUCCESS, "true").parquet(self._folder(version), mode="overwrite")
 
     def _release(self, newest: int) -> None:
         grace = float(self.spark.conf.get(GRACE_SETTING, str(_DEFAULT_GRACE_SECONDS)))
