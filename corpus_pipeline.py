@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
-    python corpus_pipeline.py DATA OUT
+    python corpus_pipeline.py DATA OUT [--work FOLDER]
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder. All but the last return
 the columns of `documents` and drop any others. A table without rows passes through every stage.
@@ -18,7 +18,8 @@ from nadirflow.llm.quality_rules import QualityRules
 from nadirflow.llm.queries import PACKING_TOKENIZER
 from nadirflow.llm.tables import DOCUMENTS, LABELS, tokenizer_file, training_labels
 from nadirflow.session import build_session
-from nadirflow.sources.workspace import materialize
+from nadirflow.sources import files
+from nadirflow.sources.workspace import new_folder, unique_name
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,14 +72,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is saved as Parquet in the shared folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, saving each result as Parquet under `work_dir`.
+
+    That is a new shared folder unless one is given. A run that is given the folder of an earlier
+    one over the same data goes on after the last stage that it finished. Nothing there is replaced:
+    every attempt at a stage writes a folder of its own, which counts once it is complete.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
+    docs, remaining = DOCUMENTS.read(spark, sf_dir), STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        if folder := _complete_attempt(spark, f"{work_dir}/{name}"):
+            docs, remaining = spark.read.parquet(folder), STAGES[done:]
+    for name, stage in remaining:
+        result, folder = stage(spark, docs, sf_dir), f"{work_dir}/{name}/{unique_name('attempt')}"
+        result.write.option(files.MARK_SUCCESS, "true").parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
+def _complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    attempts = (f"{stage_dir}/{name}" for name in sorted(files.names_in(spark, stage_dir)))
+    return next((folder for folder in attempts if files.is_complete(spark, folder)), None)
+
+
 def _own_columns(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENTS.schema.names)
 
@@ -87,5 +104,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("target", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a shared folder for the stages; give it again to resume")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.target)
+    packed = run(build_session("corpus-pipeline"), arguments.data, arguments.work)
+    packed.write.parquet(arguments.target)

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pytest
 
@@ -40,6 +41,26 @@ def test_every_stage_takes_effect_and_run_applies_them_all(spark, sample_dir):
     assert rows_of(corpus_pipeline.run(spark, sample_dir)) == rows_of(packed)
 
 
+def test_a_run_goes_on_after_the_last_stage_that_was_finished(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    called, conditions = [], {"even": "doc_id % 2 = 0", "thirds": "isnull(raise_error('lost'))"}
+
+    def keep(name, spark, docs, sf_dir):
+        called.append(name)
+        return docs.where(conditions[name])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(keep, n)) for n in conditions])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    (tmp_path / "thirds" / "attempt_0").mkdir(parents=True)
+    conditions["thirds"] = "doc_id % 3 = 0"
+    expected = rows_of(DOCUMENTS.read(spark, small_dir).where("doc_id % 6 = 0"))
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, small_dir, str(tmp_path))) == expected
+    assert expected and called == ["even", "thirds", "thirds"]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, small_dir, name):
     rng = random.Random(27)
