@@ -10,6 +10,8 @@ Weights = dict[str, np.ndarray]
 
 # Sharpens attention, so that one word can outweigh a whole window early in training.
 _ATTENTION_GAIN = 4.0
+# With this bias an update gate keeps a twentieth of the state.
+_FORGETFUL_BIAS = -3.0
 
 
 def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Weights:
@@ -28,6 +30,22 @@ def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -
     }
 
 
+def watch_input(weights: Weights, feature: int, limit: float, slope: float, reach: float) -> None:
+    """Wire the first unit of each direction to one input, as a start from which to train.
+
+    The network then attends to the step where that input is highest, and its logit is about
+    `reach * tanh(slope * (input - limit))`.
+    """
+    size = weights["recurrent"].shape[2]
+    update, candidate = 0, 2 * size
+    for name in ("input", "recurrent"):
+        weights[name][:, [update, candidate]] = 0
+    weights["input"][:, candidate, feature] = slope
+    weights["gate_bias"][:, candidate] = -slope * limit
+    weights["gate_bias"][:, update] = _FORGETFUL_BIAS
+    weights["attention"][::size], weights["output"][::size] = 1, reach / 2
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that can't overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -6,14 +6,13 @@ abusive sentence shows in a text of any length.
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nadirflow.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
+from nadirflow.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid, watch_input
 from nadirflow.llm.words import Words, mix, offsets_of, ranges
 
 WINDOW_WORDS = 64
@@ -22,10 +21,12 @@ STRIDE_WORDS = 48
 _WORD_DIMENSIONS, _CHARACTER_DIMENSIONS, _HIDDEN = 3, 4, 8
 _TRIGRAM_BITS = 14
 _EVIDENCE_GAIN = 4.0
+# Before training, a window is toxic from this evidence of its worst word on.
+_FIRST_LIMIT = 0.55
 _WINDOWS_AT_ONCE = 1024
 _BATCH_WINDOWS = 96
 _LEAST_STEPS, _PASSES_PER_EPOCH = 12, 4
-_RATE, _EMBEDDING_RATE = 0.02, 0.002
+_RATE, _EMBEDDING_RATE = 0.007, 0.002
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -96,16 +97,12 @@ class Reading:
         """The network's output for every window."""
         embedded = self._embed(weights, np.arange(len(self._lengths)))[0]
         logits = [np.zeros(0)]
-        for places, present in self._all_windows():
+        for start in range(0, len(self._starts), _WINDOWS_AT_ONCE):
+            places, present = self._places(slice(start, start + _WINDOWS_AT_ONCE))
             inputs = self._inputs(embedded, self._kinds[places], places, present)
             logits.append(Pass(weights, inputs, present, learn=False).logits)
         return np.concatenate(logits)
 
-    def evidence(self) -> np.ndarray:
-        """How much strong evidence every window has."""
-        strong = (self._evidence[places] ** 4 * present for places, present in self._all_windows())
-        return np.concatenate([windows.sum(axis=0) for windows in strong])
-
     def worst_windows(self, values: np.ndarray) -> np.ndarray:
         """For each text that has words, its first window with the highest value."""
         firsts = offsets_of(self.n_windows)[:-1][self.n_windows > 0]
@@ -128,10 +125,6 @@ class Reading:
         found["trigrams"] = _sum_rows(d_trigrams, trigrams, len(weights["trigrams"]))
         return found
 
-    def _all_windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for start in range(0, len(self._starts), _WINDOWS_AT_ONCE):
-            yield self._places(slice(start, start + _WINDOWS_AT_ONCE))
-
     def _places(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         steps = np.arange(WINDOW_WORDS)[:, None]
         present = steps < self._sizes[windows]
@@ -171,17 +164,19 @@ def train(
 ) -> Weights:
     """Fit the network to the labels of whole texts, all of which have words.
 
-    Only a text's worst window affects its loss. Each epoch finds those windows, at first by their
-    evidence and then by the network. It takes up to `steps` gradient steps on them, at half the
-    rate of the epoch before. Few texts get fewer steps, or the network would learn them by heart.
+    Only a text's worst window affects its loss. Each epoch finds those windows and takes up to
+    `steps` gradient steps on them, at half the rate of the epoch before. Few texts get fewer steps,
+    or the network would learn them by heart. So few don't reliably lead anywhere from random
+    weights, which is why the network starts out attending to the word with the most evidence.
     """
     random = np.random.default_rng(seed)
     weights, reading = untrained_weights(lexicon, random), Reading(texts, lexicon, labels)
+    watch_input(weights, feature=-1, limit=_EVIDENCE_GAIN * _FIRST_LIMIT, slope=0.6, reach=6.0)
     rates = dict.fromkeys(weights, _RATE) | dict.fromkeys(["words", "trigrams"], _EMBEDDING_RATE)
     optimiser = Adam(weights, rates)
     steps = min(steps, _LEAST_STEPS + _PASSES_PER_EPOCH * len(labels) // _BATCH_WINDOWS)
     for done in range(epochs):
-        worst = reading.worst_windows(reading.logits(weights) if done else reading.evidence())
+        worst = reading.worst_windows(reading.logits(weights))
         for chosen in random.integers(len(labels), size=(steps, _BATCH_WINDOWS)):
             gradients = reading.gradients(weights, worst[chosen], labels[chosen])
             optimiser.step(gradients, pace=0.5**done)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from nadirflow.llm import queries
+from nadirflow.llm.recurrent import Pass, initial_weights, watch_input
 from nadirflow.llm.tables import LABELS
 from nadirflow.llm.toxicity import ToxicityTrainer
 from nadirflow.llm.toxicity_model import (
@@ -63,6 +64,30 @@ def test_held_out_accuracy_of_the_query(spark, sample_dir):
     assert caught > missed and caught > 3 * accused
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_a_hundred_labels_are_enough_whatever_the_seed(spark, seed):
+    rng, rows = random.Random(32), []
+    for number in range(300):
+        text = words(rng, rng.randint(40, 200))
+        for _ in range(3 * (number % 8 == 0)):
+            text[rng.randrange(len(text))] = rng.choice(ABUSE)
+        rows.append((number, " ".join(text)))
+    known = labels(spark, [(n, int(n % 8 == 0)) for n in range(100)])
+    model = ToxicityTrainer(seed=seed).fit(documents(spark, rows), known)
+    scores = model.score_texts(pa.array([text for _, text in rows[100:]]))[0]
+    toxic = np.arange(100, 300) % 8 == 0
+    assert (scores[toxic] >= 0.5).mean() > 0.9 and (scores[~toxic] >= 0.5).mean() < 0.03
+
+
+def test_a_wired_network_follows_the_highest_value_of_its_input():
+    weights = initial_weights(3, 8, np.random.default_rng(33))
+    watch_input(weights, feature=-1, limit=2.0, slope=0.6, reach=6.0)
+    inputs = np.zeros((WINDOW_WORDS, 4, 3), dtype=np.float32)
+    inputs[[0, 20, 40, -1], range(4), -1] = 0, 1, 3, 4
+    logits = Pass(weights, inputs, np.ones(inputs.shape[:2], dtype=bool), learn=False).logits
+    assert logits[0] < logits[1] < 0 < logits[2] < logits[3]
+
+
 @pytest.mark.parametrize(("known", "score"), [([], 1 / 3), ([(1, 0)], 0.2), ([(1, 1)], 0.6)])
 def test_too_few_labels_give_a_constant_score(spark, known, score):
     table = documents(spark, [(1, "some words"), (2, "others")])
