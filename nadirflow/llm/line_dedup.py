@@ -17,7 +17,8 @@ class LineDedup:
     """Drops the lines of every template that `min_documents` or more documents have.
 
     With `keep_first`, the template's document with the smallest doc_id keeps its lines, so that a
-    text that was merely copied often doesn't vanish from the corpus.
+    text that was merely copied often doesn't vanish from the corpus. A template's model counts as
+    one of its lines even if it has joined another template, and goes if either of them drops it.
 
     Lines end at line feeds, and blank ones always stay. A null text stays null, and a text that
     loses all its lines is empty. Rows with the same doc_id and text are one document and get the
@@ -42,8 +43,10 @@ class LineDedup:
 
     def templates(self, documents: DataFrame) -> DataFrame:
         """Each recurring template, with <*> for its variable fields, and its n_documents."""
-        _, recurring = self._recurring(documents)
-        firsts = recurring.select("first.*", "n_documents")
+        parsed, _, recurring = self._recurring(documents)
+        fields = parsed.select("template", F.explode_outer("variables").alias("at"))
+        fields = fields.groupBy("template").agg(F.collect_set("at").alias("variables"))
+        firsts = recurring.join(fields, "template").select("first.*", "variables", "n_documents")
         shown = firsts.join(documents.select(identity(), "text"), "identity")
         line = F.split("text", "\n")[F.col("line_number")]
         tokens = F.transform(
@@ -52,24 +55,27 @@ class LineDedup:
         )
         return shown.select(F.array_join(tokens, " ").alias("template"), "n_documents")
 
-    def _recurring(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The lines that may recur with their templates, and the templates that do."""
+    def _recurring(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The tree's result, the lines that may recur with their templates, and those that do."""
         lines = materialize(self.tree.lines(documents), "lines")
         parsed = self.tree.templates(documents, lines, self.min_documents)
-        matched = look_up(lines.drop("leaf"), materialize(parsed, "line_templates"), "line_key")
-        matched = matched.select("identity", "line_number", F.inline("fits"))
+        parsed = materialize(parsed, "parsed_lines")
+        members = parsed.withColumn("line_key", F.explode(F.array("line_key", "template")))
+        fits = members.groupBy("line_key").agg(F.collect_set("template").alias("fits"))
+        matched = look_up(lines.drop("leaf"), materialize(fits, "line_templates"), "line_key")
+        matched = matched.select("identity", "line_number", F.explode("fits").alias("template"))
         matched = materialize(matched, "matched_lines")
         counted = matched.groupBy("template").agg(
             F.countDistinct("identity").alias("n_documents"),
-            F.min(F.struct("identity", "line_number", "variables")).alias("first"),
+            F.min(F.struct("identity", "line_number")).alias("first"),
         )
         recurring = counted.where(F.col("n_documents") >= self.min_documents)
-        return matched, materialize(recurring, "recurring_templates")
+        return parsed, matched, materialize(recurring, "recurring_templates")
 
     def _rewrite(self, documents: DataFrame) -> DataFrame:
-        matched, recurring = self._recurring(documents)
+        _, matched, recurring = self._recurring(documents)
         owners = recurring.select("template", F.col("first.identity").alias("owner"))
-        dropped = look_up(matched.drop("variables"), owners, "template")
+        dropped = look_up(matched, owners, "template")
         if self.keep_first:
             dropped = dropped.where(F.col("identity") != F.col("owner"))
         numbers = F.sort_array(F.collect_set("line_number")).alias("dropped_lines")

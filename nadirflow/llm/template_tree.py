@@ -1,9 +1,9 @@
 """A fixed-depth parse tree that generalises lines to templates, as in Drain (He et al., 2017).
 
 Tokens with a digit are variable from the start. A line descends by its token count and then by its
-leading tokens to a leaf. There it joins the most similar template, whose differing positions become
-variable, or founds a new one. The path to a leaf is a shuffle key, so leaves are parsed in
-parallel. Texts aren't shuffled: each token travels as a code of three bytes.
+leading tokens to a leaf. There it joins the template of the first line that it fits, and the
+positions in which they differ become variable. The path to a leaf is a shuffle key, so leaves are
+parsed in parallel. Texts aren't shuffled: each token travels as a code of three bytes.
 """
 
 from collections import Counter
@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from nadirflow.llm.arranging import look_up
 from nadirflow.llm.tables import identity
 from nadirflow.llm.words import (
     Words,
@@ -41,21 +43,19 @@ _ROWS_AT_ONCE = 10_000
 class TemplateTree:
     """A tree that branches on `leading_tokens` tokens.
 
-    A line fits a template if they agree in `similarity_percent` of the positions, in at least one
-    beyond the leading ones, and in at least one word. Besides its numbers, a template has at most
-    `variable_words` variable fields. Lines of nothing but numbers are literal.
+    Two lines of a leaf fit if they agree in `similarity_percent` of the positions, in at least one
+    beyond the leading ones, and in at least one word. Lines of nothing but numbers are literal.
 
-    No task compares more than about `leaf_lines` different lines. The lines of a fuller leaf are
-    cut into one stripe more than they may have differences, and go to one cell for each stripe. Two
-    lines that fit each other agree in a whole stripe, so they still meet. A cell that is too full
-    even so is parsed in shares, and what the shares find alike is one template. Its lines also
-    meet by their rare tokens, so shares can only part the lines of a template if each of its fixed
-    tokens is in over `leaf_lines` lines of the leaf. A line is in at most two cells per stripe.
+    A leaf's lines are ordered, repeated ones first. A line's template is that of the first line
+    that it fits, its model, which may be the line itself. Unlike Drain, the tree compares with the
+    model as it was written, so the variable fields that other lines brought never keep a line out.
+
+    No result depends on `leaf_lines`. It bounds the cells in which lines are compared: in each,
+    about that many lines at most seek their model, and about that many at most offer to be one.
     """
 
     leading_tokens: int = 2
     similarity_percent: int = 60
-    variable_words: int = 7
     leaf_lines: int = 5000
 
     def lines(self, documents: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ class TemplateTree:
         return texts.mapInArrow(locate, schema)
 
     def templates(self, documents: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
-        """Per line_key, as `fits`, its templates that `min_lines` or more lines have joined.
+        """Per line_key, its model's line_key as `template`, and the positions of its `variables`.
 
-        A line has at most one in each of its cells. Each is a struct of the `template`'s hash and
-        the positions of its `variables`. `lines` is the saved result of `lines`.
+        A line that is its own model is listed only if it occurs `min_lines` times or more. `lines`
+        is the saved result of `lines`.
         """
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,22 +92,20 @@ class TemplateTree:
                 if len(seen) > _REMEMBERED_LINES:
                     seen.clear()
 
-        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch)))
-            cells = (Counter(members) for _, members in groupby(rows, itemgetter(0)))
-            parsed = (row for cell in cells for row in self._parse(cell, min_lines))
-            types = pa.int64(), pa.int64(), pa.list_(pa.int32())
-            while some := list(islice(parsed, _ROWS_AT_ONCE)):
-                columns = list(map(pa.array, zip(*some), types))
-                yield pa.record_batch(columns, ["line_key", "template", "variables"])
-
         texts = documents.select("text")
         coded = texts.mapInArrow(encode, "leaf long, line_key long, codes binary")
-        cells = self._cells(coded, lines, min_lines).select("cell", "line_key", "codes")
-        schema = "line_key long, template long, variables array<int>"
-        found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(parse, schema)
-        fits = F.collect_set(F.struct("template", "variables")).alias("fits")
-        return found.groupBy("line_key").agg(fits)
+        whole = dict(cell=F.col("leaf"), copies=F.lit(1), offers=F.lit(True), seeks=F.lit(True))
+        shares = F.ceil(F.countDistinct("line_key") / self.leaf_lines).alias("shares")
+        full = checkpoint(lines.groupBy("leaf").agg(shares).where("shares > 1"))
+        if full.isEmpty():
+            return self._compare(coded.withColumns(whole), min_lines).drop("rank")
+
+        coded = join_dimension(coded, full, ["leaf"], "left")
+        found = self._compare(coded.where("shares is null").withColumns(whole), min_lines)
+        copies = F.least(F.count("*"), F.lit(min_lines)).alias("copies")
+        crowded = coded.where("shares > 1").groupBy("leaf", "shares", "line_key", "codes")
+        crowded = materialize(crowded.agg(copies), "crowded_lines")
+        return found.unionByName(self._search(crowded, min_lines)).drop("rank")
 
     def _descend(self, texts: pa.Array) -> pa.RecordBatch:
         words = Words(texts)
@@ -137,88 +135,138 @@ class TemplateTree:
             }
         )
 
-    def _cells(self, coded: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
-        """Give each line the cells in which it is parsed: its leaf, unless that is too full."""
-        sizes = lines.groupBy("leaf").agg(F.countDistinct("line_key").alias("lines"))
-        full = checkpoint(sizes.where(F.col("lines") > self.leaf_lines))
-        if full.isEmpty():
-            return coded.withColumn("cell", F.col("leaf"))
+    def _search(self, crowded: DataFrame, min_lines: int) -> DataFrame:
+        """Find the models of the different lines of leaves that are too full for one cell.
 
-        size = F.expr(f"length(codes) div {_CODE_BYTES}")
-        free = size - self.leading_tokens
-        dissimilar = F.floor(size * (100 - self.similarity_percent) / 100)
-        differences = F.least(dissimilar, free - 1, F.lit(self.variable_words))
-        rows = join_dimension(coded, full, ["leaf"], "left")
-        stripes = F.when(F.col("lines").isNotNull(), differences + 1)
-        rows = rows.withColumn("stripe", F.explode_outer(F.sequence(F.lit(0), stripes - 1)))
-        start, end = (F.floor((F.col("stripe") + edge) * free / stripes) for edge in (0, 1))
-        first_byte = (self.leading_tokens + start) * _CODE_BYTES + 1
-        stripe = F.substring("codes", first_byte, (end - start) * _CODE_BYTES)
-        rows = rows.withColumns({"cell": F.xxhash64("leaf", "stripe", stripe), "stripes": stripes})
+        Every line first meets its leaf's first lines. A fit among those is final, which settles a
+        flood of near copies in linear time. The other lines go on to meet by their rare tokens.
+        """
+        order = Window.partitionBy("leaf").orderBy(F.desc("copies"), "line_key")
+        placed = crowded.select("line_key", F.row_number().over(order).alias("place"))
+        heads = placed.where(F.col("place") <= self.leaf_lines // 10 + 1)
+        heads = materialize(heads, "first_lines")
+        rows = crowded.join(heads, "line_key", "left").withColumns(
+            {
+                "group": F.col("leaf"),
+                "offers": F.col("place").isNotNull(),
+                "seeks": F.lit(True),
+                "offering_shares": F.lit(1),
+                "seeking_shares": F.col("shares"),
+            }
+        )
+        found = materialize(self._compare(self._cells(rows), min_lines), "early_fits")
 
-        shares = F.ceil(F.countDistinct("line_key") / self.leaf_lines).alias("shares")
-        shared = checkpoint(rows.groupBy("cell").agg(shares).where("shares > 1"))
-        if shared.isEmpty():
-            return rows
+        settled = found.where("line_key != template").select("line_key").union(heads.drop("place"))
+        settled = settled.distinct().withColumn("seeks", F.lit(False))
+        rows = crowded.join(settled, "line_key", "left").fillna({"seeks": True})
+        if rows.where("seeks").isEmpty():
+            return found
 
-        rows = join_dimension(rows, shared, ["cell"], "left")
-        by_token = self._token_cells(rows.where(F.col("shares").isNotNull()), min_lines)
-        share = F.xxhash64("cell", F.pmod("line_key", "shares")).alias("cell")
-        return rows.select(share, "line_key", "codes").union(by_token)
+        found = found.union(self._compare(self._cells(self._token_groups(rows)), min_lines))
+        fit = F.min(F.struct(*found.drop("line_key").columns)).alias("fit")
+        return found.groupBy("line_key").agg(fit).select("line_key", "fit.*")
 
-    def _token_cells(self, parted: DataFrame, min_lines: int) -> DataFrame:
-        """Send the lines of overfull cells to a cell for each of their first few rare tokens.
+    def _token_groups(self, lines: DataFrame) -> DataFrame:
+        """Put lines into a group for each of their rare tokens, so that any two that fit meet.
 
-        This is prefix filtering (Chaudhuri et al., 2006). All lines rank tokens alike and take one
-        more than they may have differences, so a template's lines all take its first rare token.
+        This is prefix filtering (Chaudhuri et al., 2006). All lines rank tokens alike, so of the
+        `n` tokens in which two lines must agree, the rarest is among neither's `n - 1` commonest.
         """
-        copies = F.least(F.count("*") / F.countDistinct("stripe"), F.lit(min_lines)).cast("int")
-        lines = parted.groupBy("line_key", "leaf", "codes", "stripes").agg(copies.alias("copies"))
-        lines = materialize(lines, "parted_lines")
-
-        first_byte = F.lit(self.leading_tokens * _CODE_BYTES + 1)
-        starts = F.explode(F.sequence(first_byte, F.length("codes"), F.lit(_CODE_BYTES)))
-        token = F.xxhash64("leaf", F.substring("codes", F.col("start"), _CODE_BYTES), "start")
-        tokens = lines.withColumn("start", starts).select("line_key", token.alias("cell"))
-        common = checkpoint(tokens.groupBy("cell").count().where(F.col("count") > self.leaf_lines))
-        rare = join_dimension(tokens, common, ["cell"], "left").where(F.col("count").isNull())
-
-        # The constant bound lets every task drop the other tokens before it shuffles.
-        rank = F.row_number().over(Window.partitionBy("line_key").orderBy("cell"))
-        first = rare.withColumn("rank", rank).where(F.col("rank") <= self.variable_words + 1)
-        sent = first.join(lines, "line_key").where(F.col("rank") <= F.col("stripes"))
-        repeated = F.explode(F.array_repeat("codes", F.col("copies"))).alias("codes")
-        return sent.select("cell", "line_key", repeated)
-
-    def _parse(self, cell: Counter, min_lines: int) -> Iterator[tuple]:
-        """Cluster the (cell, line_key, codes) of one cell, the most frequent lines first."""
-        if cell.total() < min_lines:
+        size = F.expr(f"length(codes) div {_CODE_BYTES}")
+        needed = size - F.floor(size * (100 - self.similarity_percent) / 100) - self.leading_tokens
+        hashes = F.transform(
+            F.sequence(F.lit(self.leading_tokens), size - 1),
+            lambda at: F.xxhash64(
+                "leaf", at, F.substring("codes", at * _CODE_BYTES + 1, _CODE_BYTES)
+            ),
+        )
+        tokens = lines.select("line_key", "seeks", needed.alias("needed"), hashes.alias("group"))
+        tokens = materialize(tokens, "line_tokens").withColumn("group", F.explode("group"))
+        counts = materialize(tokens.groupBy("group").count().where("count > 1"), "token_counts")
+        order = Window.partitionBy("line_key").orderBy(F.desc("count"), "group")
+        placed = look_up(tokens, counts, "group").withColumn("place", F.row_number().over(order))
+        rare = placed.where("place >= needed").select("line_key", "seeks", "group")
+        rare = materialize(rare, "rare_tokens")
+
+        groups = rare.groupBy("group").agg(
+            F.count("*").alias("lines"),
+            F.count_if("seeks").alias("seekers"),
+            F.bit_xor(F.xxhash64("line_key")).alias("members"),
+        )
+        # Near copies have many rare tokens in common. Of groups with the same members, one will do.
+        groups = groups.where("lines > 1 and seekers > 0").groupBy("members", "lines", "seekers")
+        groups = groups.agg(F.min("group").alias("group")).select(
+            "group",
+            F.ceil(F.col("lines") / self.leaf_lines).alias("offering_shares"),
+            F.ceil(F.col("seekers") / self.leaf_lines).alias("seeking_shares"),
+        )
+        sent = look_up(rare, materialize(groups, "token_groups"), "group")
+        return sent.join(lines.drop("seeks"), "line_key").withColumn("offers", F.lit(True))
+
+    def _cells(self, rows: DataFrame) -> DataFrame:
+        """Cut each group into a grid, in which every seeking line meets every offering one."""
+        height, width = F.col("offering_shares"), F.col("seeking_shares")
+        row, column = F.pmod("line_key", height), F.pmod("line_key", width)
+        across = F.when(F.col("offers"), F.sequence(row * width, (row + 1) * width - 1))
+        down = F.when(F.col("seeks"), F.sequence(column, height * width - 1, width))
+        squares = F.array_union(across.otherwise(F.array()), down.otherwise(F.array()))
+        return rows.withColumn("square", F.explode(squares)).withColumns(
+            {
+                "cell": F.xxhash64("group", "square"),
+                "offers": F.col("offers") & (F.floor(F.col("square") / width) == row),
+                "seeks": F.col("seeks") & (F.col("square") % width == column),
+            }
+        )
+
+    def _compare(self, cells: DataFrame, min_lines: int) -> DataFrame:
+        """Each seeking line's first fit in each cell. Fits are ordered by `rank` and `template`."""
+        types = {"line_key": pa.int64(), "rank": pa.int32(), "template": pa.int64()}
+        schema = pa.schema(types | {"variables": pa.list_(pa.int32())})
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch)))
+            grouped = groupby(rows, itemgetter(0))
+            parsed = (row for _, cell in grouped for row in self._parse(cell, min_lines))
+            while some := list(islice(parsed, _ROWS_AT_ONCE)):
+                yield pa.record_batch(list(map(pa.array, zip(*some), schema.types)), schema.names)
+
+        cells = cells.select("cell", "line_key", "codes", "copies", "offers", "seeks")
+        cells = cells.repartition("cell").sortWithinPartitions("cell")
+        return cells.mapInArrow(parse, from_arrow_schema(schema))
+
+    def _parse(self, cell: Iterator[tuple], min_lines: int) -> Iterator[tuple]:
+        """Find the models within one cell, the most frequent lines first."""
+        counts = Counter()
+        for _, key, codes, copies, offers, seeks in cell:
+            counts[key, codes, offers, seeks] += copies
+        if len(counts) == 1 and counts.total() < min_lines:
             return
-        ordered = sorted((-min(count, min_lines), *line[1:]) for line, count in cell.items())
-        weights, keys, codes = zip(*ordered)
+        ordered = sorted((-min(count, min_lines), *line) for line, count in counts.items())
+        ranks, keys, codes, offers, seeks = zip(*ordered)
         lines = np.frombuffer(b"".join(codes), np.uint8).reshape(len(keys), -1, _CODE_BYTES)
         lines = lines @ 256 ** np.arange(_CODE_BYTES, dtype=np.int32)
-        templates, chosen = self._cluster(lines)
-        support = np.bincount(chosen, -np.array(weights)).astype(int)
-        for number in np.flatnonzero(support >= min_lines):
-            template = np.maximum(templates[number], _NUMBER).astype(np.uint64)
-            name = hash_runs(template, np.array([len(template)])).view(np.int64)[0]
-            variables = np.flatnonzero(template == _NUMBER).tolist()
-            for line in np.flatnonzero(chosen == number):
-                yield keys[line], name, variables
-
-    def _cluster(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The templates of equally long lines of token codes, and the number of each line's."""
+        for number, model in enumerate(self._models(lines, offers, seeks).tolist()):
+            if seeks[number] and (model != number or -ranks[number] >= min_lines):
+                line = lines[number]
+                variables = np.flatnonzero((line != lines[model]) | (line == _NUMBER)).tolist()
+                yield keys[number], ranks[model], keys[model], variables
+
+    def _models(self, lines: np.ndarray, offers: tuple, seeks: tuple) -> np.ndarray:
+        """For ordered lines of token codes, the first earlier line that each fits, or itself."""
         size = lines.shape[1]
         dissimilar, free = size * (100 - self.similarity_percent) // 100, size - self.leading_tokens
-        needed = size - max(min(dissimilar, free - 1, self.variable_words), 0)
-        templates, chosen, count = lines.copy(), np.zeros(len(lines), dtype=int), 1
-        for number, line in enumerate(lines[1:], 1):
-            agrees = templates[:count] == line
-            best = agrees.sum(axis=1).argmax()
-            if agrees[best].sum() >= needed and line[agrees[best]].any():
-                templates[best, ~agrees[best]], chosen[number] = _WILDCARD, best
-            else:
-                templates[count], chosen[number] = line, count
-                count += 1
-        return templates[:count], chosen
+        needed = size - max(min(dissimilar, free - 1), 0)
+        models, waiting = np.arange(len(lines)), np.flatnonzero(seeks)
+        rest = lines[waiting]
+        for number in np.flatnonzero(offers):
+            later = waiting.searchsorted(number, "right")
+            waiting, rest = waiting[later:], rest[later:]
+            if not len(waiting):
+                break
+            agrees = rest == lines[number]
+            fits = agrees.sum(axis=1) >= needed
+            if fits.any():
+                fits &= (agrees & (lines[number] != _NUMBER)).any(axis=1)
+                models[waiting[fits]] = number
+                waiting, rest = waiting[~fits], rest[~fits]
+        return models

@@ -43,14 +43,14 @@ def test_rare_templates_are_found_alike_in_a_leaf_of_any_size(spark):
         for copy in range(3):
             varied = (word + "x" * copy * (at in varying) for at, word in enumerate(line))
             rows.append((3 * family + copy, " ".join(varied)))
-    expected = [(n, [0] if n % 3 and n // 3 % 10 <= 7 else []) for n, _ in rows]
+    expected = [(n, [0] if n % 3 else []) for n, _ in rows]
     for leaf_lines in (5000, 50):
         report = LineDedup(tree=TemplateTree(leaf_lines=leaf_lines)).report(documents(spark, rows))
         assert rows_of(report, "doc_id", "dropped_lines") == expected
 
 
-def test_rare_templates_are_found_when_all_their_stripes_are_crowded(spark):
-    # Each family varies in all stripes but the first, which every line has.
+def test_rare_templates_are_found_when_only_their_opening_is_an_unbroken_run(spark):
+    # Each family varies in every fourth word after the opening, which every line has.
     rng, rows = random.Random(30), []
     opening = ["In", "the", *words(rng, 4)]
     for family in range(100):
@@ -76,11 +76,28 @@ def test_a_flood_of_near_copies_is_parsed_in_few_and_small_cells(spark, monkeypa
         return cells
 
     monkeypatch.setattr(TemplateTree, "_cells", recording)
-    LineDedup(tree=TemplateTree(leaf_lines=50)).report(documents(spark, rows))
+    report = LineDedup(tree=TemplateTree(leaf_lines=50)).report(documents(spark, rows))
+    assert rows_of(report, "doc_id", "dropped_lines") == [(n, [0] * (n > 0)) for n, _ in rows]
     lines_per_cell, cells_per_line = (Counter(column).values() for column in zip(*sent))
     assert max(lines_per_cell) < 2 * 50 and 8 < max(cells_per_line) <= 16
 
 
+@pytest.mark.parametrize("leaf_lines", [5000, 4])
+def test_the_allowed_differences_follow_the_similarity_at_every_length(spark, leaf_lines):
+    rng, rows, expected = random.Random(32), [], []
+    for size in (10, 20, 33, 100, 147, 1000):
+        for excess in (0, 1) * 3:
+            line = ["In", "the"]
+            line += ["".join(rng.choices("abcdefghij", k=7)) for _ in range(size - 2)]
+            varying = rng.sample(range(2, size), size * 40 // 100 + excess)
+            for copy in range(3):
+                varied = (word + "x" * copy * (at in varying) for at, word in enumerate(line))
+                expected.append((len(rows), [0] if copy and not excess else []))
+                rows.append((len(rows), " ".join(varied)))
+    report = LineDedup(tree=TemplateTree(leaf_lines=leaf_lines)).report(documents(spark, rows))
+    assert rows_of(report, "doc_id", "dropped_lines") == expected
+
+
 def test_only_what_recurs_across_documents_is_dropped(spark):
     rows = [(1, "again\nagain\nagain\nagain"), (2, "twice"), (2, "twice"), (3, "twice")]
     rows += [(n, f"{n} {n * 7} {n * n}\nOf the {'x' * n}") for n in range(4, 9)]
