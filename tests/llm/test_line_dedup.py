@@ -1,7 +1,7 @@
 """All log lines, names and notices here are made up."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -98,6 +98,33 @@ def test_the_allowed_differences_follow_the_similarity_at_every_length(spark, le
     assert rows_of(report, "doc_id", "dropped_lines") == expected
 
 
+def test_randomly_edited_copies_go_as_by_comparing_all_pairs_in_a_leaf_of_any_size(spark):
+    rng, texts = random.Random(33), []
+    # With so few different words, even a line's rarest tokens are in more lines than a cell holds.
+    vocabulary = [letter * 3 for letter in "abcdefgh"]
+    for copies in [60, 30] + [1, 2, 3, 4, 6] * 12:
+        original = rng.choices(vocabulary, k=38)
+        for _ in range(copies):
+            edits = {at: rng.choice(vocabulary) for at in rng.sample(range(38), rng.randint(2, 16))}
+            edited = (edits.get(at, word) for at, word in enumerate(original))
+            texts += [" ".join(["In", "the", *edited])] * rng.choice([1] * 8 + [2, 4])
+    rng.shuffle(texts)
+    table = documents(spark, enumerate(texts))
+
+    keys = dict(rows_of(TemplateTree().lines(table), "identity.number", "line_key"))
+    order = sorted(keys, key=lambda n: (-min(texts.count(texts[n]), 3), keys[n]))
+    lines, members = [text.split() for text in texts], defaultdict(set)
+    for n, line in enumerate(lines):
+        model = next(m for m in order if sum(a == b for a, b in zip(line, lines[m])) >= 24)
+        members[model] |= {n, *(m for m in order if texts[m] == texts[model])}
+    dropped = {n for found in members.values() if len(found) >= 3 for n in found - {min(found)}}
+    expected = [(n, [0] * (n in dropped)) for n in range(len(texts))]
+    assert 0.5 * len(texts) < len(dropped) < 0.9 * len(texts)
+    for leaf_lines in (5000, 100, 10):
+        report = LineDedup(tree=TemplateTree(leaf_lines=leaf_lines)).report(table)
+        assert rows_of(report, "doc_id", "dropped_lines") == expected
+
+
 def test_only_what_recurs_across_documents_is_dropped(spark):
     rows = [(1, "again\nagain\nagain\nagain"), (2, "twice"), (2, "twice"), (3, "twice")]
     rows += [(n, f"{n} {n * 7} {n * n}\nOf the {'x' * n}") for n in range(4, 9)]
