@@ -16,6 +16,8 @@ from nadirflow.sources.workspace import materialize
 class LineDedup:
     """Drops the lines of every template that `min_documents` or more documents have.
 
+    Lines of over `long_words` words aren't alike by chance, so for them two documents are enough.
+
     With `keep_first`, the template's document with the smallest doc_id keeps its lines, so that a
     text that was merely copied often doesn't vanish from the corpus. A template's model counts as
     one of its lines even if it has joined another template, and goes if either of them drops it.
@@ -29,6 +31,7 @@ class LineDedup:
     min_documents: int = 3
     keep_first: bool = True
     tree: TemplateTree = TemplateTree()
+    long_words: int = 50
 
     def report(self, documents: DataFrame) -> DataFrame:
         """Per row: doc_id, the remaining text, and the numbers from 0 of its dropped_lines."""
@@ -56,20 +59,21 @@ class LineDedup:
         return shown.select(F.array_join(tokens, " ").alias("template"), "n_documents")
 
     def _recurring(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The tree's result, the lines that may recur with their templates, and those that do."""
+        """The tree's result, the lines with their templates, and the templates that recur."""
         lines = materialize(self.tree.lines(documents), "lines")
         parsed = self.tree.templates(documents, lines, self.min_documents)
         parsed = materialize(parsed, "parsed_lines")
         members = parsed.withColumn("line_key", F.explode(F.array("line_key", "template")))
-        fits = members.groupBy("line_key").agg(F.collect_set("template").alias("fits"))
+        fits = members.groupBy("line_key", "n_tokens").agg(F.collect_set("template").alias("fits"))
         matched = look_up(lines.drop("leaf"), materialize(fits, "line_templates"), "line_key")
-        matched = matched.select("identity", "line_number", F.explode("fits").alias("template"))
+        matched = matched.withColumn("template", F.explode("fits")).drop("line_key", "fits")
         matched = materialize(matched, "matched_lines")
-        counted = matched.groupBy("template").agg(
+        counted = matched.groupBy("template", "n_tokens").agg(
             F.countDistinct("identity").alias("n_documents"),
             F.min(F.struct("identity", "line_number")).alias("first"),
         )
-        recurring = counted.where(F.col("n_documents") >= self.min_documents)
+        long_and_shared = (F.col("n_tokens") > self.long_words) & (F.col("n_documents") > 1)
+        recurring = counted.where(long_and_shared | (F.col("n_documents") >= self.min_documents))
         return parsed, matched, materialize(recurring, "recurring_templates")
 
     def _rewrite(self, documents: DataFrame) -> DataFrame:

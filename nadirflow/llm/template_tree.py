@@ -74,10 +74,11 @@ class TemplateTree:
         return texts.mapInArrow(locate, schema)
 
     def templates(self, documents: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
-        """Per line_key, its model's line_key as `template`, and the positions of its `variables`.
+        """Per line_key: its model's key as `template`, n_tokens and the places of its `variables`.
 
-        A line that is its own model is listed only if it occurs `min_lines` times or more. `lines`
-        is the saved result of `lines`.
+        Copies beyond `min_lines` don't move a line forward in its leaf. Unless `min_lines` is 1, a
+        line that is its own model is listed only if it is repeated. `lines` is the saved result of
+        `lines`.
         """
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +222,7 @@ class TemplateTree:
     def _compare(self, cells: DataFrame, min_lines: int) -> DataFrame:
         """Each seeking line's first fit in each cell. Fits are ordered by `rank` and `template`."""
         types = {"line_key": pa.int64(), "rank": pa.int32(), "template": pa.int64()}
-        schema = pa.schema(types | {"variables": pa.list_(pa.int32())})
+        schema = pa.schema(types | {"n_tokens": pa.int32(), "variables": pa.list_(pa.int32())})
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch)))
@@ -236,20 +237,20 @@ class TemplateTree:
 
     def _parse(self, cell: Iterator[tuple], min_lines: int) -> Iterator[tuple]:
         """Find the models within one cell, the most frequent lines first."""
-        counts = Counter()
+        counts, repeated = Counter(), min(min_lines, 2)
         for _, key, codes, copies, offers, seeks in cell:
             counts[key, codes, offers, seeks] += copies
-        if len(counts) == 1 and counts.total() < min_lines:
+        if len(counts) == 1 and counts.total() < repeated:
             return
         ordered = sorted((-min(count, min_lines), *line) for line, count in counts.items())
         ranks, keys, codes, offers, seeks = zip(*ordered)
         lines = np.frombuffer(b"".join(codes), np.uint8).reshape(len(keys), -1, _CODE_BYTES)
         lines = lines @ 256 ** np.arange(_CODE_BYTES, dtype=np.int32)
         for number, model in enumerate(self._models(lines, offers, seeks).tolist()):
-            if seeks[number] and (model != number or -ranks[number] >= min_lines):
+            if seeks[number] and (model != number or -ranks[number] >= repeated):
                 line = lines[number]
                 variables = np.flatnonzero((line != lines[model]) | (line == _NUMBER)).tolist()
-                yield keys[number], ranks[model], keys[model], variables
+                yield keys[number], ranks[model], keys[model], len(line), variables
 
     def _models(self, lines: np.ndarray, offers: tuple, seeks: tuple) -> np.ndarray:
         """For ordered lines of token codes, the first earlier line that each fits, or itself."""

@@ -125,6 +125,16 @@ def test_randomly_edited_copies_go_as_by_comparing_all_pairs_in_a_leaf_of_any_si
         assert rows_of(report, "doc_id", "dropped_lines") == expected
 
 
+@pytest.mark.parametrize("leaf_lines", [5000, 2])
+def test_a_long_line_recurs_from_two_documents_on(spark, leaf_lines):
+    rng = random.Random(34)
+    short, long, edited, own = (" ".join(["In the", *words(rng, n)]) for n in (48, 49, 49, 49))
+    rows = [(1, f"{short}\n{long}\n{edited}"), (2, f"{long}\n{short}\n{edited}x")]
+    rows += [(3, f"{own}\n{own}")] * 2
+    report = LineDedup(tree=TemplateTree(leaf_lines=leaf_lines)).report(documents(spark, rows))
+    assert rows_of(report) == [(*rows[0], []), (2, short, [0, 2]), (*rows[2], []), (*rows[3], [])]
+
+
 def test_only_what_recurs_across_documents_is_dropped(spark):
     rows = [(1, "again\nagain\nagain\nagain"), (2, "twice"), (2, "twice"), (3, "twice")]
     rows += [(n, f"{n} {n * 7} {n * n}\nOf the {'x' * n}") for n in range(4, 9)]
