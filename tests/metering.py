@@ -28,6 +28,20 @@ def metered(spark: SparkSession) -> Iterator[Work]:
             work.rows_written += totals.outputRecords()
 
 
+@contextmanager
+def writing_tasks(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Per task that writes during a block, its rows and the most bytes it held to sort or group."""
+    store, found = spark.sparkContext._jsc.sc().statusStore(), []
+    first = _newest_stage(spark) + 1
+    yield found
+    for stage in range(first, _newest_stage(spark)):
+        if info := spark.sparkContext.statusTracker().getStageInfo(stage):
+            tasks = store.taskList(stage, info.currentAttemptId, info.numTasks)
+            for metrics in (tasks.apply(n).taskMetrics().get() for n in range(tasks.size())):
+                if rows := metrics.outputMetrics().recordsWritten():
+                    found.append((rows, metrics.peakExecutionMemory()))
+
+
 def _newest_stage(spark: SparkSession) -> int:
     """Run a job of one stage, and wait until Spark has accounted for it and all before it."""
     context = spark.sparkContext

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nadirflow.jobs import archive, backlog, maintenance, publishing, reporting
 from nadirflow.plans import sql
+from nadirflow.session import TASK_ROWS_SETTING, overridden
 from nadirflow.sources import leases
 from nadirflow.sources.database import PositionDatabase
 from nadirflow.sources.lake import MessageLake, Quarantine
@@ -20,7 +21,7 @@ from nadirflow.sources.topics import FolderTopic
 from nadirflow.sources.world import world_bands
 from tests.builders import NOW, frame, message, position, reading
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.metering import metered
+from tests.metering import metered, writing_tasks
 
 CUTOFF = NOW - 86400
 
@@ -100,6 +101,25 @@ def test_compaction_splits_a_date_that_exceeds_the_target_size(spark):
     assert rows_of(report, "records", "files_before", "files_after") == [(1600, 8, 3)]
 
 
+@pytest.mark.parametrize("step", [0, 1, 100], ids=["one second", "one date", "several dates"])
+def test_compaction_writes_large_ordered_files_without_a_large_sort(spark, step):
+    readings = [position(1, NOW + n * step, record_id=f"reading {n}") for n in range(3000)]
+    table = PositionTable.in_workspace(spark)
+    for part in range(2):
+        table.append(frame(spark, POSITIONS, readings[part::2]))
+    small_tasks = {TASK_ROWS_SETTING: "50", "spark.sql.files.maxPartitionBytes": "4k"}
+    with overridden(spark, small_tasks), writing_tasks(spark) as tasks:
+        report = maintenance.compact(table)
+    assert max(rows for rows, held_bytes in tasks if held_bytes) < 500
+    unsorted = sorted((rows,) for rows, held_bytes in tasks if not held_bytes)
+    assert unsorted == rows_of(report, "records")
+    assert set(rows_of(report, "files_before", "files_after")) == {(2, 1)}
+    assert_same_table(table.read().drop("event_date"), frame(spark, POSITIONS, readings))
+    for file in files_of(table):
+        seconds = pq.read_table(file)["ts_unix"].to_pylist()
+        assert seconds == sorted(seconds)
+
+
 def test_an_interrupted_compaction_can_be_repeated(monkeypatch, table, positions):
     interrupt(monkeypatch, table, lambda: maintenance.compact(table))
     maintenance.compact(table)
