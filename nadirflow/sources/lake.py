stream_restart_recovery: stop repeating work within an ingest batch

Symptom: Each ingest batch scanned its decoded messages up to six times, and shuffled rows by date that it then dropped as already stored.
Evidence: The semi join on a batch's keys was copied into both halves of the table's view, so the keys were found and broadcast twice, and rejects were deduplicated twice; 916,607 messages took 16 cached scans and 30 exchanges.
Fix: Broadcast the keys once, as hashes; take the rejects' arrival times from the pass that already measures the batch; drop stored repeats before the shuffle by date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 736 s, shuffle 3.15 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 5.03 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2430 -> 1799 s, shuffle 16.31 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 33.06 -> 19.36 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 753 -> 727 s, shuffle 3.15 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 5.03 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,8 @@ class MessageLake:
 
     def add(self, messages: DataFrame) -> None:
         """Land the messages that aren't there yet, so that a retry or a redelivery adds nothing."""
-        _land(messages.select(*ENVELOPE.names).dropDuplicates(_MESSAGE), self.path, messages)
+        distinct = messages.select(*ENVELOPE.names).dropDuplicates(_MESSAGE)
+        _land(distinct, self.path, TimeSpans.of(messages, arrival_second()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All landed messages, with their `landing_date`."""
@@ -47,24 +48,31 @@ class Quarantine:
     path: str
     schema: ClassVar[StructType] = StructType(list(ENVELOPE)).add("reason", "string")
 
-    def add(self, messages: DataFrame) -> None:
-        """Add those of the distinct rejected messages that aren't there yet."""
-        _land(messages, self.path, messages)
+    def add(self, messages: DataFrame, arrivals: TimeSpans | None = None) -> None:
+        """Add those of the distinct rejected messages that aren't there yet.
+
+        A caller that has measured their `arrival_second` saves a pass by giving `arrivals`.
+        """
+        _land(messages, self.path, arrivals or TimeSpans.of(messages, arrival_second()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All quarantined messages."""
         return _read(spark, self.path, self.schema).select(*self.schema.names)
 
 
-def _land(distinct: DataFrame, path: str, delivered: DataFrame) -> None:
-    """Copies of a message share its arrival time, so only the times of `delivered` are searched."""
-    spark, arrived = distinct.sparkSession, F.unix_seconds("broker_ts")
-    spans, new = TimeSpans.of(delivered, arrived), distinct
+def arrival_second() -> Column:
+    """The epoch second in which a message reached the broker."""
+    return F.unix_seconds("broker_ts")
+
+
+def _land(distinct: DataFrame, path: str, spans: TimeSpans) -> None:
+    """Copies of a message share its arrival time, so only the `spans` of those are searched."""
+    spark, new = distinct.sparkSession, distinct
     if landed := files.partitions_in(spark, path, "landing_date").intersection(spans.dates):
         stored = files.read_parquet(spark, ENVELOPE, [f"{path}/landing_date={d}" for d in landed])
         near = stored.where(spans.hold("broker_ts", as_timestamp=True))
         new = distinct.join(near.select(*_MESSAGE), _MESSAGE, "left_anti")
-    new = new.withColumn("landing_date", utc_date(arrived))
+    new = new.withColumn("landing_date", utc_date(arrival_second()))
     if len(spans.dates) > _DATES_PER_TASK:
         new = new.hint("rebalance", "landing_date")
     new = new.sortWithinPartitions("landing_date", "broker_ts")

@@ -203,7 +203,9 @@ class PositionTable:
     def _stored_twins(self, positions: DataFrame, spans: TimeSpans) -> DataFrame:
         """Stored rows, among them all that have the key of one of the given rows.
 
-        The keys of a small batch are broadcast, so that the other stored rows aren't shuffled.
+        The hashes of a small batch's keys are broadcast, so that the other stored rows aren't
+        shuffled. The join is an inner one, because Spark would copy a semi join, with all the work
+        of finding the keys, into both halves of a corrected table's view.
         """
         is_small, near = spans.rows <= BROADCAST_ROWS, _during(spans)
         keys = positions.select("record_id")
@@ -212,7 +214,11 @@ class PositionTable:
             strays = self._select(self._stray_keys).join(keys, "record_id", "left_semi")
             near |= _during(TimeSpans.of(strays))
         stored = self.read().where(near)
-        return stored.join(keys, "record_id", "left_semi") if is_small else stored
+        if not is_small:
+            return stored
+        key_hash = F.xxhash64("record_id").alias("_key_hash")
+        hashes = F.broadcast(positions.select(key_hash).distinct())
+        return stored.select("*", key_hash).join(hashes, "_key_hash").drop("_key_hash")
 
     def _write(self, rows: DataFrame, overwrite: bool = False, table: str | None = None) -> None:
         table = table or self._rows()
@@ -279,8 +285,10 @@ class FirstMessageTable(PositionTable):
 
     def _insert_missing(self, positions: DataFrame, twins: DataFrame) -> int:
         matched, seen = _with_stored_arrival(positions.to(self.schema), twins), Observation()
-        rows = by_date(matched).observe(seen, F.count_if("_is_original").alias("originals"))
-        inserted = write_counted(rows.where(F.col("_stored").isNull()), self._write)
+        is_new = F.col("_stored").isNull()
+        changes = by_date(matched.where(is_new | F.col("_is_original")))
+        rows = changes.observe(seen, F.count_if("_is_original").alias("originals"))
+        inserted = write_counted(rows.where(is_new), self._write)
         if seen.get["originals"]:
             self._write(by_date(matched.where("_is_original")), table=self._corrections)
         return inserted

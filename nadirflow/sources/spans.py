@@ -1,14 +1,14 @@
 """The stretches of time that a batch touches, so that only those are read of a large store."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nadirflow.constants import DAY, HOUR
-from nadirflow.functions.clock import floor_div
+from nadirflow.functions.clock import floor_div, utc_date
 
 _MAX_RANGES = 16
 
@@ -61,6 +61,21 @@ class TimeSpans:
         edges = [] if low is None else sorted([low, *cuts, high])
         return cls(list(zip(edges[::2], edges[1::2])), *measures)
 
+    @classmethod
+    def of_either(cls, rows: DataFrame, second: Column, fallback: Column) -> tuple[Self, Self]:
+        """`of`, and from the same pass the times of the untimed rows by their `fallback` second.
+
+        Those come as their dates and a single range, which a task that runs twice can't distort.
+        """
+        other, seen = F.when(second.isNull(), fallback), Observation()
+        times = rows.select(second, other, utc_date(other).cast("string"))
+        times = times.toDF("second", "other", "date").observe(
+            seen, F.min("other"), F.max("other"), F.collect_set("date")
+        )
+        spans = cls.of(times, "second")
+        low, high, dates = seen.get.values() if spans.untimed_rows else (None, None, [])
+        return spans, replace(cls.between(low, high), dates=sorted(dates)) if dates else cls([], [])
+
     def meet(self, start: str, end: str) -> Column:
         """`hold` for stored periods, of which a null end is open."""
         meeting = (

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nadirflow.analytics.messages import accepted, rejected, to_positions, triage
 from nadirflow.session import concurrently
-from nadirflow.sources.lake import MessageLake, Quarantine
+from nadirflow.sources.lake import MessageLake, Quarantine, arrival_second
 from nadirflow.sources.positions import FirstMessageTable
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.store import PositionStore
@@ -101,13 +101,14 @@ class Ingest:
 
         def set_aside() -> None:
             if spans.untimed_rows:
-                self.quarantine.add(rejected(batch))
+                self.quarantine.add(rejected(batch), arrivals)
 
         def insert() -> int:
             return spans.rows and self.target.insert_new(to_positions(accepted(batch)), spans)
 
         with cached(batch):
-            spans = TimeSpans.of(batch, F.when(F.col("reason").isNull(), F.col("ts_unix")))
+            reading_second = F.when(F.col("reason").isNull(), F.col("ts_unix"))
+            spans, arrivals = TimeSpans.of_either(batch, reading_second, arrival_second())
             _, inserted = concurrently(batch.sparkSession, set_aside, insert)
         bad, total = spans.untimed_rows, spans.rows + spans.untimed_rows
         if total:

@@ -12,6 +12,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    scans: int = 0
 
 
 @contextmanager
@@ -26,6 +27,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
             work.rows_read += totals.inputRecords()
             work.rows_shuffled += totals.shuffleWriteRecords()
             work.rows_written += totals.outputRecords()
+            work.scans += totals.inputRecords() > 0
 
 
 @contextmanager

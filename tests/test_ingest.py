@@ -20,6 +20,7 @@ from nadirflow.streaming.progress import progress_table, run_recorded
 from nadirflow.streaming.runner import DRAIN, LIVE, Sink
 from tests.builders import NOW, add_file, message, reading
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.metering import metered
 
 
 def ingest_of(spark, data_dir, tmp_path, target=None) -> Ingest:
@@ -83,6 +84,33 @@ def test_a_batch_that_is_delivered_again_adds_nothing(spark, tmp_path, new_targe
     assert rows_of(spark.read.parquet(ingest.quarantine.path), "msg_value") == [(b"?",)]
 
 
+def test_a_batch_of_repeats_does_none_of_its_work_twice(spark, tmp_path):
+    # The unreadable values are made up for the test.
+    values = [*(reading(1, NOW + number) for number in range(1000)), *[b"?"] * 1000]
+    ingest = ingest_of(spark, tmp_path, tmp_path)
+    send(tmp_path, 0, *values)
+    ingest.run()
+    send(tmp_path, 0, *values)
+    with metered(spark) as work:
+        ingest.run()
+    # Once each: the readings, their keys and their stored twins.
+    assert work.rows_shuffled < 3100
+    assert work.scans <= 7 and work.rows_written == 0
+
+
+def test_odd_messages_of_scattered_dates_are_quarantined_once_across_a_restart(spark, tmp_path):
+    # Made up for the test: values that are missing, empty, cut off and without an id.
+    values = (None, b"", b"{", reading(None, NOW))
+    odd = [message(n, value, NOW - n * 200_000.25, key=None) for n, value in enumerate(values)]
+    add_file(tmp_path, MESSAGES, [*odd[:3], *odd[:3], message(9, reading(1, NOW))])
+    add_file(tmp_path, MESSAGES, [])
+    add_file(tmp_path, MESSAGES, odd)
+    add_file(tmp_path, MESSAGES, [message(4, b"") | {"broker_ts": None}])
+    ingest = ingest_of(spark, tmp_path, tmp_path)
+    assert rows_of(restart_and_verify(ingest, NOW), "id", "stored_rows") == [(1, 1)]
+    assert rows_of(ingest.quarantine.read(spark), "msg_offset") == [(n,) for n in range(5)]
+
+
 def test_a_failed_write_stops_the_stream_and_loses_nothing(spark, tmp_path, monkeypatch):
     def refuse(positions, spans):
         raise OSError("disk full")
