@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nadirflow.analytics.messages import accepted, decode, rejected, to_positions, triage
 from nadirflow.analytics.topic_audit import lost_positions
 from nadirflow.schemas import ENVELOPE, POSITION_COLUMNS
-from nadirflow.sources.lake import Quarantine
+from nadirflow.sources.lake import Quarantine, arrival_second
 from nadirflow.sources.spans import TimeSpans
 from nadirflow.sources.store import PositionStore
 from nadirflow.sources.topics import Topic
@@ -37,11 +37,11 @@ def sort_out_messages(messages: DataFrame, target: Topic, quarantine: Quarantine
 def merge_backlog(messages: DataFrame, table: PositionStore, quarantine: Quarantine) -> MergeCounts:
     """Insert the readings whose key isn't stored. Stored rows never change."""
     with cached(triage(messages)) as decoded:
-        quarantine.add(rejected(decoded))
-        bad = rejected(decoded).count()
+        bad = TimeSpans.of(rejected(decoded), arrival_second())
+        quarantine.add(rejected(decoded), bad)
         readings = TimeSpans.of(accepted(decoded).select("id", "ts_unix").distinct())
         inserted = table.insert_new(to_positions(accepted(decoded)), readings)
-    counts = MergeCounts(inserted, readings.rows - inserted, bad)
+    counts = MergeCounts(inserted, readings.rows - inserted, bad.rows + bad.untimed_rows)
     log.info("merged a backlog into %s: %s", table.name, counts)
     return counts
 

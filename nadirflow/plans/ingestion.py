@@ -116,12 +116,10 @@ def append_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of the position table, and tell stored from inserted rows."""
     stored, table = POSITIONS.read(spark, data_dir), PositionTable.in_workspace(spark)
     table.load(stored)
+    origin = F.when(table.stored_by_now(), "stored").otherwise("inserted")
     quarantine = Quarantine(new_folder(spark, "quarantine"))
     backlog.merge_backlog(MESSAGES.read(spark, data_dir), table, quarantine)
-
-    origins = stored.select("record_id", F.lit("stored").alias("origin"))
-    merged = table.read().select("record_id", *_READING).join(origins, "record_id", "left")
-    return merged.fillna({"origin": "inserted"})
+    return table.read().select("record_id", *_READING, origin.alias("origin"))
 
 
 def lost_batch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

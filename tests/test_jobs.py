@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from nadirflow.jobs import archive, backlog, maintenance, publishing, reporting
-from nadirflow.plans import sql
+from nadirflow.plans import ingestion, sql
 from nadirflow.session import TASK_ROWS_SETTING, overridden
 from nadirflow.sources import leases
 from nadirflow.sources.database import PositionDatabase
@@ -19,7 +19,7 @@ from nadirflow.sources.positions import PositionTable
 from nadirflow.sources.tables import MESSAGES, POLLS, POSITIONS
 from nadirflow.sources.topics import FolderTopic
 from nadirflow.sources.world import world_bands
-from tests.builders import NOW, frame, message, position, reading
+from tests.builders import NOW, frame, message, position, reading, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.metering import metered, writing_tasks
 
@@ -271,6 +271,33 @@ def test_merging_a_backlog_reports_its_counts_and_can_be_repeated(spark, tmp_pat
     assert held == [(b"1", b"{", "not_json_object")]
 
 
+def test_a_backlog_counts_its_rejects_without_a_pass_of_their_own(spark, tmp_path):
+    # The unreadable values are made up for the test.
+    sent = [message(0, reading(1, NOW)), message(1, b"{"), message(2, None) | {"broker_ts": None}]
+    messages = MESSAGES.read(spark, write_tables(tmp_path, {MESSAGES.name: sent * 2}))
+    table, quarantine = PositionTable.in_workspace(spark), Quarantine(f"{tmp_path}/bad")
+    with metered(spark) as work:
+        assert backlog.merge_backlog(messages, table, quarantine) == backlog.MergeCounts(1, 0, 2)
+    assert work.scans <= 5
+
+
+@pytest.mark.parametrize("has_history", [True, False])
+def test_a_merge_tells_stored_from_inserted_rows_however_odd(spark, tmp_path, has_history):
+    history = [
+        position(1, NOW, ingested_at=None),
+        position(2, NOW - 500_000, record_id=f"2_{NOW}"),
+        position(3, NOW, record_id=""),
+        position(None, 2**32, record_id="by hand"),
+    ] * has_history
+    values = [None, *(reading(vehicle, NOW) for vehicle in (1, 2, 3, 3, None))]
+    sent = [message(offset, value, key=None) for offset, value in enumerate(values)]
+    folder = write_tables(tmp_path, {POSITIONS.name: history, MESSAGES.name: sent * 2}, files=2)
+    expected = {f"{vehicle}_{NOW}": "inserted" for vehicle in (1, 2, 3)}
+    expected |= {row["record_id"]: "stored" for row in history}
+    merged = ingestion.append_positions(spark, folder)
+    assert rows_of(merged, "record_id", "origin") == sorted(expected.items())
+
+
 def test_accepted_and_quarantined_messages_together_are_all_messages(spark, awkward_dir, tmp_path):
     messages = MESSAGES.read(spark, awkward_dir)
     storable, quarantine = FolderTopic(f"{tmp_path}/good"), Quarantine(f"{tmp_path}/bad")

@@ -50,6 +50,11 @@ def test_ordered_queries_spread_a_key_over_several_tasks(plan_of, name):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
 
 
+def test_a_merged_table_is_labelled_in_one_scan_without_a_join(plan_of):
+    steps = operators(plan_of("append_positions"))
+    assert steps.count("Scan") == 1 and set(steps) <= {"Scan", "ColumnarToRow", "Project"}
+
+
 def test_filters_on_decoded_fields_do_not_decode_again(plan_of):
     assert plan_of("duplicate_keys").count("from_json(") == 2
 
