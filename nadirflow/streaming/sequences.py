stream_sessions: settle sessions within their hour before merging

Symptom: Every 15-second slot of a batch went through the merge across days, which shuffles its input four times; stream_stale_alerts shares that step.
Evidence: With 916,607 messages the merge took in 472,670 slots, made 34 of the 54 MB shuffled and had the largest task.
Fix: Form sessions in one sorted pass per vehicle and hour, and merge only each hour's first and last and those that don't lie past the vehicle's stored sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 398 -> 366 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 122 -> 108 MB; at 6 GB of input CPU 1252 -> 971 s, shuffle 3.51 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.43 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 411 -> 470 MB; with hot keys, at 1 GB of input CPU 425 -> 301 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 122 -> 108 MB.

@@ -11,14 +11,14 @@ neighbours lie on other days. Readers get a table of their own, with just the re
 import time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nadirflow.analytics.messages import accepted, decode
 from nadirflow.constants import DAY, FRESH_SECONDS, HOUR
 from nadirflow.functions.clock import floor_div
-from nadirflow.operators.joins import BROADCAST_ROWS
+from nadirflow.operators.joins import BROADCAST_ROWS, join_dimension
 from nadirflow.operators.regions import with_region
 from nadirflow.operators.selection import identified, located
 from nadirflow.operators.series import TRACK, Series
@@ -153,17 +153,49 @@ def _linked_sessions(spark: SparkSession, sink: Sink) -> KeyedTable:
 def _extended(
     sessions: KeyedTable, readings: DataFrame, batch_id: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The linked sessions that some readings affect, as they are stored and as they become."""
+    """The linked sessions that some readings affect, as they are stored and as they become.
+
+    A new session is settled if both its neighbours lie in its own hour, later than all that is
+    stored of the vehicle. Only the others are merged across hours and with the stored sessions.
+    """
+    # Each step reads the one before several times, so uncut plans would take long to optimise.
+    hourly = checkpoint(_hourly_sessions(readings))
+    old = checkpoint(_reopened(sessions, batch_id, hourly, *_SPANS.order))
+    history = old.groupBy("id").agg(F.max("session_end").alias("stored_until"))
+    spans = join_dimension(hourly, history, ["id"], "left")
+    is_later = F.col("stored_until").isNull() | (F.col("stored_until") < F.col("prev_ts"))
+    is_settled = F.col("prev_ts").isNotNull() & F.col("next_ts").isNotNull() & is_later
+    merged = _merge_spans(old.unionByName(spans.where(~is_settled).drop("stored_until")))
+    return old, checkpoint(merged.unionByName(spans.where(is_settled).drop("stored_until")))
+
+
+def _hourly_sessions(readings: DataFrame) -> DataFrame:
+    """Each vehicle's linked sessions, as if every hour, at most 240 slots, stood alone."""
     # No session can end inside a slot as long as the silence that ends one.
     slots = readings.groupBy("id", floor_div("ts_unix", FRESH_SECONDS).alias("slot")).agg(
         F.min("ts_unix").alias("session_start"),
         F.max("ts_unix").alias("session_end"),
         F.count("*").alias("readings"),
     )
-    # Each step reads the one before several times, so uncut plans would take long to optimise.
-    spans = checkpoint(slots.drop("slot"))
-    old = checkpoint(_reopened(sessions, batch_id, spans, *_SPANS.order))
-    return old, checkpoint(_merge_spans(old.unionByName(spans, allowMissingColumns=True)))
+    in_hour = Window.partitionBy("id", "hour").orderBy("session_end")
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.col("prev_ts").isNull() | (F.col("session_start") - F.col("prev_ts") >= FRESH_SECONDS)
+    closes = F.col("next_ts").isNull() | (F.col("next_ts") - F.col("session_end") >= FRESH_SECONDS)
+
+    def at_opening(name: str) -> Column:
+        return F.max(F.when(opens, F.col(name))).over(so_far)
+
+    # A session's last slot stands for it, which takes less memory than grouping the sorted slots.
+    return (
+        slots.withColumn("hour", floor_div("session_end", HOUR))
+        .withColumn("prev_ts", F.lag("session_end").over(in_hour))
+        .withColumn("next_ts", F.lead("session_start").over(in_hour))
+        .withColumn("total", F.sum("readings").over(so_far))
+        .withColumns({name: at_opening(name) for name in ("session_start", "prev_ts")})
+        .where(closes)
+        .withColumn("readings", F.col("total") - F.lag("total", default=0).over(in_hour))
+        .drop("slot", "hour", "total")
+    )
 
 
 def _as_alerts(sessions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Live tables under the worst delivery: no order, many batches, a crash and a replay."""
 
 import dataclasses
+import random
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -207,6 +208,49 @@ def test_a_late_message_joins_two_sessions(deliver, sink):
     assert sessions_after(120, 114, 50) == [(50, 50, 1), (100, 129, 4)]
 
 
+def test_sessions_within_an_hour_are_not_shuffled_again_to_be_merged(spark, deliver, sink):
+    seconds = range(NOW - 86400, NOW, 20)
+    messages = deliver(MESSAGES, *(message(second, reading(1, second)) for second in seconds))
+    with metered(spark) as work:
+        sessions = sequences.fresh_sessions(messages, sink).final()
+    assert sessions.count() == len(seconds)
+    assert work.rows_shuffled < 4 * len(seconds)
+
+
+def test_sessions_stay_linked_through_fresh_late_repeated_and_odd_messages(spark, deliver, sink):
+    chance, midnight, seen = random.Random(1), NOW - NOW % 86400, set()
+    unbroken = {(0, second) for second in range(midnight - 4000, midnight + 8000, 14)}
+    # Made up for the test: values that are missing, empty, and without an id or a time.
+    odd = [None, b"", reading(None, NOW), reading(1, None)]
+
+    def scattered(low, high, count):
+        return {(chance.randrange(4), midnight + chance.randrange(low, high)) for _ in range(count)}
+
+    def linked_sessions(vehicle):
+        seconds = sorted(second for sender, second in seen if sender == vehicle)
+        around, first = [None, *seconds, None], 0
+        for last, second in enumerate(seconds):
+            if (following := around[last + 2]) is None or following - second >= 15:
+                yield vehicle, seconds[first], second, last - first + 1, around[first], following
+                first = last + 1
+
+    batches = (
+        unbroken | scattered(-4000, 500, 600),
+        scattered(300, 3600, 500),
+        set(),
+        scattered(12_000, 15_000, 300),
+        scattered(3600, 9000, 700) | scattered(-9000, 20_000, 20),
+    )
+    for number, batch in enumerate(batches):
+        values = [*(reading(*key) for key in sorted(batch)), *odd] * 2
+        sent = (message(offset, value, partition=number) for offset, value in enumerate(values))
+        sessions = sequences.fresh_sessions(deliver(MESSAGES, *sent), sink).final()
+        seen |= batch
+        expected = [row for vehicle in range(4) for row in linked_sessions(vehicle)]
+        assert rows_of(sessions) == [row[:4] for row in expected]
+        assert rows_of(KeyedTable.open(spark, f"{sink.target}/linked_sessions").read()) == expected
+
+
 def test_an_alert_opens_clears_and_is_disproved(deliver, sink):
     def alerts_after(second, clock):
         alerts = sequences.stale_alerts(deliver(POSITIONS, position(1, second)), sink, clock)
